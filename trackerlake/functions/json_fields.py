@@ -1,0 +1,159 @@
+"""Read typed values out of untrusted JSON, and write JSON. A bad value reads as null.
+
+Spark's JSON parsers stop after the first value and ignore whatever follows. To refuse such text,
+the parsers here append a *seal*, the text's hash, as a second array element. The seal is found in
+that place only if the text is exactly one value.
+"""
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The only spellings accepted. Spark's own casts would also take padding, partial dates and more.
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"T\d\d:\d\d:\d\d(?:\.\d{1,9})?"
+_UTC_TIME = _DAY + _CLOCK + "Z"
+_ZONED_TIME = _DAY + _CLOCK + r"(?:Z|[+-]\d\d:\d\d)"
+_INTEGER = r"[+-]?\d+"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
+# How times are written.
+SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+MICROSECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+
+@dataclass(frozen=True)
+class Field:
+    """How to read one value from a JSON object.
+
+    ``key`` is the top-level key that has to be decoded, and ``read`` takes the struct of decoded
+    keys. With ``as_variant`` the key is decoded as a VARIANT, which is slower than text but tells a
+    string from an object or array.
+    """
+
+    key: str
+    read: Callable[[Column], Column]
+    as_variant: bool = False
+
+    def then(self, convert: Callable[[Column], Column]) -> "Field":
+        """The field that results from converting this one."""
+        return replace(self, read=lambda decoded: convert(self.read(decoded)))
+
+
+def variant_field(key: str) -> Field:
+    """Any JSON value."""
+    return Field(key, lambda decoded: decoded[key], as_variant=True)
+
+
+def text_field(path: str) -> Field:
+    """The string, number or boolean at a dotted path, as text."""
+    key, dot, rest = path.partition(".")
+    return variant_field(key).then(lambda value: json_text(value, f"${dot}{rest}"))
+
+
+def integer_field(key: str) -> Field:
+    """A 64-bit integer, quoted or not. Fractions and overflow give null."""
+    return Field(key, lambda decoded: _cast_if_spelled(decoded[key], _INTEGER, "bigint"))
+
+
+def time_field(key: str, allow_offset: bool = False) -> Field:
+    """An ISO 8601 instant that ends in ``Z`` or, where allowed, in an offset like ``+02:00``."""
+    spelling = _ZONED_TIME if allow_offset else _UTC_TIME
+    return Field(key, lambda decoded: _cast_if_spelled(decoded[key], spelling, "timestamp"))
+
+
+def decode_text(text: Column | str, fields: Iterable[Field]) -> Column:
+    """Decode the keys that ``fields`` need and skip all others. Null unless the text is one object."""
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(sealed, f"pair array<struct<{_keys_schema(fields)}, _seal bigint>>, fault string", _STRICT)
+
+    def unseal(result: Column) -> Column:
+        is_whole = result["fault"].isNull() & (F.get(result["pair"], 1)["_seal"] == seal)
+        return F.when(is_whole, F.get(result["pair"], 0))
+
+    return _apply_once(unseal, parsed)
+
+
+def decode_variant(value: Column | str, fields: Iterable[Field]) -> Column:
+    """The same as ``decode_text``, for a value that has been parsed already."""
+    return F.try_variant_get(value, "$", f"struct<{_keys_schema(fields)}>")
+
+
+def parse_strictly(text: Column | str, path: str = "$", data_type: str = "variant") -> Column:
+    """The value at ``path`` as ``data_type``. Null unless the whole text is one JSON value.
+
+    As a VARIANT, a JSON null is not SQL null, so it can be told from a missing key.
+    """
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def unseal(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_whole, F.try_variant_get(pair, path.replace("$", "$[0]", 1), data_type))
+
+    return _apply_once(unseal, parsed)
+
+
+def computed_once(value: Column) -> Column:
+    """Select a costly expression so that it is computed once per row.
+
+    Catalyst copies a plain projection into every filter above it, which would parse the same JSON
+    again for each condition. It does not look through a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def json_text(json: Column | str, path: str) -> Column:
+    """The string, number or boolean at ``path`` of a VARIANT, as text. Objects and arrays give null."""
+    text = F.try_variant_get(json, path, "string")
+    is_string = F.schema_of_variant(F.try_variant_get(json, path, "variant")) == "STRING"
+    return F.when(~text.rlike(r"\A[{\[]") | is_string, text)
+
+
+def json_array(json: Column | str) -> Column:
+    """The elements of a VARIANT array, or null for any other value."""
+    return F.try_variant_get(json, "$", "array<variant>")
+
+
+def is_object(json: Column | str) -> Column:
+    """Whether a VARIANT is an object. Never null."""
+    return F.try_variant_get(json, "$", "struct<>").isNotNull()
+
+
+def json_type(json: Column | str) -> Column:
+    """The JSON type of a VARIANT: object, array, string, number, boolean or null."""
+    sql_type = F.substring_index(F.schema_of_variant(json), "<", 1)
+    names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.coalesce(F.try_element_at(lookup, sql_type), F.lit("number"))
+
+
+def parse_day(text: Column) -> Column:
+    """The date written as ``YYYY-MM-DD``, or null."""
+    return _cast_if_spelled(text, _DAY, "date")
+
+
+def to_json_text(value: Column, time_format: str = SECONDS_FORMAT) -> Column:
+    """Write a struct as compact JSON, with its null fields kept and its times in UTC."""
+    return F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": time_format})
+
+
+def _keys_schema(fields: Iterable[Field]) -> str:
+    as_variant: dict[str, bool] = {}
+    for field in fields:
+        as_variant[field.key] = field.as_variant or as_variant.get(field.key, False)
+    return ", ".join(f"`{key}` {'variant' if wanted else 'string'}" for key, wanted in as_variant.items())
+
+
+def _cast_if_spelled(value: Column, spelling: str, data_type: str) -> Column:
+    text = value.try_cast("string")
+    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
+
+
+def _apply_once(function: Callable[[Column], Column], value: Column) -> Column:
+    """Compute ``value`` once, however often ``function`` uses it."""
+    return F.transform(F.array(value), function)[0]
