@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackerlake.functions.json_fields import parse_strictly
+from trackerlake.functions.json_values import parse_strictly
 
 
 def wrap_payload(payload: Column | str) -> Column:

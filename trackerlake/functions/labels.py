@@ -3,19 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackerlake.functions.json_fields import json_array, json_text
-
 # The keywords that make a label a bug label or a feature label.
 BUG = "bug"
 FEATURE = "feature"
 
 
-def label_names(labels_json: Column | str) -> Column:
-    """The names in a JSON array of labels, in order and with repeats. Never null."""
-    names = F.transform(json_array(labels_json), lambda label: json_text(label, "$.name"))
-    return F.coalesce(F.filter(names, lambda name: name.isNotNull()), F.array())
-
-
 def labels_like(labels: Column | str, keyword: str) -> Column:
     """The labels that contain ``keyword``."""
     return F.filter(labels, lambda label: label.contains(keyword))

@@ -115,5 +115,7 @@ def suggest_assignees(issues: DataFrame, score_from: date) -> DataFrame:
     reliability = rules.groupBy("cue").agg(((F.sum("agreements") + 0.5) / (F.sum("repeats") + 20)).alias("reliability"))
     trusted = rules.join(reliability, "cue").withColumn("trust", F.col("precision") * F.col("reliability"))
 
-    by_issue = cued.where("is_new").join(trusted, ["repo", "cue"]).groupBy("issue_id", "repo", "assignee")
+    # Spark's size estimates overlook that cues multiply the rows, so it must not choose a broadcast.
+    matches = cued.where("is_new").join(trusted.hint("merge"), ["cue", "repo"])
+    by_issue = matches.groupBy("issue_id", "repo", "assignee")
     return by_issue.agg(F.min_by("suggested", F.struct(-F.round("trust", 9), "suggested")).alias("suggested"))

@@ -10,29 +10,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackerlake.functions.json_fields import (
-    Field,
-    computed_once,
-    decode_text,
-    decode_variant,
-    integer_field,
-    text_field,
-    time_field,
-    variant_field,
-)
-from trackerlake.functions.labels import BUG, FEATURE, has_label_like, label_names
+from trackerlake.functions.fields import Field, integer_field, list_field, time_field
+from trackerlake.functions.json_values import computed_once, texts_of_json, texts_of_variant
+from trackerlake.functions.labels import BUG, FEATURE, has_label_like
 from trackerlake.functions.mentions import BLOCKED_BY, CLOSING, DUPLICATE_OF, mentioned_numbers
 
-_BODY = text_field("body")
-_LABELS = variant_field("labels").then(label_names)
+_BODY = Field("body")
+_LABELS = list_field("labels[].name")
 
 # Mentions are fields of their own, so that jobs shuffle a few numbers instead of whole bodies.
 _SHARED_FIELDS = {
-    "title": text_field("title"),
+    "title": Field("title"),
     "body": _BODY,
-    "state": text_field("state"),
-    "html_url": text_field("html_url"),
-    "author": text_field("user.login"),
+    "state": Field("state"),
+    "html_url": Field("html_url"),
+    "author": Field("user.login"),
     "created_at": time_field("created_at"),
     "updated_at": time_field("updated_at"),
     "closed_at": time_field("closed_at"),
@@ -42,23 +34,23 @@ ISSUE_FIELDS = {
     "issue_id": integer_field("id"),
     "issue_number": integer_field("number"),
     # Issue listings often leave out the repo. Then the repo that was synced stands in.
-    "repo": text_field("repository.full_name").then(lambda named: F.coalesce(named, F.col("repo"))),
+    "repo": Field("repository.full_name").then(lambda named: F.coalesce(named, F.col("repo"))),
     **_SHARED_FIELDS,
-    "assignee": text_field("assignee.login"),
+    "assignee": Field("assignee.login"),
     "labels": _LABELS,
     "is_bug": _LABELS.then(partial(has_label_like, keyword=BUG)),
     "is_feature": _LABELS.then(partial(has_label_like, keyword=FEATURE)),
     "duplicate_of": _BODY.then(lambda body: F.get(mentioned_numbers(body, DUPLICATE_OF), 0)),
     "blocked_by": _BODY.then(partial(mentioned_numbers, after=BLOCKED_BY)),
-    "id_text": text_field("id"),
-    "number_text": text_field("number"),
+    "id_text": Field("id"),
+    "number_text": Field("number"),
     "zoned_created_at": time_field("created_at", allow_offset=True),
     "zoned_closed_at": time_field("closed_at", allow_offset=True),
 }
 PR_FIELDS = {
     "pr_id": integer_field("id"),
     "pr_number": integer_field("number"),
-    "repo": text_field("base.repo.full_name"),
+    "repo": Field("base.repo.full_name"),
     **_SHARED_FIELDS,
     "merged_at": time_field("merged_at"),
     "additions": integer_field("additions"),
@@ -108,23 +100,22 @@ PR_COLUMNS = (
 
 
 def with_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    """Add typed columns to rows that have a ``record`` VARIANT or else a ``payload`` text."""
-    if "record" in rows.columns:
-        decoded = decode_variant("record", fields.values())
-    else:
-        decoded = decode_text("payload", fields.values())
-    columns = {name: field.read(F.col("_decoded")) for name, field in fields.items()}
-    return rows.withColumn("_decoded", computed_once(decoded)).withColumns(columns).drop("_decoded")
+    """Add the ``fields`` of each row's ``record`` VARIANT, or else its ``payload`` text, and ``is_object``."""
+    paths = sorted({field.path for field in fields.values()})
+    texts = texts_of_variant("record", paths) if "record" in rows.columns else texts_of_json("payload", paths)
+    columns = {name: field.convert(F.col("_texts")[field.path]) for name, field in fields.items()}
+    decoded = rows.withColumn("_texts", computed_once(texts))
+    return decoded.withColumns({**columns, "is_object": F.col("_texts").isNotNull()}).drop("_texts")
 
 
 def parse_issues(raw: DataFrame, *names: str) -> DataFrame:
-    """Replace the JSON of raw issue rows with the named ``ISSUE_FIELDS``, by default all of them."""
-    return with_fields(raw, {name: ISSUE_FIELDS[name] for name in names or ISSUE_FIELDS}).drop("payload", "record")
+    """Add the named ``ISSUE_FIELDS``, by default all of them, to raw issue rows."""
+    return with_fields(raw, {name: ISSUE_FIELDS[name] for name in names or ISSUE_FIELDS})
 
 
 def parse_prs(raw: DataFrame, *names: str) -> DataFrame:
-    """Replace the JSON of raw pull-request rows with the named ``PR_FIELDS``, by default all of them."""
-    return with_fields(raw, {name: PR_FIELDS[name] for name in names or PR_FIELDS}).drop("payload", "record")
+    """Add the named ``PR_FIELDS``, by default all of them, to raw pull-request rows."""
+    return with_fields(raw, {name: PR_FIELDS[name] for name in names or PR_FIELDS})
 
 
 def curate_issues(parsed: DataFrame) -> DataFrame:

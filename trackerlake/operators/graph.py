@@ -90,21 +90,22 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         links.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")),
         links.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
     )
-    weights = [F.sum(name).alias(name) for name in ("weight_out", "weight_in")]
-    counts = F.array(F.count("*"), F.count("weight_out"))
-    nodes = materialize(ends.groupBy("node").agg(*weights))
-    node_count, sender_count = nodes.select(counts).first()[0]
-    node_count = max(node_count, 1)
-    ranks, flowing = nodes.withColumn("score", F.lit(1 / node_count)), sender_count / node_count
+    nodes = materialize(ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("weight_out", "weight_in"))))
+    node_count = max(nodes.count(), 1)
+    senders = nodes.select(F.col("node").alias("source"), "weight_out")
+    share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
+    shares = materialize(links.join(senders, "source").select(F.col("source").alias("node"), "target", share))
+
+    # A score is what a node has received over links plus an even part of all that did not flow there.
+    received, even_part = nodes.select("node", F.lit(0.0).alias("received")).limit(0), 1 / node_count
     for _ in range(iterations):
-        senders = ranks.select(F.col("node").alias("source"), (F.col("score") / F.col("weight_out")).alias("share"))
-        sent = links.join(senders, "source").select(F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("received"))
-        score = (1 - damping * flowing) / node_count + damping * F.zeroifnull(F.sum("received"))
-        ranks, flowing = materialize_and_measure(
-            stack(nodes, sent).groupBy("node").agg(*weights, score.alias("score")),
-            F.zeroifnull(F.sum(F.when(F.col("weight_out").isNotNull(), F.col("score")))),
-        )
-    return ranks.select("node", "score", F.zeroifnull("weight_in").alias("weight_in"))
+        flow = F.col("share") * (F.zeroifnull("received") + even_part)
+        by_target = shares.join(received, "node", "left").groupBy(F.col("target").alias("node"))
+        received, flowed = materialize_and_measure(by_target.agg(F.sum(flow).alias("received")), F.sum("received"))
+        even_part = (1 - (flowed or 0)) / node_count
+
+    score = (F.zeroifnull("received") + even_part).alias("score")
+    return nodes.join(received, "node", "left").select("node", score, F.zeroifnull("weight_in").alias("weight_in"))
 
 
 def _ordered_edges(edges: DataFrame) -> DataFrame:

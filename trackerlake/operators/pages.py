@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackerlake.functions.json_fields import computed_once, is_object, parse_day, parse_strictly, variant_field
+from trackerlake.functions.fields import parse_day
+from trackerlake.functions.json_values import computed_once, has_key, is_object, parse_strictly
 from trackerlake.functions.times import midnight, utc_day
-from trackerlake.operators.curate import ISSUE_FIELDS, parse_prs, with_fields
+from trackerlake.operators.curate import parse_issues, parse_prs
 from trackerlake.operators.ordered import last_per_group
 
 # The records on a full page, and how many days back a sync reaches unless it is told otherwise.
@@ -14,8 +15,10 @@ DEFAULT_SYNC_DAYS = 7
 
 PLACE = ("sync_id", "page_no", "element_no")
 
-# Issue listings include pull requests and mark them with this key, whose value may even be null.
-IS_PULL_REQUEST = variant_field("pull_request").then(F.isnotnull)
+
+def is_pull_request(record: Column | str) -> Column:
+    """Whether a record on an issue page is really a pull request."""
+    return has_key(record, "pull_request")
 
 
 def with_sync_window(requests: DataFrame) -> DataFrame:
@@ -48,8 +51,7 @@ def page_records(replies: DataFrame) -> DataFrame:
 
 def issue_listings(replies: DataFrame, *names: str) -> DataFrame:
     """The records of issue pages with the named issue fields and ``is_pull_request``."""
-    fields = {**{name: ISSUE_FIELDS[name] for name in names}, "is_pull_request": IS_PULL_REQUEST}
-    return with_fields(page_records(replies), fields).drop("record")
+    return parse_issues(page_records(replies), *names).withColumn("is_pull_request", is_pull_request("record"))
 
 
 def read_issue_pages(replies: DataFrame, requests: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackerlake.functions.json_fields import Field, computed_once, json_type, parse_strictly, text_field
+from trackerlake.functions.fields import Field
+from trackerlake.functions.json_values import computed_once, json_type, parse_strictly
 from trackerlake.operators.curate import ISSUE_FIELDS, PR_FIELDS, parse_issues, parse_prs, with_fields
 from trackerlake.operators.joins import stack, stack_kinds
 from trackerlake.operators.ordered import last_per_group
@@ -17,12 +18,11 @@ def with_defects(raw: DataFrame, kind: str) -> DataFrame:
     known, prefix = (ISSUE_FIELDS, "issue") if kind == ISSUES else (PR_FIELDS, "pr")
     optional_times = [name for name in ("closed_at", "merged_at") if name in known]
     fields = {
-        "is_object": Field("id", F.isnotnull),
         "id": known[f"{prefix}_id"],
         "number": known[f"{prefix}_number"],
         "record_repo": known["repo"],
         **{name: known[name] for name in ("state", "created_at", "updated_at", *optional_times)},
-        **{f"{name}_text": text_field(name) for name in optional_times},
+        **{f"{name}_text": Field(name) for name in optional_times},
     }
     defects = {
         **{f"bad_{name}": F.col(name).isNull() for name in ("id", "number", "created_at", "updated_at")},

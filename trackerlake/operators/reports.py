@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackerlake.functions.json_fields import to_json_text
+from trackerlake.functions.json_values import to_json_text
 from trackerlake.functions.times import midnight, monday_of
 from trackerlake.operators.hotspots import TOP_HOTSPOTS, top_hotspots
 from trackerlake.operators.joins import stack

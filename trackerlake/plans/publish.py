@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackerlake.functions.json_fields import MICROSECONDS_FORMAT, to_json_text
+from trackerlake.functions.json_values import MICROSECONDS_FORMAT, to_json_text
 from trackerlake.operators.calendar import Calendar
 from trackerlake.operators.hotspots import past_hotspots
 from trackerlake.operators.joins import stack_kinds

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackerlake.functions.json_fields import computed_once, decode_variant, time_field
+from trackerlake.functions.fields import time_field
+from trackerlake.functions.json_values import computed_once, is_object
 from trackerlake.operators.joins import stack_kinds
 from trackerlake.operators.landed import FILE_KEY
 from trackerlake.operators.ordered import BlockedWindow, last_per_group
-from trackerlake.operators.pages import IS_PULL_REQUEST, final_replies, reply_elements, with_sync_window
+from trackerlake.operators.pages import final_replies, is_pull_request, reply_elements, with_sync_window
 from trackerlake.schemas import ISSUES, KINDS, PRS
 from trackerlake.scratch import materialize
 from trackerlake.sources.landing import LANDING_KEY, LandingZone
@@ -86,12 +87,10 @@ def _kept_of(kind: str) -> Column:
 
 def _payloads_to_keep() -> Column:
     """The JSON texts of a page's records to keep, with their keys in order. Null for a bad reply."""
-    updated_at = time_field("updated_at")
 
     def text_if_kept(record: Column, text: Column) -> Column:
-        is_fresh_issue = ~IS_PULL_REQUEST.read(record) & (updated_at.read(record) >= F.col("cutoff"))
-        return F.when(record.isNotNull() & ((F.col("kind") == PRS) | is_fresh_issue), text)
+        updated_at = time_field("updated_at").convert(F.try_variant_get(record, "$.updated_at", "string"))
+        is_fresh_issue = ~is_pull_request(record) & (updated_at >= F.col("cutoff"))
+        return F.when(is_object(record) & ((F.col("kind") == PRS) | is_fresh_issue), text)
 
-    records = F.transform(reply_elements(), lambda element: decode_variant(element, [IS_PULL_REQUEST, updated_at]))
-    texts = F.zip_with(records, F.from_json("response", "array<string>"), text_if_kept)
-    return F.filter(texts, lambda text: text.isNotNull())
+    return F.array_compact(F.zip_with(reply_elements(), F.from_json("response", "array<string>"), text_if_kept))

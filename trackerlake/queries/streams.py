@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackerlake.schemas import ISSUES, PRS
 from trackerlake.scratch import scratch_folder
-from trackerlake.sources.inputs import stream_input
+from trackerlake.sources.inputs import stream_input, stream_raw
 from trackerlake.streaming import feeds, ingest, tallies
 
 
@@ -27,7 +28,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, root: str | None = N
 
 def stream_current_issues(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the current issues and each repo's live counts of open ones."""
-    return tallies.keep_open_counts(stream_input(spark, data_dir, "raw_issues"), root or scratch_folder(spark))
+    return tallies.keep_open_counts(stream_raw(spark, data_dir, ISSUES), root or scratch_folder(spark))
 
 
 def stream_weekly_velocity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -37,17 +38,17 @@ def stream_weekly_velocity(spark: SparkSession, data_dir: str, root: str | None
 
 def stream_merge_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Announce each merge once, although every sync delivers all pull requests again."""
-    return feeds.announce_merges(stream_input(spark, data_dir, "raw_prs"), root or scratch_folder(spark))
+    return feeds.announce_merges(stream_raw(spark, data_dir, PRS), root or scratch_folder(spark))
 
 
 def stream_bug_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Alert when a bug label of a repo gathers five new issues in a sliding 30-day window."""
-    return feeds.alert_on_bug_windows(stream_input(spark, data_dir, "raw_issues"), root or scratch_folder(spark))
+    return feeds.alert_on_bug_windows(stream_raw(spark, data_dir, ISSUES), root or scratch_folder(spark))
 
 
 def stream_reopened_issues(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a table of reopened issues, without mistaking a late old snapshot for a reopening."""
-    return feeds.track_reopened_issues(stream_input(spark, data_dir, "raw_issues"), root or scratch_folder(spark))
+    return feeds.track_reopened_issues(stream_raw(spark, data_dir, ISSUES), root or scratch_folder(spark))
 
 
 def stream_fix_links(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -56,4 +57,4 @@ def stream_fix_links(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def _raw_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return stream_input(spark, data_dir, "raw_issues"), stream_input(spark, data_dir, "raw_prs")
+    return stream_raw(spark, data_dir, ISSUES), stream_raw(spark, data_dir, PRS)

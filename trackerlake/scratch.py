@@ -1,8 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so they outlive executors."""
 
 import tempfile
-import uuid
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +11,7 @@ from trackerlake.sources import files
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name an unused folder that all executors share. It lasts until the application exits."""
-    return f"{_own_folder(spark.sparkContext.applicationId, _checkpoint_folder(spark))}/{uuid.uuid4().hex}"
+    return files.temporary_path(spark, _checkpoint_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,8 +45,3 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="trackerlake-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _own_folder(application_id: str, parent: str) -> str:
-    return files.make_temporary_folder(SparkSession.active(), parent, f"trackerlake-{application_id}")

@@ -33,13 +33,13 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, target, overwrite)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder under ``parent``. Only that new folder is removed when Spark exits."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
+def temporary_path(spark: SparkSession, parent: str) -> str:
+    """An unused path inside a new folder under ``parent``. Only that new folder goes when Spark exits."""
+    folder = f"{parent.rstrip('/')}/trackerlake-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return path
+    return f"{folder}/data"
 
 
 def _locate(spark: SparkSession, path: str):

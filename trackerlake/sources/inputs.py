@@ -6,34 +6,35 @@ from pyspark.sql import functions as F
 from trackerlake.schemas import INPUT_SCHEMAS
 from trackerlake.sources import files
 
+# A long backlog of files is worked off in micro-batches of this size, so that a stop loses little.
+BYTES_PER_MICRO_BATCH = 256 << 30
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_raw(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Read the raw table of one kind, spread over the cores if its splits would leave most idle.
-
-    JSON compresses so well that one or two splits can be a long time of parsing. A table with
-    enough splits is not shuffled.
-    """
-    raw = read_input(spark, folder, f"raw_{kind}")
-    cores = spark.sparkContext.defaultParallelism
-    return raw.repartition(cores, "sync_id", "line_no") if 2 * raw.rdd.getNumPartitions() < cores else raw
-
-
-def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table as a stream to which every new Parquet file is a delivery."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not files.exists(spark, f"{folder}/{name}.parquet"):
         raise FileNotFoundError(f"{folder}/{name}.parquet")
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def read_raw(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Read the raw table of one kind, in enough partitions to be parsed on all cores."""
+    raw = read_input(spark, folder, f"raw_{kind}")
+    return _spread_if_few_splits(raw, raw)
+
+
+def stream_raw(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The same as ``read_raw``, as a stream."""
+    return _spread_if_few_splits(stream_input(spark, folder, f"raw_{kind}"), read_input(spark, folder, f"raw_{kind}"))
+
+
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read exported pages, one JSON array per file, as rows of a page table.
 
@@ -51,3 +52,13 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(200).alias("http_status"),
         F.col("value").alias("response"),
     )
+
+
+def _spread_if_few_splits(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Deal ``rows`` to all cores if the splits of their ``table`` would leave most of them idle.
+
+    JSON compresses so well that one or two splits can hold a lot of parsing. A table with enough
+    splits is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "sync_id", "line_no") if 2 * table.rdd.getNumPartitions() < cores else rows

@@ -13,13 +13,15 @@ from trackerlake.sources.batches import KeyedTable
 
 LANDING_KEY = ("repo", "kind", "tag")
 MANIFEST_SCHEMA = "repo string, kind string, tag string, sync_id bigint, landed_at timestamp"
+SHARDS = 64
 
 
 class LandingZone:
     """One folder of JSON Lines files per repo, kind and tag, and a manifest of who landed each.
 
-    A folder is named ``files/key=<repo>-<kind>-<tag>-<hash>``. The readable part is reduced to
-    characters that every file system takes, and the hash keeps apart the repos that then look alike.
+    A folder is named ``files/shard=<n>/key=<repo>-<kind>-<tag>-<hash>``. The readable part is reduced
+    to characters that every file system takes, and the hash keeps apart the repos that then look
+    alike. The shards keep any one folder from holding all keys, and are listed in parallel.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -37,9 +39,10 @@ class LandingZone:
         lines = records.join(keyed, list(FILE_KEY)).select("key", "line_no", wrap_payload("payload").alias("line"))
         # Each key ends in a blank line, so that it is replaced even when it has no records.
         endings = keyed.select("key", F.lit("").alias("line"))
-        order = [F.asc("key"), F.asc_nulls_last("line_no")]
-        dealt = stack(lines, endings).repartitionByRange(self._spark.sparkContext.defaultParallelism, *order)
-        writer = dealt.sortWithinPartitions(*order).drop("line_no").write.partitionBy("key")
+        sharded = stack(lines, endings).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(SHARDS)))
+        order = [F.asc("shard"), F.asc("key"), F.asc_nulls_last("line_no")]
+        dealt = sharded.repartitionByRange(self._spark.sparkContext.defaultParallelism, *order)
+        writer = dealt.sortWithinPartitions(*order).drop("line_no").write.partitionBy("shard", "key")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self._folder)
         self._manifest.merge(files)
 
@@ -58,7 +61,8 @@ class LandingZone:
         return self._manifest.read().withColumn("key", _folder_name())
 
     def _text(self) -> DataFrame:
-        return self._spark.read.schema("value string, key string").text(self._folder, lineSep="\n")
+        text = self._spark.read.text(self._folder, lineSep="\n", recursiveFileLookup=True)
+        return text.withColumn("key", F.regexp_extract("_metadata.file_path", r"/key=([^/]+)/[^/]+\z", 1))
 
 
 def read_flat_landing(folder: str, requests: DataFrame) -> DataFrame:
