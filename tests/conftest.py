@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
+        # Any join that loses its keys then fails, in every job of every test.
+        "spark.sql.crossJoin.enabled": "false",
         # Results must not depend on the zone, so take one with summer time and a half-hour offset.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -45,7 +45,9 @@ def test_the_whole_chain_can_be_run_again(spark, tmp_path, data_dir):
 
 
 def test_a_query_takes_its_options_and_refuses_others(spark, tmp_path, data_dir):
-    main(["query", "sync_cursors", "--data", data_dir, "--as-of", "2025-03-17", "--output", str(tmp_path / "out")])
+    storage = ["--root", str(tmp_path / "lake"), "--namespace", "cursors", "--output", str(tmp_path / "out")]
+    main(["query", "sync_cursors", "--data", data_dir, "--as-of", "2025-03-17", *storage])
+    assert spark.table("cursors.sync_cursors").first().next_since == NOW.date()
     assert spark.read.parquet(str(tmp_path / "out")).first().next_since == NOW.date()
     with pytest.raises(SystemExit, match="does not take: as_of"):
         main(["query", "page_audit", "--data", data_dir, "--as-of", "2025-03-17"])

@@ -81,9 +81,9 @@ def test_repo_digests_resume_where_they_stopped(spark, tmp_path, model, asked, s
 
 def test_an_export_replaces_the_last_and_reads_back_exactly(spark, tmp_path, awkward_dir):
     issues = current_issues(raw_tables(spark, awkward_dir)[0], *ISSUE_COLUMNS)
-    export_json_lines(spark.range(3), str(tmp_path))
-    export_json_lines(issues, str(tmp_path))
-    assert_same_rows(read_json_lines(spark, str(tmp_path), issues.schema.toDDL()).drop("json_line"), issues)
+    export_json_lines(spark.range(3), str(tmp_path), "issues")
+    folder = export_json_lines(issues, str(tmp_path), "issues")
+    assert_same_rows(read_json_lines(spark, folder, issues.schema.toDDL()).drop("json_line"), issues)
 
 
 def test_backfilling_a_date_replaces_only_that_date_even_with_nothing(spark, tmp_path):

@@ -28,7 +28,7 @@ from trackerlake.queries.common import CALENDAR_START
 from trackerlake.schemas import ISSUES, PRS
 from trackerlake.session import build_session
 from trackerlake.sources.inputs import read_input, read_page_files
-from trackerlake.sources.landing import read_flat_landing
+from trackerlake.sources.landing import LandingZone, read_flat_landing
 from trackerlake.sources.raw import RawTables
 from trackerlake.sources.warehouse import Warehouse
 
@@ -66,7 +66,9 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the landed files that are not loaded yet."""
-    if args.flat_landing:
+    if args.landing_zone:
+        lines = LandingZone(spark, args.landing_zone).lines()
+    elif args.flat_landing:
         lines = read_flat_landing(args.flat_landing, read_input(spark, args.data, "sync_requests"))
     else:
         lines = file_lines(read_input(spark, args.data, "landing_files"))
@@ -100,9 +102,15 @@ def _digest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and show its first rows, or write them all."""
     query = ready_made_queries()[args.name]
+    accepted = inspect.signature(query).parameters.keys()
     options = {name: getattr(args, name) for name in ("start", "as_of", "root") if getattr(args, name)}
-    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+    if args.root and "warehouse" in accepted:
+        options["warehouse"] = _warehouse(spark, args)
+        if "root" not in accepted:
+            del options["root"]
+    if unknown := options.keys() - accepted:
         raise SystemExit(f"{args.name} does not take: {', '.join(sorted(unknown))}")
+
     result = query(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -131,8 +139,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(_sync, data, root).add_argument("--page-files", help="read FOLDER/<kind>/<sync id>/page-<n>.json instead")
-    command(_load, data, root).add_argument("--flat-landing", help="read FOLDER/<repo>/<kind>/<tag>.jsonl instead")
+    syncing = command(_sync, data, root)
+    syncing.add_argument("--page-files", metavar="FOLDER", help="read FOLDER/<kind>/<sync id>/page-<n>.json instead")
+
+    loading = command(_load, data, root).add_mutually_exclusive_group()
+    loading.add_argument("--landing-zone", metavar="FOLDER", help="read the landing folder of a sync instead")
+    loading.add_argument("--flat-landing", metavar="FOLDER", help="read FOLDER/<owner_name>/<kind>/<tag>.jsonl instead")
+
     command(_aggregate, root, namespace)
 
     refreshing = command(_refresh, root, namespace, day)
@@ -143,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     digesting.add_argument("--model", type=pkgutil.resolve_name, default=echo_model(), help="as module:function")
     digesting.add_argument("--per-repo", action="store_true", help="one digest for each repo, not for the fleet")
 
-    querying = command(_query, data)
+    querying = command(_query, data, namespace)
     querying.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")
     querying.add_argument("--start", type=date.fromisoformat, help="the first day to report on")
     querying.add_argument("--as-of", type=date.fromisoformat, help="the day to report as of")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackerlake.functions.lifecycle import cycle_hours
 from trackerlake.functions.times import add_hours, midnight
 from trackerlake.models.features import GroupEffect, TextClassifier, probability, words
+from trackerlake.operators.joins import join_splittable
 from trackerlake.scratch import materialize, materialize_and_measure
 
 # A pull request that claims to change more lines or files than this is taken to be of unknown size.
@@ -113,7 +114,7 @@ def suggest_assignees(issues: DataFrame, score_from: date) -> DataFrame:
         )
     )
     reliability = rules.groupBy("cue").agg(((F.sum("agreements") + 0.5) / (F.sum("repeats") + 20)).alias("reliability"))
-    trusted = rules.join(reliability, "cue").withColumn("trust", F.col("precision") * F.col("reliability"))
+    trusted = join_splittable(rules, reliability, ["cue"]).withColumn("trust", F.col("precision") * F.col("reliability"))
 
     # Spark's size estimates overlook that cues multiply the rows, so it must not choose a broadcast.
     matches = cued.where("is_new").join(trusted.hint("merge"), ["cue", "repo"])

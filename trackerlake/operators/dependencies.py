@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackerlake.functions.numbers import one_if
 from trackerlake.operators.graph import connected_components, follow_to_roots, shortest_paths
-from trackerlake.operators.joins import stack
+from trackerlake.operators.joins import join_splittable, stack
 from trackerlake.operators.links import issues_by_number
 from trackerlake.scratch import materialize
 
@@ -14,8 +14,8 @@ def duplicate_roots(issues: DataFrame) -> DataFrame:
     """Follow each issue marked ``Duplicate of #n`` to the original report, or into a cycle."""
     issues = materialize(issues.select("issue_id", "repo", "issue_number", "duplicate_of"))
     marked = issues.select("repo", F.col("issue_id").alias("node"), F.col("duplicate_of").alias("number"))
-    named = marked.join(issues_by_number(issues).withColumnRenamed("issue_id", "parent"), ["repo", "number"])
-    parents = named.where(F.col("node") != F.col("parent"))
+    named = join_splittable(marked, issues_by_number(issues), ["repo", "number"])
+    parents = named.withColumnRenamed("issue_id", "parent").where(F.col("node") != F.col("parent"))
     return parents.join(follow_to_roots(parents), ["repo", "node"]).select(
         F.col("node").alias("issue_id"),
         "repo",
@@ -34,10 +34,11 @@ def work_item_groups(issues: DataFrame, prs: DataFrame) -> DataFrame:
     )
     items = materialize(records.dropna())
     mentions = items.select("repo", F.col("number").alias("a"), F.explode("mentions").alias("b"))
-    members = connected_components(mentions.join(items.withColumnRenamed("number", "b"), ["repo", "b"], "left_semi"))
+    existing = items.select("repo", F.col("number").alias("b")).distinct()
+    members = connected_components(join_splittable(mentions, existing, ["repo", "b"], "left_semi"))
 
     groups = members.groupBy("repo", "root").agg((F.count("*") + 1).alias("group_size"))
-    everyone = stack(members.join(groups, ["repo", "root"]), groups.withColumn("node", F.col("root")))
+    everyone = stack(join_splittable(members, groups, ["repo", "root"]), groups.withColumn("node", F.col("root")))
     return everyone.select("repo", F.col("node").alias("number"), F.col("root").alias("group_number"), "group_size")
 
 
@@ -69,7 +70,7 @@ def blocker_reach(issues: DataFrame) -> DataFrame:
 
     # An issue on a cycle stands in a queue that its own number reaches, and must not count itself.
     own_queue = ["repo", "number", "blocked_by"]
-    blockers = issues.where("is_open").join(totals, ["repo", "number"])
+    blockers = join_splittable(issues.where("is_open"), totals, ["repo", "number"])
     blockers = blockers.join(reached.select(*own_queue, "steps"), own_queue, "left")
     itself = one_if(F.col("steps").isNotNull())
     is_alone_at_the_end = (F.col("steps") == F.col("depth")) & (F.col("deepest_issues") == 1)
@@ -87,7 +88,7 @@ def _queues_reached(issues: DataFrame) -> DataFrame:
     """For each blocking ``number``, the queues that it reaches, their sizes and the fewest ``steps``."""
     waits = issues.select("repo", F.explode("blocked_by").alias("source"), F.col("number").alias("target"))
     blocking = waits.select("repo", F.col("source").alias("target")).distinct()
-    paths = shortest_paths(waits.join(blocking, ["repo", "target"], "left_semi"))
+    paths = shortest_paths(join_splittable(waits, blocking, ["repo", "target"], "left_semi"))
     paths = stack(paths, blocking.withColumns({"source": F.col("target"), "steps": F.lit(0)}))
 
     by_queue = issues.where(F.size("blocked_by") > 0).groupBy("repo", "blocked_by")

@@ -115,6 +115,15 @@ def crowded_bug_windows(sightings: DataFrame, min_bugs: int = 5, window_days: in
     )
 
 
+def missed_bug_labels(issues: DataFrame) -> DataFrame:
+    """Count the issues that are no bugs only because of how a label is capitalised, as with ``Bug``."""
+    near_misses = F.filter(F.array_distinct("labels"), lambda label: label.rlike(f"(?i){BUG}"))
+    missed = issues.where(~F.col("is_bug")).withColumn("label", F.explode(near_misses))
+    return missed.groupBy("repo", "label").agg(
+        F.count("*").alias("missed_issues"), F.count_if(F.col("state") == "open").alias("missed_open")
+    )
+
+
 def label_pairs(issues: DataFrame, min_issues: int = 2) -> DataFrame:
     """Give the confidence and lift with which each bug label of a repo comes with each other label.
 

@@ -20,6 +20,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*theirs.values())
 
 
+def join_splittable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join so that adaptive execution can split a key that holds very many of ``rows``.
+
+    Spark splits only a join with shuffles of its own, not one that shares its partitioning with an
+    aggregation or window on the same keys. Joining on the hash of the keys as well rules that out.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
+
+
 def stack(*batches: DataFrame) -> DataFrame:
     """Concatenate by column name, keeping duplicates. A column that a batch lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), batches)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.times import add_hours, hour_number, whole_hours
-from trackerlake.operators.joins import stack
+from trackerlake.operators.joins import join_splittable, stack
 from trackerlake.operators.ordered import BlockedWindow
 from trackerlake.scratch import materialize
 
@@ -26,7 +26,7 @@ def link_prs_to_issues(prs: DataFrame, issues: DataFrame) -> DataFrame:
     # Pull requests that cannot match bypass the join, where they would pile up under null keys.
     may_match = (F.col("closing_refs") > 0) & F.col("repo").isNotNull()
     claims = prs.where(may_match).select(*own, F.posexplode("closes").alias("place", "number"))
-    candidates = claims.join(issues_by_number(issues), ["repo", "number"], "left")
+    candidates = join_splittable(claims, issues_by_number(issues), ["repo", "number"], "left")
 
     place_of_match = F.when(F.col("issue_id").isNotNull(), F.col("place"))
     linked = candidates.groupBy(*own).agg(
@@ -60,6 +60,14 @@ def issue_lead_times(issues: DataFrame, prs: DataFrame) -> DataFrame:
     )
 
 
+def fixed_but_open(issues: DataFrame, prs: DataFrame) -> DataFrame:
+    """The issues still in the state ``open`` although a fix was merged, with the latest such fix."""
+    fixes = fix_claims(prs).groupBy("repo", "number").agg(F.max(F.struct("merged_at", "pr_id")).alias("fix"))
+    still_open = issues.where(F.col("state") == "open").withColumn("number", F.col("issue_number"))
+    fixed = join_splittable(still_open, fixes, ["repo", "number"]).where(F.col("fix.merged_at") >= F.col("created_at"))
+    return fixed.select("issue_id", "repo", "issue_number", "fix.pr_id", "fix.merged_at")
+
+
 def bugs_after_merge(issues: DataFrame, prs: DataFrame, window_hours: int = 168) -> DataFrame:
     """Count for each bug its repo's merges in the hours before it, and name the latest of them.
 

@@ -70,7 +70,7 @@ class BlockedWindow:
             so_far = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
             return rows.withColumns({name: fold(name).over(so_far) for name, fold in aggregates.items()})
 
-        blocked = rows.withColumn("_block", self.block)
+        blocked = self._in_blocks(rows)
         block_keys = [*self.keys, "_block"]
         within = BlockedWindow(block_keys, self.order, None).running(blocked, **aggregates)
 
@@ -81,13 +81,17 @@ class BlockedWindow:
         combined = {name: _COMBINE[fold](F.col(name), F.col("_earlier")[name]) for name, fold in aggregates.items()}
         return joined.withColumns(combined).drop("_block", "_earlier")
 
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by block explicitly: a window would be content with rows partitioned by the keys alone."""
+        return rows.withColumn("_block", self.block).repartition(*self.keys, "_block")
+
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, offset: int) -> DataFrame:
         in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
         if self.block is None:
             return rows.withColumn(name, F.lag(value, offset).over(in_group))
 
         in_block = Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
-        local = rows.withColumn("_block", self.block).withColumns(
+        local = self._in_blocks(rows).withColumns(
             {name: F.lag(value, offset).over(in_block), "_gives": F.lag(F.lit(1), -offset).over(in_block).isNull()}
         )
         lacks = F.col(name).isNull()

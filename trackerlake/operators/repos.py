@@ -49,3 +49,20 @@ def owner_rollup(issues: DataFrame, prs: DataFrame) -> DataFrame:
     levels = records.groupingSets([keys, keys[:2], keys[:1]], *keys)
     rolled_up = levels.agg(level.alias("level"), *(count.alias(name) for name, count in counts.items()))
     return rolled_up.select("month_start", "level", "owner", "repo", *counts)
+
+
+def repo_renames(versions: DataFrame) -> DataFrame:
+    """Find the issues that first arrived under one repo and last under another, counted per pair.
+
+    Metrics over raw rows count such issues under both names. ``last_seen_at`` is when the new name
+    was last landed for any of them.
+    """
+    arrival = F.struct("landed_at", "sync_id", "line_no")
+    by_issue = versions.dropna(subset=["issue_id", "repo"]).groupBy("issue_id")
+    ends = by_issue.agg(
+        F.min_by("repo", arrival).alias("old_repo"),
+        F.max_by("repo", arrival).alias("new_repo"),
+        F.max("landed_at").alias("landed_at"),
+    )
+    by_move = ends.where(F.col("old_repo") != F.col("new_repo")).groupBy("old_repo", "new_repo")
+    return by_move.agg(F.count("*").alias("issues_moved"), F.max("landed_at").alias("last_seen_at"))

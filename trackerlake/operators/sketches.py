@@ -14,6 +14,8 @@ _QUANTILE_ACCURACY = 10_000
 _HLL_REGISTER_BITS = 14
 # The labels tracked at once. A count is then off by less than 0.04 percent of all uses.
 _LABELS_TRACKED = 10_000
+# The sketches of all tasks are first merged in this many groups, so that no task merges them all.
+_MERGE_GROUPS = 256
 
 
 def approx_close_time_quantiles(issues: DataFrame) -> DataFrame:
@@ -60,8 +62,14 @@ def approx_frequent_labels(issues: DataFrame, min_share: float = 0.005) -> DataF
     if min_share <= 2 * error:
         raise ValueError(f"min_share must be above {2 * error}, twice the error of the sketch.")
     threshold = min_share - error
-    leaders = F.call_function("approx_top_k", F.col("label"), F.lit(int(2 / threshold)), F.lit(_LABELS_TRACKED))
+    tracked = F.lit(_LABELS_TRACKED)
     uses = issues.select(F.explode(F.array_distinct("labels")).alias("label"))
-    estimates = uses.agg(leaders.alias("leaders"), F.count("*").alias("total_uses"))
-    estimates = estimates.select(F.inline("leaders").alias("label", "est_issues"), "total_uses")
+    merged_in_groups = uses.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.call_function("approx_top_k_accumulate", "label", tracked).alias("sketch"), F.count("*").alias("uses")
+    )
+    merged = merged_in_groups.groupBy(F.lit("fleet")).agg(
+        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("uses").alias("total_uses")
+    )
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / threshold)))
+    estimates = merged.select(F.inline(leaders).alias("label", "est_issues"), "total_uses")
     return estimates.where(F.col("est_issues") >= threshold * F.col("total_uses"))

@@ -1,12 +1,13 @@
 """Checks that syncing has not lost anything: pages, listings, landing keys, time and numbers."""
 
 from datetime import date, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackerlake.functions.envelopes import flat_landing_key
-from trackerlake.functions.times import hour_number, utc_day, whole_hours
+from trackerlake.functions.times import hour_number, midnight, utc_day, whole_hours
 from trackerlake.operators.curate import parse_issues, parse_prs
 from trackerlake.operators.joins import stack, stack_kinds
 from trackerlake.operators.landed import FILE_KEY, loadable_records
@@ -20,6 +21,7 @@ from trackerlake.operators.pages import (
     with_element_count,
     with_sync_window,
 )
+from trackerlake.operators.quantiles import MEDIAN, exact_quantiles
 from trackerlake.schemas import ISSUES
 
 # Numbers are compared with their neighbours in blocks of 2**16.
@@ -107,6 +109,24 @@ def sync_cursors(requests: DataFrame, raw_issues: DataFrame, as_of: date) -> Dat
     )
 
 
+def load_audit(raw_issues: DataFrame, raw_prs: DataFrame) -> DataFrame:
+    """Find the syncs with lines that were appended more than once, and count the surplus rows."""
+    by_file = stack_kinds(raw_issues, raw_prs).groupBy(*FILE_KEY)
+    loads = by_file.agg(F.count_distinct("line_no").alias("line_count"), F.count("*").alias("raw_rows"))
+    return loads.withColumn("surplus_rows", F.col("raw_rows") - F.col("line_count")).where(F.col("surplus_rows") > 0)
+
+
+def sync_lag(versions: DataFrame, start: date) -> DataFrame:
+    """Tell per repo how many hours an update made from ``start`` on took to be landed for the first time.
+
+    An update later than its own landing is a wrong clock, and is left out.
+    """
+    credible = versions.where(F.col("updated_at").between(midnight(start), F.col("landed_at")))
+    updates = credible.groupBy("issue_id", "updated_at", "repo").agg(F.min("landed_at").alias("landed_at"))
+    quantiles = {"p50_hours": MEDIAN, "p90_hours": Fraction(9, 10), "max_hours": Fraction(1)}
+    return exact_quantiles(updates, ["repo"], whole_hours("updated_at", "landed_at"), quantiles, {"updates": F.lit(1)})
+
+
 def missing_numbers(issues: DataFrame, prs: DataFrame) -> DataFrame:
     """List the holes in the sequence of numbers that each repo's issues and pull requests share."""
     numbers = issues.select("repo", "issue_number").union(prs.select("repo", "pr_number")).toDF("repo", "number")

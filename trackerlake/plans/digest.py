@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trackerlake.operators.reports import Model, fleet_report, in_report_week, summarize, with_prompt
 from trackerlake.scratch import materialize, materialize_and_measure
+from trackerlake.session import task_count
 from trackerlake.sources import files
 from trackerlake.sources.batches import BatchLog
 
@@ -55,7 +56,6 @@ def write_repo_digests(
     steps = min(math.ceil(count / repos_per_step), MAX_STEPS)
     for step in range(steps):
         share = pending.where(F.pmod(F.xxhash64("repo"), F.lit(steps)) == step)
-        # Prompts are small but slow to answer, so they are spread by cores and not by size.
-        spread = share.repartition(spark.sparkContext.defaultParallelism, "repo").sortWithinPartitions("repo")
+        spread = share.repartition(task_count(spark), "repo").sortWithinPartitions("repo")
         stored.append(summarize(spread, model).withColumn("digest_date", F.lit(as_of)))
     return stored.read()

@@ -16,9 +16,14 @@ from trackerlake.sources.warehouse import Warehouse
 PAST_HOTSPOTS_SCHEMA = "hotspot_rank int, repo string, label string, opened_30d bigint, closed_30d bigint, as_of date"
 
 
-def export_json_lines(rows: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with one JSON object per row. Nulls are kept and times are UTC microseconds."""
+def export_json_lines(rows: DataFrame, root: str, name: str) -> str:
+    """Replace the export ``name`` with one JSON object per row, and return its folder under ``root``.
+
+    Nulls are kept, and times are written in UTC with microseconds.
+    """
+    folder = f"{root}/exports/{name}"
     rows.select(to_json_text(F.struct(*rows.columns), MICROSECONDS_FORMAT)).write.mode("overwrite").text(folder)
+    return folder
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -28,9 +33,9 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return parsed.select("row.*", "json_line")
 
 
-def backfill_hotspots(issues: DataFrame, days: Calendar, folder: str) -> DataFrame:
-    """Replace the top hotspots of ``days`` in a table partitioned by ``as_of``, and return the table."""
-    spark = issues.sparkSession
+def backfill_hotspots(issues: DataFrame, days: Calendar, root: str) -> DataFrame:
+    """Replace the top hotspots of ``days`` in ``<root>/past_hotspots``, and return that whole table."""
+    spark, folder = issues.sparkSession, f"{root}/past_hotspots"
     leaders, days_with_rows = materialize_and_measure(past_hotspots(issues, days), F.collect_set("as_of"))
     leaders.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", partitionBy="as_of")
     # Spark replaces only the partitions that get rows.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trackerlake.operators import curate
 from trackerlake.operators.backlog import daily_issue_backlog
 from trackerlake.operators.cohorts import weekly_issue_cohorts
-from trackerlake.operators.hotspots import bug_hotspots
+from trackerlake.operators.hotspots import bug_hotspots, busiest_first
 from trackerlake.operators.joins import stack
 from trackerlake.operators.pull_requests import pr_cycle_times
 from trackerlake.operators.velocity import weekly_velocity
@@ -62,7 +62,7 @@ def refresh_tables(
         weekly_velocity=weekly_velocity(issues, prs, start, as_of).sortWithinPartitions("week_start"),
         weekly_issue_cohorts=weekly_issue_cohorts(warehouse.table("curated_issues")),
         pr_cycle_times=pr_cycle_times(prs),
-        bug_hotspots=bug_hotspots(issues, as_of),
+        bug_hotspots=bug_hotspots(issues, as_of).sortWithinPartitions(*busiest_first()),
     )
 
 

@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 They wire operators and jobs to the inputs. Whatever a query stores goes to scratch space, unless it
-takes a ``root`` and is given one. ``sql/`` states the same results in plain SQL, as a cross-check.
+is given a ``root`` or a ``warehouse``. ``sql/`` states the same results in plain SQL, as a cross-check.
 """

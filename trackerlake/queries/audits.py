@@ -5,11 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackerlake.operators import quality, sync_audit
+from trackerlake.operators import quality, repos, sync_audit
+from trackerlake.operators.versions import issue_versions
 from trackerlake.plans import publish
-from trackerlake.queries.common import AS_OF, inputs, issue_rows, pr_rows, raw_tables, scratch_warehouse, stored
+from trackerlake.queries.common import (
+    AS_OF,
+    CALENDAR_START,
+    inputs,
+    issue_rows,
+    pr_rows,
+    raw_tables,
+    scratch_warehouse,
+    stored,
+)
 from trackerlake.schemas import ISSUES
 from trackerlake.sources.inputs import read_input, read_raw
+from trackerlake.sources.warehouse import Warehouse
 
 
 def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +43,27 @@ def sync_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_audit.sync_coverage_gaps(read_input(spark, data_dir, "sync_requests"))
 
 
-def sync_cursors(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def sync_cursors(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Work out from the rows really loaded where each repo's next sync must start."""
     requests = read_input(spark, data_dir, "sync_requests")
-    return stored("sync_cursors", sync_audit.sync_cursors(requests, read_raw(spark, data_dir, ISSUES), as_of))
+    return stored(warehouse, "sync_cursors", sync_audit.sync_cursors(requests, read_raw(spark, data_dir, ISSUES), as_of))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the landed files that were appended to the raw tables more than once."""
+    return sync_audit.load_audit(*inputs(spark, data_dir, "raw_issues", "raw_prs"))
+
+
+def sync_lag(spark: SparkSession, data_dir: str, start: date = CALENDAR_START) -> DataFrame:
+    """Tell how long each repo's issue updates take to be landed, and so how stale its metrics run."""
+    return sync_audit.sync_lag(issue_versions(read_raw(spark, data_dir, ISSUES), "repo"), start)
+
+
+def repo_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the repos whose issues have moved to another name, which splits their metrics in two."""
+    return repos.repo_renames(issue_rows(spark, data_dir, "issue_id", "repo"))
 
 
 def missing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +78,10 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_audit.issues_by_stage(read_raw(spark, data_dir, ISSUES), *pending)
 
 
-def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store defective raw rows apart from sound ones, and list each with its reasons."""
-    quarantined = publish.quarantine_records(scratch_warehouse(spark), *raw_tables(spark, data_dir))
+    warehouse = warehouse or scratch_warehouse(spark)
+    quarantined = publish.quarantine_records(warehouse, *raw_tables(spark, data_dir))
     return quarantined.select("kind", "sync_id", "line_no", F.explode("reasons").alias("reason"))
 
 

@@ -10,11 +10,14 @@ from trackerlake.operators.hotspots import HOTSPOT_FIELDS
 from trackerlake.plans.publish import backfill_hotspots
 from trackerlake.queries.common import AS_OF, CALENDAR_START, current_issues, issue_rows, stored
 from trackerlake.scratch import scratch_folder
+from trackerlake.sources.warehouse import Warehouse
 
 
-def bug_hotspots(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def bug_hotspots(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Count the issue rows recently opened and closed per repo and bug label, with the days to close."""
-    return stored("bug_hotspots", hotspots.bug_hotspots(issue_rows(spark, data_dir, *HOTSPOT_FIELDS), as_of))
+    return stored(warehouse, "bug_hotspots", hotspots.bug_hotspots(issue_rows(spark, data_dir, *HOTSPOT_FIELDS), as_of))
 
 
 def hotspot_backfill(
@@ -22,7 +25,7 @@ def hotspot_backfill(
 ) -> DataFrame:
     """Store the top 15 bug hotspots of every past Monday, as they looked on that day."""
     issues = current_issues(spark, data_dir, *HOTSPOT_FIELDS)
-    return backfill_hotspots(issues, Calendar.mondays(start, as_of), f"{root or scratch_folder(spark)}/past_hotspots")
+    return backfill_hotspots(issues, Calendar.mondays(start, as_of), root or scratch_folder(spark))
 
 
 def bug_spikes(spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF) -> DataFrame:
@@ -35,6 +38,11 @@ def label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.label_pairs(current_issues(spark, data_dir, "repo", "labels"))
 
 
+def missed_bug_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the issues that the bug metrics miss because their label is spelled like ``Bug``."""
+    return hotspots.missed_bug_labels(current_issues(spark, data_dir, "repo", "state", "labels", "is_bug"))
+
+
 def approx_frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most used labels of the fleet, with estimated counts."""
     return sketches.approx_frequent_labels(current_issues(spark, data_dir, "labels"))

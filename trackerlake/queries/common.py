@@ -54,6 +54,6 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark))
 
 
-def stored(name: str, rows: DataFrame) -> DataFrame:
-    """Replace the table ``name`` of a scratch namespace with ``rows``, and read it back."""
-    return scratch_warehouse(rows.sparkSession).replace(name, rows)
+def stored(warehouse: Warehouse | None, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the table ``name``, in scratch space if no warehouse is given, and read it back."""
+    return (warehouse or scratch_warehouse(rows.sparkSession)).replace(name, rows)

@@ -11,37 +11,38 @@ from trackerlake.queries.common import current_issues, issue_rows, pr_rows, stor
 from trackerlake.schemas import ISSUES, PRS
 from trackerlake.scratch import scratch_folder
 from trackerlake.sources.inputs import read_input, read_raw
+from trackerlake.sources.warehouse import Warehouse
 
 
-def curate_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_issues(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type every raw issue row, with its labels and its bug and feature flags."""
-    return stored("issues", curate.curate_issues(issue_rows(spark, data_dir, *curate.ISSUE_COLUMNS)))
+    return stored(warehouse, "issues", curate.curate_issues(issue_rows(spark, data_dir, *curate.ISSUE_COLUMNS)))
 
 
-def curate_issues_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_issues_basic(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type every raw issue row, keeping ids as text and accepting times with a zone offset."""
     parsed = issue_rows(spark, data_dir, *curate.BASIC_ISSUE_COLUMNS.values())
-    return stored("curated_issues", curate.curate_issues_basic(parsed))
+    return stored(warehouse, "curated_issues", curate.curate_issues_basic(parsed))
 
 
-def curate_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_pull_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type every raw pull-request row, with its merge time and sizes."""
-    return stored("pull_requests", curate.curate_pull_requests(pr_rows(spark, data_dir, *curate.PR_COLUMNS)))
+    return stored(warehouse, "pull_requests", curate.curate_pull_requests(pr_rows(spark, data_dir, *curate.PR_COLUMNS)))
 
 
-def latest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_issues(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the newest version of each issue."""
-    return stored("current_issues", versions.latest_issues(read_raw(spark, data_dir, ISSUES)))
+    return stored(warehouse, "current_issues", versions.latest_issues(read_raw(spark, data_dir, ISSUES)))
 
 
-def latest_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_pull_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the newest version of each pull request."""
-    return stored("current_pull_requests", versions.latest_pull_requests(read_raw(spark, data_dir, PRS)))
+    return stored(warehouse, "current_pull_requests", versions.latest_pull_requests(read_raw(spark, data_dir, PRS)))
 
 
-def compact_raw_prs(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_raw_prs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the raw pull requests anew without identical copies, and list the rows kept."""
-    return stored("compacted_raw_prs", versions.compact(read_input(spark, data_dir, "raw_prs"))).drop("payload")
+    return stored(warehouse, "compacted_raw_prs", versions.compact(read_input(spark, data_dir, "raw_prs"))).drop("payload")
 
 
 def upsert_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +61,10 @@ def upsert_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return prs.upsert(page_records(read_input(spark, data_dir, "pr_pages")))
 
 
-def issue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Give the intervals in which each issue kept its state, assignee and labels."""
     snapshots = versions.issue_versions(read_raw(spark, data_dir, ISSUES), "state", "assignee", "labels")
-    return stored("issue_history", history.issue_history(snapshots))
+    return stored(warehouse, "issue_history", history.issue_history(snapshots))
 
 
 def label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,6 @@ def label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_issues_json(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the current issues as JSON Lines, and read the lines back."""
-    folder = f"{root or scratch_folder(spark)}/issues_json"
     issues = current_issues(spark, data_dir, *curate.ISSUE_COLUMNS)
-    export_json_lines(issues, folder)
+    folder = export_json_lines(issues, root or scratch_folder(spark), "issues")
     return read_json_lines(spark, folder, issues.schema.toDDL()).select("issue_id", "json_line")

@@ -13,6 +13,7 @@ from trackerlake.operators.velocity import weekly_velocity
 from trackerlake.plans import digest, weekly_run
 from trackerlake.queries.common import AS_OF, CALENDAR_START, FETCHED_AS_OF, issue_rows, pr_rows, scratch_warehouse
 from trackerlake.scratch import materialize, scratch_folder
+from trackerlake.sources.warehouse import Warehouse
 
 STAND_IN = echo_model()
 
@@ -47,11 +48,17 @@ def repo_digests(
 
 
 def sync_to_digest(
-    spark: SparkSession, data_dir: str, as_of: date = FETCHED_AS_OF, root: str | None = None, model: Model = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = FETCHED_AS_OF,
+    root: str | None = None,
+    model: Model = STAND_IN,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Sync, rebuild the tables from the newest versions, write the digest, and sum up each repo's week."""
+    warehouse = warehouse or scratch_warehouse(spark)
     root = root or scratch_folder(spark)
-    return weekly_run.sync_to_digest(scratch_warehouse(spark), data_dir, root, CALENDAR_START, as_of, model)
+    return weekly_run.sync_to_digest(warehouse, data_dir, root, CALENDAR_START, as_of, model)
 
 
 def _velocity_and_hotspots(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:

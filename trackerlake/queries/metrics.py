@@ -29,38 +29,56 @@ from trackerlake.queries.common import (
 from trackerlake.schemas import ISSUES
 from trackerlake.scratch import scratch_folder
 from trackerlake.sources.inputs import read_input, read_raw
+from trackerlake.sources.warehouse import Warehouse
 
 
-def aggregate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def aggregate_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Curate the issues, then count per creation week those still open and those closed that week."""
-    return cohorts.newest_week_first(refresh.aggregate_daily(scratch_warehouse(spark), read_raw(spark, data_dir, ISSUES)))
+    warehouse = warehouse or scratch_warehouse(spark)
+    return cohorts.newest_week_first(refresh.aggregate_daily(warehouse, read_raw(spark, data_dir, ISSUES)))
 
 
-def refresh_tables(spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF) -> DataFrame:
+def refresh_tables(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = CALENDAR_START,
+    as_of: date = AS_OF,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Rebuild all curated and metric tables, and give a row count and a control total for each."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = warehouse or scratch_warehouse(spark)
     refresh.refresh_tables(warehouse, *raw_tables(spark, data_dir), start, as_of)
     return refresh.table_totals(warehouse)
 
 
 def daily_issue_backlog(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    start: date = CALENDAR_START,
+    as_of: date = AS_OF,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Count the issue rows opened, closed and still open in each repo on each day."""
     issues = issue_rows(spark, data_dir, *BACKLOG_FIELDS)
-    return stored("daily_issue_backlog", backlog.daily_issue_backlog(issues, start, as_of))
+    return stored(warehouse, "daily_issue_backlog", backlog.daily_issue_backlog(issues, start, as_of))
 
 
-def weekly_velocity(spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF) -> DataFrame:
+def weekly_velocity(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = CALENDAR_START,
+    as_of: date = AS_OF,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Count the issue rows closed and the pull-request rows merged per repo and week."""
     issues, prs = issue_rows(spark, data_dir, "repo", "closed_at"), pr_rows(spark, data_dir, "repo", "merged_at")
-    return stored("weekly_velocity", velocity.weekly_velocity(issues, prs, start, as_of))
+    return stored(warehouse, "weekly_velocity", velocity.weekly_velocity(issues, prs, start, as_of))
 
 
-def pr_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def pr_cycle_times(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Give the days from creation to merge for every merged pull-request row."""
     prs = pr_rows(spark, data_dir, "repo", "pr_number", "created_at", "merged_at")
-    return stored("pr_cycle_times", pull_requests.pr_cycle_times(prs))
+    return stored(warehouse, "pr_cycle_times", pull_requests.pr_cycle_times(prs))
 
 
 def incremental_backlog_refresh(

@@ -18,6 +18,12 @@ def issue_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.issue_lead_times(issues, current_prs(spark, data_dir, "repo", "closes", "created_at", "merged_at"))
 
 
+def fixed_but_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the open issues whose fix is merged, which swell the backlog until someone closes them."""
+    issues = current_issues(spark, data_dir, "repo", "issue_number", "state", "created_at")
+    return links.fixed_but_open(issues, current_prs(spark, data_dir, "repo", "closes", "merged_at"))
+
+
 def bugs_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point each bug to the latest merge of the week before it, as a first suspect."""
     issues = current_issues(spark, data_dir, "repo", "created_at", "is_bug")

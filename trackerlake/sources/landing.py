@@ -9,6 +9,7 @@ from trackerlake.operators.landed import FILE_COLUMNS, FILE_KEY
 from trackerlake.operators.ordered import BlockedWindow, last_per_group
 from trackerlake.operators.pages import with_sync_window
 from trackerlake.schemas import KINDS
+from trackerlake.session import task_count
 from trackerlake.sources.batches import KeyedTable
 
 LANDING_KEY = ("repo", "kind", "tag")
@@ -41,7 +42,7 @@ class LandingZone:
         endings = keyed.select("key", F.lit("").alias("line"))
         sharded = stack(lines, endings).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(SHARDS)))
         order = [F.asc("shard"), F.asc("key"), F.asc_nulls_last("line_no")]
-        dealt = sharded.repartitionByRange(self._spark.sparkContext.defaultParallelism, *order)
+        dealt = sharded.repartitionByRange(task_count(self._spark), *order)
         writer = dealt.sortWithinPartitions(*order).drop("line_no").write.partitionBy("shard", "key")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self._folder)
         self._manifest.merge(files)

@@ -11,7 +11,7 @@ from trackerlake.functions.lifecycle import cycle_days
 from trackerlake.operators.curate import parse_issues, parse_prs
 from trackerlake.operators.history import SNAPSHOT_KEY, reopenings, snapshots
 from trackerlake.operators.hotspots import bug_sightings, crowded_bug_windows
-from trackerlake.operators.joins import join_null_safe, stack
+from trackerlake.operators.joins import join_null_safe, join_splittable, stack
 from trackerlake.operators.links import fix_claims, timely_fixes
 from trackerlake.operators.versions import RECENCY_SCHEMA, issue_versions, supersedes_old
 from trackerlake.sources.batches import BatchLog, KeyedTable
@@ -69,7 +69,8 @@ def track_reopened_issues(raw_issues: DataFrame, root: str) -> DataFrame:
 
     def handle(batch: DataFrame, number: int) -> None:
         changed = states.merge(states.with_old(snapshots(batch)).where(supersedes_old()), number)
-        judged = reopened.with_old(reopenings(states.read().join(changed.select("issue_id"), "issue_id", "left_semi")))
+        touched = changed.select("issue_id").distinct()
+        judged = reopened.with_old(reopenings(join_splittable(states.read(), touched, ["issue_id"], "left_semi")))
         never = F.col("reopenings") == 0
         reopened.merge(judged.where(~never | F.col("old").isNotNull()).withColumn("removed", never), number)
 
