@@ -19,10 +19,12 @@ a_few_examples = settings(max_examples=6, deadline=None, derandomize=True, datab
 groups = st.sampled_from([None, "a", "b"])
 days = st.none() | st.dates(date(2025, 2, 20), date(2025, 4, 10))
 values = st.none() | st.integers(-5, 5)
+shares = st.fractions(Fraction(1, 10), 1, max_denominator=10)
 
 
 def sequences(keys):
-    return st.lists(st.tuples(keys, st.integers(-20, 20), values), min_size=20, max_size=50, unique_by=lambda row: row[:2])
+    entries = st.tuples(keys, st.integers(-20, 20), values)
+    return st.lists(entries, min_size=20, max_size=50, unique_by=lambda row: row[:2])
 
 
 def by_fours() -> BlockedWindow:
@@ -48,7 +50,8 @@ def test_running_values_carry_across_blocks(spark, data):
         seen = [value for k, other, value in data if k == key and other <= place and value is not None]
         return (sum(seen), min(seen), max(seen)) if seen else (None, None, None)
 
-    table = frame(spark, "key string, place int, total int", data).withColumns({"low": F.col("total"), "high": F.col("total")})
+    table = frame(spark, "key string, place int, total int", data)
+    table = table.withColumns({"low": F.col("total"), "high": F.col("total")})
     found = by_fours().running(table, total=F.sum, low=F.min, high=F.max)
     assert rows(found) == sorted((key, place, *so_far(key, place)) for key, place, _ in data)
 
@@ -69,7 +72,8 @@ def test_spans_are_counted_on_every_day_they_cover(spark, spans, step):
             if start and start <= day < (stop or date.max):
                 expected[day, key] += weight
 
-    found = sum_over_spans(frame(spark, "key string, start date, stop date, weight int", spans), ["key"], calendar, ["weight"])
+    table = frame(spark, "key string, start date, stop date, weight int", spans)
+    found = sum_over_spans(table, ["key"], calendar, ["weight"])
     assert {(day, key): weight for day, key, weight in rows(found)} == expected
 
 
@@ -80,13 +84,14 @@ def test_mondays_lie_between_start_and_end(start, length):
 
 
 @a_few_examples
-@given(st.lists(st.tuples(groups, values), min_size=20, max_size=60), st.fractions(Fraction(1, 10), 1, max_denominator=10))
+@given(st.lists(st.tuples(groups, values), min_size=20, max_size=60), shares)
 def test_quantiles_are_values_at_exact_places(spark, data, p):
     def expected(key):
         ordered = sorted(value for k, value in data if k == key and value is not None)
         return sum(k == key for k, _ in data), ordered[math.ceil(p * len(ordered)) - 1] if ordered else None
 
-    found = exact_quantiles(frame(spark, "key string, value int", data), ["key"], F.col("value"), {"q": p}, {"n": F.lit(1)})
+    table = frame(spark, "key string, value int", data)
+    found = exact_quantiles(table, ["key"], F.col("value"), {"q": p}, {"n": F.lit(1)})
     assert {key: (n, q) for key, n, q in rows(found)} == {key: expected(key) for key, _ in data}
 
 

@@ -92,7 +92,7 @@ def test_only_exactly_one_object_has_fields(spark):
 def test_text_and_variant_give_the_same_fields(spark, awkward_dir, table, fields):
     raw = read_input(spark, awkward_dir, table)
     from_variant = with_fields(raw.withColumn("record", parse_strictly("payload")), fields)
-    assert_same_rows(*(parsed.select("sync_id", "line_no", *fields) for parsed in (with_fields(raw, fields), from_variant)))
+    assert_same_rows(from_variant.drop("record"), with_fields(raw, fields))
 
 
 def test_a_key_with_a_null_value_is_present(spark):

@@ -30,7 +30,7 @@ def test_long_chains_reach_their_root_and_cycles_do_not(spark):
     cycle_with_tail = [(2000, 2001), (2001, 2002), (2002, 2000)] + [(node, node - 1) for node in range(2003, 2100)]
     found = follow_to_roots(in_repo(spark, "node bigint, parent bigint", chain + cycle_with_tail))
     expected = [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in cycle_with_tail]
-    assert rows(found.drop("repo")) == expected
+    assert rows(found.select("node", "root", "depth")) == expected
 
 
 def test_components_of_a_shuffled_path_and_a_hub(spark):

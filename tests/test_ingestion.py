@@ -23,8 +23,8 @@ def fetched(spark, *syncs):
     """Requests and page tables for syncs given as (sync id, repo, issue pages, pull-request pages)."""
 
     def replies(side):
-        pages = [(sync[0], no, 1, NOW, 200, json.dumps(page)) for sync in syncs for no, page in enumerate(sync[side], 1)]
-        return frame(spark, PAGES_SCHEMA, pages)
+        pages = [(sync[0], page_no, page) for sync in syncs for page_no, page in enumerate(sync[side], 1)]
+        return frame(spark, PAGES_SCHEMA, [(*key, 1, NOW, 200, json.dumps(page)) for *key, page in pages])
 
     return frame(spark, REQUESTS_SCHEMA, [(*sync[:2], None, NOW) for sync in syncs]), replies(2), replies(3)
 
@@ -32,7 +32,8 @@ def fetched(spark, *syncs):
 def landed_records(zone: Path, key: str) -> list[list[dict]]:
     """The lines in each folder whose name begins with ``key``."""
     folders = [sorted(folder.glob("part-*")) for folder in zone.glob(f"files/*/key={key}-*")]
-    return [[json.loads(line) for part in parts for line in part.read_bytes().split(b"\n") if line] for parts in folders]
+    contents = [b"".join(part.read_bytes() for part in parts) for parts in folders]
+    return [[json.loads(line) for line in content.split(b"\n") if line] for content in contents]
 
 
 def payloads(raw: RawTables, kind: str) -> list[tuple]:
@@ -123,4 +124,5 @@ def test_a_load_that_stops_midway_neither_loses_nor_doubles_rows(spark, tmp_path
 
     assert load_new_files(lines, RawTables(spark, str(tmp_path))).count() == 2
     assert load_new_files(lines, RawTables(spark, str(tmp_path))).isEmpty()
-    assert payloads(raw, ISSUES) == payloads(raw, PRS) == [(n, line, "a/x", {"id": n}) for n in (1, 2) for line in (1, 2)]
+    each_line_once = [(n, line, "a/x", {"id": n}) for n in (1, 2) for line in (1, 2)]
+    assert payloads(raw, ISSUES) == payloads(raw, PRS) == each_line_once

@@ -85,7 +85,8 @@ def test_forecast_extends_the_line_through_two_weeks(issues, prs):
 
 
 def test_cohorts(issues):
-    assert rows(weekly_issue_cohorts(issues)) == [(at("2024-12-16"), 0, 0), (at("2025-01-06"), 0, 0), (at("2025-03-03"), 2, 2)]
+    expected = [(at("2024-12-16"), 0, 0), (at("2025-01-06"), 0, 0), (at("2025-03-03"), 2, 2)]
+    assert rows(weekly_issue_cohorts(issues)) == expected
 
 
 def test_cycle_times_count_complete_hours(prs):

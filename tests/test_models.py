@@ -36,8 +36,8 @@ def test_cycle_times_beat_the_training_median(spark, sample_dir):
     query = "SELECT median(24 * cycle_days) FROM current_prs WHERE merged_at >= created_at AND merged_at < '2025-05-01'"
     ((median,),) = rows(run_sql(sample_dir, over_records(query)))
     logs = np.log1p(as_pandas(learning.predict_pr_cycle_time(spark, sample_dir)).dropna())
-    error, error_of_median = ((logs.actual_hours - guess).abs().mean() for guess in (logs.predicted_hours, np.log1p(median)))
-    assert error < 0.8 * error_of_median
+    error = (logs.actual_hours - logs.predicted_hours).abs().mean()
+    assert error < 0.8 * (logs.actual_hours - np.log1p(median)).abs().mean()
 
 
 def test_suggestions_are_earlier_assignees_and_beat_the_most_frequent(spark, sample_dir):
@@ -67,22 +67,23 @@ def test_segments_are_compact(spark, sample_dir):
 def test_topics_recover_planted_themes(spark, tmp_path):
     titles = ["The login token expired"] * 30 + ["Chart axis is blank"] * 20 + [None] * 3
     bugs = [
-        issue(n, f"a/{n % 2}", ["bug"], title=title, created_at="2025-06-01T00:00:00Z") for n, title in enumerate(titles, 1)
+        issue(n, f"a/{n % 2}", ["bug"], title=title, created_at="2025-06-01T00:00:00Z")
+        for n, title in enumerate(titles, 1)
     ]
     too_old = issue(99, labels=["bug"], title="Printer on fire")
     topics = learning.bug_topics(spark, write_tables(tmp_path, raw_issues=raw_rows([*bugs, too_old])))
-    assert rows(topics.select("bugs", "terms", "repos", "latest_issue_id")) == [
-        (3, None, 2, 53),
-        (20, ("axis", "blank", "chart"), 2, 50),
-        (30, ("expired", "login", "token"), 2, 30),
+    assert rows(topics.select("bugs", "terms", "repos", "top_repo", "top_repo_bugs", "latest_issue_id")) == [
+        (3, None, 2, "a/1", 2, 53),
+        (20, ("axis", "blank", "chart"), 2, "a/0", 10, 50),
+        (30, ("expired", "login", "token"), 2, "a/0", 15, 30),
     ]
 
 
 def test_labels_of_scored_issues_do_not_reach_the_model(spark, sample_dir):
     issues = current_issues(spark, sample_dir, "title", "body", "labels", "is_bug", "created_at")
     flipped = issues.withColumn("is_bug", F.col("is_bug") == F.expr("created_at < TIMESTAMP '2025-05-01 00:00:00Z'"))
-    honest, misled = (dict(rows(predictions.predict_bug_label(table, SCORE_FROM).drop("is_bug"))) for table in (issues, flipped))
-    assert misled == pytest.approx(honest)
+    honest, misled = (predictions.predict_bug_label(table, SCORE_FROM).drop("is_bug") for table in (issues, flipped))
+    assert dict(rows(misled)) == pytest.approx(dict(rows(honest)))
 
 
 @pytest.mark.parametrize(
@@ -95,7 +96,8 @@ def test_labels_of_scored_issues_do_not_reach_the_model(spark, sample_dir):
         ),
         (
             learning.predict_issue_closure,
-            """SELECT id, CASE WHEN created_at < '2025-05-31' THEN (closed_at <= created_at + INTERVAL 720 HOUR) IS TRUE END
+            """SELECT id,
+                CASE WHEN created_at < '2025-05-31' THEN (closed_at <= created_at + INTERVAL 720 HOUR) IS TRUE END
             FROM current_issues WHERE created_at >= '2025-05-01'""",
         ),
         (
@@ -112,7 +114,8 @@ def test_labels_of_scored_issues_do_not_reach_the_model(spark, sample_dir):
             learning.repo_segments,
             """SELECT repo, avg(is_bug::INT), count(closed_at) / count(*),
                 count(*) FILTER (closed_at <= created_at + INTERVAL 168 HOUR) / count(*)
-            FROM current_issues WHERE repo IS NOT NULL AND created_at IS NOT NULL GROUP BY repo HAVING count(*) >= 10""",
+            FROM current_issues WHERE repo IS NOT NULL AND created_at IS NOT NULL
+            GROUP BY repo HAVING count(*) >= 10""",
         ),
     ],
     ids=lambda value: getattr(value, "__name__", "rows"),

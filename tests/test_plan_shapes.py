@@ -1,5 +1,7 @@
 """Properties of the physical plans that results alone would not show."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +39,8 @@ def final_plan(capsys):
 
 
 def largest_partition(result: DataFrame) -> int:
-    placed = result.select(F.spark_partition_id().alias("partition"), *result.columns).toArrow().to_pandas()
-    return placed.partition.value_counts().max()
+    placed = result.withColumn("partition", F.spark_partition_id()).collect()
+    return max(Counter(row.partition for row in placed).values())
 
 
 def test_only_the_fields_asked_for_are_read_and_versions_collapse_before_the_shuffle(large, sample_dir, final_plan):

@@ -100,4 +100,5 @@ def test_every_distinct_raw_row_is_stored_unchanged_as_sound_or_quarantined(spar
     warehouse, raw = scratch_warehouse(spark), raw_tables(spark, awkward_dir)
     quarantined, sound = quarantine_records(warehouse, *raw), warehouse.table("sound_records")
     assert not quarantined.isEmpty() and not sound.isEmpty()
-    assert_same_rows(sound.unionByName(quarantined.drop("reasons")), stack_kinds(*raw).distinct().select(*sound.columns))
+    both = sound.unionByName(quarantined.drop("reasons"))
+    assert_same_rows(both, stack_kinds(*raw).distinct().select(*sound.columns))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import rows, run_sql
+from tests.tables import assert_same_rows, rows, run_sql
 from trackerlake.functions.times import midnight
 from trackerlake.operators import sketches
 from trackerlake.queries import bugs, contributors, metrics
@@ -61,7 +61,7 @@ def test_few_active_authors_are_counted_exactly(spark, awkward_dir):
         SELECT date, count(DISTINCT author) FILTER (date - created_at::DATE < 7), count(DISTINCT author)
         FROM days LEFT JOIN raw_records ON date - created_at::DATE BETWEEN 0 AND 29 GROUP BY date
     """
-    assert rows(contributors.approx_active_authors(spark, awkward_dir)) == rows(run_sql(awkward_dir, over_records(query)))
+    assert_same_rows(contributors.approx_active_authors(spark, awkward_dir), run_sql(awkward_dir, over_records(query)))
 
 
 def test_frequent_labels_stand_out_from_a_long_tail(spark):

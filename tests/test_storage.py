@@ -24,7 +24,8 @@ def test_a_table_is_replaced_and_found_again_by_another_catalog(spark, tmp_path)
 
 def test_files_left_by_a_stopped_run_do_not_block_a_table(spark, tmp_path):
     frame(spark, SCHEMA, [("left over", 0)]).write.parquet(str(tmp_path / "t"))
-    assert rows(Warehouse(spark, "after_a_stop", str(tmp_path)).replace("t", frame(spark, SCHEMA, [("a", 1)]))) == [("a", 1)]
+    warehouse = Warehouse(spark, "after_a_stop", str(tmp_path))
+    assert rows(warehouse.replace("t", frame(spark, SCHEMA, [("a", 1)]))) == [("a", 1)]
 
 
 def test_a_namespace_cannot_carry_sql(spark):

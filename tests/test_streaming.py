@@ -32,18 +32,19 @@ def after_a_rough_ride(deliver, stopped_while_writing):
     """The result after two shuffled, overlapping deliveries of the awkward tables, and a stop."""
 
     def run(stream, table):
-        shuffled = {name: random.Random(2).sample(rows, len(rows)) for name, rows in awkward_tables().items()}
-        deliver(stream, **{name: rows[: len(rows) // 2] for name, rows in shuffled.items()})
+        shuffled = {name: random.Random(2).sample(part, len(part)) for name, part in awkward_tables().items()}
+        deliver(stream, **{name: part[: len(part) // 2] for name, part in shuffled.items()})
         with stopped_while_writing(table):
-            deliver(stream, **{name: rows[len(rows) // 3 :] for name, rows in shuffled.items()})
-        return deliver(stream, **{name: rows[::5] for name, rows in shuffled.items()})
+            deliver(stream, **{name: part[len(part) // 3 :] for name, part in shuffled.items()})
+        return deliver(stream, **{name: part[::5] for name, part in shuffled.items()})
 
     return run
 
 
 @pytest.mark.parametrize("stream", LAST_TABLES)
 def test_stream_equals_the_batch_result(after_a_rough_ride, awkward_dir, stream):
-    assert_same_rows(after_a_rough_ride(stream, LAST_TABLES[stream]), run_sql(awkward_dir, statements()[stream.__name__]))
+    expected = run_sql(awkward_dir, statements()[stream.__name__])
+    assert_same_rows(after_a_rough_ride(stream, LAST_TABLES[stream]), expected)
 
 
 def test_each_merge_is_announced_once_from_one_of_its_rows(after_a_rough_ride, awkward_dir):
@@ -63,7 +64,8 @@ def test_a_reopened_issue_leaves_its_week(deliver):
 def test_a_corrected_snapshot_undoes_a_reopening(deliver):
     first = issue(1, state="closed", updated_at="2025-03-03T10:00:00Z")
     assert deliver(streams.stream_reopened_issues, raw_issues=raw_rows([issue(1), first])).count() == 1
-    assert deliver(streams.stream_reopened_issues, raw_issues=raw_rows([first | {"state": "open"}], sync_id=2)).isEmpty()
+    corrected = first | {"state": "open"}
+    assert deliver(streams.stream_reopened_issues, raw_issues=raw_rows([corrected], sync_id=2)).isEmpty()
 
 
 def test_a_renamed_repo_does_not_announce_its_fixes_again(deliver):
@@ -72,4 +74,5 @@ def test_a_renamed_repo_does_not_announce_its_fixes_again(deliver):
         return {"raw_issues": raw_rows([issue(1, repo)]), "raw_prs": raw_rows([fix])}
 
     deliver(streams.stream_fix_links, **fix_in("a/old"))
-    assert rows(deliver(streams.stream_fix_links, **fix_in("a/new")).select("issue_id", "pr_id", "lead_hours")) == [(1, 2, 1440)]
+    links = deliver(streams.stream_fix_links, **fix_in("a/new"))
+    assert rows(links.select("issue_id", "pr_id", "lead_hours")) == [(1, 2, 1440)]

@@ -25,14 +25,16 @@ def test_issues_are_never_overwritten_by_older_versions(spark, tmp_path, stopped
 
     assert rows(stored.upsert(batch)) == [(1, "updated"), (2, "stale"), (4, "inserted")]
     assert rows(stored.upsert(batch)) == [(1, "stale"), (2, "stale"), (4, "stale")]
-    assert rows(stored.table.read().select("issue_id", "state", "closed_at")) == [(n, "open", None) for n in (1, 2, 3, 4)]
+    final = stored.table.read().select("issue_id", "state", "closed_at")
+    assert rows(final) == [(n, "open", None) for n in (1, 2, 3, 4)]
 
 
 def test_only_later_pull_requests_are_changes(spark, tmp_path):
     stored = CurrentPullRequests(spark, str(tmp_path))
     stored.upsert(raw_frame(spark, [pull_request(1), pull_request(2)]))
     batch = raw_frame(spark, [pull_request(1, state="closed"), pull_request(2, state="closed", updated_at=LATER)], 2)
-    assert rows(stored.upsert(batch).select("pr_id", "action", "old_state", "new_state")) == [(2, "updated", "open", "closed")]
+    changes = stored.upsert(batch).select("pr_id", "action", "old_state", "new_state")
+    assert rows(changes) == [(2, "updated", "open", "closed")]
     assert stored.upsert(batch).isEmpty()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trackerlake.functions.json_values import parse_strictly
+from trackerlake.schemas import ENVELOPE_JSON
 
 
 def wrap_payload(payload: Column | str) -> Column:
@@ -19,7 +20,7 @@ def is_blank(line: Column) -> Column:
 
 def line_record(line: Column) -> Column:
     """The line's record as a VARIANT. SQL null unless the line is one object with a payload key."""
-    return parse_strictly(line, "$.payload")
+    return parse_strictly(line, ENVELOPE_JSON)["payload"]
 
 
 def line_payload(line: Column) -> Column:

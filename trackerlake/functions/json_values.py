@@ -24,8 +24,8 @@ _MAY_NOT_BE_A_STRING = r"(?s)\A(?:\{.*\}|\[.*\]|-?\d\.\d+E-?\d+)\z"
 _JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
-def parse_strictly(text: Column | str, path: str = "$", data_type: str = "variant") -> Column:
-    """The value at ``path`` as ``data_type``. Null unless the whole text is one JSON value.
+def parse_strictly(text: Column | str, data_type: str = "variant") -> Column:
+    """Parse text as ``data_type``. Null unless the whole text is one JSON value of that shape.
 
     As a VARIANT, a JSON null is not SQL null, so it can be told from a missing key.
     """
@@ -34,7 +34,7 @@ def parse_strictly(text: Column | str, path: str = "$", data_type: str = "varian
 
     def unseal(pair: Column) -> Column:
         is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(is_whole, F.try_variant_get(pair, path.replace("$", "$[0]", 1), data_type))
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", data_type))
 
     return _let(parsed, unseal)
 
@@ -78,15 +78,6 @@ def texts_of_json(text: Column | str, paths: Sequence[str]) -> Column:
     return F.coalesce(_let(parsed, if_exact), _let(parse_strictly(text), lambda value: texts_of_variant(value, paths)))
 
 
-def computed_once(value: Column) -> Column:
-    """Select a costly expression so that it is computed once per row.
-
-    Catalyst copies a plain projection into every filter above it, which would parse the same JSON
-    again for each condition. It does not look through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def is_object(value: Column | str) -> Column:
     """Whether a VARIANT is an object. Never null."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()

@@ -17,64 +17,93 @@ from trackerlake.scratch import materialize, materialize_and_measure
 
 _SEED = 7
 _VOCABULARY_SIZE = 20_000
+# A title says more about a bug than the boilerplate of its body, so its words count this many times.
+_TITLE_WEIGHT = 3
 
 
 def repo_segments(issues: DataFrame, segments: int = 4, min_issues: int = 10, fast_hours: int = 168) -> DataFrame:
     """Cluster repos by k-means on their shares of bugs, of closed issues and of quickly closed ones."""
-    conditions = {
+    shares = {
         "bug_share": F.col("is_bug"),
         "closed_share": F.col("closed_at").isNotNull(),
         "fast_share": F.col("closed_at") <= add_hours("created_at", fast_hours),
     }
-    by_repo = issues.dropna(subset=["repo", "created_at"]).groupBy("repo")
-    shares = by_repo.agg(F.count("*").alias("issues"), *(F.avg(one_if(met)).alias(name) for name, met in conditions.items()))
-    repos, repo_count = materialize_and_measure(shares.where(F.col("issues") >= min_issues).drop("issues"))
+    repos, repo_count = materialize_and_measure(
+        issues.dropna(subset=["repo", "created_at"])
+        .groupBy("repo")
+        .agg(F.count("*").alias("issues"), *(F.avg(one_if(applies)).alias(name) for name, applies in shares.items()))
+        .where(F.col("issues") >= min_issues)
+        .drop("issues")
+    )
     if not repo_count:
         return repos.withColumn("segment", F.lit(0))
 
-    points = VectorAssembler(inputCols=list(conditions), outputCol="features").transform(repos)
-    return KMeans(k=segments, seed=_SEED, predictionCol="segment").fit(points).transform(points).drop("features")
+    points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(repos)
+    model = KMeans(k=segments, seed=_SEED, predictionCol="segment").fit(points)
+    return model.transform(points).drop("features")
 
 
 def bug_topics(issues: DataFrame, as_of: date, topics: int = 12, terms_per_topic: int = 6) -> DataFrame:
     """Cluster recent bugs by their words, and describe each theme.
 
-    Returns one row per ``topic`` with its telling ``terms``, its ``bugs`` and ``open_bugs``, the
-    ``repos`` that it spans and the ``latest_issue_id``. Bugs without any word form the null topic.
+    Returns one row per ``topic``: its telling ``terms``, its ``bugs`` and ``open_bugs``, the ``repos``
+    that it spans, the ``top_repo`` with its ``top_repo_bugs``, and the ``latest_issue_id`` as an
+    example. Bugs without any word form the null topic.
     """
-    recent = issues.where(F.col("is_bug") & within_days("created_at", as_of, LOOKBACK_DAYS))
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    title, body = (F.array_except(words(name), stop_words) for name in ("title", "body"))
-    # A title says more about a bug than the boilerplate of its body, so its words count three times.
-    worded = recent.select("issue_id", "repo", "state", "created_at", F.concat(title, title, title, body).alias("words"))
+    title, body = (F.array_except(words(text), stop_words) for text in ("title", "body"))
     has_words = F.size("words") > 0
-    bugs, worded_count = materialize_and_measure(worded, F.count_if(has_words))
-
-    if worded_count:
-        bugs = _with_topic(bugs, bugs.where(has_words), topics)
-    bugs = materialize(bugs.withColumn("topic", F.when(has_words, F.col("topic") if worded_count else 0)))
-    themes = bugs.groupBy("topic").agg(
-        F.count("*").alias("bugs"),
-        F.count_if(F.col("state") == "open").alias("open_bugs"),
-        F.count_distinct("repo").alias("repos"),
-        F.max_by("issue_id", F.struct("created_at", "issue_id")).alias("latest_issue_id"),
+    bugs, bugs_with_words = materialize_and_measure(
+        issues.where(F.col("is_bug") & within_days("created_at", as_of, LOOKBACK_DAYS))
+        .withColumn("words", F.concat(F.flatten(F.array_repeat(title, _TITLE_WEIGHT)), body))
+        .select("issue_id", "repo", "state", "created_at", "words"),
+        measure=F.count_if(has_words),
     )
-    return _telling_terms(bugs, terms_per_topic).join(themes, "topic", "right")
 
+    if bugs_with_words:
+        clustered = _topic_learner(topics).fit(bugs.where(has_words)).transform(bugs)
+        bugs = materialize(clustered.select(*bugs.columns, F.when(has_words, F.col("cluster")).alias("topic")))
+    else:
+        bugs = bugs.withColumn("topic", F.lit(None).cast("int"))
+    return _telling_terms(bugs, terms_per_topic).join(_topic_sizes(bugs), "topic", "right")
 
-def _with_topic(bugs: DataFrame, training: DataFrame, topics: int) -> DataFrame:
-    """Add the k-means cluster of each bug's TF-IDF vector of length 1."""
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE)
-    weigher = IDF(inputCol="counts", outputCol="weights")
-    scaler = Normalizer(inputCol="weights", outputCol="features")
-    clusterer = KMeans(k=topics, seed=_SEED, maxIter=15, predictionCol="topic")
-    return Pipeline(stages=[counter, weigher, scaler, clusterer]).fit(training).transform(bugs).select(*bugs.columns, "topic")
+
+def _topic_learner(topics: int) -> Pipeline:
+    """k-means on TF-IDF vectors of length 1, so that long and short reports of one theme lie together."""
+    return Pipeline(
+        stages=[
+            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+            KMeans(k=topics, seed=_SEED, maxIter=15, predictionCol="cluster"),
+        ]
+    )
 
 
 def _telling_terms(bugs: DataFrame, terms_per_topic: int) -> DataFrame:
     """The words that are both frequent in a topic and rare outside it."""
-    uses = bugs.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
-    share_of_uses = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
-    scored = uses.withColumn("score", F.col("count") * share_of_uses)
+    share_of_all_uses = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    scored = (
+        bugs.select("topic", F.explode("words").alias("word"))
+        .groupBy("topic", "word")
+        .count()
+        .withColumn("score", F.col("count") * share_of_all_uses)
+    )
     best = top_per_group(scored, ["topic"], [F.desc("score"), F.asc("word")], terms_per_topic, "rank")
     return best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("terms"))
+
+
+def _topic_sizes(bugs: DataFrame) -> DataFrame:
+    by_repo = bugs.groupBy("topic", "repo").agg(
+        F.count("*").alias("bugs"),
+        F.count_if(F.col("state") == "open").alias("open_bugs"),
+        F.max(F.struct("created_at", "issue_id")).alias("latest"),
+    )
+    return by_repo.groupBy("topic").agg(
+        F.sum("bugs").alias("bugs"),
+        F.sum("open_bugs").alias("open_bugs"),
+        F.count("repo").alias("repos"),
+        F.min_by("repo", F.struct(-F.col("bugs"), "repo")).alias("top_repo"),
+        F.max("bugs").alias("top_repo_bugs"),
+        F.max("latest")["issue_id"].alias("latest_issue_id"),
+    )

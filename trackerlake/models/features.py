@@ -27,11 +27,16 @@ def probability(log_odds: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Logistic regression on the words of ``title`` and ``body``."""
+    """Logistic regression on the words of titles and bodies. Its input needs the column ``terms()``."""
 
     model: LogisticRegressionModel | None
     base_odds: float
 
+    @staticmethod
+    def terms() -> Column:
+        """The words of a row's ``title`` and ``body``. A word weighs differently in each."""
+        return F.concat(words("title", prefix="title:"), words("body")).alias("terms")
+
     @classmethod
     def fit(cls, training: DataFrame, target: str, regularization: float, iterations: int = 15) -> "TextClassifier":
         """Learn the boolean column ``target``. Without examples of both values, only its rate is learned."""
@@ -74,5 +79,4 @@ class GroupEffect:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    hasher = HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="_words", outputCol="features")
-    return hasher.transform(rows.withColumn("_words", F.concat(words("title", "title:"), words("body"))))
+    return HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="terms", outputCol="features").transform(rows)

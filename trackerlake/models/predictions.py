@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.lifecycle import cycle_hours
@@ -16,14 +16,26 @@ from trackerlake.scratch import materialize, materialize_and_measure
 # A pull request that claims to change more lines or files than this is taken to be of unknown size.
 _LARGEST_CREDIBLE_SIZE = 1_000_000
 
+# How much evidence a repo or an author needs before its own record outweighs that of the fleet.
+_CLOSURE_PRIORS = {"repo": 3.0, "author": 20.0}
+_CYCLE_TIME_PRIORS = {"repo": 2.0, "author": 10.0}
+# Imagined misses that keep a rule, and a cue, from being trusted after a few lucky hits.
+_RULE_PRIOR = 2
+_CUE_PRIOR = 20
 
-def predict_bug_label(issues: DataFrame, train_before: date) -> DataFrame:
+
+def predict_bug_label(issues: DataFrame, score_from: date) -> DataFrame:
     """Learn from the labelled issues created before a day which texts are bugs, and score all others."""
     is_labelled = F.size("labels") > 0
-    in_training = (is_labelled & (F.col("created_at") < midnight(train_before))).eqNullSafe(True)
-    target = F.when(is_labelled, F.col("is_bug")).alias("is_bug")
-    issues = materialize(issues.select("issue_id", "title", "body", target, in_training.alias("in_training")))
-
+    in_training = is_labelled & (F.col("created_at") < midnight(score_from))
+    issues = materialize(
+        issues.select(
+            "issue_id",
+            TextClassifier.terms(),
+            F.when(is_labelled, F.col("is_bug")).alias("is_bug"),
+            in_training.eqNullSafe(True).alias("in_training"),
+        )
+    )
     classifier = TextClassifier.fit(issues.where("in_training"), "is_bug", regularization=0.05)
     scored = classifier.with_log_odds(issues.where(~F.col("in_training")))
     return scored.select("issue_id", "is_bug", probability("log_odds").alias("bug_probability"))
@@ -35,23 +47,24 @@ def predict_issue_closure(issues: DataFrame, score_from: date, as_of: date, with
     Training uses the issues whose outcome was certain on that day. The text gives a first estimate,
     which is then corrected for the repo and for the author.
     """
-    horizon = timedelta(within_days)
-    created = F.col("created_at")
-    in_time = (F.col("closed_at") <= add_hours(created, 24 * within_days)).eqNullSafe(True)
-    issues = materialize(issues.withColumn("in_time", in_time))
-    training, new = issues.where(created < midnight(score_from - horizon)), issues.where(created >= midnight(score_from))
+    created, horizon = F.col("created_at"), timedelta(within_days)
+    in_time = (F.col("closed_at") <= add_hours(created, 24 * within_days)).eqNullSafe(True).alias("in_time")
+    issues = materialize(issues.select("issue_id", "repo", "author", created, TextClassifier.terms(), in_time))
+    training = issues.where(created < midnight(score_from - horizon))
 
     classifier = TextClassifier.fit(training, "in_time", regularization=1.0, iterations=8)
     training = materialize(classifier.with_log_odds(training).select("repo", "author", "in_time", "log_odds"))
-    new = classifier.with_log_odds(new)
+    scored = classifier.with_log_odds(issues.where(created >= midnight(score_from)))
+
+    # Each correction is one Newton step of a logistic regression on that column alone.
     chance = probability("log_odds")
-    for column, prior_weight in (("repo", 3.0), ("author", 20.0)):
-        error = F.col("in_time").cast("int") - chance
-        effect = GroupEffect.fit(training, column, error, chance * (1 - chance), prior_weight)
-        training, new = effect.correct(training, "log_odds"), effect.correct(new, "log_odds")
+    error, weight = F.col("in_time").cast("int") - chance, chance * (1 - chance)
+    for column, prior in _CLOSURE_PRIORS.items():
+        effect = GroupEffect.fit(training, column, error, weight, prior)
+        training, scored = effect.correct(training, "log_odds"), effect.correct(scored, "log_odds")
 
-    outcome = F.when(created < midnight(as_of - horizon), F.col("in_time"))
-    return new.select("issue_id", outcome.alias("closed_in_30d"), chance.alias("close_probability"))
+    outcome_if_known = F.when(created < midnight(as_of - horizon), F.col("in_time"))
+    return scored.select("issue_id", outcome_if_known.alias("closed_in_30d"), chance.alias("close_probability"))
 
 
 def predict_pr_cycle_time(prs: DataFrame, score_from: date) -> DataFrame:
@@ -60,16 +73,12 @@ def predict_pr_cycle_time(prs: DataFrame, score_from: date) -> DataFrame:
     The logarithm of the hours is learned from those merged before that day: first as a line in the
     logarithms of their sizes, then with corrections for the repo and for the author.
     """
-    sizes = {"lines": F.try_add("additions", "deletions"), "files": F.col("changed_files")}
-    credible = {name: F.when(size.between(0, _LARGEST_CREDIBLE_SIZE), size) for name, size in sizes.items()}
-    features = {
-        **{f"log_{name}": F.log1p(F.zeroifnull(size)) for name, size in credible.items()},
-        **{f"unknown_{name}": size.isNull().cast("double") for name, size in credible.items()},
-    }
-    actual = F.when(F.col("merged_at") >= F.col("created_at"), cycle_hours())
+    features = _size_features()
+    actual_hours = F.when(F.col("merged_at") >= F.col("created_at"), cycle_hours())
     in_training = F.col("actual_hours").isNotNull() & (F.col("merged_at") < midnight(score_from))
     prs, training_rows = materialize_and_measure(
-        prs.withColumns({**features, "actual_hours": actual, "log_hours": F.log1p(actual)}), F.count_if(in_training)
+        prs.withColumns({**features, "actual_hours": actual_hours, "log_hours": F.log1p(actual_hours)}),
+        measure=F.count_if(in_training),
     )
 
     if training_rows:
@@ -78,45 +87,72 @@ def predict_pr_cycle_time(prs: DataFrame, score_from: date) -> DataFrame:
         prs = learner.fit(prs.where(in_training)).transform(prs)
     else:
         prs = prs.withColumn("estimate", F.lit(0.0))
-    for column, prior_weight in (("repo", 2.0), ("author", 10.0)):
-        error = F.col("log_hours") - F.col("estimate")
-        prs = GroupEffect.fit(prs.where(in_training), column, error, F.lit(1), prior_weight).correct(prs, "estimate")
 
-    predicted = F.expm1(F.greatest("estimate", F.lit(0.0))).alias("predicted_hours")
-    return prs.where(F.col("created_at") >= midnight(score_from)).select("pr_id", "actual_hours", predicted)
+    error = F.col("log_hours") - F.col("estimate")
+    for column, prior in _CYCLE_TIME_PRIORS.items():
+        prs = GroupEffect.fit(prs.where(in_training), column, error, F.lit(1), prior).correct(prs, "estimate")
+
+    predicted_hours = F.expm1(F.greatest("estimate", F.lit(0.0)))
+    scored = prs.where(F.col("created_at") >= midnight(score_from))
+    return scored.select("pr_id", "actual_hours", predicted_hours.alias("predicted_hours"))
 
 
 def suggest_assignees(issues: DataFrame, score_from: date) -> DataFrame:
     """Suggest one of the repo's earlier assignees for each issue created from ``score_from`` on.
 
     A *cue* is a word of the title, a label, the author, or just being in the repo. Each cue seen in
-    a repo becomes a rule that names its usual assignee there. A rule is trusted by how often it was
-    right, times how often issues with that cue went to the same person in any repo. An issue follows
-    its most trusted rule, so it never has to be compared with every assignee.
+    a repo becomes a rule that names its usual assignee there. An issue follows the most trusted rule
+    among its cues, so it never has to be compared with every assignee.
     """
     cues = F.concat(
         F.array(F.lit("repo"), F.concat_ws(":", F.lit("author"), "author")),
         F.transform(F.array_distinct("labels"), lambda label: F.concat(F.lit("label:"), label)),
-        words("title", "title:"),
+        words("title", prefix="title:"),
+    )
+    issues = issues.dropna(subset=["repo"]).select("issue_id", "repo", "assignee", "created_at", cues.alias("cues"))
+    cued = materialize(issues).withColumn("cue", F.explode("cues"))
+    is_new = F.col("created_at") >= midnight(score_from)
+    rules = _assignment_rules(cued.where(~is_new & F.col("assignee").isNotNull()))
+
+    most_trusted = F.min_by("suggested", F.struct(-F.col("trust"), "suggested"))
+    return (
+        cued.where(is_new)
+        # Spark's size estimates overlook that cues multiply the rows, so it must not choose a broadcast.
+        .join(rules.hint("merge"), ["cue", "repo"])
+        .groupBy("issue_id", "repo", "assignee")
+        .agg(most_trusted.alias("suggested"))
     )
-    is_new = (F.col("created_at") >= midnight(score_from)).alias("is_new")
-    known = issues.dropna(subset=["repo", "created_at"]).select("issue_id", "repo", "assignee", is_new, cues.alias("cues"))
-    cued = materialize(known).withColumn("cue", F.explode("cues"))
 
+
+def _size_features() -> dict[str, Column]:
+    features = {}
+    for name, size in {"lines": F.try_add("additions", "deletions"), "files": F.col("changed_files")}.items():
+        credible = F.when(size.between(0, _LARGEST_CREDIBLE_SIZE), size)
+        features[f"log_{name}"] = F.log1p(F.zeroifnull(credible))
+        features[f"unknown_{name}"] = credible.isNull().cast("double")
+    return features
+
+
+def _assignment_rules(assigned: DataFrame) -> DataFrame:
+    """The ``suggested`` assignee for each repo and cue, and the ``trust`` in that rule.
+
+    Trust is how often the rule was right in its repo, times how reliable the cue is in all repos:
+    how often two issues of a repo that both have the cue went to the same person.
+    """
     count = F.col("count")
-    assignments = cued.where(~F.col("is_new") & F.col("assignee").isNotNull()).groupBy("repo", "cue", "assignee").count()
     rules = materialize(
-        assignments.groupBy("repo", "cue").agg(
+        assigned.groupBy("repo", "cue", "assignee")
+        .count()
+        .groupBy("repo", "cue")
+        .agg(
             F.min_by("assignee", F.struct(-count, "assignee")).alias("suggested"),
-            (F.max(count) / (F.sum(count) + 2)).alias("precision"),
-            (F.sum(count * (count - 1)) / F.sum(count)).alias("agreements"),
+            (F.max(count) / (F.sum(count) + _RULE_PRIOR)).alias("precision"),
             (F.sum(count) - 1).alias("repeats"),
+            (F.sum(count * (count - 1)) / F.sum(count)).alias("agreeing_repeats"),
         )
     )
-    reliability = rules.groupBy("cue").agg(((F.sum("agreements") + 0.5) / (F.sum("repeats") + 20)).alias("reliability"))
-    trusted = join_splittable(rules, reliability, ["cue"]).withColumn("trust", F.col("precision") * F.col("reliability"))
-
-    # Spark's size estimates overlook that cues multiply the rows, so it must not choose a broadcast.
-    matches = cued.where("is_new").join(trusted.hint("merge"), ["cue", "repo"])
-    by_issue = matches.groupBy("issue_id", "repo", "assignee")
-    return by_issue.agg(F.min_by("suggested", F.struct(-F.round("trust", 9), "suggested")).alias("suggested"))
+    reliability = (F.sum("agreeing_repeats") + 1) / (F.sum("repeats") + _CUE_PRIOR)
+    by_cue = rules.groupBy("cue").agg(reliability.alias("reliability"))
+    # Rounding keeps the order in which floats were added from deciding a tie.
+    trust = F.round(F.col("precision") * F.col("reliability"), 9)
+    return join_splittable(rules, by_cue, ["cue"]).select("repo", "cue", "suggested", trust.alias("trust"))

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackerlake.functions.lifecycle import first_open_day, is_open_on
 from trackerlake.functions.numbers import one_if
+from trackerlake.functions.rows import several_rows
 from trackerlake.functions.times import midnight, utc_day, whole_days, within_days
 from trackerlake.operators.calendar import Calendar, running_levels, sum_over_spans
 from trackerlake.operators.ordered import last_per_group
@@ -30,20 +31,19 @@ def daily_issue_backlog(issues: DataFrame, start: date, as_of: date) -> DataFram
         utc_day("closed_at").alias("closed"),
     )
     was_open = one_if(F.col("closed").isNull() | (F.col("first_open") < F.col("closed")))
-
-    def change(day: Column, **counts: Column | int) -> Column:
-        return F.struct(day.alias("day"), *(F.lit(counts.get(name, 0)).alias(name) for name in BACKLOG_COUNTS))
-
-    changes = F.array(
-        change(F.lit(start)),
-        change(F.col("created"), opened_today=1),
-        change(F.col("first_open"), open_issues=was_open),
-        change(F.col("closed"), closed_today=1, open_issues=-was_open),
-    )
-    backlog = running_levels(
-        days.select("repo", F.inline(changes)), ["repo"], calendar, ["open_issues"], ["opened_today", "closed_today"]
+    # The change by nothing on the first day gives every repo the whole calendar.
+    changes = days.select(
+        "repo",
+        several_rows(
+            ("day", "opened_today", "closed_today", "open_issues"),
+            (start, 0, 0, 0),
+            (F.col("created"), 1, 0, 0),
+            (F.col("first_open"), 0, 0, was_open),
+            (F.col("closed"), 0, 1, -was_open),
+        ),
     )
-    return backlog.withColumnRenamed("day", "date")
+    counts = running_levels(changes, ["repo"], calendar, levels=["open_issues"], flows=["opened_today", "closed_today"])
+    return counts.withColumnRenamed("day", "date")
 
 
 def label_backlog_weekly(issues: DataFrame, start: date, as_of: date) -> DataFrame:
@@ -71,20 +71,27 @@ def backlog_as_known(versions: DataFrame, start: date, as_of: date) -> DataFrame
 
     by_arrival = Window.partitionBy("issue_id").orderBy("known_from")
     newest_so_far = F.max_by(F.struct(*BACKLOG_FIELDS), F.struct(*RECENCY)).over(by_arrival)
-    beliefs = weekly.select(
-        "known_from", F.lead("known_from").over(by_arrival).alias("known_until"), newest_so_far.alias("version")
-    ).select("known_from", "known_until", "version.*")
-
-    def span(first: Column, stop: Column, known: Column, now: Column) -> Column:
-        return F.struct(first.alias("start"), stop.alias("stop"), known.alias("open_known"), now.alias("open_now"))
+    beliefs = (
+        weekly.withColumns({"known_until": F.lead("known_from").over(by_arrival), "version": newest_so_far})
+        .select("known_from", "known_until", "version.*")
+        .dropna(subset=["created_at"])
+    )
 
+    # A version counts as known while it is both open and believed. The last belief is what holds now.
     opens, closes = first_open_day(), utc_day("closed_at")
-    as_believed = span(F.greatest(opens, "known_from"), F.least(closes, "known_until"), F.lit(1), F.lit(0))
-    as_it_stands = span(opens, closes, F.lit(0), one_if(F.col("known_until").isNull()))
-    spans = beliefs.where(F.col("created_at").isNotNull()).select("repo", F.inline(F.array(as_believed, as_it_stands)))
-
-    counts = sum_over_spans(spans, ["repo"], mondays, ["open_known", "open_now"]).withColumnRenamed("day", "week_start")
-    return counts.withColumn("restated_by", F.col("open_now") - F.col("open_known"))
+    spans = beliefs.select(
+        "repo",
+        several_rows(
+            ("start", "stop", "open_known", "open_now"),
+            (F.greatest(opens, "known_from"), F.least(closes, "known_until"), 1, 0),
+            (opens, closes, 0, one_if(F.col("known_until").isNull())),
+        ),
+    )
+    return (
+        sum_over_spans(spans, ["repo"], mondays, weights=["open_known", "open_now"])
+        .withColumnRenamed("day", "week_start")
+        .withColumn("restated_by", F.col("open_now") - F.col("open_known"))
+    )
 
 
 def backlog_aging(issues: DataFrame, as_of: date, stale_after_days: int = 30) -> DataFrame:

@@ -6,10 +6,11 @@ from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackerlake.functions.numbers import quotient_up
+from trackerlake.functions.rows import several_rows
 from trackerlake.functions.times import monday_of
 
 
@@ -30,6 +31,11 @@ class Calendar:
         """All days of the calendar."""
         return [self.first + timedelta(days) for days in range(0, (self.last - self.first).days + 1, self.step)]
 
+    def to_frame(self, spark: SparkSession, column: str) -> DataFrame:
+        """One row for each day of the calendar."""
+        offsets = spark.range(0, (self.last - self.first).days + 1, self.step, numPartitions=1)
+        return offsets.select(F.date_add(_literal(self.first), F.col("id").cast("int")).alias(column))
+
     def on_or_after(self, day: Column | str) -> Column:
         """The first step of the calendar that is not before ``day``. It may lie beyond ``last``."""
         offset = F.datediff(day, _literal(self.first))
@@ -81,11 +87,13 @@ def sum_over_spans(spans: DataFrame, keys: Sequence[str], calendar: Calendar, we
     A span runs from the date ``start`` to before the date ``stop``. Without a start it covers
     nothing, and without a stop it never ends. Days that nothing covers get no row.
     """
-    bounds = spans.withColumns({name: calendar.on_or_after(name) for name in ("start", "stop")})
-    covering = bounds.where(F.col("stop").isNull() | (F.col("start") < F.col("stop")))
-    ends = covering.select(*keys, *weights, F.posexplode(F.array("start", "stop")).alias("is_stop", "day"))
-    changes = ends.withColumns({name: F.col(name) * (1 - 2 * F.col("is_stop")) for name in weights})
-    return running_levels(changes, keys, calendar, weights, skip_zeros=True)
+    start, stop = calendar.on_or_after("start"), calendar.on_or_after("stop")
+    changes = (
+        spans.where(stop.isNull() | (start < stop))
+        .select(*keys, *weights, several_rows(("day", "sign"), (start, 1), (stop, -1)))
+        .withColumns({name: F.col(name) * F.col("sign") for name in weights})
+    )
+    return running_levels(changes, keys, calendar, levels=weights, skip_zeros=True)
 
 
 def _literal(day: date) -> Column:

@@ -5,16 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackerlake.functions.rows import several_rows
 from trackerlake.functions.times import last_complete_week, midnight, monday_of, utc_week, whole_days
 from trackerlake.operators.calendar import Calendar, running_levels
 
 
 def weekly_issue_cohorts(issues: DataFrame) -> DataFrame:
     """Count per week of creation the issues still in the state ``open`` and those closed that week."""
-    by_week = issues.where(F.col("created_at").isNotNull()).groupBy(midnight(utc_week("created_at")).alias("week_start"))
-    return by_week.agg(
-        F.count_if(F.col("state") == "open").alias("opened_count"),
-        F.count_if(utc_week("closed_at") == utc_week("created_at")).alias("closed_in_same_week"),
+    return (
+        issues.dropna(subset=["created_at"])
+        .groupBy(midnight(utc_week("created_at")).alias("week_start"))
+        .agg(
+            F.count_if(F.col("state") == "open").alias("opened_count"),
+            F.count_if(utc_week("closed_at") == utc_week("created_at")).alias("closed_in_same_week"),
+        )
     )
 
 
@@ -26,15 +30,19 @@ def newest_week_first(cohorts: DataFrame) -> DataFrame:
 def cohort_closure_curve(issues: DataFrame, start: date, as_of: date) -> DataFrame:
     """Follow the issues created in each complete week, and give the share closed after each week."""
     weeks = Calendar.mondays(monday_of(start), last_complete_week(as_of))
-    cohort = F.col("week_start")
-    members = issues.withColumn("week_start", utc_week("created_at")).where(cohort.between(weeks.first, weeks.last))
-
+    cohort = utc_week("created_at")
     closing_week = F.when(F.col("closed_at").isNotNull(), F.greatest(utc_week("closed_at"), cohort))
-    events = members.select(cohort, F.posexplode(F.array(cohort, closing_week)).alias("closed_by_then", "day"))
-    changes = events.withColumn("cohort_size", 1 - F.col("closed_by_then"))
-    return running_levels(changes, ["week_start"], weeks, ["cohort_size", "closed_by_then"]).select(
-        cohort,
-        (F.datediff("day", cohort) / 7).cast("int").alias("weeks_after"),
+    changes = issues.where(cohort.between(weeks.first, weeks.last)).select(
+        cohort.alias("week_start"),
+        several_rows(
+            ("day", "cohort_size", "closed_by_then"),
+            (cohort, 1, 0),
+            (closing_week, 0, 1),
+        ),
+    )
+    return running_levels(changes, ["week_start"], weeks, levels=["cohort_size", "closed_by_then"]).select(
+        "week_start",
+        (F.datediff("day", "week_start") / 7).cast("int").alias("weeks_after"),
         "cohort_size",
         "closed_by_then",
         (F.col("closed_by_then") / F.col("cohort_size")).alias("closed_share"),
@@ -49,12 +57,17 @@ def issue_survival(issues: DataFrame, as_of: date) -> DataFrame:
     """
     now = midnight(as_of)
     created, closed = F.col("created_at"), F.col("closed_at")
-    observed = issues.where((created < now) & (closed.isNull() | (closed >= created)))
-    by_duration = observed.groupBy("repo", "is_bug", whole_days(created, F.least(closed, now)).alias("days_open"))
-    durations = by_duration.agg(F.count("*").alias("issues"), F.count_if(closed < now).alias("closures"))
+    durations = (
+        issues.where((created < now) & (closed.isNull() | (closed >= created)))
+        .groupBy("repo", "is_bug", whole_days(created, F.least(closed, now)).alias("days_open"))
+        .agg(F.count("*").alias("issues"), F.count_if(closed < now).alias("closures"))
+    )
 
     group = Window.partitionBy("repo", "is_bug")
     at_risk = F.sum("issues").over(group.orderBy(F.desc("days_open")))
-    steps = durations.select("repo", "is_bug", "days_open", at_risk.alias("at_risk"), "closures")
     still_open = F.product(1 - F.col("closures") / F.col("at_risk")).over(group.orderBy("days_open"))
-    return steps.where(F.col("closures") > 0).withColumn("still_open", still_open)
+    return (
+        durations.select("repo", "is_bug", "days_open", at_risk.alias("at_risk"), "closures")
+        .where(F.col("closures") > 0)
+        .withColumn("still_open", still_open)
+    )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.fields import Field, integer_field, list_field, time_field
-from trackerlake.functions.json_values import computed_once, texts_of_json, texts_of_variant
+from trackerlake.functions.json_values import texts_of_json, texts_of_variant
 from trackerlake.functions.labels import BUG, FEATURE, has_label_like
 from trackerlake.functions.mentions import BLOCKED_BY, CLOSING, DUPLICATE_OF, mentioned_numbers
+from trackerlake.functions.rows import computed_once
 
 _BODY = Field("body")
 _LABELS = list_field("labels[].name")

@@ -14,9 +14,12 @@ def duplicate_roots(issues: DataFrame) -> DataFrame:
     """Follow each issue marked ``Duplicate of #n`` to the original report, or into a cycle."""
     issues = materialize(issues.select("issue_id", "repo", "issue_number", "duplicate_of"))
     marked = issues.select("repo", F.col("issue_id").alias("node"), F.col("duplicate_of").alias("number"))
-    named = join_splittable(marked, issues_by_number(issues), ["repo", "number"])
-    parents = named.withColumnRenamed("issue_id", "parent").where(F.col("node") != F.col("parent"))
-    return parents.join(follow_to_roots(parents), ["repo", "node"]).select(
+    parents = (
+        join_splittable(marked, issues_by_number(issues), ["repo", "number"])
+        .select("repo", "node", F.col("issue_id").alias("parent"))
+        .where(F.col("node") != F.col("parent"))
+    )
+    return follow_to_roots(parents).select(
         F.col("node").alias("issue_id"),
         "repo",
         F.col("parent").alias("parent_id"),
@@ -37,8 +40,8 @@ def work_item_groups(issues: DataFrame, prs: DataFrame) -> DataFrame:
     existing = items.select("repo", F.col("number").alias("b")).distinct()
     members = connected_components(join_splittable(mentions, existing, ["repo", "b"], "left_semi"))
 
-    groups = members.groupBy("repo", "root").agg((F.count("*") + 1).alias("group_size"))
-    everyone = stack(join_splittable(members, groups, ["repo", "root"]), groups.withColumn("node", F.col("root")))
+    roots = members.groupBy("repo", "root").agg((F.count("*") + 1).alias("group_size"))
+    everyone = stack(join_splittable(members, roots, ["repo", "root"]), roots.withColumn("node", F.col("root")))
     return everyone.select("repo", F.col("node").alias("number"), F.col("root").alias("group_number"), "group_size")
 
 
@@ -46,53 +49,66 @@ def blocker_reach(issues: DataFrame) -> DataFrame:
     """Count the issues that each open issue holds up, directly and through chains of ``blocked by``.
 
     Paths are traced only between numbers that block something. Issues that share a number are one
-    node, and the issues that wait for the same numbers are one counted queue. So neither a crowded
+    node, and the issues that wait for the same numbers are one counted *queue*. So neither a crowded
     number nor a blocker of very many issues multiplies the paths.
     """
     issues = materialize(
-        issues.where(F.col("repo").isNotNull()).select(
+        issues.dropna(subset=["repo"]).select(
             "issue_id",
             "repo",
             F.col("issue_number").alias("number"),
             F.col("state").eqNullSafe("open").alias("is_open"),
-            F.sort_array("blocked_by").alias("blocked_by"),
+            F.sort_array("blocked_by").alias("queue"),
         )
     )
     reached = _queues_reached(issues)
-    levels = reached.groupBy("repo", "number", "steps").agg(F.sum("issues").alias("issues"), F.sum("open").alias("open"))
-    totals = levels.groupBy("repo", "number").agg(
-        F.sum(F.when(F.col("steps") == 1, F.col("issues"))).alias("direct"),
-        F.sum("issues").alias("issues"),
-        F.sum("open").alias("open"),
-        F.max("steps").alias("depth"),
-        F.max_by("issues", "steps").alias("deepest_issues"),
+    by_number = (
+        reached.groupBy("repo", "number", "steps")
+        .agg(F.sum("issues").alias("issues"), F.sum("open").alias("open"))
+        .groupBy("repo", "number")
+        .agg(
+            F.sum(F.when(F.col("steps") == 1, F.col("issues"))).alias("direct"),
+            F.sum("issues").alias("issues"),
+            F.sum("open").alias("open"),
+            F.max("steps").alias("depth"),
+            F.max_by("issues", "steps").alias("deepest_issues"),
+        )
     )
 
     # An issue on a cycle stands in a queue that its own number reaches, and must not count itself.
-    own_queue = ["repo", "number", "blocked_by"]
-    blockers = join_splittable(issues.where("is_open"), totals, ["repo", "number"])
-    blockers = blockers.join(reached.select(*own_queue, "steps"), own_queue, "left")
-    itself = one_if(F.col("steps").isNotNull())
+    own_queue = ["repo", "number", "queue"]
+    reaches_itself = F.col("steps").isNotNull()
     is_alone_at_the_end = (F.col("steps") == F.col("depth")) & (F.col("deepest_issues") == 1)
-    return blockers.select(
-        "issue_id",
-        "repo",
-        (F.col("direct") - one_if(F.col("steps") == 1)).alias("blocks_directly"),
-        (F.col("issues") - itself).alias("blocks_total"),
-        (F.col("open") - itself).alias("blocks_open"),
-        (F.col("depth") - one_if(is_alone_at_the_end)).alias("depth"),
-    ).where(F.col("blocks_directly") > 0)
+    return (
+        join_splittable(issues.where("is_open"), by_number, ["repo", "number"])
+        .join(reached.select(*own_queue, "steps"), own_queue, "left")
+        .select(
+            "issue_id",
+            "repo",
+            (F.col("direct") - one_if(F.col("steps") == 1)).alias("blocks_directly"),
+            (F.col("issues") - one_if(reaches_itself)).alias("blocks_total"),
+            (F.col("open") - one_if(reaches_itself)).alias("blocks_open"),
+            (F.col("depth") - one_if(is_alone_at_the_end)).alias("depth"),
+        )
+        .where(F.col("blocks_directly") > 0)
+    )
 
 
 def _queues_reached(issues: DataFrame) -> DataFrame:
     """For each blocking ``number``, the queues that it reaches, their sizes and the fewest ``steps``."""
-    waits = issues.select("repo", F.explode("blocked_by").alias("source"), F.col("number").alias("target"))
-    blocking = waits.select("repo", F.col("source").alias("target")).distinct()
-    paths = shortest_paths(join_splittable(waits, blocking, ["repo", "target"], "left_semi"))
-    paths = stack(paths, blocking.withColumns({"source": F.col("target"), "steps": F.lit(0)}))
-
-    by_queue = issues.where(F.size("blocked_by") > 0).groupBy("repo", "blocked_by")
-    queues = by_queue.agg(F.count("*").alias("issues"), F.count_if("is_open").alias("open"))
-    entries = paths.join(queues.withColumn("target", F.explode("blocked_by")), ["repo", "target"])
-    by_pair = entries.groupBy("repo", F.col("source").alias("number"), "blocked_by", "issues", "open")
-    return materialize(by_pair.agg((F.min("steps") + 1).alias("steps")))
+    links = issues.select("repo", F.explode("queue").alias("source"), F.col("number").alias("target"))
+    blocking = links.select("repo", F.col("source").alias("target")).distinct()
+    paths = stack(
+        blocking.withColumns({"source": F.col("target"), "steps": F.lit(0)}),
+        shortest_paths(join_splittable(links, blocking, ["repo", "target"], "left_semi")),
+    )
+    queues = (
+        issues.where(F.size("queue") > 0)
+        .groupBy("repo", "queue")
+        .agg(F.count("*").alias("issues"), F.count_if("is_open").alias("open"))
+    )
+    return materialize(
+        paths.join(queues.withColumn("target", F.explode("queue")), ["repo", "target"])
+        .groupBy("repo", F.col("source").alias("number"), "queue", "issues", "open")
+        .agg((F.min("steps") + 1).alias("steps"))
+    )

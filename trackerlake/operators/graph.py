@@ -11,35 +11,31 @@ from pyspark.sql import functions as F
 from trackerlake.operators.joins import stack
 from trackerlake.scratch import materialize, materialize_and_measure
 
-# Each pass over chains makes this many jumps, and so multiplies the distance covered by one more.
+# A pass over chains makes this many jumps, which quadruples the distance covered.
 _JUMPS_PER_PASS = 3
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
-    """Follow each (``repo``, ``node``, ``parent``) to the ancestor that has no parent.
+    """Add to each (``repo``, ``node``, ``parent``) the ``root`` of its chain and its ``depth`` below it.
 
-    Returns ``repo``, ``node``, ``root`` and ``depth``; the last two are null for a chain that runs
-    into a cycle. Pointer jumping needs a number of passes logarithmic in the longest chain. Every
-    pass resolves the shallowest open chain, so a pass that resolves none leaves only cycles.
+    Both are null for a chain that runs into a cycle. Pointer jumping needs a number of passes
+    logarithmic in the longest chain. Every pass resolves the shallowest open chain, so a pass that
+    resolves none leaves only cycles.
     """
     is_open = ~F.col("resolved")
-    start = parents.select("repo", "node", "parent", F.lit(1).cast("bigint"), F.lit(False))
-    chains, still_open = materialize_and_measure(start.toDF("repo", "node", "root", "depth", "resolved"))
+    first_step = {"root": F.col("parent"), "depth": F.lit(1).cast("bigint"), "resolved": F.lit(False)}
+    chains, open_now = materialize_and_measure(parents.withColumns(first_step))
+
     open_before = None
-    while still_open and still_open != open_before:
-        onward = chains.select("repo", F.col("node").alias("root"), F.struct("root", "depth", "resolved").alias("hop"))
+    while open_now and open_now != open_before:
         moving = chains.where(is_open)
         for _ in range(_JUMPS_PER_PASS):
-            moving = moving.join(onward, ["repo", "root"], "left").select(
-                "repo",
-                "node",
-                F.coalesce("hop.root", "root").alias("root"),
-                (F.col("depth") + F.zeroifnull("hop.depth")).alias("depth"),
-                F.coalesce("hop.resolved", F.lit(True)).alias("resolved"),
-            )
-        open_before = still_open
-        chains, still_open = materialize_and_measure(stack(chains.where(~is_open), moving), F.count_if(is_open))
-    return chains.select("repo", "node", *(F.when(~is_open, F.col(name)).alias(name) for name in ("root", "depth")))
+            moving = _jump(moving, chains)
+        open_before = open_now
+        chains, open_now = materialize_and_measure(stack(chains.where("resolved"), moving), F.count_if(is_open))
+
+    unless_cyclic = {name: F.when(F.col("resolved"), F.col(name)) for name in ("root", "depth")}
+    return chains.withColumns(unless_cyclic).drop("resolved")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,13 +45,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hooks onto its smallest neighbour below it, and the resulting trees contract to their roots.
     That at least halves the nodes in two phases, and finished components drop out at once.
     """
-    edges, remaining = materialize_and_measure(_ordered_edges(edges))
+    edges, edges_left = materialize_and_measure(_upward(edges))
     members = edges.limit(0).toDF("repo", "node", "root")
-    while remaining:
+    while edges_left:
         parents = edges.groupBy("repo", F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-        roots = follow_to_roots(parents).drop("depth")
+        roots = follow_to_roots(parents).select("repo", "node", "root")
         members = stack(_to_root(members, "root", roots), roots)
-        edges, remaining = materialize_and_measure(_ordered_edges(_to_root(_to_root(edges, "a", roots), "b", roots)))
+        contracted = _to_root(_to_root(edges, "a", roots), "b", roots)
+        edges, edges_left = materialize_and_measure(_upward(contracted))
     return materialize(members)
 
 
@@ -65,7 +62,6 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     With all paths of up to n steps known, a pass extends only those of exactly n steps, which
     doubles n. Along a chain every path is then built once.
     """
-    ends = ["repo", "source", "target"]
     leads_away = F.col("source") != F.col("target")
     reach = 1
     paths, at_reach = materialize_and_measure(links.where(leads_away).distinct().withColumn("steps", F.lit(reach)))
@@ -73,8 +69,8 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         frontier = paths.where(F.col("steps") == reach).select("repo", "source", F.col("target").alias("via"))
         onward = paths.select("repo", F.col("source").alias("via"), "target", (F.col("steps") + reach).alias("steps"))
         longer = frontier.join(onward, ["repo", "via"]).where(leads_away).drop("via")
+        shortest = stack(paths, longer).groupBy("repo", "source", "target").agg(F.min("steps").alias("steps"))
         reach *= 2
-        shortest = stack(paths, longer).groupBy(*ends).agg(F.min("steps").alias("steps"))
         paths, at_reach = materialize_and_measure(shortest, F.count_if(F.col("steps") == reach))
     return paths
 
@@ -82,38 +78,52 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The weighted PageRank of distinct links (``source``, ``target``, ``weight``).
 
-    Returns ``node``, ``score`` and ``weight_in``. A node without outgoing links spreads its score
-    over all nodes.
+    Returns ``node``, ``score`` and ``weight_in``. A score is what the node has received over links
+    plus an even part of all that did not flow over links, so the passes carry only the receivers.
     """
     links = materialize(links)
     ends = stack(
         links.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")),
         links.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
     )
-    nodes = materialize(ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("weight_out", "weight_in"))))
-    node_count = max(nodes.count(), 1)
-    senders = nodes.select(F.col("node").alias("source"), "weight_out")
-    share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    shares = materialize(links.join(senders, "source").select(F.col("source").alias("node"), "target", share))
-
-    # A score is what a node has received over links plus an even part of all that did not flow there.
-    received, even_part = nodes.select("node", F.lit(0.0).alias("received")).limit(0), 1 / node_count
+    weights = (F.zeroifnull(F.sum(name)).alias(name) for name in ("weight_out", "weight_in"))
+    nodes, node_count = materialize_and_measure(ends.groupBy("node").agg(*weights))
+    if not node_count:
+        return nodes.select("node", F.lit(0.0).alias("score"), "weight_in")
+
+    shares = materialize(
+        links.withColumnRenamed("source", "node")
+        .join(nodes, "node")
+        .select("node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
+    )
+    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+    score = F.lit(1 / node_count)
     for _ in range(iterations):
-        flow = F.col("share") * (F.zeroifnull("received") + even_part)
-        by_target = shares.join(received, "node", "left").groupBy(F.col("target").alias("node"))
-        received, flowed = materialize_and_measure(by_target.agg(F.sum(flow).alias("received")), F.sum("received"))
-        even_part = (1 - (flowed or 0)) / node_count
-
-    score = (F.zeroifnull("received") + even_part).alias("score")
-    return nodes.join(received, "node", "left").select("node", score, F.zeroifnull("weight_in").alias("weight_in"))
-
-
-def _ordered_edges(edges: DataFrame) -> DataFrame:
+        flows = shares.join(received, "node", "left").withColumn("flow", F.col("share") * score)
+        by_target = flows.groupBy(F.col("target").alias("node")).agg(F.sum("flow").alias("received"))
+        received, flowed = materialize_and_measure(by_target, F.sum("received"))
+        score = F.zeroifnull("received") + (1 - flowed) / node_count
+    return nodes.join(received, "node", "left").select("node", score.alias("score"), "weight_in")
+
+
+def _jump(moving: DataFrame, chains: DataFrame) -> DataFrame:
+    """Extend each chain by the one that starts at its end. If there is none, the end is a root."""
+    onward = chains.select("repo", F.col("node").alias("root"), F.struct("root", "depth", "resolved").alias("onward"))
+    extended = {
+        "root": F.coalesce("onward.root", "root"),
+        "depth": F.col("depth") + F.zeroifnull("onward.depth"),
+        "resolved": F.coalesce("onward.resolved", F.lit(True)),
+    }
+    return moving.join(onward, ["repo", "root"], "left").withColumns(extended).drop("onward")
+
+
+def _upward(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once, with the smaller as ``a``."""
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select("repo", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their roots. Nodes that have none stay."""
-    moved = rows.join(roots.toDF("repo", column, "_moved"), ["repo", column], "left")
-    return moved.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
+    moved = rows.join(roots.toDF("repo", column, "_root"), ["repo", column], "left")
+    return moved.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)

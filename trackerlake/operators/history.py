@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.labels import label_set
+from trackerlake.functions.rows import several_rows
 from trackerlake.functions.times import hour_number
 from trackerlake.operators.ordered import ROWS_PER_TASK, BlockedWindow, last_per_group
 from trackerlake.scratch import materialize
@@ -37,10 +38,13 @@ def issue_history(versions: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
 
 def label_changes(versions: DataFrame) -> DataFrame:
     """One row for each label that a snapshot has gained or lost against the one before."""
+    differences = several_rows(
+        ("action", "changed"),
+        ("added", F.array_except("labels", "previous.labels")),
+        ("removed", F.array_except("previous.labels", "labels")),
+    )
     compared = _by_issue().with_previous(snapshots(versions), "updated_at", "labels").dropna(subset=["previous"])
-    added = F.struct(F.lit("added").alias("action"), F.array_except("labels", "previous.labels").alias("changed"))
-    removed = F.struct(F.lit("removed").alias("action"), F.array_except("previous.labels", "labels").alias("changed"))
-    return compared.select("*", F.inline(F.array(added, removed))).select(
+    return compared.select("*", differences).select(
         "issue_id",
         F.col("updated_at").alias("seen_at"),
         F.explode("changed").alias("label"),
@@ -64,4 +68,4 @@ def reopenings(states: DataFrame) -> DataFrame:
 
 
 def _by_issue() -> BlockedWindow:
-    return BlockedWindow(["issue_id"], ["updated_at"], hour_number("updated_at"))
+    return BlockedWindow(keys=["issue_id"], order=["updated_at"], block=hour_number("updated_at"))

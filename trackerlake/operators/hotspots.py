@@ -37,8 +37,8 @@ def bug_hotspots(
     recent = issues.where(within_days("created_at", as_of, lookback_days))
     return exact_quantiles(
         recent.withColumn("label", F.explode(labels_like("labels", keyword))),
-        ["repo", "label"],
-        whole_days("created_at", "closed_at"),
+        keys=["repo", "label"],
+        value=whole_days("created_at", "closed_at"),
         quantiles={"median_close_days": MEDIAN},
         sums={
             "opened_30d": one_if(within_days("created_at", as_of, window_days)),
@@ -66,11 +66,15 @@ def past_hotspots(issues: DataFrame, days: Calendar, top: int = TOP_HOTSPOTS) ->
     All days are done in one pass: a bug is copied only to the days whose lookback includes it.
     """
     created, closed = utc_day("created_at"), utc_day("closed_at")
-    sees_it = days.days_from(days.on_or_after(F.date_add(created, 1)), F.date_add(created, LOOKBACK_DAYS + 1))
-    bugs = issues.withColumn("label", F.explode(labels_like("labels", BUG))).withColumn("as_of", F.explode(sees_it))
-    hotspots = bugs.groupBy("as_of", "repo", "label").agg(
-        F.count_if(F.datediff("as_of", created).between(1, WINDOW_DAYS)).alias("opened_30d"),
-        F.count_if(F.datediff("as_of", closed).between(1, WINDOW_DAYS)).alias("closed_30d"),
+    first_to_see_it = days.on_or_after(F.date_add(created, 1))
+    hotspots = (
+        issues.withColumn("label", F.explode(labels_like("labels", BUG)))
+        .withColumn("as_of", F.explode(days.days_from(first_to_see_it, F.date_add(created, LOOKBACK_DAYS + 1))))
+        .groupBy("as_of", "repo", "label")
+        .agg(
+            F.count_if(F.datediff("as_of", created).between(1, WINDOW_DAYS)).alias("opened_30d"),
+            F.count_if(F.datediff("as_of", closed).between(1, WINDOW_DAYS)).alias("closed_30d"),
+        )
     )
     leaders = top_hotspots(hotspots, top, per="as_of")
     return leaders.select("as_of", "hotspot_rank", "repo", "label", "opened_30d", "closed_30d")
@@ -78,21 +82,26 @@ def past_hotspots(issues: DataFrame, days: Calendar, top: int = TOP_HOTSPOTS) ->
 
 def bug_spikes(issues: DataFrame, start: date, as_of: date, min_bugs: int = 3, min_ratio: int = 5) -> DataFrame:
     """The days on which a repo got ``min_bugs`` new bugs and ``min_ratio`` times its recent daily mean."""
-    day = utc_day("created_at")
-    bugs = issues.where(F.col("is_bug") & day.between(start - timedelta(WINDOW_DAYS), as_of))
-    daily = bugs.groupBy("repo", day.alias("date")).agg(F.count("*").alias("bugs_opened"))
-
     days_before = Window.partitionBy("repo").orderBy(F.unix_date("date")).rangeBetween(-WINDOW_DAYS, -1)
-    compared = daily.withColumn("prior_30d", F.zeroifnull(F.sum("bugs_opened").over(days_before)))
     opened, prior = F.col("bugs_opened"), F.col("prior_30d")
-    spikes = compared.where((F.col("date") >= start) & (opened >= min_bugs) & (opened * WINDOW_DAYS >= prior * min_ratio))
-    return spikes.withColumn("ratio", F.try_divide(opened * WINDOW_DAYS, prior))
+    is_spike = (opened >= min_bugs) & (opened * WINDOW_DAYS >= prior * min_ratio)
+    return (
+        issues.withColumn("date", utc_day("created_at"))
+        .where(F.col("is_bug") & F.col("date").between(start - timedelta(WINDOW_DAYS), as_of))
+        .groupBy("repo", "date")
+        .agg(F.count("*").alias("bugs_opened"))
+        .withColumn("prior_30d", F.zeroifnull(F.sum(opened).over(days_before)))
+        .where(is_spike & (F.col("date") >= start))
+        .withColumn("ratio", F.try_divide(opened, prior / WINDOW_DAYS))
+    )
 
 
-def bug_sightings(versions: DataFrame) -> DataFrame:
-    """One row per version of an issue and bug label: the repo, label, issue and day of creation."""
-    return versions.where(F.col("created_at").isNotNull()).select(
-        "repo", F.explode(labels_like("labels", BUG)).alias("label"), "issue_id", utc_day("created_at").alias("created")
+def bug_sightings(issues: DataFrame) -> DataFrame:
+    """One row per dated issue row and bug label: the repo, label, issue and day of creation."""
+    return (
+        issues.dropna(subset=["issue_id", "created_at"])
+        .withColumn("label", F.explode(labels_like("labels", BUG)))
+        .select("repo", "label", "issue_id", utc_day("created_at").alias("created"))
     )
 
 
@@ -131,18 +140,25 @@ def label_pairs(issues: DataFrame, min_issues: int = 2) -> DataFrame:
     side, so one aggregation counts the pairs, the single labels and the repo's issues.
     """
     bug_labels = labels_like(F.array_distinct("labels"), BUG)
-    sides = {"bug_label": bug_labels, "other_label": F.array_except("labels", bug_labels)}
-    for side, labels in sides.items():
-        issues = issues.withColumn(side, F.explode(F.array_append(labels, F.lit(None))))
-    counts = materialize(issues.groupBy("repo", *sides).count())
-
-    def issues_with(*named: str, total: str) -> DataFrame:
-        bug_side, other_side = (F.col(side).isNotNull() == F.lit(side in named) for side in sides)
-        return counts.where(bug_side & other_side).select("repo", *named, F.col("count").alias(total))
-
-    pairs = issues_with(*sides, total="together").where(F.col("together") >= min_issues)
-    for named, total in ((["bug_label"], "with_bug"), (["other_label"], "with_other"), ([], "in_repo")):
-        pairs = join_null_safe(pairs, issues_with(*named, total=total), ["repo", *named])
-    confidence = F.col("together") / F.col("with_bug")
-    lift = confidence / (F.col("with_other") / F.col("in_repo"))
-    return pairs.select("repo", *sides, "together", confidence.alias("confidence"), lift.alias("lift"))
+    other_labels = F.array_except("labels", bug_labels)
+    counts = materialize(
+        issues.withColumn("bug_label", F.explode(F.array_append(bug_labels, F.lit(None))))
+        .withColumn("other_label", F.explode(F.array_append(other_labels, F.lit(None))))
+        .groupBy("repo", "bug_label", "other_label")
+        .count()
+    )
+
+    any_bug, any_other, count = F.col("bug_label").isNull(), F.col("other_label").isNull(), F.col("count")
+    pairs = counts.where(~any_bug & ~any_other & (count >= min_issues)).withColumnRenamed("count", "together")
+    with_bug = counts.where(~any_bug & any_other).select("repo", "bug_label", count.alias("with_bug"))
+    with_other = counts.where(any_bug & ~any_other).select("repo", "other_label", count.alias("with_other"))
+    in_repo = counts.where(any_bug & any_other).select("repo", count.alias("in_repo"))
+
+    pairs = join_null_safe(pairs, with_bug, ["repo", "bug_label"])
+    pairs = join_null_safe(pairs, with_other, ["repo", "other_label"])
+    pairs = join_null_safe(pairs, in_repo, ["repo"])
+    return (
+        pairs.withColumn("confidence", F.col("together") / F.col("with_bug"))
+        .withColumn("lift", F.col("confidence") / (F.col("with_other") / F.col("in_repo")))
+        .select("repo", "bug_label", "other_label", "together", "confidence", "lift")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.envelopes import is_blank, line_payload, line_record
-from trackerlake.functions.json_values import computed_once
+from trackerlake.functions.rows import computed_once
 from trackerlake.schemas import KINDS
 
 FILE_KEY = ("sync_id", "kind")

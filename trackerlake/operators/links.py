@@ -1,38 +1,51 @@
 """Relate pull requests to issues: by closing mentions such as ``Fixes #12``, and by time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackerlake.functions.rows import several_rows
 from trackerlake.functions.times import add_hours, hour_number, whole_hours
 from trackerlake.operators.joins import join_splittable, stack
 from trackerlake.operators.ordered import BlockedWindow
 from trackerlake.scratch import materialize
 
+# The order of events at one instant: a window opens before a merge and closes after it.
+_WINDOW_OPENS, _MERGE, _WINDOW_CLOSES = -1, 0, 1
+
 
 def issues_by_number(issues: DataFrame) -> DataFrame:
     """The issue that a ``repo`` and ``number`` stand for: the smallest id where several share them."""
     return issues.groupBy("repo", F.col("issue_number").alias("number")).agg(F.min("issue_id").alias("issue_id"))
 
 
+def issue_reports(issues: DataFrame) -> DataFrame:
+    """The ``repo``, ``number``, ``issue_id`` and ``created_at`` of the issues that have all four."""
+    return issues.select("repo", F.col("issue_number").alias("number"), "issue_id", "created_at").dropna()
+
+
 def fix_claims(prs: DataFrame) -> DataFrame:
     """One row per merged pull request and ``number`` that it says it closes."""
-    return prs.dropna(subset=["repo", "merged_at"]).withColumn("number", F.explode("closes")).drop("closes")
+    return prs.dropna(subset=["pr_id", "repo", "merged_at"]).withColumn("number", F.explode("closes"))
 
 
 def link_prs_to_issues(prs: DataFrame, issues: DataFrame) -> DataFrame:
     """Link every pull request to the first existing issue of its repo that it says it closes."""
-    own = ["pr_id", "repo", "pr_number", "closing_refs"]
     prs = prs.withColumn("closing_refs", F.size("closes"))
+    pr_columns = ["pr_id", "repo", "pr_number", "closing_refs"]
     # Pull requests that cannot match bypass the join, where they would pile up under null keys.
     may_match = (F.col("closing_refs") > 0) & F.col("repo").isNotNull()
-    claims = prs.where(may_match).select(*own, F.posexplode("closes").alias("place", "number"))
-    candidates = join_splittable(claims, issues_by_number(issues), ["repo", "number"], "left")
-
-    place_of_match = F.when(F.col("issue_id").isNotNull(), F.col("place"))
-    linked = candidates.groupBy(*own).agg(
-        F.min_by("number", place_of_match).alias("linked_issue"), F.min_by("issue_id", place_of_match).alias("issue_id")
+    mentions = prs.where(may_match).select(*pr_columns, F.posexplode("closes").alias("place", "number"))
+
+    place_if_found = F.when(F.col("issue_id").isNotNull(), F.col("place"))
+    linked = (
+        join_splittable(mentions, issues_by_number(issues), ["repo", "number"], "left")
+        .groupBy(*pr_columns)
+        .agg(
+            F.min_by("number", place_if_found).alias("linked_issue"),
+            F.min_by("issue_id", place_if_found).alias("issue_id"),
+        )
     )
-    return stack(linked, prs.where(~may_match).select(*own))
+    return stack(linked, prs.where(~may_match).select(*pr_columns))
 
 
 def issue_lead_times(issues: DataFrame, prs: DataFrame) -> DataFrame:
@@ -41,14 +54,19 @@ def issue_lead_times(issues: DataFrame, prs: DataFrame) -> DataFrame:
     Many issues may share a number that many pull requests name. They are not paired: both lie on
     one timeline per number, which is swept backward so that each issue meets the merges after it.
     """
-    fix = F.struct("merged_at", "pr_id", "created_at")
-    merges = fix_claims(prs).select("repo", "number", F.col("merged_at").alias("at"), fix.alias("fix"))
-    reports = issues.select("repo", F.col("issue_number").alias("number"), F.col("created_at").alias("at"), "issue_id")
-    timeline = materialize(stack(merges.withColumn("fixing_prs", F.lit(1)), reports.dropna()))
+    merges = fix_claims(prs).select(
+        "repo",
+        "number",
+        F.col("merged_at").alias("at"),
+        F.lit(1).alias("fixing_prs"),
+        F.struct("merged_at", "pr_id", "created_at").alias("fix"),
+    )
+    reports = issue_reports(issues).withColumnRenamed("created_at", "at")
+    timeline = materialize(stack(merges, reports)).withColumn("ago", -F.unix_micros("at"))
 
     # A merge has no issue_id, so it is swept before an issue created at the same instant.
-    backward = BlockedWindow(["repo", "number"], ["ago", "issue_id"], -hour_number("at"))
-    swept = backward.running(timeline.withColumn("ago", -F.unix_micros("at")), fixing_prs=F.sum, fix=F.min)
+    backward = BlockedWindow(keys=["repo", "number"], order=["ago", "issue_id"], block=-hour_number("at"))
+    swept = backward.running(timeline, fixing_prs=F.sum, fix=F.min)
     return swept.dropna(subset=["issue_id", "fix"]).select(
         "issue_id",
         "repo",
@@ -63,9 +81,11 @@ def issue_lead_times(issues: DataFrame, prs: DataFrame) -> DataFrame:
 def fixed_but_open(issues: DataFrame, prs: DataFrame) -> DataFrame:
     """The issues still in the state ``open`` although a fix was merged, with the latest such fix."""
     fixes = fix_claims(prs).groupBy("repo", "number").agg(F.max(F.struct("merged_at", "pr_id")).alias("fix"))
-    still_open = issues.where(F.col("state") == "open").withColumn("number", F.col("issue_number"))
-    fixed = join_splittable(still_open, fixes, ["repo", "number"]).where(F.col("fix.merged_at") >= F.col("created_at"))
-    return fixed.select("issue_id", "repo", "issue_number", "fix.pr_id", "fix.merged_at")
+    return (
+        join_splittable(issue_reports(issues.where(F.col("state") == "open")), fixes, ["repo", "number"])
+        .where(F.col("fix.merged_at") >= F.col("created_at"))
+        .select("issue_id", "repo", F.col("number").alias("issue_number"), "fix.pr_id", "fix.merged_at")
+    )
 
 
 def bugs_after_merge(issues: DataFrame, prs: DataFrame, window_hours: int = 168) -> DataFrame:
@@ -74,39 +94,54 @@ def bugs_after_merge(issues: DataFrame, prs: DataFrame, window_hours: int = 168)
     Merges and both ends of each bug's window lie on one timeline per repo. The difference of the
     running count between the ends is the number of merges, so bugs and merges are never paired.
     """
-    # At one instant, a window opens (-1) before a merge (0) and closes (1) after it.
     merges = prs.dropna(subset=["repo", "merged_at"]).select(
         "repo",
         F.col("merged_at").alias("at"),
-        F.lit(0).alias("side"),
+        F.lit(_MERGE).alias("event"),
         F.lit(1).alias("merges"),
         F.struct("merged_at", "pr_id").alias("latest"),
     )
-    opens = F.struct(add_hours("created_at", -window_hours).alias("at"), F.lit(-1).alias("side"))
-    closes = F.struct(F.col("created_at").alias("at"), F.lit(1).alias("side"))
-    bugs = issues.where(F.col("is_bug") & F.col("created_at").isNotNull())
-    timeline = materialize(stack(merges, bugs.select("repo", "issue_id", F.inline(F.array(opens, closes)))))
-    swept = BlockedWindow(["repo"], ["at", "side"], hour_number("at")).running(timeline, merges=F.sum, latest=F.max)
-
-    is_suspect = (F.col("side") == 1) & (F.col("latest.merged_at") >= add_hours("at", -window_hours))
-    by_bug = swept.where(F.col("side") != 0).groupBy("issue_id", "repo")
-    return by_bug.agg(
-        F.sum(F.col("side") * F.zeroifnull("merges")).alias("merges_7d"),
-        F.max(F.when(is_suspect, F.col("latest.pr_id"))).alias("pr_id"),
-        F.max(F.when(is_suspect, whole_hours("latest.merged_at", "at"))).alias("hours_since_merge"),
+    window_ends = issues.where(F.col("is_bug") & F.col("created_at").isNotNull()).select(
+        "repo",
+        "issue_id",
+        several_rows(
+            ("at", "event"),
+            (add_hours("created_at", -window_hours), _WINDOW_OPENS),
+            (F.col("created_at"), _WINDOW_CLOSES),
+        ),
+    )
+    forward = BlockedWindow(keys=["repo"], order=["at", "event"], block=hour_number("at"))
+    swept = forward.running(materialize(stack(merges, window_ends)), merges=F.sum, latest=F.max)
+
+    def at_end(end: int, value: Column) -> Column:
+        return F.max(F.when(F.col("event") == end, value))
+
+    suspects = at_end(_WINDOW_CLOSES, F.zeroifnull("merges")) - at_end(_WINDOW_OPENS, F.zeroifnull("merges"))
+    latest_id = at_end(_WINDOW_CLOSES, F.col("latest.pr_id"))
+    hours_since_latest = at_end(_WINDOW_CLOSES, whole_hours("latest.merged_at", "at"))
+    return (
+        swept.where(F.col("event") != _MERGE)
+        .groupBy("issue_id", "repo")
+        .agg(
+            suspects.alias("merges_7d"),
+            F.when(suspects > 0, latest_id).alias("pr_id"),
+            F.when(suspects > 0, hours_since_latest).alias("hours_since_merge"),
+        )
     )
 
 
 def timely_fixes(reports: DataFrame, claims: DataFrame, within_days: int = 60) -> DataFrame:
-    """Match issues to the fix claims merged from their creation to ``within_days`` later.
+    """Match ``issue_reports`` to the ``fix_claims`` merged from their creation to ``within_days`` later.
 
-    ``reports`` has ``repo``, ``number``, ``issue_id`` and ``created_at``. Time is cut into periods
-    of the allowed length and joined on, so an issue meets the claims of two periods at most.
+    Time is cut into periods of the allowed length and joined on, so an issue meets the claims of
+    two periods at most.
     """
     hours = within_days * 24
-    period = {name: F.floor(hour_number(name) / hours) for name in ("created_at", "merged_at")}
-    reports = reports.withColumn("period", F.explode(F.array(period["created_at"], period["created_at"] + 1)))
-    pairs = reports.join(claims.withColumn("period", period["merged_at"]), ["repo", "number", "period"])
-    timely = pairs.where(F.col("merged_at").between(F.col("created_at"), add_hours("created_at", hours)))
-    lead_hours = whole_hours("created_at", "merged_at")
-    return timely.select("issue_id", "pr_id", "created_at", "merged_at", lead_hours.alias("lead_hours"))
+    created_in, merged_in = (F.floor(hour_number(time) / hours) for time in ("created_at", "merged_at"))
+    return (
+        reports.withColumn("period", F.explode(F.array(created_in, created_in + 1)))
+        .join(claims.withColumn("period", merged_in), ["repo", "number", "period"])
+        .where(F.col("merged_at").between(F.col("created_at"), add_hours("created_at", hours)))
+        .select("issue_id", "pr_id", "created_at", "merged_at")
+        .withColumn("lead_hours", whole_hours("created_at", "merged_at"))
+    )

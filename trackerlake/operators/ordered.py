@@ -11,7 +11,7 @@ ROWS_PER_TASK = 1_000_000
 
 Aggregate = Callable[[Column | str], Column]
 
-# How the running value within a block combines with that of all earlier blocks, which may be null.
+# How the running value within a block combines with that of all earlier blocks. Either may be null.
 _COMBINE: dict[Aggregate, Callable[[Column, Column], Column]] = {
     F.sum: lambda own, earlier: F.coalesce(own + earlier, own, earlier),
     F.max: F.greatest,
@@ -25,13 +25,13 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     Spark applies a limit of up to 1,000 before the shuffle too, so a large group sends only ``k``
     rows from each input partition.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= k)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(in_group)).where(F.col(rank) <= k)
 
 
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each group that is greatest in the columns ``order``, where null is smallest."""
-    return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
+    return top_per_group(rows, keys, [F.desc(name) for name in order], k=1, rank="_rank").drop("_rank")
 
 
 @dataclass(frozen=True)
@@ -49,16 +49,16 @@ class BlockedWindow:
 
     def fitted_to(self, rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> "BlockedWindow":
         """Count the groups of ``rows`` and drop the blocks, and their shuffles, if all are small."""
-        large = rows.groupBy(*self.keys).count().where(F.col("count") > rows_per_task)
-        return replace(self, block=None) if large.isEmpty() else self
+        large_groups = rows.groupBy(*self.keys).count().where(F.col("count") > rows_per_task)
+        return replace(self, block=None) if large_groups.isEmpty() else self
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the preceding row's ``columns``; null in a group's first row."""
-        return self._with_neighbour(rows, "previous", F.struct(*columns), 1)
+        return self._with_neighbour(rows, "previous", F.struct(*columns), offset=1)
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``next``, a struct of the following row's ``columns``; null in a group's last row."""
-        return self._with_neighbour(rows, "next", F.struct(*columns), -1)
+        return self._with_neighbour(rows, "next", F.struct(*columns), offset=-1)
 
     def running(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         """Replace each named column by its running ``F.sum``, ``F.max`` or ``F.min``, the row included.
@@ -67,23 +67,20 @@ class BlockedWindow:
         block where a key is null.
         """
         if self.block is None:
-            so_far = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-            return rows.withColumns({name: fold(name).over(so_far) for name, fold in aggregates.items()})
+            return _running(rows, self.keys, self.order, aggregates)
 
-        blocked = self._in_blocks(rows)
         block_keys = [*self.keys, "_block"]
-        within = BlockedWindow(block_keys, self.order, None).running(blocked, **aggregates)
+        within_blocks = _running(self._shuffled_by_block(rows), block_keys, self.order, aggregates)
+        block_totals = (
+            rows.withColumn("_block", self.block)
+            .groupBy(*block_keys)
+            .agg(*(fold(name).alias(name) for name, fold in aggregates.items()))
+        )
+        before_blocks = _running(block_totals, self.keys, ["_block"], aggregates, up_to=-1)
+        carried = before_blocks.select(*block_keys, F.struct(*aggregates).alias("_earlier"))
 
-        before = Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-        totals = blocked.groupBy(*block_keys).agg(*(fold(name).alias(name) for name, fold in aggregates.items()))
-        earlier = F.struct(*(fold(name).over(before).alias(name) for name, fold in aggregates.items()))
-        joined = within.join(totals.select(*block_keys, earlier.alias("_earlier")), block_keys, "left")
         combined = {name: _COMBINE[fold](F.col(name), F.col("_earlier")[name]) for name, fold in aggregates.items()}
-        return joined.withColumns(combined).drop("_block", "_earlier")
-
-    def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by block explicitly: a window would be content with rows partitioned by the keys alone."""
-        return rows.withColumn("_block", self.block).repartition(*self.keys, "_block")
+        return within_blocks.join(carried, block_keys, "left").withColumns(combined).drop("_block", "_earlier")
 
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, offset: int) -> DataFrame:
         in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
@@ -91,11 +88,27 @@ class BlockedWindow:
             return rows.withColumn(name, F.lag(value, offset).over(in_group))
 
         in_block = Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
-        local = self._in_blocks(rows).withColumns(
-            {name: F.lag(value, offset).over(in_block), "_gives": F.lag(F.lit(1), -offset).over(in_block).isNull()}
+        local = (
+            self._shuffled_by_block(rows)
+            .withColumn(name, F.lag(value, offset).over(in_block))
+            .withColumn("_looks_outside", F.col(name).isNull())
+            .withColumn("_seen_from_outside", F.lag(F.lit(True), -offset).over(in_block).isNull())
         )
-        lacks = F.col(name).isNull()
         # Only the two end rows of each block meet those of other blocks.
-        ends = local.withColumn("_lacks", lacks).where(lacks | F.col("_gives"))
-        across = ends.withColumn(name, F.lag(value, offset).over(in_group)).where("_lacks").drop("_lacks")
-        return local.where(~lacks).unionByName(across).drop("_block", "_gives")
+        at_the_ends = (
+            local.where(F.col("_looks_outside") | F.col("_seen_from_outside"))
+            .withColumn(name, F.lag(value, offset).over(in_group))
+            .where("_looks_outside")
+        )
+        return local.where(~F.col("_looks_outside")).unionByName(at_the_ends).select(*rows.columns, name)
+
+    def _shuffled_by_block(self, rows: DataFrame) -> DataFrame:
+        """The shuffle is explicit because a window would be content with rows partitioned by the keys alone."""
+        return rows.withColumn("_block", self.block).repartition(*self.keys, "_block")
+
+
+def _running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict[str, Aggregate], up_to: int = 0
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, up_to)
+    return rows.withColumns({name: fold(name).over(so_far) for name, fold in aggregates.items()})

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.fields import parse_day
-from trackerlake.functions.json_values import computed_once, has_key, is_object, parse_strictly
+from trackerlake.functions.json_values import has_key, is_object, parse_strictly
+from trackerlake.functions.rows import computed_once
 from trackerlake.functions.times import midnight, utc_day
 from trackerlake.operators.curate import parse_issues, parse_prs
 from trackerlake.operators.ordered import last_per_group
+from trackerlake.schemas import PAGE_JSON
 
 # The records on a full page, and how many days back a sync reaches unless it is told otherwise.
 PAGE_SIZE = 100
@@ -35,7 +37,7 @@ def final_replies(replies: DataFrame) -> DataFrame:
 
 def reply_elements() -> Column:
     """The elements of a good reply, which has status 200 and is one JSON array. Otherwise null."""
-    return F.when(F.col("http_status") == 200, parse_strictly("response", data_type="array<variant>"))
+    return F.when(F.col("http_status") == 200, parse_strictly("response", PAGE_JSON))
 
 
 def with_element_count(replies: DataFrame) -> DataFrame:
@@ -45,8 +47,12 @@ def with_element_count(replies: DataFrame) -> DataFrame:
 
 def page_records(replies: DataFrame) -> DataFrame:
     """One ``record`` per object on the good final replies, with its place counted from 1."""
-    elements = final_replies(replies).select("sync_id", "page_no", F.posexplode(reply_elements()).alias("at", "record"))
-    return elements.where(is_object("record")).withColumn("element_no", F.col("at") + 1).select(*PLACE, "record")
+    return (
+        final_replies(replies)
+        .select("sync_id", "page_no", F.posexplode(reply_elements()).alias("position", "record"))
+        .where(is_object("record"))
+        .select("sync_id", "page_no", (F.col("position") + 1).alias("element_no"), "record")
+    )
 
 
 def issue_listings(replies: DataFrame, *names: str) -> DataFrame:

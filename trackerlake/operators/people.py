@@ -20,17 +20,18 @@ def assignee_workload(issues: DataFrame, as_of: date, recent_days: int = 30) ->
     issues there are at most about sqrt(2n) distinct loads, which also bounds the broadcast.
     """
     is_open = is_open_on(as_of)
-    by_assignee = issues.where(F.col("assignee").isNotNull()).groupBy("assignee")
     loads = materialize(
-        by_assignee.agg(
+        issues.dropna(subset=["assignee"])
+        .groupBy("assignee")
+        .agg(
             F.count_if(is_open).alias("open_issues"),
             F.count_if(is_open & F.col("is_bug")).alias("open_bugs"),
             F.count_distinct(F.when(is_open, F.col("repo"))).alias("open_repos"),
             F.count_if(within_days("closed_at", as_of, recent_days)).alias("closed_30d"),
         )
     )
-    busier = F.sum("count").over(Window.orderBy(F.desc("open_issues"))) - F.col("count")
-    ranks = loads.groupBy("open_issues").count().select("open_issues", (busier + 1).alias("load_rank"))
+    busier_assignees = F.sum("count").over(Window.orderBy(F.desc("open_issues"))) - F.col("count")
+    ranks = loads.groupBy("open_issues").count().select("open_issues", (busier_assignees + 1).alias("load_rank"))
     return loads.join(F.broadcast(ranks), "open_issues").select(*loads.columns, "load_rank")
 
 
@@ -40,25 +41,28 @@ def contributor_concentration(prs: DataFrame) -> DataFrame:
     Authors with equal counts form one tier, so the window over a repo with n merges holds at most
     about sqrt(2n) rows.
     """
-    merged = prs.dropna(subset=["merged_at", "repo", "author"])
-    authors = merged.groupBy("repo", "author").agg(F.count("*").alias("each"))
-    tiers = authors.groupBy("repo", "each").agg(F.count("*").alias("authors"), F.min("author").alias("first_author"))
-
     repo = Window.partitionBy("repo")
-    in_tier = F.col("each") * F.col("authors")
-    tiers = tiers.withColumns(
-        {"total": F.sum(in_tier).over(repo), "above": F.sum(in_tier).over(repo.orderBy(F.desc("each"))) - in_tier}
+    merges_in_tier = F.col("merges_each") * F.col("authors")
+    tiers = (
+        prs.dropna(subset=["merged_at", "repo", "author"])
+        .groupBy("repo", "author")
+        .agg(F.count("*").alias("merges_each"))
+        .groupBy("repo", "merges_each")
+        .agg(F.count("*").alias("authors"), F.min("author").alias("first_author"))
+        .withColumn("merges_above", F.sum(merges_in_tier).over(repo.orderBy(F.desc("merges_each"))) - merges_in_tier)
+        .withColumn("total", F.sum(merges_in_tier).over(repo))
     )
 
     def authors_for(share: Fraction) -> Column:
-        lacking = quotient_up(F.col("total") * share.numerator, share.denominator) - F.col("above")
-        return F.sum(F.when(lacking > 0, F.least("authors", quotient_up(lacking, F.col("each")))))
+        lacking = quotient_up(F.col("total") * share.numerator, share.denominator) - F.col("merges_above")
+        needed_from_tier = F.least("authors", quotient_up(lacking, F.col("merges_each")))
+        return F.sum(F.when(lacking > 0, needed_from_tier))
 
     return tiers.groupBy("repo").agg(
         F.max("total").alias("merged_prs"),
         F.sum("authors").alias("authors"),
-        F.max_by("first_author", "each").alias("top_author"),
-        (F.max("each") / F.max("total")).alias("top_share"),
+        F.max_by("first_author", "merges_each").alias("top_author"),
+        (F.max("merges_each") / F.max("total")).alias("top_share"),
         authors_for(Fraction(1, 2)).alias("authors_for_half"),
         authors_for(Fraction(4, 5)).alias("authors_for_80"),
     )
@@ -66,16 +70,18 @@ def contributor_concentration(prs: DataFrame) -> DataFrame:
 
 def contributor_retention(records: DataFrame, as_of: date) -> DataFrame:
     """Of the authors who first wrote in a month, count those who wrote again so many months later."""
-    written = records.where(F.col("author").isNotNull() & (utc_day("created_at") <= as_of))
-    months = written.select("author", utc_month("created_at").alias("month")).distinct()
-    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("author")))
-
-    months_after = F.months_between("month", "cohort_month").cast("int").alias("months_after")
-    active = months.groupBy("cohort_month", months_after).agg(F.count("*").alias("active_authors"))
+    active = (
+        records.where(F.col("author").isNotNull() & (utc_day("created_at") <= as_of))
+        .select("author", utc_month("created_at").alias("month"))
+        .distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("author")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_after"))
+        .agg(F.count("*").alias("active_authors"))
+    )
     # Everyone is active in their first month, so that month has the greatest count.
-    sized = active.withColumn("cohort_size", F.max("active_authors").over(Window.partitionBy("cohort_month")))
-    retention = F.col("active_authors") / F.col("cohort_size")
-    return sized.select("cohort_month", "months_after", "cohort_size", "active_authors", retention.alias("retention"))
+    cohort_size = F.max("active_authors").over(Window.partitionBy("cohort_month"))
+    sized = active.select("cohort_month", "months_after", cohort_size.alias("cohort_size"), "active_authors")
+    return sized.withColumn("retention", F.col("active_authors") / F.col("cohort_size"))
 
 
 def maintainer_rank(issues: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -1,30 +1,28 @@
 """How long pull requests take, how size bears on that, and how many are open at once."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackerlake.functions.lifecycle import cycle_days, cycle_hours
 from trackerlake.functions.numbers import one_if
+from trackerlake.functions.rows import several_rows
 from trackerlake.functions.times import hour_number, utc_month
-from trackerlake.operators.quantiles import MEDIAN, exact_quantiles
+from trackerlake.operators.quantiles import MEDIAN, P90, exact_quantiles
 
 
 def pr_cycle_times(prs: DataFrame) -> DataFrame:
     """The days from creation to merge of every merged pull request."""
-    merged = prs.where(F.col("merged_at").isNotNull())
+    merged = prs.dropna(subset=["merged_at"])
     return merged.select("repo", "pr_number", "created_at", "merged_at", cycle_days().alias("cycle_days"))
 
 
 def pr_cycle_percentiles(prs: DataFrame) -> DataFrame:
     """The exact median, 90th percentile and mean of the cycle time per repo and month of merging."""
-    merged = prs.where(cycle_hours().isNotNull()).withColumn("month_start", utc_month("merged_at"))
     months = exact_quantiles(
-        merged,
-        ["repo", "month_start"],
-        cycle_days(),
-        quantiles={"p50_days": MEDIAN, "p90_days": Fraction(9, 10)},
+        prs.dropna(subset=["created_at", "merged_at"]).withColumn("month_start", utc_month("merged_at")),
+        keys=["repo", "month_start"],
+        value=cycle_days(),
+        quantiles={"p50_days": MEDIAN, "p90_days": P90},
         sums={"merged_prs": F.lit(1), "hours": cycle_hours()},
     )
     return months.withColumn("mean_days", F.col("hours") / F.col("merged_prs") / 24).drop("hours")
@@ -36,6 +34,7 @@ def pr_size_outcomes(prs: DataFrame) -> DataFrame:
     # A sum that overflows is null, and so falls into the largest class.
     lines = F.try_add("additions", "deletions")
     by_lines = F.when(lines < 10, "xs").when(lines < 100, "s").when(lines < 1000, "m").otherwise("l")
+
     merged, closed = F.col("merged_at").isNotNull(), F.col("closed_at").isNotNull()
     outcomes = {
         "prs": F.lit(1),
@@ -43,8 +42,13 @@ def pr_size_outcomes(prs: DataFrame) -> DataFrame:
         "abandoned_prs": one_if(~merged & closed),
         "open_prs": one_if(~merged & ~closed),
     }
-    sized = prs.withColumn("size_class", F.when(is_known, by_lines).otherwise("unknown"))
-    classes = exact_quantiles(sized, ["size_class"], cycle_days(), {"median_cycle_days": MEDIAN}, outcomes)
+    classes = exact_quantiles(
+        prs.withColumn("size_class", F.when(is_known, by_lines).otherwise("unknown")),
+        keys=["size_class"],
+        value=cycle_days(),
+        quantiles={"median_cycle_days": MEDIAN},
+        sums=outcomes,
+    )
     merge_rate = F.try_divide("merged_prs", F.col("merged_prs") + F.col("abandoned_prs"))
     return classes.select("size_class", *outcomes, merge_rate.alias("merge_rate"), "median_cycle_days")
 
@@ -55,19 +59,26 @@ def peak_open_prs(prs: DataFrame) -> DataFrame:
     Starts and ends are swept hour by hour in parallel. Each hour is reduced to its net change and
     its own peak, and only those summaries meet in a window over the repo.
     """
-    end = F.coalesce("merged_at", "closed_at")
-    lasting = prs.where(F.col("created_at").isNotNull() & (end.isNull() | (end > F.col("created_at"))))
-    events = lasting.select("repo", F.posexplode(F.array("created_at", end)).alias("is_end", "at"))
-    instants = events.where(F.col("at").isNotNull()).groupBy("repo", "at")
-    instants = instants.agg(F.sum(1 - 2 * F.col("is_end")).alias("change"), F.sum(1 - F.col("is_end")).alias("prs"))
-
-    in_hour = Window.partitionBy("repo", "hour").orderBy("at")
-    swept = instants.withColumn("hour", hour_number("at")).withColumn("open", F.sum("change").over(in_hour))
+    start, end = F.col("created_at"), F.coalesce("merged_at", "closed_at")
+    totals = [F.sum("prs").alias("prs"), F.sum("change").alias("change")]
     first_peak = F.min_by("at", F.struct(-F.col("open"), "at"))
-    hours = swept.groupBy("repo", "hour").agg(
-        F.sum("prs").alias("prs"), F.sum("change").alias("change"), F.max("open").alias("open"), first_peak.alias("at")
-    )
 
-    open_before = F.sum("change").over(Window.partitionBy("repo").orderBy("hour")) - F.col("change")
-    by_repo = hours.withColumn("open", F.col("open") + open_before).groupBy("repo")
-    return by_repo.agg(F.sum("prs").alias("prs"), F.max("open").alias("peak_open"), first_peak.alias("first_peak_at"))
+    instants = (
+        prs.where(start.isNotNull() & (end.isNull() | (end > start)))
+        .select("repo", several_rows(("at", "change", "prs"), (start, 1, 1), (end, -1, 0)))
+        .dropna(subset=["at"])
+        .groupBy("repo", "at")
+        .agg(*totals)
+    )
+    hours = (
+        instants.withColumn("hour", hour_number("at"))
+        .withColumn("open", F.sum("change").over(Window.partitionBy("repo", "hour").orderBy("at")))
+        .groupBy("repo", "hour")
+        .agg(*totals, F.max("open").alias("open"), first_peak.alias("at"))
+    )
+    open_before_the_hour = F.sum("change").over(Window.partitionBy("repo").orderBy("hour")) - F.col("change")
+    return (
+        hours.withColumn("open", F.col("open") + open_before_the_hour)
+        .groupBy("repo")
+        .agg(F.sum("prs").alias("prs"), F.max("open").alias("peak_open"), first_peak.alias("first_peak_at"))
+    )

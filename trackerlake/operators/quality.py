@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.fields import Field
-from trackerlake.functions.json_values import computed_once, json_type, parse_strictly
+from trackerlake.functions.json_values import json_type, parse_strictly
+from trackerlake.functions.rows import computed_once
 from trackerlake.operators.curate import ISSUE_FIELDS, PR_FIELDS, parse_issues, parse_prs, with_fields
 from trackerlake.operators.joins import stack, stack_kinds
 from trackerlake.operators.ordered import last_per_group
 from trackerlake.operators.versions import RECENCY, landing_span
-from trackerlake.scratch import materialize
 from trackerlake.schemas import ISSUES
+from trackerlake.scratch import materialize
 
 
 def with_defects(raw: DataFrame, kind: str) -> DataFrame:
@@ -38,19 +39,22 @@ def with_defects(raw: DataFrame, kind: str) -> DataFrame:
 
 def payload_schema_drift(raw_issues: DataFrame, raw_prs: DataFrame) -> DataFrame:
     """Count the top-level keys of payloads by JSON type, with when each first and last arrived."""
-    members = parse_strictly("payload", data_type="map<string,variant>")
-    payloads = stack_kinds(raw_issues, raw_prs).withColumn("members", computed_once(members))
-
     # One nameless entry more per object counts the objects in the same pass.
-    entries = payloads.select("kind", "landed_at", F.inline(F.array_append(F.map_entries("members"), F.lit(None))))
-    by_field = entries.groupBy("kind", F.col("key").alias("field"), json_type("value").alias("json_type"))
-    counts = materialize(by_field.agg(F.count("*").alias("row_count"), *landing_span()))
-
-    is_total = F.col("field").isNull()
-    one_per_kind = counts.where(is_total).select("kind", F.col("row_count").alias("objects"))
-    share = (F.col("row_count") / F.col("objects")).alias("share")
-    profile = counts.where(~is_total).join(F.broadcast(one_per_kind), "kind")
-    return profile.select("kind", "field", "json_type", "row_count", share, "first_landed_at", "last_landed_at")
+    entries = F.array_append(F.map_entries("members"), F.lit(None))
+    counts = materialize(
+        stack_kinds(raw_issues, raw_prs)
+        .withColumn("members", computed_once(parse_strictly("payload", "map<string,variant>")))
+        .select("kind", "landed_at", F.inline(entries))
+        .groupBy("kind", F.col("key").alias("field"), json_type("value").alias("json_type"))
+        .agg(F.count("*").alias("row_count"), *landing_span())
+    )
+    one_row_per_kind = counts.where(F.col("field").isNull()).select("kind", F.col("row_count").alias("objects"))
+    return (
+        counts.dropna(subset=["field"])
+        .join(F.broadcast(one_row_per_kind), "kind")
+        .withColumn("share", F.col("row_count") / F.col("objects"))
+        .select("kind", "field", "json_type", "row_count", "share", "first_landed_at", "last_landed_at")
+    )
 
 
 def duplicate_inflation(raw_issues: DataFrame, raw_prs: DataFrame) -> DataFrame:

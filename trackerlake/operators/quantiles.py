@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MEDIAN = Fraction(1, 2)
+P90 = Fraction(9, 10)
+MAXIMUM = Fraction(1)
 
 
 def exact_quantiles(
@@ -22,14 +24,21 @@ def exact_quantiles(
     histogram, so a group's window holds one row per distinct value. For whole hours or days the
     length of the history bounds that, not the number of records.
     """
-    histogram = rows.withColumn("_value", value).groupBy(*keys, "_value")
-    histogram = histogram.agg(F.count("_value").alias("_n"), *(F.sum(term).alias(name) for name, term in sums.items()))
-
+    histogram = rows.groupBy(*keys, value.alias("_value")).agg(
+        F.count(value).alias("_count"),
+        *(F.sum(term).alias(name) for name, term in sums.items()),
+    )
     group = Window.partitionBy(*keys)
-    placed = histogram.withColumns({"_place": F.sum("_n").over(group.orderBy("_value")), "_n": F.sum("_n").over(group)})
+    placed = histogram.withColumns(
+        {
+            "_last_place": F.sum("_count").over(group.orderBy("_value")),
+            "_total": F.sum("_count").over(group),
+        }
+    )
 
     def quantile(p: Fraction) -> Column:
-        return F.min(F.when(F.col("_place") * p.denominator >= F.col("_n") * p.numerator, F.col("_value")))
+        reaches_p = F.col("_last_place") * p.denominator >= F.col("_total") * p.numerator
+        return F.min(F.when(reaches_p, F.col("_value")))
 
     return placed.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in sums),

@@ -72,8 +72,11 @@ def report_entries(reports: DataFrame) -> DataFrame:
     """
     parsed = reports.select("volume", F.from_json("json_report", schema).alias("report"))
     velocity = parsed.select(F.lit("weekly_velocity").alias("section"), F.inline("report.weekly_velocity"))
-    ranked = parsed.where(F.col("volume") == 1).select(F.posexplode("report.bug_hotspots").alias("place", "hotspot"))
-    hotspots = ranked.select(F.lit("bug_hotspots").alias("section"), (F.col("place") + 1).alias("hotspot_rank"), "hotspot.*")
+    hotspots = (
+        parsed.where(F.col("volume") == 1)
+        .select(F.lit("bug_hotspots").alias("section"), F.posexplode("report.bug_hotspots").alias("place", "hotspot"))
+        .select("section", (F.col("place") + 1).alias("hotspot_rank"), "hotspot.*")
+    )
     return stack(velocity, hotspots).select(
         "section", "repo", "label", "hotspot_rank", "issues_closed", "prs_merged", "opened_30d", "closed_30d"
     )

@@ -58,11 +58,15 @@ def repo_renames(versions: DataFrame) -> DataFrame:
     was last landed for any of them.
     """
     arrival = F.struct("landed_at", "sync_id", "line_no")
-    by_issue = versions.dropna(subset=["issue_id", "repo"]).groupBy("issue_id")
-    ends = by_issue.agg(
-        F.min_by("repo", arrival).alias("old_repo"),
-        F.max_by("repo", arrival).alias("new_repo"),
-        F.max("landed_at").alias("landed_at"),
+    return (
+        versions.dropna(subset=["issue_id", "repo"])
+        .groupBy("issue_id")
+        .agg(
+            F.min_by("repo", arrival).alias("old_repo"),
+            F.max_by("repo", arrival).alias("new_repo"),
+            F.max("landed_at").alias("landed_at"),
+        )
+        .where(F.col("old_repo") != F.col("new_repo"))
+        .groupBy("old_repo", "new_repo")
+        .agg(F.count("*").alias("issues_moved"), F.max("landed_at").alias("last_seen_at"))
     )
-    by_move = ends.where(F.col("old_repo") != F.col("new_repo")).groupBy("old_repo", "new_repo")
-    return by_move.agg(F.count("*").alias("issues_moved"), F.max("landed_at").alias("last_seen_at"))

@@ -1,55 +1,64 @@
 """Figures for the whole fleet from mergeable sketches, whose size does not grow with the data."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.times import utc_day, whole_hours
 from trackerlake.operators.calendar import Calendar
+from trackerlake.operators.joins import stack
 
 # A rank error of at most one place in 10,000.
 _QUANTILE_ACCURACY = 10_000
 # 2**14 registers give a standard error of 0.8 percent.
 _HLL_REGISTER_BITS = 14
-# The labels tracked at once. A count is then off by less than 0.04 percent of all uses.
+# The labels tracked at once, and the share of all uses by which a count can then be off.
 _LABELS_TRACKED = 10_000
+_LABEL_ERROR = 4 / _LABELS_TRACKED
 # The sketches of all tasks are first merged in this many groups, so that no task merges them all.
 _MERGE_GROUPS = 256
 
 
 def approx_close_time_quantiles(issues: DataFrame) -> DataFrame:
     """Estimate the median and tail of the hours to close for each label. No label counts as null."""
-    closed = issues.withColumn("hours", whole_hours("created_at", "closed_at")).dropna(subset=["hours"])
-    by_label = closed.withColumn("label", F.explode_outer(F.array_distinct("labels"))).groupBy("label")
-    percents = (50, 90, 99)
-    estimates = F.percentile_approx("hours", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    return by_label.agg(
-        F.count("*").alias("closed_issues"),
-        *(estimates[place].alias(f"p{percent}_hours") for place, percent in enumerate(percents)),
+    estimates = F.percentile_approx(whole_hours("created_at", "closed_at"), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    return (
+        issues.dropna(subset=["created_at", "closed_at"])
+        .withColumn("label", F.explode_outer(F.array_distinct("labels")))
+        .groupBy("label")
+        .agg(
+            F.count("*").alias("closed_issues"),
+            estimates[0].alias("p50_hours"),
+            estimates[1].alias("p90_hours"),
+            estimates[2].alias("p99_hours"),
+        )
     )
 
 
-def approx_active_authors(records: DataFrame, start: date, as_of: date) -> DataFrame:
-    """Estimate for each date how many people created a record in the 7 and the 30 days up to it.
+def approx_active_authors(records: DataFrame, start: date, as_of: date, windows: Sequence[int] = (7, 30)) -> DataFrame:
+    """Estimate for each date how many people created a record in each window of days that ends with it.
 
     Records are reduced to one sketch per day. Only the sketches are copied into the windows.
     """
-    calendar = Calendar(start, as_of)
-    day = utc_day("created_at")
-    written = records.where(F.col("author").isNotNull() & day.between(start - timedelta(29), as_of))
-    # The sketch would skip an empty login, but not its hash.
-    daily = written.groupBy(day.alias("day")).agg(
-        F.hll_sketch_agg(F.xxhash64("author"), _HLL_REGISTER_BITS).alias("authors")
-    )
-    windows = daily.withColumn("date", F.explode(calendar.days_from(calendar.on_or_after("day"), F.date_add("day", 30))))
-    every_date = records.sparkSession.range((as_of - start).days + 1).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("date")
+    calendar, longest = Calendar(start, as_of), max(windows)
+    dates_that_see_the_day = calendar.days_from(calendar.on_or_after("day"), F.date_add("day", longest))
+    sketches = (
+        records.withColumn("day", utc_day("created_at"))
+        .where(F.col("author").isNotNull() & F.col("day").between(start - timedelta(longest - 1), as_of))
+        .groupBy("day")
+        # The sketch would skip an empty login, but not its hash.
+        .agg(F.hll_sketch_agg(F.xxhash64("author"), _HLL_REGISTER_BITS).alias("authors"))
+        .withColumn("date", F.explode(dates_that_see_the_day))
     )
 
-    by_date = windows.unionByName(every_date, allowMissingColumns=True).groupBy("date")
-    unions = {days: F.hll_union_agg(F.when(F.datediff("date", "day") < days, F.col("authors")), True) for days in (7, 30)}
-    return by_date.agg(*(F.hll_sketch_estimate(union).alias(f"authors_{days}d") for days, union in unions.items()))
+    def estimate(days: int) -> Column:
+        in_window = F.when(F.datediff("date", "day") < days, F.col("authors"))
+        return F.hll_sketch_estimate(F.hll_union_agg(in_window, allowDifferentLgConfigK=True))
+
+    every_date = calendar.to_frame(records.sparkSession, "date")
+    return stack(sketches, every_date).groupBy("date").agg(*(estimate(n).alias(f"authors_{n}d") for n in windows))
 
 
 def approx_frequent_labels(issues: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -58,18 +67,22 @@ def approx_frequent_labels(issues: DataFrame, min_share: float = 0.005) -> DataF
     Every task passes on one frequent-items sketch instead of its long tail of rare labels. Labels a
     little below the share may be reported too, but none above it is missed.
     """
-    error = 4 / _LABELS_TRACKED
-    if min_share <= 2 * error:
-        raise ValueError(f"min_share must be above {2 * error}, twice the error of the sketch.")
-    threshold = min_share - error
-    tracked = F.lit(_LABELS_TRACKED)
-    uses = issues.select(F.explode(F.array_distinct("labels")).alias("label"))
-    merged_in_groups = uses.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.call_function("approx_top_k_accumulate", "label", tracked).alias("sketch"), F.count("*").alias("uses")
-    )
-    merged = merged_in_groups.groupBy(F.lit("fleet")).agg(
-        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("uses").alias("total_uses")
+    if min_share <= 2 * _LABEL_ERROR:
+        raise ValueError(f"min_share must be above {2 * _LABEL_ERROR}, twice the error of the sketch.")
+    threshold = min_share - _LABEL_ERROR
+    # At most 1 / threshold labels can reach the threshold. Twice that leaves room for overestimates.
+    tracked, wanted = F.lit(_LABELS_TRACKED), F.lit(int(2 / threshold))
+
+    accumulated = F.call_function("approx_top_k_accumulate", "label", tracked)
+    combined = F.call_function("approx_top_k_combine", "sketch", tracked)
+    leaders = F.call_function("approx_top_k_estimate", "sketch", wanted)
+    return (
+        issues.select(F.explode(F.array_distinct("labels")).alias("label"))
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(accumulated.alias("sketch"), F.count("*").alias("uses"))
+        # Unlike a global aggregate, a constant group gives no row when there are no labels.
+        .groupBy(F.lit("fleet"))
+        .agg(combined.alias("sketch"), F.sum("uses").alias("total_uses"))
+        .select(F.inline(leaders).alias("label", "est_issues"), "total_uses")
+        .where(F.col("est_issues") >= threshold * F.col("total_uses"))
     )
-    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / threshold)))
-    estimates = merged.select(F.inline(leaders).alias("label", "est_issues"), "total_uses")
-    return estimates.where(F.col("est_issues") >= threshold * F.col("total_uses"))

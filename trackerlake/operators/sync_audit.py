@@ -1,7 +1,6 @@
 """Checks that syncing has not lost anything: pages, listings, landing keys, time and numbers."""
 
 from datetime import date, timedelta
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from trackerlake.operators.pages import (
     with_element_count,
     with_sync_window,
 )
-from trackerlake.operators.quantiles import MEDIAN, exact_quantiles
+from trackerlake.operators.quantiles import MAXIMUM, MEDIAN, P90, exact_quantiles
 from trackerlake.schemas import ISSUES
 
 # Numbers are compared with their neighbours in blocks of 2**16.
@@ -63,7 +62,7 @@ def landing_key_collisions(requests: DataFrame) -> DataFrame:
     """Find the syncs whose issue file the next sync with the same flat landing key overwrites."""
     readable = with_sync_window(requests).where(F.col("cutoff").isNotNull())
     keyed = readable.withColumn("landing_key", flat_landing_key(F.lit(ISSUES)))
-    by_key = BlockedWindow(["landing_key"], ["requested_at", "sync_id"], hour_number("requested_at"))
+    by_key = BlockedWindow(keys=["landing_key"], order=["requested_at", "sync_id"], block=hour_number("requested_at"))
     overwritten = by_key.with_next(keyed, "sync_id", "requested_at", "repo").where(F.col("next").isNotNull())
     return overwritten.select(
         "sync_id",
@@ -123,15 +122,20 @@ def sync_lag(versions: DataFrame, start: date) -> DataFrame:
     """
     credible = versions.where(F.col("updated_at").between(midnight(start), F.col("landed_at")))
     updates = credible.groupBy("issue_id", "updated_at", "repo").agg(F.min("landed_at").alias("landed_at"))
-    quantiles = {"p50_hours": MEDIAN, "p90_hours": Fraction(9, 10), "max_hours": Fraction(1)}
-    return exact_quantiles(updates, ["repo"], whole_hours("updated_at", "landed_at"), quantiles, {"updates": F.lit(1)})
+    return exact_quantiles(
+        updates,
+        keys=["repo"],
+        value=whole_hours("updated_at", "landed_at"),
+        quantiles={"p50_hours": MEDIAN, "p90_hours": P90, "max_hours": MAXIMUM},
+        sums={"updates": F.lit(1)},
+    )
 
 
 def missing_numbers(issues: DataFrame, prs: DataFrame) -> DataFrame:
     """List the holes in the sequence of numbers that each repo's issues and pull requests share."""
     numbers = issues.select("repo", "issue_number").union(prs.select("repo", "pr_number")).toDF("repo", "number")
     present = numbers.where(F.col("repo").isNotNull() & (F.col("number") >= 1)).distinct()
-    by_repo = BlockedWindow(["repo"], ["number"], F.shiftright("number", _NUMBER_BLOCK_BITS))
+    by_repo = BlockedWindow(keys=["repo"], order=["number"], block=F.shiftright("number", _NUMBER_BLOCK_BITS))
     below, above = F.zeroifnull("previous.number"), F.col("number")
     after_holes = by_repo.with_previous(present, "number").where(above - below > 1)
     return after_holes.select(

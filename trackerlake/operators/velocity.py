@@ -1,4 +1,7 @@
-"""Issues closed and pull requests merged per week: the counts, their trend and a forecast."""
+"""Issues closed and pull requests merged per week: the counts, their trend and a forecast.
+
+``issues`` needs the columns ``repo`` and ``closed_at``, and ``prs`` needs ``repo`` and ``merged_at``.
+"""
 
 from datetime import date, timedelta
 
@@ -6,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackerlake.functions.numbers import one_if
+from trackerlake.functions.rows import several_rows
 from trackerlake.functions.times import last_complete_week, monday_of, utc_day, utc_week
 from trackerlake.operators.calendar import Calendar, running_levels
 
@@ -18,24 +22,29 @@ def weekly_velocity(issues: DataFrame, prs: DataFrame, start: date, as_of: date)
     Closures count only from ``start`` to ``as_of``, so they add up to those of the daily backlog.
     Merges count on all days of the first and last week, and never for a missing repo.
     """
-    on_calendar = utc_day("closed_at").between(start, as_of)
-    issues = issues.withColumn("closed_at", F.when(on_calendar, F.col("closed_at")))
-    completions = _completions(issues, prs.where(F.col("repo").isNotNull()))
-    return _every_week(completions, Calendar.mondays(monday_of(start), as_of), lists_repo=F.col("issues_closed") == 1)
+    closed_on_calendar = F.when(utc_day("closed_at").between(start, as_of), F.col("closed_at"))
+    records = _by_completion(issues.withColumn("closed_at", closed_on_calendar), prs.dropna(subset=["repo"]))
+    weeks = Calendar.mondays(monday_of(start), as_of)
+    return _every_week(records, weeks, lists_repo=F.col("issues_closed") == 1)
 
 
 def velocity_trend(issues: DataFrame, prs: DataFrame, start: date, as_of: date) -> DataFrame:
     """Give every named repo its counts per complete week, their change and their four-week mean."""
-    completions = _completions(issues, prs).where(F.col("repo").isNotNull())
-    weekly = _every_week(completions, Calendar.mondays(start, last_complete_week(as_of)), lists_repo=F.lit(True))
+    records = _by_completion(issues, prs).dropna(subset=["repo"])
+    weekly = _every_week(records, Calendar.mondays(start, last_complete_week(as_of)), lists_repo=F.lit(True))
+
     by_week = Window.partitionBy("repo").orderBy("week_start")
-    series = {"closed": F.col("issues_closed"), "merged": F.col("prs_merged")}
+    four_weeks = by_week.rowsBetween(-3, 0)
+    closed, merged = F.col("issues_closed"), F.col("prs_merged")
     return weekly.select(
         "repo",
         "week_start",
-        *VELOCITY_COUNTS,
-        *((count - F.lag(count).over(by_week)).alias(f"{name}_change") for name, count in series.items()),
-        *(F.avg(count).over(by_week.rowsBetween(-3, 0)).alias(f"{name}_avg_4w") for name, count in series.items()),
+        closed,
+        merged,
+        (closed - F.lag(closed).over(by_week)).alias("closed_change"),
+        (merged - F.lag(merged).over(by_week)).alias("merged_change"),
+        F.avg(closed).over(four_weeks).alias("closed_avg_4w"),
+        F.avg(merged).over(four_weeks).alias("merged_avg_4w"),
     )
 
 
@@ -44,44 +53,57 @@ def velocity_forecast(
 ) -> DataFrame:
     """Extend a least-squares line through each repo's last complete weeks, never going below 0.
 
-    The weeks are evenly spaced, so a line needs only the sum of the counts and their sum weighted
-    by distance from the middle week. Quiet weeks add nothing to either: one aggregation fits all.
+    With x counted from the middle of the history, the line is mean(y) + x * sum(x * y) / sum(x * x).
+    Quiet weeks add nothing to either sum over y, so one aggregation fits all repos.
     """
     if history_weeks < 2 or forecast_weeks < 1:
         raise ValueError("A forecast needs at least two weeks of history and one week ahead.")
     last = last_complete_week(as_of)
     first = last - timedelta(weeks=history_weeks - 1)
-    half_weeks_from_middle = 2 * F.datediff("week_start", F.lit(first)) / 7 - (history_weeks - 1)
-    in_history = one_if(F.col("week_start").between(first, last))
-
-    by_repo = _completions(issues, prs).where(F.col("repo").isNotNull()).groupBy("repo")
-    sums = by_repo.agg(
-        *(F.sum(in_history * F.col(name)).alias(name) for name in VELOCITY_COUNTS),
-        *(F.sum(in_history * F.col(name) * half_weeks_from_middle).alias(f"{name}_tilt") for name in VELOCITY_COUNTS),
-    )
-
-    def line(name: str) -> Column:
-        rise = 3 * F.zeroifnull(f"{name}_tilt") * half_weeks_from_middle / (history_weeks**2 - 1)
-        return F.round(F.greatest((F.col(name) + rise) / history_weeks, F.lit(0.0)), 6)
-
-    ahead = [last + timedelta(weeks=week + 1) for week in range(forecast_weeks)]
-    return sums.withColumn("week_start", F.explode(F.lit(ahead))).select(
-        "repo", "week_start", line("issues_closed").alias("closed_forecast"), line("prs_merged").alias("merged_forecast")
+    x = F.datediff("week_start", F.lit(first)) / 7 - (history_weeks - 1) / 2
+    sum_of_x_squared = history_weeks * (history_weeks**2 - 1) / 12
+
+    def fit(count: str) -> Column:
+        y = F.when(F.col("week_start").between(first, last), F.col(count))
+        mean = F.zeroifnull(F.sum(y)) / history_weeks
+        slope = F.zeroifnull(F.sum(x * y)) / sum_of_x_squared
+        return F.struct(mean.alias("mean"), slope.alias("slope"))
+
+    def value_of(line: Column) -> Column:
+        return F.round(F.greatest(line["mean"] + line["slope"] * x, F.lit(0.0)), 6)
+
+    weeks_ahead = [last + timedelta(weeks=week) for week in range(1, forecast_weeks + 1)]
+    return (
+        _by_completion(issues, prs)
+        .dropna(subset=["repo"])
+        .groupBy("repo")
+        .agg(fit("issues_closed").alias("closures"), fit("prs_merged").alias("merges"))
+        .withColumn("week_start", F.explode(F.lit(weeks_ahead)))
+        .select(
+            "repo",
+            "week_start",
+            value_of(F.col("closures")).alias("closed_forecast"),
+            value_of(F.col("merges")).alias("merged_forecast"),
+        )
     )
 
 
-def _completions(issues: DataFrame, prs: DataFrame) -> DataFrame:
-    """One row per record, with the week in which it was closed or merged, if any."""
+def _by_completion(issues: DataFrame, prs: DataFrame) -> DataFrame:
+    """One row per record, counting 1 toward its kind in the week of its closure or merge, if any."""
     closures = issues.select("repo", utc_week("closed_at"), F.lit(1), F.lit(0))
     merges = prs.select("repo", utc_week("merged_at"), F.lit(0), F.lit(1))
     return closures.union(merges).toDF("repo", "week_start", *VELOCITY_COUNTS)
 
 
-def _every_week(completions: DataFrame, weeks: Calendar, lists_repo: Column) -> DataFrame:
+def _every_week(records: DataFrame, weeks: Calendar, lists_repo: Column) -> DataFrame:
     """Zero-filled weekly counts of the repos that have a record for which ``lists_repo`` holds."""
-    counted = F.struct(F.col("week_start").alias("day"), *VELOCITY_COUNTS, F.lit(0).alias("listed"))
-    zeros = (F.lit(0).alias(name) for name in VELOCITY_COUNTS)
-    listed = F.struct(F.lit(weeks.first).alias("day"), *zeros, one_if(lists_repo).alias("listed"))
-    changes = completions.select("repo", F.inline(F.array(counted, listed)))
-    weekly = running_levels(changes, ["repo"], weeks, ["listed"], VELOCITY_COUNTS, skip_zeros=True)
+    changes = records.select(
+        "repo",
+        several_rows(
+            ("day", "listed", "issues_closed", "prs_merged"),
+            (weeks.first, one_if(lists_repo), 0, 0),
+            (F.col("week_start"), 0, F.col("issues_closed"), F.col("prs_merged")),
+        ),
+    )
+    weekly = running_levels(changes, ["repo"], weeks, levels=["listed"], flows=VELOCITY_COUNTS, skip_zeros=True)
     return weekly.select(F.col("day").alias("week_start"), "repo", *VELOCITY_COUNTS)

@@ -55,9 +55,11 @@ def compact(raw: DataFrame) -> DataFrame:
     Copies collapse before the shuffle. The hash in the key only spares the sort from comparing long
     texts: the texts themselves decide what is a copy.
     """
-    by_copy = raw.groupBy(F.xxhash64("payload"), "repo", "payload")
-    kept = by_copy.agg(F.max(F.struct("sync_id", "line_no")).alias("last"), *landing_span(), F.count("*").alias("copies"))
-    return kept.select("last.*", "repo", "first_landed_at", "last_landed_at", "copies", "payload")
+    return (
+        raw.groupBy(F.xxhash64("payload"), "repo", "payload")
+        .agg(F.max(F.struct("sync_id", "line_no")).alias("last"), *landing_span(), F.count("*").alias("copies"))
+        .select("last.*", "repo", "first_landed_at", "last_landed_at", "copies", "payload")
+    )
 
 
 def supersedes_old(recency: Sequence[str] = RECENCY) -> Column:

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.fields import time_field
-from trackerlake.functions.json_values import computed_once, is_object
+from trackerlake.functions.json_values import is_object
+from trackerlake.functions.numbers import one_if
+from trackerlake.functions.rows import computed_once, several_rows
 from trackerlake.operators.joins import stack_kinds
 from trackerlake.operators.landed import FILE_KEY
 from trackerlake.operators.ordered import BlockedWindow, last_per_group
 from trackerlake.operators.pages import final_replies, is_pull_request, reply_elements, with_sync_window
-from trackerlake.schemas import ISSUES, KINDS, PRS
+from trackerlake.schemas import ISSUES, PRS
 from trackerlake.scratch import materialize
 from trackerlake.sources.landing import LANDING_KEY, LandingZone
 from trackerlake.sources.raw import RawTables
@@ -29,10 +31,12 @@ class Harvest:
 
     def files(self) -> DataFrame:
         """The two files that each successful sync lands, even if they are empty."""
-        sizes = F.create_map(F.lit(ISSUES), ISSUES, F.lit(PRS), PRS)
-        return self.outcomes.where(F.col("status") == "ok").select(
-            "*", F.explode(sizes).alias("kind", "line_count"), F.lit(0).alias("bad_lines")
+        one_per_kind = several_rows(
+            ("kind", "line_count", "bad_lines"),
+            (ISSUES, F.col("issues"), 0),
+            (PRS, F.col("prs"), 0),
         )
+        return self.outcomes.where(F.col("status") == "ok").select("*", one_per_kind)
 
     def land(self, zone: LandingZone) -> None:
         """Write the files to the landing zone. Of several with one key, the last requested stays."""
@@ -50,7 +54,7 @@ def sync_repos(requests: DataFrame, issue_pages: DataFrame, pr_pages: DataFrame,
     fetched = harvest(requests, issue_pages, pr_pages)
     fetched.land(LandingZone(spark, f"{root}/landing"))
     RawTables(spark, root).append(fetched.files(), fetched.records)
-    return fetched.outcomes.select("sync_id", "repo", "tag", "status", *KINDS)
+    return fetched.outcomes.select("sync_id", "repo", "tag", "status", "issues", "prs")
 
 
 def harvest(requests: DataFrame, issue_pages: DataFrame, pr_pages: DataFrame) -> Harvest:
@@ -59,30 +63,42 @@ def harvest(requests: DataFrame, issue_pages: DataFrame, pr_pages: DataFrame) ->
     A sync fails if its ``since`` is no date or the last attempt at any page is no good. It keeps
     all pull requests, and the issues that were updated since its cutoff.
     """
-    replies = stack_kinds(final_replies(issue_pages), final_replies(pr_pages))
-    requested = replies.join(with_sync_window(requests), "sync_id")
-    pages = requested.withColumn("payloads", computed_once(_payloads_to_keep())).drop("response")
-    pages = materialize(pages.withColumn("kept", F.array_size("payloads")))
+    pages = materialize(
+        stack_kinds(final_replies(issue_pages), final_replies(pr_pages))
+        .join(with_sync_window(requests), "sync_id")
+        .withColumn("payloads", computed_once(_payloads_to_keep()))
+        .withColumn("kept", F.array_size("payloads"))
+        .drop("response")
+    )
+    outcomes = materialize(_outcomes(pages))
+    successes = outcomes.where(F.col("status") == "ok").select("sync_id", "landed_at")
+    return Harvest(outcomes, materialize(_numbered_records(pages.join(successes, "sync_id"))))
+
 
+def _outcomes(pages: DataFrame) -> DataFrame:
     is_ok = F.bool_and(F.col("kept").isNotNull() & F.col("cutoff").isNotNull())
-    outcomes = materialize(
-        pages.groupBy("sync_id", "repo", "tag", "requested_at").agg(
-            F.when(is_ok, "ok").otherwise("failed").alias("status"),
-            *(F.when(is_ok, _kept_of(kind)).otherwise(0).alias(kind) for kind in KINDS),
-            F.current_timestamp().alias("landed_at"),
-        )
-    )
 
-    succeeded = pages.join(outcomes.where(F.col("status") == "ok").select("sync_id", "landed_at"), "sync_id")
-    by_listing = BlockedWindow(FILE_KEY, ["page_no"], F.shiftright("page_no", _PAGE_BLOCK_BITS))
-    counted = by_listing.running(succeeded.withColumn("kept_so_far", F.col("kept")), kept_so_far=F.sum)
-    records = counted.select("*", F.posexplode("payloads").alias("place", "payload"))
-    line_no = (F.col("kept_so_far") - F.col("kept") + F.col("place") + 1).cast("int").alias("line_no")
-    return Harvest(outcomes, materialize(records.select(*FILE_KEY, line_no, "repo", "landed_at", "payload")))
+    def kept(kind: str) -> Column:
+        return F.when(is_ok, F.sum(one_if(F.col("kind") == kind) * F.col("kept"))).otherwise(0)
+
+    return pages.groupBy("sync_id", "repo", "tag", "requested_at").agg(
+        F.when(is_ok, "ok").otherwise("failed").alias("status"),
+        kept(ISSUES).alias("issues"),
+        kept(PRS).alias("prs"),
+        F.current_timestamp().alias("landed_at"),
+    )
 
 
-def _kept_of(kind: str) -> Column:
-    return F.sum(F.when(F.col("kind") == kind, F.col("kept")).otherwise(0))
+def _numbered_records(pages: DataFrame) -> DataFrame:
+    """Unpack pages into raw rows. Line numbers come from counting up whole pages, not from sorting records."""
+    by_listing = BlockedWindow(keys=FILE_KEY, order=["page_no"], block=F.shiftright("page_no", _PAGE_BLOCK_BITS))
+    on_earlier_pages = F.col("kept_so_far") - F.col("kept")
+    return (
+        by_listing.running(pages.withColumn("kept_so_far", F.col("kept")), kept_so_far=F.sum)
+        .select("*", F.posexplode("payloads").alias("position", "payload"))
+        .withColumn("line_no", (on_earlier_pages + F.col("position") + 1).cast("int"))
+        .select(*FILE_KEY, "line_no", "repo", "landed_at", "payload")
+    )
 
 
 def _payloads_to_keep() -> Column:

@@ -13,7 +13,7 @@ from trackerlake.operators.versions import RECENCY
 from trackerlake.plans.digest import write_weekly_digest
 from trackerlake.plans.refresh import refresh_tables
 from trackerlake.plans.sync import sync_repos
-from trackerlake.schemas import KINDS
+from trackerlake.schemas import FETCH_TABLES, ISSUES, PRS
 from trackerlake.sources.inputs import read_input, read_raw
 from trackerlake.sources.raw import RawTables
 from trackerlake.sources.warehouse import Warehouse
@@ -27,13 +27,15 @@ def sync_to_digest(warehouse: Warehouse, data_dir: str, root: str, start: date,
     tables as they are. Returns ``week_in_brief``.
     """
     spark = warehouse.spark
-    sync_repos(*(read_input(spark, data_dir, name) for name in ("sync_requests", "issue_pages", "pr_pages")), root)
+    sync_repos(*(read_input(spark, data_dir, name) for name in FETCH_TABLES), root)
 
-    synced = RawTables(spark, root)
-    raw_issues, raw_prs = (
-        stack(read_raw(spark, data_dir, kind).withColumn("is_history", F.lit(True)), synced.read(kind)) for kind in KINDS
-    )
-    refresh_tables(warehouse, raw_issues, raw_prs, start, as_of, newest_by=(*RECENCY, "is_history"))
+    def history_and_synced(kind: str) -> DataFrame:
+        history = read_raw(spark, data_dir, kind).withColumn("is_history", F.lit(True))
+        return stack(history, RawTables(spark, root).read(kind))
+
+    # Where two versions tie in everything else, the one from the history wins.
+    newest_by = (*RECENCY, "is_history")
+    refresh_tables(warehouse, history_and_synced(ISSUES), history_and_synced(PRS), start, as_of, newest_by)
 
     write_weekly_digest(warehouse.table("weekly_velocity"), warehouse.table("bug_hotspots"), root, as_of, model)
     return week_in_brief(warehouse, as_of)

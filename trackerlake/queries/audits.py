@@ -48,7 +48,8 @@ def sync_cursors(
 ) -> DataFrame:
     """Work out from the rows really loaded where each repo's next sync must start."""
     requests = read_input(spark, data_dir, "sync_requests")
-    return stored(warehouse, "sync_cursors", sync_audit.sync_cursors(requests, read_raw(spark, data_dir, ISSUES), as_of))
+    cursors = sync_audit.sync_cursors(requests, read_raw(spark, data_dir, ISSUES), as_of)
+    return stored(warehouse, "sync_cursors", cursors)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

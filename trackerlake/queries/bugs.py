@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackerlake.functions.labels import BUG
 from trackerlake.operators import hotspots, sketches
 from trackerlake.operators.calendar import Calendar
-from trackerlake.operators.hotspots import HOTSPOT_FIELDS
+from trackerlake.operators.hotspots import HOTSPOT_FIELDS, LOOKBACK_DAYS, WINDOW_DAYS
 from trackerlake.plans.publish import backfill_hotspots
 from trackerlake.queries.common import AS_OF, CALENDAR_START, current_issues, issue_rows, stored
 from trackerlake.scratch import scratch_folder
@@ -14,10 +15,17 @@ from trackerlake.sources.warehouse import Warehouse
 
 
 def bug_hotspots(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    lookback_days: int = LOOKBACK_DAYS,
+    window_days: int = WINDOW_DAYS,
+    keyword: str = BUG,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Count the issue rows recently opened and closed per repo and bug label, with the days to close."""
-    return stored(warehouse, "bug_hotspots", hotspots.bug_hotspots(issue_rows(spark, data_dir, *HOTSPOT_FIELDS), as_of))
+    issues = issue_rows(spark, data_dir, *HOTSPOT_FIELDS)
+    return stored(warehouse, "bug_hotspots", hotspots.bug_hotspots(issues, as_of, lookback_days, window_days, keyword))
 
 
 def hotspot_backfill(

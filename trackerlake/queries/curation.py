@@ -42,7 +42,8 @@ def latest_pull_requests(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def compact_raw_prs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the raw pull requests anew without identical copies, and list the rows kept."""
-    return stored(warehouse, "compacted_raw_prs", versions.compact(read_input(spark, data_dir, "raw_prs"))).drop("payload")
+    compacted = versions.compact(read_input(spark, data_dir, "raw_prs"))
+    return stored(warehouse, "compacted_raw_prs", compacted).drop("payload")
 
 
 def upsert_issues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def repo_digests(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, root: str | None = None, model: Model = STAND_IN
 ) -> DataFrame:
     """Store a model's answer to every repo's prompt, asking only about repos that have none yet."""
-    return digest.write_repo_digests(digest_prompts(spark, data_dir, as_of), root or scratch_folder(spark), as_of, model)
+    prompts = digest_prompts(spark, data_dir, as_of)
+    return digest.write_repo_digests(prompts, root or scratch_folder(spark), as_of, model)
 
 
 def sync_to_digest(

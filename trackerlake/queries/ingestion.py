@@ -10,14 +10,12 @@ from trackerlake.operators import pages
 from trackerlake.operators.landed import FILE_KEY, file_lines
 from trackerlake.plans import load, sync
 from trackerlake.queries.common import inputs
-from trackerlake.schemas import ISSUES
+from trackerlake.schemas import FETCH_TABLES, ISSUES
 from trackerlake.scratch import scratch_folder
 from trackerlake.sources.inputs import read_input
 from trackerlake.sources.landing import LandingZone
 from trackerlake.sources.raw import RawTables
 
-FETCH_TABLES = ("sync_requests", "issue_pages", "pr_pages")
-
 
 def read_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records on issue pages, marking pull requests and those inside the requested window."""
@@ -65,4 +63,5 @@ def sync_resume(spark: SparkSession, data_dir: str, stopped_on: date = date(2025
         load.load_new_files(lines, RawTables(spark, root))
 
     run = F.when(F.col("load_no").isin(first_run), 1).otherwise(2)
-    return load.rows_per_file(raw).select(*FILE_KEY, F.when(F.col("bad_lines") == 0, run).alias("loaded_in_run"), "raw_rows")
+    loaded_in_run = F.when(F.col("bad_lines") == 0, run)
+    return load.rows_per_file(raw).select(*FILE_KEY, loaded_in_run.alias("loaded_in_run"), "raw_rows")

@@ -14,7 +14,9 @@ def predict_bug_label(spark: SparkSession, data_dir: str, start: date = SCORE_FR
     return predictions.predict_bug_label(issues, start)
 
 
-def predict_issue_closure(spark: SparkSession, data_dir: str, start: date = SCORE_FROM, as_of: date = AS_OF) -> DataFrame:
+def predict_issue_closure(
+    spark: SparkSession, data_dir: str, start: date = SCORE_FROM, as_of: date = AS_OF
+) -> DataFrame:
     """Predict whether each issue created from ``start`` on will be closed within 30 days."""
     issues = current_issues(spark, data_dir, "repo", "author", "title", "body", "created_at", "closed_at")
     return predictions.predict_issue_closure(issues, start, as_of)

@@ -90,7 +90,9 @@ def incremental_backlog_refresh(
     return table.refresh(loadable_records(read_input(spark, data_dir, "landing_files"), ISSUES), as_of)
 
 
-def backlog_as_known(spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF) -> DataFrame:
+def backlog_as_known(
+    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF
+) -> DataFrame:
     """Compare each Monday's backlog as it was known then with what is known now."""
     return backlog.backlog_as_known(issue_versions(read_raw(spark, data_dir, ISSUES), *BACKLOG_FIELDS), start, as_of)
 

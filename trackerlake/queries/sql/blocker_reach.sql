@@ -1,7 +1,8 @@
 WITH RECURSIVE links AS (
     SELECT DISTINCT a.id AS blocker, b.id AS blocked
     FROM current_issues a
-    JOIN (SELECT *, unnest(blocked_by) AS named FROM current_issues) b ON b.repo = a.repo AND b.named = a.number AND b.id <> a.id
+    JOIN (SELECT *, unnest(blocked_by) AS named FROM current_issues) b
+        ON b.repo = a.repo AND b.named = a.number AND b.id <> a.id
 ),
 reached (blocker, blocked, steps) USING KEY (blocker, blocked) AS (
     SELECT blocker, blocked, 1 FROM links

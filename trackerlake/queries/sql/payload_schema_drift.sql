@@ -1,5 +1,6 @@
 WITH objects AS (
-    SELECT kind, landed_at, doc, count(*) OVER (PARTITION BY kind) AS total FROM raw_records WHERE json_type(doc) = 'OBJECT'
+    SELECT kind, landed_at, doc, count(*) OVER (PARTITION BY kind) AS total
+    FROM raw_records WHERE json_type(doc) = 'OBJECT'
 )
 SELECT
     kind,

@@ -60,12 +60,14 @@ payloads AS (
         CASE WHEN json_valid(payload) THEN payload END AS doc
     FROM (SELECT 'issues' AS kind, * FROM raw_issues UNION ALL SELECT 'prs', * FROM raw_prs)
     UNION ALL
-    SELECT 'landed', kind, sync_id, NULL, line_no, repo, landed_at, CASE WHEN NOT is_bad THEN (line -> '$.payload')::VARCHAR END
+    SELECT 'landed', kind, sync_id, NULL, line_no, repo, landed_at,
+        CASE WHEN NOT is_bad THEN (line -> '$.payload')::VARCHAR END
     FROM filled_lines
     QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY sync_id, kind)
     UNION ALL
     SELECT * FROM (
-        SELECT 'fetched', kind, sync_id, page_no, generate_subscripts(items, 1)::INT, repo, NULL, unnest(items)::VARCHAR AS item
+        SELECT 'fetched', kind, sync_id, page_no, generate_subscripts(items, 1)::INT, repo, NULL,
+            unnest(items)::VARCHAR AS item
         FROM final_replies LEFT JOIN requests USING (sync_id)
     )
     WHERE json_type(item) = 'OBJECT'
@@ -84,7 +86,8 @@ texts AS (
         ] AS text,
         [CASE WHEN t SIMILAR TO '[+-]?\d+' THEN try_cast(t AS BIGINT) END FOR t IN text[9:13]] AS integers,
         [
-            CASE WHEN t SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)' AND t >= '0001'
+            CASE WHEN t SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)'
+                AND t >= '0001'
                 THEN make_timestamp(epoch_us(try_cast(t AS TIMESTAMPTZ)))
             END
             FOR t IN text[14:17]
@@ -117,7 +120,8 @@ records AS (
         json_exists(doc, '$.pull_request') AS is_pull_request,
         regexp_extract_all(body, '\B#(\d{1,18})\b', 1)::BIGINT[] AS mentions,
         translate(body, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lower_body,
-        regexp_extract_all(lower_body, '\b(?:close[sd]?|fix(?:e[sd])?|resolve[sd]?) #(\d{1,18})\b', 1)::BIGINT[] AS closes,
+        regexp_extract_all(lower_body, '\b(?:close[sd]?|fix(?:e[sd])?|resolve[sd]?) #(\d{1,18})\b', 1)::BIGINT[]
+            AS closes,
         regexp_extract_all(lower_body, '\bduplicate of #(\d{1,18})\b', 1)[1]::BIGINT AS duplicate_of,
         regexp_extract_all(lower_body, '\bblocked by #(\d{1,18})\b', 1)::BIGINT[] AS blocked_by,
         (coalesce(updated_at, '-infinity'), sync_id, line_no) AS recency
@@ -159,14 +163,17 @@ velocity AS (
             WHERE i.repo IS NOT DISTINCT FROM r.repo AND date_trunc('week', i.closed_at) = w.week_start
                 AND i.closed_at::DATE BETWEEN '2025-01-01' AND '2025-06-30'
         ) AS issues_closed,
-        (SELECT count(*) FROM pr_rows p WHERE p.repo = r.repo AND date_trunc('week', p.merged_at) = w.week_start) AS prs_merged
-    FROM (SELECT DISTINCT repo FROM issue_rows) r, (SELECT DISTINCT date_trunc('week', date)::DATE AS week_start FROM days) w
+        (SELECT count(*) FROM pr_rows p WHERE p.repo = r.repo AND date_trunc('week', p.merged_at) = w.week_start)
+            AS prs_merged
+    FROM (SELECT DISTINCT repo FROM issue_rows) r,
+        (SELECT DISTINCT date_trunc('week', date)::DATE AS week_start FROM days) w
 ),
 cohorts AS (
     SELECT
         date_trunc('week', zoned_created_at)::TIMESTAMP AS week_start,
         count(*) FILTER (state = 'open') AS opened_count,
-        count(*) FILTER (date_trunc('week', zoned_closed_at) = date_trunc('week', zoned_created_at)) AS closed_in_same_week
+        count(*) FILTER (date_trunc('week', zoned_closed_at) = date_trunc('week', zoned_created_at))
+            AS closed_in_same_week
     FROM issue_rows
     WHERE zoned_created_at IS NOT NULL
     GROUP BY ALL
@@ -190,7 +197,8 @@ prompts AS (
     FROM (
         SELECT repo, to_json({weekly_velocity: [v], bug_hotspots: leaders})::VARCHAR AS json_report
         FROM velocity v
-        LEFT JOIN (SELECT repo, list(h ORDER BY opened_30d DESC, label)[:15] AS leaders FROM hotspots h GROUP BY repo) USING (repo)
+        LEFT JOIN (SELECT repo, list(h ORDER BY opened_30d DESC, label)[:15] AS leaders FROM hotspots h GROUP BY repo)
+            USING (repo)
         WHERE week_start = '2025-06-23' AND repo IS NOT NULL
     )
 )

@@ -10,6 +10,9 @@ SELECT
     count(*) FILTER (reopens) AS reopenings,
     min(updated_at) FILTER (reopens) AS first_seen_at,
     max(updated_at) FILTER (reopens) AS last_seen_at
-FROM (SELECT *, state = 'open' AND lag(state) OVER (PARTITION BY id ORDER BY updated_at) = 'closed' AS reopens FROM snapshots)
+FROM (
+    SELECT *, state = 'open' AND lag(state) OVER (PARTITION BY id ORDER BY updated_at) = 'closed' AS reopens
+    FROM snapshots
+)
 GROUP BY id
 HAVING reopenings > 0

@@ -1,9 +1,13 @@
-"""The two kinds of record, and the declared schemas of the six input tables."""
+"""The two kinds of record, and the declared schemas of the inputs."""
 
 ISSUES = "issues"
 PRS = "prs"
 KINDS = (ISSUES, PRS)
 
+# The JSON of a fetched page, and of a line in a landed file.
+PAGE_JSON = "array<variant>"
+ENVELOPE_JSON = "struct<payload variant>"
+
 REQUESTS_SCHEMA = "sync_id bigint, repo string, since string, requested_at timestamp"
 PAGES_SCHEMA = "sync_id bigint, page_no int, attempt int, fetched_at timestamp, http_status int, response string"
 FILES_SCHEMA = "sync_id bigint, kind string, repo string, tag string, landed_at timestamp, content string"
@@ -17,3 +21,4 @@ INPUT_SCHEMAS = {
     "raw_issues": RAW_SCHEMA,
     "raw_prs": RAW_SCHEMA,
 }
+FETCH_TABLES = ("sync_requests", "issue_pages", "pr_pages")

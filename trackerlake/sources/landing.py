@@ -72,8 +72,12 @@ def read_flat_landing(folder: str, requests: DataFrame) -> DataFrame:
     Such a name tells neither the sync nor the exact repo. Both are taken from the last request that
     maps to the name, since that one overwrote all others. Files that match no request are not read.
     """
-    readable = with_sync_window(requests).where(F.col("cutoff").isNotNull())
-    named = readable.withColumn("kind", F.explode(F.lit(list(KINDS)))).withColumn("key", flat_landing_key(F.col("kind")))
+    named = (
+        with_sync_window(requests)
+        .dropna(subset=["cutoff"])
+        .withColumn("kind", F.explode(F.lit(list(KINDS))))
+        .withColumn("key", flat_landing_key(F.col("kind")))
+    )
     owners = last_per_group(named, ["key"], ["requested_at", "sync_id"])
 
     text = requests.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.jsonl")

@@ -12,7 +12,7 @@ from trackerlake.operators.curate import parse_issues, parse_prs
 from trackerlake.operators.history import SNAPSHOT_KEY, reopenings, snapshots
 from trackerlake.operators.hotspots import bug_sightings, crowded_bug_windows
 from trackerlake.operators.joins import join_null_safe, join_splittable, stack
-from trackerlake.operators.links import fix_claims, timely_fixes
+from trackerlake.operators.links import fix_claims, issue_reports, timely_fixes
 from trackerlake.operators.versions import RECENCY_SCHEMA, issue_versions, supersedes_old
 from trackerlake.sources.batches import BatchLog, KeyedTable
 from trackerlake.streaming.runner import drain
@@ -24,7 +24,10 @@ STATES_SCHEMA = f"issue_id bigint, repo string, state string, {RECENCY_SCHEMA}"
 REOPENED_SCHEMA = (
     "issue_id bigint, repo string, state string, reopenings bigint, first_seen_at timestamp, last_seen_at timestamp"
 )
-LINK_ENDS_SCHEMA = "repo string, number bigint, issue_id bigint, created_at timestamp, pr_id bigint, merged_at timestamp"
+# A row is either an issue or a fix claim, and the other's columns are null.
+LINK_ENDS_SCHEMA = (
+    "repo string, number bigint, issue_id bigint, created_at timestamp, pr_id bigint, merged_at timestamp"
+)
 LINKS_SCHEMA = "issue_id bigint, pr_id bigint, created_at timestamp, merged_at timestamp, lead_hours bigint"
 
 
@@ -52,8 +55,7 @@ def alert_on_bug_windows(raw_issues: DataFrame, root: str, min_bugs: int = 5) ->
         windows = crowded_bug_windows(join_null_safe(seen.read(), touched, touched.columns, "left_semi"), min_bugs)
         alerts.merge(alerts.with_old(windows).where(F.col("bugs_opened") > F.zeroifnull("old.bugs_opened")), number)
 
-    versions = parse_issues(raw_issues, "issue_id", "repo", "labels", "created_at").dropna(subset=["issue_id"])
-    drain(bug_sightings(versions), root, handle)
+    drain(bug_sightings(parse_issues(raw_issues, "issue_id", "repo", "labels", "created_at")), root, handle)
     return alerts.read()
 
 
@@ -87,19 +89,17 @@ def announce_fixes(raw_issues: DataFrame, raw_prs: DataFrame, root: str) -> Data
     spark = raw_issues.sparkSession
     ends = BatchLog(spark, f"{root}/link_ends", LINK_ENDS_SCHEMA)
     links = BatchLog(spark, f"{root}/fix_links", LINKS_SCHEMA)
-    report_columns = ["repo", "number", "issue_id", "created_at"]
     claim_columns = ["repo", "number", "pr_id", "merged_at"]
 
-    def match(reports: DataFrame, claims: DataFrame) -> DataFrame:
-        return timely_fixes(reports.select(*report_columns).dropna(), claims.select(*claim_columns).dropna())
+    def match(issue_side: DataFrame, pr_side: DataFrame) -> DataFrame:
+        return timely_fixes(issue_side.drop("pr_id", "merged_at").dropna(), pr_side.select(*claim_columns).dropna())
 
     def handle(batch: DataFrame, number: int) -> None:
         earlier = ends.read([finished for finished in ends.batches() if finished < number])
         new = ends.append_unseen(batch, number)
         links.append_unseen(stack(match(new, ends.read()), match(earlier, new)), number)
 
-    issues = parse_issues(raw_issues, "repo", "issue_number", "issue_id", "created_at")
-    reports = issues.withColumnRenamed("issue_number", "number").select(*report_columns)
+    reports = issue_reports(parse_issues(raw_issues, "repo", "issue_number", "issue_id", "created_at"))
     claims = fix_claims(parse_prs(raw_prs, "repo", "closes", "pr_id", "merged_at")).select(*claim_columns)
-    drain(stack(reports.dropna(), claims.dropna()), root, handle)
+    drain(stack(reports, claims), root, handle)
     return links.read()
