@@ -114,7 +114,8 @@ class _Maker:
     def raw_rows(self, kind: str, sync_id: int, repo: str, landed_at: datetime) -> list[tuple]:
         def payload():
             style = self.pick([{}, {"ensure_ascii": False}, {"indent": 1, "sort_keys": True}])
-            return self.mostly(json.dumps(self.record(kind, repo), **style), NOT_OBJECTS, 0.04)
+            text = json.dumps(self.record(kind, repo), **style)
+            return self.mostly(text.replace("bug", "b\\u0075g") if "indent" in style else text, NOT_OBJECTS, 0.04)
 
         synced = self.mostly(repo, [None], 0.2)
         return [(sync_id, line, synced, landed_at, payload()) for line in range(1, self.random.randint(2, 30))]

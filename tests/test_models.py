@@ -5,11 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import issue, raw_rows, rows, run_sql, write_tables
+from tests.tables import issue, pull_request, raw_rows, rows, run_sql, write_tables
 from trackerlake.models import predictions
 from trackerlake.queries import learning
 from trackerlake.queries.common import SCORE_FROM, current_issues
-from trackerlake.queries.plain_sql import over_records
+from trackerlake.queries.plain_sql import truth
 
 
 def as_pandas(result) -> pd.DataFrame:
@@ -33,19 +33,14 @@ def test_closure_is_predicted_well_above_chance(spark, sample_dir):
 
 
 def test_cycle_times_beat_the_training_median(spark, sample_dir):
-    query = "SELECT median(24 * cycle_days) FROM current_prs WHERE merged_at >= created_at AND merged_at < '2025-05-01'"
-    ((median,),) = rows(run_sql(sample_dir, over_records(query)))
+    ((median,),) = rows(run_sql(sample_dir, truth("earlier_median_cycle_hours")))
     logs = np.log1p(as_pandas(learning.predict_pr_cycle_time(spark, sample_dir)).dropna())
     error = (logs.actual_hours - logs.predicted_hours).abs().mean()
     assert error < 0.8 * (logs.actual_hours - np.log1p(median)).abs().mean()
 
 
 def test_suggestions_are_earlier_assignees_and_beat_the_most_frequent(spark, sample_dir):
-    query = """
-        SELECT repo, assignee FROM current_issues WHERE assignee IS NOT NULL AND created_at < '2025-05-01'
-        GROUP BY repo, assignee ORDER BY count(*) DESC, assignee
-    """
-    earlier = run_sql(sample_dir, over_records(query)).to_pandas()
+    earlier = run_sql(sample_dir, truth("earlier_assignees")).to_pandas()
     scored = as_pandas(learning.suggest_assignees(spark, sample_dir))
     assert set(zip(scored.repo, scored.suggested)) <= set(zip(earlier.repo, earlier.assignee))
 
@@ -87,40 +82,76 @@ def test_labels_of_scored_issues_do_not_reach_the_model(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "model, scored",
+    "model, targets",
     [
-        (
-            learning.predict_bug_label,
-            """SELECT id, CASE WHEN labels <> [] THEN is_bug END FROM current_issues
-            WHERE (labels <> [] AND created_at < '2025-05-01') IS NOT TRUE""",
-        ),
-        (
-            learning.predict_issue_closure,
-            """SELECT id,
-                CASE WHEN created_at < '2025-05-31' THEN (closed_at <= created_at + INTERVAL 720 HOUR) IS TRUE END
-            FROM current_issues WHERE created_at >= '2025-05-01'""",
-        ),
-        (
-            learning.predict_pr_cycle_time,
-            """SELECT id, CASE WHEN merged_at >= created_at THEN date_sub('hour', created_at, merged_at) END
-            FROM current_prs WHERE created_at >= '2025-05-01'""",
-        ),
-        (
-            learning.suggest_assignees,
-            """SELECT id, repo, assignee FROM current_issues WHERE created_at >= '2025-05-01'
-            AND repo IN (SELECT repo FROM current_issues WHERE assignee IS NOT NULL AND created_at < '2025-05-01')""",
-        ),
-        (
-            learning.repo_segments,
-            """SELECT repo, avg(is_bug::INT), count(closed_at) / count(*),
-                count(*) FILTER (closed_at <= created_at + INTERVAL 168 HOUR) / count(*)
-            FROM current_issues WHERE repo IS NOT NULL AND created_at IS NOT NULL
-            GROUP BY repo HAVING count(*) >= 10""",
-        ),
+        (learning.predict_bug_label, "bug_label_targets"),
+        (learning.predict_issue_closure, "closure_targets"),
+        (learning.predict_pr_cycle_time, "cycle_time_targets"),
+        (learning.suggest_assignees, "assignee_targets"),
+        (learning.repo_segments, "repo_shares"),
     ],
-    ids=lambda value: getattr(value, "__name__", "rows"),
 )
-def test_every_awkward_record_gets_a_prediction(spark, awkward_dir, model, scored):
+def test_every_awkward_record_gets_a_prediction(spark, awkward_dir, model, targets):
     found = rows(model(spark, awkward_dir))
-    assert [row[:-1] for row in found] == rows(run_sql(awkward_dir, over_records(scored)))
+    assert [row[:-1] for row in found] == rows(run_sql(awkward_dir, truth(targets)))
     assert found and all(isinstance(row[-1], str) or 0 <= row[-1] < np.inf for row in found)
+
+
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory) -> str:
+    """Records from March that follow plain rules, and held-out ones from May, numbered from 101.
+
+    Crashes are bugs and go to kim, wishes go to lee. Only a/quick closes issues, and large pull
+    requests take ten days. The last held-out record of each kind gives a model nothing to go on.
+    """
+    crash = {"title": "Crash on save", "labels": ["bug"], "assignee": {"login": "kim"}}
+    wish = {"title": "Wish for themes", "labels": ["feature"], "assignee": {"login": "lee"}}
+    quick, slow = {"repo": "a/quick", "closed_at": "2025-03-04T00:00:00Z"}, {"repo": "a/slow"}
+    earlier = [kind | pace for kind in (crash, wish, wish) for pace in (quick, slow)] * 10
+    in_may = {"created_at": "2025-05-05T00:00:00Z"}
+    issues = [
+        *(issue(n, **fields) for n, fields in enumerate(earlier)),
+        issue(101, "a/quick", title="x " * 20_000 + "CRASH, cannot save", **in_may),
+        issue(102, "a/slow", title="A wish", **in_may),
+        issue(103, "a/slow", title={"no": "text"}, **in_may),
+    ]
+    small = {"additions": 1, "deletions": 1, "merged_at": "2025-03-03T02:00:00Z"}
+    large = {"additions": 900, "deletions": 100, "merged_at": "2025-03-13T00:00:00Z"}
+    prs = [
+        *(pull_request(n, **fields) for n, fields in enumerate([small, large] * 20)),
+        pull_request(101, additions=2, deletions=0, **in_may),
+        pull_request(102, additions=0, deletions=1000, **in_may),
+        pull_request(103, None, additions=2**63 - 1, deletions=1, changed_files=-1, **in_may),
+    ]
+    return write_tables(tmp_path_factory.mktemp("planted"), raw_issues=raw_rows(issues), raw_prs=raw_rows(prs))
+
+
+def predicted(result) -> list:
+    return [row[-1] for row in rows(result)]
+
+
+def test_planted_bug_words_are_found_at_the_end_of_a_long_title(spark, planted_dir):
+    crash, wish, blank = predicted(learning.predict_bug_label(spark, planted_dir))
+    assert 0 < wish < blank < 0.5 < crash < 1
+
+
+def test_planted_pace_of_a_repo_is_learned(spark, planted_dir):
+    quick, *slow = predicted(learning.predict_issue_closure(spark, planted_dir))
+    assert quick > 0.75 and max(slow) < 0.25
+
+
+def test_planted_cost_of_size_is_learned(spark, planted_dir):
+    small, large, absurd = predicted(learning.predict_pr_cycle_time(spark, planted_dir))
+    assert (small, large) == pytest.approx((2, 240), rel=0.1)
+    assert 0 <= absurd <= large
+
+
+def test_planted_owner_of_a_theme_wins_over_the_most_frequent_assignee(spark, planted_dir):
+    assert predicted(learning.suggest_assignees(spark, planted_dir)) == ["kim", "lee", "lee"]
+
+
+def test_repos_with_equal_shares_get_equal_segments(spark, tmp_path):
+    corners = [{"labels": labels, "closed_at": at} for labels in ([], ["bug"]) for at in (None, "2025-03-04T00:00:00Z")]
+    issues = [issue(n, f"a/{n % 8}", **corners[n % 4]) for n in range(80)] + [issue(80, "a/too small")]
+    segments = predicted(learning.repo_segments(spark, write_tables(tmp_path, raw_issues=raw_rows(issues))))
+    assert segments[:4] == segments[4:] and sorted(segments[:4]) == [0, 1, 2, 3]

@@ -10,7 +10,7 @@ from tests.tables import assert_same_rows, rows, run_sql
 from trackerlake.functions.times import midnight
 from trackerlake.operators import sketches
 from trackerlake.queries import bugs, contributors, metrics
-from trackerlake.queries.plain_sql import over_records
+from trackerlake.queries.plain_sql import truth
 
 START = date(2025, 1, 1)
 
@@ -28,17 +28,9 @@ def test_quantiles_are_within_half_a_percent_of_their_place(spark):
 
 
 def test_quantiles_of_small_groups_are_exact(spark, awkward_dir):
-    query = """
-        SELECT label, list(hours ORDER BY hours) FROM (
-            SELECT
-                unnest(CASE WHEN labels = [] THEN [NULL] ELSE list_distinct(labels) END) AS label,
-                date_sub('hour', created_at, closed_at) AS hours
-            FROM current_issues
-        ) WHERE hours IS NOT NULL GROUP BY label
-    """
     expected = [
         (label, len(hours), *(hours[math.ceil(percent * len(hours) / 100) - 1] for percent in (50, 90, 99)))
-        for label, hours in rows(run_sql(awkward_dir, over_records(query)))
+        for label, hours in rows(run_sql(awkward_dir, truth("close_hours_by_label")))
     ]
     assert rows(metrics.approx_close_time_quantiles(spark, awkward_dir)) == expected
 
@@ -57,11 +49,8 @@ def test_active_authors_are_within_five_percent_and_quiet_days_are_zero(spark):
 
 
 def test_few_active_authors_are_counted_exactly(spark, awkward_dir):
-    query = """
-        SELECT date, count(DISTINCT author) FILTER (date - created_at::DATE < 7), count(DISTINCT author)
-        FROM days LEFT JOIN raw_records ON date - created_at::DATE BETWEEN 0 AND 29 GROUP BY date
-    """
-    assert_same_rows(contributors.approx_active_authors(spark, awkward_dir), run_sql(awkward_dir, over_records(query)))
+    expected = run_sql(awkward_dir, truth("exact_active_authors"))
+    assert_same_rows(contributors.approx_active_authors(spark, awkward_dir), expected)
 
 
 def test_frequent_labels_stand_out_from_a_long_tail(spark):
@@ -76,9 +65,5 @@ def test_frequent_labels_stand_out_from_a_long_tail(spark):
 
 
 def test_few_labels_are_counted_exactly(spark, awkward_dir):
-    query = """
-        SELECT label, count(*) AS uses, sum(uses) OVER ()::BIGINT AS total
-        FROM (SELECT unnest(list_distinct(labels)) AS label FROM current_issues)
-        GROUP BY label QUALIFY uses >= 0.005 * total
-    """
-    assert rows(bugs.approx_frequent_labels(spark, awkward_dir)) == rows(run_sql(awkward_dir, over_records(query)))
+    expected = run_sql(awkward_dir, truth("exact_frequent_labels"))
+    assert_same_rows(bugs.approx_frequent_labels(spark, awkward_dir), expected)

@@ -1,5 +1,6 @@
 """Stored tables: replacing, appending, merging, and stops in between."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,7 +19,7 @@ def test_a_table_is_replaced_and_found_again_by_another_catalog(spark, tmp_path)
     warehouse = Warehouse(spark, "replacing", location)
     warehouse.replace("t", frame(spark, SCHEMA, [("a", 1), ("b", 2)]))
     warehouse.replace("t", frame(spark, SCHEMA, [("c", 3)]))
-    assert rows(spark.table("replacing.t")) == [("c", 3)]
+    assert rows(spark.table("replacing.t")) == rows(spark.read.parquet(f"{location}/t")) == [("c", 3)]
     assert rows(Warehouse(spark, "elsewhere", location).table("t")) == [("c", 3)]
 
 
@@ -28,6 +29,17 @@ def test_files_left_by_a_stopped_run_do_not_block_a_table(spark, tmp_path):
     assert rows(warehouse.replace("t", frame(spark, SCHEMA, [("a", 1)]))) == [("a", 1)]
 
 
+def test_a_relative_location_starts_at_the_working_folder(spark, tmp_path):
+    Warehouse(spark, "relative", os.path.relpath(tmp_path)).replace("t", spark.range(1))
+    assert (tmp_path / "t" / "_SUCCESS").exists()
+
+
+def test_a_namespace_is_not_silently_used_at_another_location(spark, tmp_path):
+    Warehouse(spark, "taken", str(tmp_path / "here"))
+    with pytest.raises(ValueError, match="exists already"):
+        Warehouse(spark, "taken", str(tmp_path / "there"))
+
+
 def test_a_namespace_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="letters, digits"):
         Warehouse(spark, "a` LOCATION '/")

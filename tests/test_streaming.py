@@ -7,7 +7,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.tables import assert_same_rows, issue, pull_request, raw_rows, rows, run_sql, write_tables
 from trackerlake.queries import streams
-from trackerlake.queries.plain_sql import over_records, statements
+from trackerlake.queries.plain_sql import statements, truth
 
 # Each stream, and the table that it writes last. A stop there leaves its other tables a step ahead.
 LAST_TABLES = {
@@ -48,8 +48,7 @@ def test_stream_equals_the_batch_result(after_a_rough_ride, awkward_dir, stream)
 
 
 def test_each_merge_is_announced_once_from_one_of_its_rows(after_a_rough_ride, awkward_dir):
-    query = "SELECT id, merged_at, repo, number, cycle_days FROM pr_rows WHERE id IS NOT NULL AND merged_at IS NOT NULL"
-    merges = rows(run_sql(awkward_dir, over_records(query)))
+    merges = rows(run_sql(awkward_dir, truth("merge_sightings")))
     feed = rows(after_a_rough_ride(streams.stream_merge_feed, "merge_feed"))
     assert set(feed) <= set(merges)
     assert [row[:2] for row in feed] == sorted({row[:2] for row in merges})

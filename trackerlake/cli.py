@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackerlake.operators.landed import file_lines
 from trackerlake.operators.reports import echo_model, repo_reports, with_prompt
@@ -25,7 +26,7 @@ from trackerlake.queries import (
     streams,
 )
 from trackerlake.queries.common import CALENDAR_START
-from trackerlake.schemas import ISSUES, PRS
+from trackerlake.schemas import ISSUES, KINDS, PRS
 from trackerlake.session import build_session
 from trackerlake.sources.inputs import read_input, read_page_files
 from trackerlake.sources.landing import LandingZone, read_flat_landing
@@ -57,11 +58,11 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land and append the records of fetched pages."""
     if args.page_files:
-        pages = (read_page_files(spark, f"{args.page_files}/{kind}") for kind in (ISSUES, PRS))
+        pages = (read_page_files(spark, f"{args.page_files}/{kind}") for kind in KINDS)
     else:
         pages = (read_input(spark, args.data, name) for name in ("issue_pages", "pr_pages"))
     outcomes = sync.sync_repos(read_input(spark, args.data, "sync_requests"), *pages, args.root)
-    outcomes.groupBy("status").agg({"sync_id": "count", ISSUES: "sum", PRS: "sum"}).show()
+    outcomes.groupBy("status").agg(F.count("*").alias("syncs"), *(F.sum(kind).alias(kind) for kind in KINDS)).show()
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +74,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         lines = file_lines(read_input(spark, args.data, "landing_files"))
     checked = load.load_new_files(lines, RawTables(spark, args.root))
-    checked.groupBy("kind", (checked["bad_lines"] == 0).alias("loaded")).count().show()
+    checked.groupBy("kind", (F.col("bad_lines") == 0).alias("loaded")).count().show()
 
 
 def _aggregate(spark: SparkSession, args: argparse.Namespace) -> None:

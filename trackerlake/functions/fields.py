@@ -1,7 +1,7 @@
 """Typed fields of a JSON record. A value that is missing or misspelled reads as null."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,24 +16,30 @@ _INTEGER = r"[+-]?\d+"
 
 @dataclass(frozen=True)
 class Field:
-    """The text at a ``path`` such as ``user.login``, and how to ``convert`` it."""
+    """The text at a ``path`` such as ``user.login``, and how to ``convert`` it.
+
+    ``checks_spelling`` tells that the conversion by itself refuses the text of an object or array,
+    which spares the parser from looking out for those.
+    """
 
     path: str
     convert: Callable[[Column], Column] = lambda text: text
+    checks_spelling: bool = False
 
     def then(self, step: Callable[[Column], Column]) -> "Field":
         """The field that results from converting this one further."""
-        return Field(self.path, lambda text: step(self.convert(text)))
+        return replace(self, convert=lambda text: step(self.convert(text)))
 
 
 def integer_field(path: str) -> Field:
     """A 64-bit integer, quoted or not. Fractions and overflow give null."""
-    return Field(path, lambda text: _cast_if_spelled(text, _INTEGER, "bigint"))
+    return Field(path, lambda text: _cast_if_spelled(text, _INTEGER, "bigint"), checks_spelling=True)
 
 
 def time_field(path: str, allow_offset: bool = False) -> Field:
     """An ISO 8601 instant that ends in ``Z`` or, where allowed, in an offset like ``+02:00``."""
-    return Field(path, lambda text: _cast_if_spelled(text, _ZONED_TIME if allow_offset else _UTC_TIME, "timestamp"))
+    spelling = _ZONED_TIME if allow_offset else _UTC_TIME
+    return Field(path, lambda text: _cast_if_spelled(text, spelling, "timestamp"), checks_spelling=True)
 
 
 def list_field(path: str) -> Field:

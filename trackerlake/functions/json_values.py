@@ -1,11 +1,12 @@
 """Parse untrusted JSON strictly, and write JSON. Nothing here fails: what is unreadable is null.
 
 Spark's JSON parsers stop after the first value and ignore whatever follows. To refuse such text,
-the parsers here append a *seal*, the text's hash, as a second array element. The seal is found in
-that place only if the text is exactly one value.
+the parsers here append a *seal*, a number that no input can know, as a second array element. The
+seal is found in that place only if the text is exactly one value.
 """
 
-from collections.abc import Callable, Sequence
+import secrets
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import getitem
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 MICROSECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
+_SEAL = secrets.randbits(63)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 # What Spark gives for an object, an array or a long fraction where a string was asked for.
 _MAY_NOT_BE_A_STRING = r"(?s)\A(?:\{.*\}|\[.*\]|-?\d\.\d+E-?\d+)\z"
@@ -29,11 +31,10 @@ def parse_strictly(text: Column | str, data_type: str = "variant") -> Column:
 
     As a VARIANT, a JSON null is not SQL null, so it can be told from a missing key.
     """
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_SEAL}]")))
 
     def unseal(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == _SEAL
         return F.when(is_whole, F.try_variant_get(pair, "$[0]", data_type))
 
     return _let(parsed, unseal)
@@ -55,27 +56,28 @@ def texts_of_variant(value: Column | str, paths: Sequence[str]) -> Column:
     return F.when(is_object(value), F.struct(*(read(path).alias(path) for path in paths)))
 
 
-def texts_of_json(text: Column | str, paths: Sequence[str]) -> Column:
+def texts_of_json(text: Column | str, paths: Sequence[str], checked_later: Collection[str] = ()) -> Column:
     """The same as ``texts_of_variant``, for JSON text and about twice as fast.
 
     The text is streamed through ``from_json``, which skips all keys but those asked for. That is
     exact unless a value has an unexpected type, so only records with a sign of that are read again
-    as a VARIANT.
+    as a VARIANT. At the paths ``checked_later``, an object or array may come out as its JSON text.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"_seal":{_SEAL}}}]}}'))
     parsed = F.from_json(sealed, f"pair array<struct<{_schema_of(paths)}, _seal bigint>>, fault string", _STRICT)
 
     def if_exact(result: Column) -> Column:
         record, end = F.get(result["pair"], 0), F.get(result["pair"], 1)
         texts = {path: reduce(getitem, path.replace("[]", "").split("."), record) for path in paths}
-        is_exact = result["fault"].isNull() & (end["_seal"] == seal) & record.isNotNull()
+        is_exact = result["fault"].isNull() & (end["_seal"] == _SEAL) & record.isNotNull()
         for path, value in texts.items():
-            in_doubt = F.exists(value, _may_not_be_a_string) if "[]" in path else _may_not_be_a_string(value)
-            is_exact &= ~in_doubt.eqNullSafe(True)
+            if path not in checked_later:
+                in_doubt = F.exists(value, _may_not_be_a_string) if "[]" in path else _may_not_be_a_string(value)
+                is_exact &= ~in_doubt.eqNullSafe(True)
         return F.when(is_exact, F.struct(*(value.alias(path) for path, value in texts.items())))
 
-    return F.coalesce(_let(parsed, if_exact), _let(parse_strictly(text), lambda value: texts_of_variant(value, paths)))
+    read_again = _let(parse_strictly(text), lambda value: texts_of_variant(value, paths))
+    return F.coalesce(_let(parsed, if_exact), read_again)
 
 
 def is_object(value: Column | str) -> Column:

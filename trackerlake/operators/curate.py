@@ -103,12 +103,26 @@ PR_COLUMNS = (
 def with_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Add the ``fields`` of each row's ``record`` VARIANT, or else its ``payload`` text, and ``is_object``."""
     paths = sorted({field.path for field in fields.values()})
-    texts = texts_of_variant("record", paths) if "record" in rows.columns else texts_of_json("payload", paths)
+    if "record" in rows.columns:
+        texts = texts_of_variant("record", paths)
+    else:
+        free_text = {field.path for field in fields.values() if not field.checks_spelling}
+        texts = texts_of_json("payload", paths, checked_later=set(paths) - free_text)
+
     columns = {name: field.convert(F.col("_texts")[field.path]) for name, field in fields.items()}
     decoded = rows.withColumn("_texts", computed_once(texts))
     return decoded.withColumns({**columns, "is_object": F.col("_texts").isNotNull()}).drop("_texts")
 
 
+def may_contain(raw: DataFrame, word: str) -> DataFrame:
+    """Skip, without parsing them, the raw rows in which no value can contain ``word``.
+
+    JSON spells a letter either as itself or as a Unicode escape. Anything but a word skips nothing.
+    """
+    payload = F.col("payload")
+    return raw.where(payload.contains(word) | payload.contains("\\u")) if word.isalpha() else raw
+
+
 def parse_issues(raw: DataFrame, *names: str) -> DataFrame:
     """Add the named ``ISSUE_FIELDS``, by default all of them, to raw issue rows."""
     return with_fields(raw, {name: ISSUE_FIELDS[name] for name in names or ISSUE_FIELDS})

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trackerlake.functions.labels import BUG
 from trackerlake.operators import hotspots, sketches
 from trackerlake.operators.calendar import Calendar
+from trackerlake.operators.curate import may_contain, parse_issues
 from trackerlake.operators.hotspots import HOTSPOT_FIELDS, LOOKBACK_DAYS, WINDOW_DAYS
 from trackerlake.plans.publish import backfill_hotspots
-from trackerlake.queries.common import AS_OF, CALENDAR_START, current_issues, issue_rows, stored
+from trackerlake.queries.common import AS_OF, CALENDAR_START, current_issues, stored
+from trackerlake.schemas import ISSUES
 from trackerlake.scratch import scratch_folder
+from trackerlake.sources.inputs import read_raw
 from trackerlake.sources.warehouse import Warehouse
 
 
@@ -24,7 +27,7 @@ def bug_hotspots(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Count the issue rows recently opened and closed per repo and bug label, with the days to close."""
-    issues = issue_rows(spark, data_dir, *HOTSPOT_FIELDS)
+    issues = parse_issues(may_contain(read_raw(spark, data_dir, ISSUES), keyword), *HOTSPOT_FIELDS)
     return stored(warehouse, "bug_hotspots", hotspots.bug_hotspots(issues, as_of, lookback_days, window_days, keyword))
 
 

@@ -2,26 +2,28 @@
 
 ``sql/<query>.sql`` pairs rows with days or with each other wherever that is the plainest way to say
 what is meant. It shares no logic with the Spark code, which the tests compare with it. The input
-tables are expected as views under their names.
+tables are expected as views under their names. For estimates and predictions, which SQL cannot
+state, ``sql/truths`` holds the facts to judge them by.
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-# Shared definitions that precede every statement.
-_RECORDS = "records.sql"
+_SCRIPTS = files(__package__) / "sql"
+# The shared definitions that precede every statement.
+_RECORDS = _SCRIPTS / "records.sql"
 
 
 def statements() -> dict[str, str]:
     """A complete statement for each query that has one."""
-    scripts = sorted((files(__package__) / "sql").iterdir(), key=lambda script: script.name)
-    return {
-        script.name.removesuffix(".sql"): over_records(script.read_text("utf-8"))
-        for script in scripts
-        if script.name != _RECORDS
-    }
-
-
-def over_records(query: str) -> str:
-    """Complete a query that reads the typed records defined in ``sql/records.sql``."""
-    records = (files(__package__) / "sql" / _RECORDS).read_text("utf-8")
-    return f"{records}\nSELECT * FROM (\n{query}\n)"
+    scripts = {script.name: script for script in _SCRIPTS.iterdir() if script.is_file()}
+    return {name.removesuffix(".sql"): _complete(scripts[name]) for name in sorted(scripts) if name != _RECORDS.name}
+
+
+def truth(name: str) -> str:
+    """The complete statement ``sql/truths/<name>.sql``."""
+    return _complete(_SCRIPTS / "truths" / f"{name}.sql")
+
+
+def _complete(script: Traversable) -> str:
+    return f"{_RECORDS.read_text('utf-8')}SELECT * FROM (\n{script.read_text('utf-8')})"

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full form of a path, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:
     """Name the folders directly under ``parent`` that a Spark write has marked as complete."""
     file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")

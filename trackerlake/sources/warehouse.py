@@ -1,9 +1,12 @@
 """Result tables under qualified names in Spark's catalog."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackerlake.sources import files
+
 
 class Warehouse:
     """A namespace of Parquet tables that are replaced as a whole. It is created if it is missing.
@@ -17,9 +20,13 @@ class Warehouse:
             raise ValueError(f"A namespace consists of letters, digits and underscores, unlike {namespace!r}.")
         self.spark = spark
         self.namespace = namespace
+        # The catalog would take a relative location as relative to its own folder.
+        location = location and files.absolute(spark, location)
         at_location = "LOCATION :location" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` {at_location}", {"location": location})
-        self._location = spark.catalog.getDatabase(namespace).locationUri
+        self._location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        if location and location != self._location:
+            raise ValueError(f"The namespace {namespace} exists already, at {self._location}.")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return the stored table."""

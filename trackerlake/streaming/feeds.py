@@ -7,8 +7,9 @@ expire, and copies of one record then collapse before the shuffle instead of mee
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackerlake.functions.labels import BUG
 from trackerlake.functions.lifecycle import cycle_days
-from trackerlake.operators.curate import parse_issues, parse_prs
+from trackerlake.operators.curate import may_contain, parse_issues, parse_prs
 from trackerlake.operators.history import SNAPSHOT_KEY, reopenings, snapshots
 from trackerlake.operators.hotspots import bug_sightings, crowded_bug_windows
 from trackerlake.operators.joins import join_null_safe, join_splittable, stack
@@ -37,7 +38,7 @@ def announce_merges(raw_prs: DataFrame, root: str) -> DataFrame:
     key = ["pr_id", "merged_at"]
     merges = parse_prs(raw_prs, *key, "repo", "pr_number", "created_at").dropna(subset=key)
     merges = merges.select(*key, "repo", "pr_number", cycle_days().alias("cycle_days"))
-    drain(merges, root, lambda batch, number: feed.append_unseen(batch, number, key))
+    drain(merges, lambda batch, number: feed.append_unseen(batch, number, key), root, "merge_feed")
     return feed.read()
 
 
@@ -55,7 +56,8 @@ def alert_on_bug_windows(raw_issues: DataFrame, root: str, min_bugs: int = 5) ->
         windows = crowded_bug_windows(join_null_safe(seen.read(), touched, touched.columns, "left_semi"), min_bugs)
         alerts.merge(alerts.with_old(windows).where(F.col("bugs_opened") > F.zeroifnull("old.bugs_opened")), number)
 
-    drain(bug_sightings(parse_issues(raw_issues, "issue_id", "repo", "labels", "created_at")), root, handle)
+    issues = parse_issues(may_contain(raw_issues, BUG), "issue_id", "repo", "labels", "created_at")
+    drain(bug_sightings(issues), handle, root, "bug_alerts")
     return alerts.read()
 
 
@@ -77,7 +79,7 @@ def track_reopened_issues(raw_issues: DataFrame, root: str) -> DataFrame:
         reopened.merge(judged.where(~never | F.col("old").isNotNull()).withColumn("removed", never), number)
 
     versions = issue_versions(raw_issues, "repo", "state").where(F.col("state").isin("open", "closed"))
-    drain(versions.select(*states.columns), root, handle)
+    drain(versions.select(*states.columns), handle, root, "reopened_issues")
     return reopened.read()
 
 
@@ -101,5 +103,5 @@ def announce_fixes(raw_issues: DataFrame, raw_prs: DataFrame, root: str) -> Data
 
     reports = issue_reports(parse_issues(raw_issues, "repo", "issue_number", "issue_id", "created_at"))
     claims = fix_claims(parse_prs(raw_prs, "repo", "closes", "pr_id", "merged_at")).select(*claim_columns)
-    drain(stack(reports, claims), root, handle)
+    drain(stack(reports, claims), handle, root, "fix_links")
     return links.read()

@@ -26,7 +26,7 @@ def ingest_files(files: DataFrame, root: str) -> RawTables:
     a file that is delivered again much later.
     """
     raw = RawTables(files.sparkSession, root)
-    drain(files, root, lambda batch, _: load_new_files(file_lines(batch), raw))
+    drain(files, lambda batch, _: load_new_files(file_lines(batch), raw), root, "ingest")
     return raw
 
 
@@ -47,6 +47,10 @@ def watch_fetch_health(issue_pages: DataFrame, pr_pages: DataFrame, root: str) -
         F.sum(F.zeroifnull("elements")).alias("elements"),
     )
     table = KeyedTable(replies.sparkSession, f"{root}/fetch_health", FETCH_HEALTH_SCHEMA, ["kind", "hour_start"])
-    # The state is saved only if the micro-batch is computed, so that is done even when it is a replay.
-    drain(hourly, root, lambda changed, number: table.merge(materialize(changed), number), mode="update")
+
+    def handle(changed_hours: DataFrame, number: int) -> None:
+        # The state is saved only if the micro-batch is computed, so that is done even for a replay.
+        table.merge(materialize(changed_hours), number)
+
+    drain(hourly, handle, root, "fetch_health", output_mode="update")
     return table.read()

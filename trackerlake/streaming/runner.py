@@ -2,15 +2,19 @@
 
 A record can change at any age, so no row is ever too late and there are no watermarks. Handlers
 write to their tables under the number of the micro-batch. When Spark replays a micro-batch after a
-stop, the writes that were finished are skipped, so nothing is lost or doubled.
+stop, the writes that were finished are skipped, so nothing is lost or doubled. A stream's tables and
+its checkpoint therefore belong together, and lie under one root.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+# Takes a micro-batch and its number.
+Handler = Callable[[DataFrame, int], object]
 
-def drain(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:
-    """Pass all rows that are new since the last run under ``root`` to ``handle``, batch by batch."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/checkpoint")
+
+def drain(stream: DataFrame, handle: Handler, root: str, name: str, output_mode: str = "append") -> None:
+    """Pass ``handle`` all rows that the stream ``name`` under ``root`` has not seen, batch by batch."""
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{root}/checkpoints/{name}")
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()

@@ -16,7 +16,7 @@ from trackerlake.operators.ordered import last_per_group
 from trackerlake.operators.versions import RECENCY, RECENCY_SCHEMA, issue_versions, pr_versions, supersedes_old
 from trackerlake.schemas import ISSUES, PRS
 from trackerlake.sources.batches import KeyedTable
-from trackerlake.streaming.runner import drain
+from trackerlake.streaming.runner import Handler, drain
 
 CURRENT_ISSUES_SCHEMA = f"issue_id bigint, repo string, state string, assignee string, is_bug boolean, {RECENCY_SCHEMA}"
 REPO_COUNTS_SCHEMA = "repo string, issues bigint, open_issues bigint, open_bugs bigint, open_unassigned bigint"
@@ -41,7 +41,8 @@ def keep_open_counts(raw_issues: DataFrame, root: str) -> DataFrame:
         )
 
     versions = issue_versions(raw_issues, "repo", "state", "assignee", "is_bug")
-    return _keep_tally(versions, root, current, counts, contribution)
+    drain(versions.select(*current.columns), _tally_keeper(current, counts, contribution), root, "repo_counts")
+    return counts.read()
 
 
 def keep_weekly_velocity(raw_issues: DataFrame, raw_prs: DataFrame, root: str) -> DataFrame:
@@ -62,17 +63,12 @@ def keep_weekly_velocity(raw_issues: DataFrame, raw_prs: DataFrame, root: str) -
         issue_versions(raw_issues, "repo", "closed_at").withColumnsRenamed({"issue_id": "id", "closed_at": "done_at"}),
         pr_versions(raw_prs, "repo", "merged_at").withColumnsRenamed({"pr_id": "id", "merged_at": "done_at"}),
     )
-    return _keep_tally(versions, root, current, velocity, contribution)
+    drain(versions.select(*current.columns), _tally_keeper(current, velocity, contribution), root, "weekly_velocity")
+    return velocity.read()
 
 
-def _keep_tally(
-    versions: DataFrame,
-    root: str,
-    current: KeyedTable,
-    tally: KeyedTable,
-    contribution: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Keep ``tally`` equal to the summed ``contribution`` of the current records, without rows of zeros."""
+def _tally_keeper(current: KeyedTable, tally: KeyedTable, contribution: Callable[[DataFrame], DataFrame]) -> Handler:
+    """A handler that keeps ``tally`` at the summed ``contribution`` of the current records, without rows of zeros."""
     counts = [name for name in tally.columns if name not in tally.keys]
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -85,5 +81,4 @@ def _keep_tally(
         totals = tally.with_old(net).withColumns({name: F.col(name) + F.zeroifnull(f"old.{name}") for name in counts})
         tally.merge(totals.withColumn("removed", F.greatest(*counts) == 0), number)
 
-    drain(versions.select(*current.columns), root, handle)
-    return tally.read()
+    return handle
