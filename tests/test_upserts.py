@@ -9,6 +9,7 @@ from trackerlake.operators.backlog import BACKLOG_FIELDS, daily_issue_backlog
 from trackerlake.operators.history import issue_history
 from trackerlake.operators.versions import compact, current_issues, current_prs, issue_versions
 from trackerlake.plans.upsert import CurrentIssues, CurrentPullRequests, StoredBacklog
+from trackerlake.queries import curation
 from trackerlake.sources.inputs import read_input
 
 EARLIER, LATER = "2025-03-01T00:00:00Z", "2025-03-08T00:00:00Z"
@@ -38,7 +39,7 @@ def test_only_later_pull_requests_are_changes(spark, tmp_path):
     assert stored.upsert(batch).isEmpty()
 
 
-@pytest.mark.parametrize("table", ["daily_issue_backlog", "current_issues"])
+@pytest.mark.parametrize("table", ["daily_issue_backlog", "backlog_issues"])
 def test_a_refreshed_backlog_equals_a_rebuild(spark, tmp_path, stopped_while_writing, table):
     start, as_of = date(2025, 3, 1), date(2025, 3, 12)
     history = raw_frame(spark, [issue(1), issue(2, "a/old"), issue(3, "a/idle", closed_at="2025-03-11T10:00:00Z")])
@@ -57,6 +58,13 @@ def test_a_refreshed_backlog_equals_a_rebuild(spark, tmp_path, stopped_while_wri
         stored.refresh(batch, start)
 
 
+def test_a_kept_table_outlives_the_raw_history(spark, tmp_path, awkward_dir, empty_dir):
+    first = curation.upsert_issues(spark, awkward_dir, str(tmp_path))
+    second = curation.upsert_issues(spark, empty_dir, str(tmp_path))
+    assert rows(second.select("action").distinct()) == [("untouched",)]
+    assert_same_rows(second.drop("action"), first.drop("action"))
+
+
 def test_compaction_loses_no_row_and_no_version(spark, awkward_dir):
     raw = read_input(spark, awkward_dir, "raw_prs")
     compacted = compact(raw)

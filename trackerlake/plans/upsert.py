@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackerlake.operators.backlog import BACKLOG_COUNTS, BACKLOG_FIELDS, daily_issue_backlog
+from trackerlake.operators.curate import ISSUE_COLUMNS, PR_COLUMNS
 from trackerlake.operators.joins import join_null_safe, stack
 from trackerlake.operators.ordered import last_per_group
 from trackerlake.operators.pages import PLACE
@@ -13,21 +14,37 @@ from trackerlake.operators.versions import RECENCY, RECENCY_SCHEMA, issue_versio
 from trackerlake.scratch import materialize
 from trackerlake.sources.batches import KeyedTable
 
+CURRENT_ISSUES_SCHEMA = (
+    "issue_id bigint, repo string, issue_number bigint, title string, state string, created_at timestamp, "
+    "closed_at timestamp, labels array<string>, author string, assignee string, is_bug boolean, is_feature boolean, "
+    f"{RECENCY_SCHEMA}"
+)
+CURRENT_PRS_SCHEMA = (
+    "pr_id bigint, repo string, pr_number bigint, title string, state string, created_at timestamp, "
+    "merged_at timestamp, closed_at timestamp, author string, additions bigint, deletions bigint, "
+    "changed_files bigint, updated_at timestamp"
+)
+LIFETIMES_SCHEMA = f"issue_id bigint, repo string, created_at timestamp, closed_at timestamp, {RECENCY_SCHEMA}"
+BACKLOG_SCHEMA = "date date, repo string, opened_today bigint, closed_today bigint, open_issues bigint"
+
+
+def newest_with_old(versions: DataFrame, table: KeyedTable) -> DataFrame:
+    """The newest of the versions under each key of ``table``, with the stored row as ``old``."""
+    return table.with_old(last_per_group(versions.select(*table.columns), table.keys, RECENCY))
+
 
 class CurrentIssues:
     """The stored table of current issues."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"issue_id bigint, repo string, state string, closed_at timestamp, assignee string, {RECENCY_SCHEMA}"
-        self.table = KeyedTable(spark, path, schema, ["issue_id"])
+        self.table = KeyedTable(spark, path, CURRENT_ISSUES_SCHEMA, ["issue_id"])
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge raw or landed rows. An older version never replaces a newer one, nor does an equal one.
 
         Returns the ``action`` for each ``issue_id`` of the batch: inserted, updated or stale.
         """
-        versions = issue_versions(rows, "repo", "state", "closed_at", "assignee").select(*self.table.columns)
-        paired = self.table.with_old(last_per_group(versions, ["issue_id"], RECENCY))
+        paired = newest_with_old(issue_versions(rows, *ISSUE_COLUMNS), self.table)
         self.table.merge(paired.where(supersedes_old()))
         return paired.select("issue_id", F.when(supersedes_old(), _action()).otherwise("stale").alias("action"))
 
@@ -36,8 +53,7 @@ class CurrentPullRequests:
     """The stored table of current pull requests."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "pr_id bigint, repo string, state string, merged_at timestamp, updated_at timestamp"
-        self.table = KeyedTable(spark, path, schema, ["pr_id"])
+        self.table = KeyedTable(spark, path, CURRENT_PRS_SCHEMA, ["pr_id"])
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge raw rows or page records, and return the real changes with their old and new values.
@@ -46,7 +62,7 @@ class CurrentPullRequests:
         stored row.
         """
         recency = RECENCY if "line_no" in rows.columns else ("updated_at", *PLACE)
-        newest = last_per_group(pr_versions(rows, "repo", "state", "merged_at"), ["pr_id"], recency)
+        newest = last_per_group(pr_versions(rows, *PR_COLUMNS), ["pr_id"], recency)
         paired = self.table.with_old(newest.select(*self.table.columns))
         return self.table.merge(paired.where(supersedes_old(["updated_at"]))).select(
             "pr_id",
@@ -65,10 +81,8 @@ class StoredBacklog:
 
     def __init__(self, spark: SparkSession, root: str, start: date):
         self.start = start
-        issue_schema = f"issue_id bigint, repo string, created_at timestamp, closed_at timestamp, {RECENCY_SCHEMA}"
-        backlog_schema = "date date, repo string, opened_today bigint, closed_today bigint, open_issues bigint"
-        self.issues = KeyedTable(spark, f"{root}/current_issues", issue_schema, ["issue_id"])
-        self.backlog = KeyedTable(spark, f"{root}/daily_issue_backlog", backlog_schema, ["repo", "date"])
+        self.issues = KeyedTable(spark, f"{root}/backlog_issues", LIFETIMES_SCHEMA, ["issue_id"])
+        self.backlog = KeyedTable(spark, f"{root}/daily_issue_backlog", BACKLOG_SCHEMA, ["repo", "date"])
 
     def refresh(self, rows: DataFrame, as_of: date) -> DataFrame:
         """Merge raw or landed rows, move on to ``as_of``, and return the backlog rows new or changed.
@@ -81,21 +95,29 @@ class StoredBacklog:
         if as_of < counted_to:
             raise ValueError(f"The backlog already reaches {counted_to} and cannot go back to {as_of}.")
 
-        versions = issue_versions(rows, *BACKLOG_FIELDS).select(*self.issues.columns)
-        paired = self.issues.with_old(last_per_group(versions, ["issue_id"], RECENCY))
+        paired = newest_with_old(issue_versions(rows, *BACKLOG_FIELDS), self.issues)
         changed = materialize(paired.where(supersedes_old()))
         issues = stack(self.issues.read().join(changed, "issue_id", "left_anti"), changed.drop("old"))
 
-        touched = changed.select("repo").union(changed.dropna(subset=["old"]).select("old.repo")).distinct()
-        recounted = daily_issue_backlog(join_null_safe(issues, touched, ["repo"], "left_semi"), self.start, counted_to)
-        corrections = _differences(recounted, join_null_safe(stored, touched, ["repo"], "left_semi"))
-        new_days = daily_issue_backlog(issues, counted_to + timedelta(1), as_of)
+        updates = daily_issue_backlog(issues, counted_to + timedelta(1), as_of)
+        if self.backlog.exists():
+            touched = _repos_touched(changed)
+            issues_to_recount = join_null_safe(issues, touched, ["repo"], "left_semi")
+            recounted = daily_issue_backlog(issues_to_recount, self.start, counted_to)
+            updates = stack(updates, _differences(recounted, join_null_safe(stored, touched, ["repo"], "left_semi")))
 
-        merged = self.backlog.merge(new_days if counted_to < self.start else stack(corrections, new_days))
+        merged = self.backlog.merge(updates)
         self.issues.merge(changed)
         return merged.dropna(subset=["open_issues"]).select("date", "repo", _action().alias("action"), *BACKLOG_COUNTS)
 
 
+def _repos_touched(changed: DataFrame) -> DataFrame:
+    """The repos before and after each change that bears on the backlog. A new comment does not."""
+    before = F.struct(*(F.col("old")[name].alias(name) for name in BACKLOG_FIELDS))
+    moved = changed.where(F.col("old").isNull() | (before != F.struct(*BACKLOG_FIELDS)))
+    return moved.select("repo").union(moved.dropna(subset=["old"]).select("old.repo")).distinct()
+
+
 def _differences(recounted: DataFrame, stored: DataFrame) -> DataFrame:
     """The changes that turn stored backlog rows into the recounted ones."""
     before = stored.select("repo", "date", F.struct(*stored.columns).alias("old"))

@@ -50,7 +50,7 @@ def current_prs(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new namespace in scratch space."""
+    """A new namespace in scratch space. A lasting catalog keeps its entry, so pass your own warehouse there."""
     return Warehouse(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark))
 
 

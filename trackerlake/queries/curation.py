@@ -46,19 +46,27 @@ def compact_raw_prs(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return stored(warehouse, "compacted_raw_prs", compacted).drop("payload")
 
 
-def upsert_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current issues, merge the landed files into them, and tell what became of each."""
-    issues = CurrentIssues(spark, scratch_folder(spark))
-    issues.upsert(read_raw(spark, data_dir, ISSUES))
+def upsert_issues(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the landed files into the stored current issues, and tell what became of each.
+
+    A table that does not exist yet starts from the raw issues.
+    """
+    issues = CurrentIssues(spark, f"{root or scratch_folder(spark)}/current_issues")
+    if not issues.table.exists():
+        issues.upsert(read_raw(spark, data_dir, ISSUES))
     actions = issues.upsert(loadable_records(read_input(spark, data_dir, "landing_files"), ISSUES))
     merged = issues.table.read().join(actions, "issue_id", "left").fillna({"action": "untouched"})
     return merged.select("issue_id", "action", "repo", "state", "updated_at", "closed_at", "assignee", "sync_id")
 
 
-def upsert_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current pull requests, merge the fetched listings into them, and return the changes."""
-    prs = CurrentPullRequests(spark, scratch_folder(spark))
-    prs.upsert(read_raw(spark, data_dir, PRS))
+def upsert_pull_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the fetched listings into the stored current pull requests, and return the changes.
+
+    A table that does not exist yet starts from the raw pull requests.
+    """
+    prs = CurrentPullRequests(spark, f"{root or scratch_folder(spark)}/current_pull_requests")
+    if not prs.table.exists():
+        prs.upsert(read_raw(spark, data_dir, PRS))
     return prs.upsert(page_records(read_input(spark, data_dir, "pr_pages")))
 
 

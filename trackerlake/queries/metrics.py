@@ -82,11 +82,19 @@ def pr_cycle_times(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
 
 def incremental_backlog_refresh(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = LANDED_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    start: date = CALENDAR_START,
+    as_of: date = LANDED_AS_OF,
+    root: str | None = None,
 ) -> DataFrame:
-    """Store the backlog as of a week ago, refresh it from the landed files, and return what changed."""
-    table = StoredBacklog(spark, scratch_folder(spark), start)
-    table.refresh(read_raw(spark, data_dir, ISSUES), as_of - timedelta(weeks=1))
+    """Bring the stored daily backlog up to date from the landed files, and return the rows that changed.
+
+    A backlog that does not exist yet starts from the raw issues, as of a week earlier.
+    """
+    table = StoredBacklog(spark, root or scratch_folder(spark), start)
+    if not table.issues.exists():
+        table.refresh(read_raw(spark, data_dir, ISSUES), as_of - timedelta(weeks=1))
     return table.refresh(loadable_records(read_input(spark, data_dir, "landing_files"), ISSUES), as_of)
 
 

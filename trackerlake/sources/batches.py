@@ -82,6 +82,10 @@ class KeyedTable:
         self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, removed boolean, old struct<{schema}>")
         self.columns = self._copies.schema.names
 
+    def exists(self) -> bool:
+        """Tell whether any merge has finished."""
+        return bool(self._changes.batches())
+
     def read(self) -> DataFrame:
         """The rows as they stand now. Later merges do not affect the DataFrame returned."""
         copies, merges = self._copies.batches(), self._changes.batches()
@@ -95,7 +99,7 @@ class KeyedTable:
 
     def with_old(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``old``: the stored row with the same key, or null."""
-        if self._changes.batches():
+        if self.exists():
             rows = materialize(rows)
         stored = _matching(self.read(), rows, self.keys).select(*self.keys, F.struct(*self.columns).alias("old"))
         return join_null_safe(rows, stored, self.keys, "left")

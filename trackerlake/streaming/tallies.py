@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from trackerlake.functions.numbers import one_if
 from trackerlake.functions.times import utc_week
+from trackerlake.operators.curate import ISSUE_COLUMNS
 from trackerlake.operators.joins import stack, stack_kinds
-from trackerlake.operators.ordered import last_per_group
-from trackerlake.operators.versions import RECENCY, RECENCY_SCHEMA, issue_versions, pr_versions, supersedes_old
+from trackerlake.operators.versions import RECENCY_SCHEMA, issue_versions, pr_versions, supersedes_old
+from trackerlake.plans.upsert import CurrentIssues, newest_with_old
 from trackerlake.schemas import ISSUES, PRS
 from trackerlake.sources.batches import KeyedTable
 from trackerlake.streaming.runner import Handler, drain
 
-CURRENT_ISSUES_SCHEMA = f"issue_id bigint, repo string, state string, assignee string, is_bug boolean, {RECENCY_SCHEMA}"
 REPO_COUNTS_SCHEMA = "repo string, issues bigint, open_issues bigint, open_bugs bigint, open_unassigned bigint"
 COMPLETIONS_SCHEMA = f"id bigint, kind string, repo string, done_at timestamp, {RECENCY_SCHEMA}"
 VELOCITY_SCHEMA = "week_start date, repo string, issues_closed bigint, prs_merged bigint"
@@ -27,7 +27,7 @@ VELOCITY_SCHEMA = "week_start date, repo string, issues_closed bigint, prs_merge
 def keep_open_counts(raw_issues: DataFrame, root: str) -> DataFrame:
     """Keep the current issues and each repo's counts of all, open, bug and unassigned ones."""
     spark = raw_issues.sparkSession
-    current = KeyedTable(spark, f"{root}/current_issues", CURRENT_ISSUES_SCHEMA, ["issue_id"])
+    current = CurrentIssues(spark, f"{root}/live_issues").table
     counts = KeyedTable(spark, f"{root}/repo_counts", REPO_COUNTS_SCHEMA, ["repo"])
 
     def contribution(issues: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def keep_open_counts(raw_issues: DataFrame, root: str) -> DataFrame:
             one_if(is_open & F.col("assignee").isNull()).alias("open_unassigned"),
         )
 
-    versions = issue_versions(raw_issues, "repo", "state", "assignee", "is_bug")
+    versions = issue_versions(raw_issues, *ISSUE_COLUMNS)
     drain(versions.select(*current.columns), _tally_keeper(current, counts, contribution), root, "repo_counts")
     return counts.read()
 
@@ -72,8 +72,7 @@ def _tally_keeper(current: KeyedTable, tally: KeyedTable, contribution: Callable
     counts = [name for name in tally.columns if name not in tally.keys]
 
     def handle(batch: DataFrame, number: int) -> None:
-        newest = last_per_group(batch, current.keys, RECENCY)
-        changed = current.merge(current.with_old(newest).where(supersedes_old()), number)
+        changed = current.merge(newest_with_old(batch, current).where(supersedes_old()), number)
 
         taken_back = contribution(changed.dropna(subset=["old"]).select("old.*"))
         signed = stack(contribution(changed), taken_back.withColumns({name: -F.col(name) for name in counts}))
