@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import frame, rows
-from trackerlake.operators.dependencies import blocker_reach
+from trackerlake.operators.blockers import blocker_reach
 from trackerlake.operators.graph import connected_components, follow_to_roots, shortest_paths
 from trackerlake.operators.people import maintainer_rank
 
@@ -48,15 +49,17 @@ def test_shortest_paths_in_a_random_graph_with_a_long_tail(spark):
     assert rows(shortest_paths(in_repo(spark, "source bigint, target bigint", links)).drop("repo")) == sorted(expected)
 
 
-@pytest.mark.parametrize("numbers, most_blockers", [(60, 2), (200, 1)])
-def test_blocker_reach_with_shared_numbers_and_cycles(spark, numbers, most_blockers):
+@pytest.mark.parametrize("numbers, most_blockers, fold_at", [(60, 2, 1000), (150, 2, 1), (200, 1, 1)])
+def test_blocker_reach_with_shared_numbers_and_cycles(spark, numbers, most_blockers, fold_at):
     rng = random.Random(numbers)
     issues = [
         (i, "a/x", rng.choice([None, *range(numbers)]), rng.choice(["open", "open", "closed", None]), blocked_by)
         for i in range(150)
         for blocked_by in [rng.sample(range(numbers), min(most_blockers, rng.choice([0, 1, 1, 1, 1, 2])))]
     ]
-    issues += [(i, "a/x", i, "open", [i - 1]) for i in range(1000, 1040)]
+    # A deep tree in which two branches meet again, and a cycle with a tail.
+    issues += [(i, "a/x", i, "open", [i - rng.randint(1, 3)] if i != 1020 else [1015, 1019]) for i in range(1000, 1060)]
+    issues += [(i, "a/x", i, "open", [i - 1 if i != 2000 else 2004]) for i in range(2000, 2010)]
     links = [(a[0], b[0]) for a in issues for b in issues if a[2] in b[4] and a is not b]
     open_ids = {issue[0] for issue in issues if issue[3] == "open"}
     expected = [
@@ -65,7 +68,14 @@ def test_blocker_reach_with_shared_numbers_and_cycles(spark, numbers, most_block
         if (reached := distances(links, i))
     ]
     schema = "issue_id bigint, repo string, issue_number bigint, state string, blocked_by array<bigint>"
-    assert rows(blocker_reach(frame(spark, schema, issues))) == expected
+    assert rows(blocker_reach(frame(spark, schema, issues), fold_at)) == expected
+
+
+def test_a_very_long_chain_of_blockers_is_not_traced_pair_by_pair(spark):
+    n = 20_000
+    chain = spark.range(n).select("id", F.lit("a/x"), "id", F.lit("open"), F.array(F.col("id") - 1))
+    found = blocker_reach(chain.toDF("issue_id", "repo", "issue_number", "state", "blocked_by"))
+    assert rows(found) == [(i, "a/x", 1, n - 1 - i, n - 1 - i, n - 1 - i) for i in range(n - 1)]
 
 
 def test_maintainer_rank_is_weighted_pagerank(spark):

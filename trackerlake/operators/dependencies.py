@@ -1,10 +1,9 @@
-"""Follow mentions between records over any number of steps: duplicates, groups and blockers."""
+"""Follow mentions between records over any number of steps: chains of duplicates and groups of work."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackerlake.functions.numbers import one_if
-from trackerlake.operators.graph import connected_components, follow_to_roots, shortest_paths
+from trackerlake.operators.graph import connected_components, follow_to_roots
 from trackerlake.operators.joins import join_splittable, stack
 from trackerlake.operators.links import issues_by_number
 from trackerlake.scratch import materialize
@@ -43,72 +42,3 @@ def work_item_groups(issues: DataFrame, prs: DataFrame) -> DataFrame:
     roots = members.groupBy("repo", "root").agg((F.count("*") + 1).alias("group_size"))
     everyone = stack(join_splittable(members, roots, ["repo", "root"]), roots.withColumn("node", F.col("root")))
     return everyone.select("repo", F.col("node").alias("number"), F.col("root").alias("group_number"), "group_size")
-
-
-def blocker_reach(issues: DataFrame) -> DataFrame:
-    """Count the issues that each open issue holds up, directly and through chains of ``blocked by``.
-
-    Paths are traced only between numbers that block something. Issues that share a number are one
-    node, and the issues that wait for the same numbers are one counted *queue*. So neither a crowded
-    number nor a blocker of very many issues multiplies the paths.
-    """
-    issues = materialize(
-        issues.dropna(subset=["repo"]).select(
-            "issue_id",
-            "repo",
-            F.col("issue_number").alias("number"),
-            F.col("state").eqNullSafe("open").alias("is_open"),
-            F.sort_array("blocked_by").alias("queue"),
-        )
-    )
-    reached = _queues_reached(issues)
-    by_number = (
-        reached.groupBy("repo", "number", "steps")
-        .agg(F.sum("issues").alias("issues"), F.sum("open").alias("open"))
-        .groupBy("repo", "number")
-        .agg(
-            F.sum(F.when(F.col("steps") == 1, F.col("issues"))).alias("direct"),
-            F.sum("issues").alias("issues"),
-            F.sum("open").alias("open"),
-            F.max("steps").alias("depth"),
-            F.max_by("issues", "steps").alias("deepest_issues"),
-        )
-    )
-
-    # An issue on a cycle stands in a queue that its own number reaches, and must not count itself.
-    own_queue = ["repo", "number", "queue"]
-    reaches_itself = F.col("steps").isNotNull()
-    is_alone_at_the_end = (F.col("steps") == F.col("depth")) & (F.col("deepest_issues") == 1)
-    return (
-        join_splittable(issues.where("is_open"), by_number, ["repo", "number"])
-        .join(reached.select(*own_queue, "steps"), own_queue, "left")
-        .select(
-            "issue_id",
-            "repo",
-            (F.col("direct") - one_if(F.col("steps") == 1)).alias("blocks_directly"),
-            (F.col("issues") - one_if(reaches_itself)).alias("blocks_total"),
-            (F.col("open") - one_if(reaches_itself)).alias("blocks_open"),
-            (F.col("depth") - one_if(is_alone_at_the_end)).alias("depth"),
-        )
-        .where(F.col("blocks_directly") > 0)
-    )
-
-
-def _queues_reached(issues: DataFrame) -> DataFrame:
-    """For each blocking ``number``, the queues that it reaches, their sizes and the fewest ``steps``."""
-    links = issues.select("repo", F.explode("queue").alias("source"), F.col("number").alias("target"))
-    blocking = links.select("repo", F.col("source").alias("target")).distinct()
-    paths = stack(
-        blocking.withColumns({"source": F.col("target"), "steps": F.lit(0)}),
-        shortest_paths(join_splittable(links, blocking, ["repo", "target"], "left_semi")),
-    )
-    queues = (
-        issues.where(F.size("queue") > 0)
-        .groupBy("repo", "queue")
-        .agg(F.count("*").alias("issues"), F.count_if("is_open").alias("open"))
-    )
-    return materialize(
-        paths.join(queues.withColumn("target", F.explode("queue")), ["repo", "target"])
-        .groupBy("repo", F.col("source").alias("number"), "queue", "issues", "open")
-        .agg((F.min("steps") + 1).alias("steps"))
-    )

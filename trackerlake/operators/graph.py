@@ -5,6 +5,8 @@ split where it is skewed, or an aggregation that is combined before the shuffle.
 to shared scratch space, so a lost executor costs that pass only.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +58,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(members)
 
 
-def shortest_paths(links: DataFrame) -> DataFrame:
+def shortest_paths(links: DataFrame, give_up_at: float = math.inf) -> DataFrame | None:
     """The fewest ``steps`` from each node to each that it reaches by (``repo``, ``source``, ``target``).
 
     With all paths of up to n steps known, a pass extends only those of exactly n steps, which
-    doubles n. Along a chain every path is then built once.
+    doubles n. Along a chain every path is then built once. Returns None instead of extending paths
+    of ``give_up_at`` steps or more.
     """
     leads_away = F.col("source") != F.col("target")
     reach = 1
     paths, at_reach = materialize_and_measure(links.where(leads_away).distinct().withColumn("steps", F.lit(reach)))
     while at_reach:
+        if reach >= give_up_at:
+            return None
         frontier = paths.where(F.col("steps") == reach).select("repo", "source", F.col("target").alias("via"))
         onward = paths.select("repo", F.col("source").alias("via"), "target", (F.col("steps") + reach).alias("steps"))
         longer = frontier.join(onward, ["repo", "via"]).where(leads_away).drop("via")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackerlake.operators import dependencies, links
+from trackerlake.operators import blockers, dependencies, links
 from trackerlake.queries.common import current_issues, current_prs
 
 
@@ -43,4 +43,4 @@ def work_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the issues that each open issue holds up, directly and through chains of blockers."""
-    return dependencies.blocker_reach(current_issues(spark, data_dir, "repo", "issue_number", "state", "blocked_by"))
+    return blockers.blocker_reach(current_issues(spark, data_dir, "repo", "issue_number", "state", "blocked_by"))
