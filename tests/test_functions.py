@@ -1,16 +1,17 @@
 """Reading fields, calendar arithmetic, mentions and envelopes. The corrupted JSON here is made up."""
 
 import json
+import random
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import NOT_OBJECTS
-from tests.tables import assert_same_rows, at, frame, rows
+from tests.tables import assert_same_rows, at, frame, issue, rows
 from trackerlake.functions import envelopes, times
 from trackerlake.functions.fields import Field, integer_field, list_field, time_field
-from trackerlake.functions.json_values import has_key, json_type, parse_strictly, texts_of_json
+from trackerlake.functions.json_values import TextReader, has_key, json_type, parse_strictly
 from trackerlake.functions.mentions import CLOSING, mentioned_numbers
 from trackerlake.operators.curate import ISSUE_FIELDS, PR_FIELDS, with_fields
 from trackerlake.sources.inputs import read_input
@@ -25,7 +26,8 @@ def check(spark, expression, cases: dict, input_type="string"):
 
 def reading(field: Field):
     """Read a field from an object that has the given JSON under the key ``v``."""
-    return lambda value: field.convert(texts_of_json(F.format_string('{"v":%s}', value), [field.path])[field.path])
+    reader = TextReader([field.path], checked_later=[field.path] if field.checks_spelling else [])
+    return lambda value: field.convert(reader.from_text(F.format_string('{"v":%s}', value))[field.path])
 
 
 def test_text_is_a_scalar_as_written(spark):
@@ -85,7 +87,37 @@ def test_lists_keep_order_and_repeats_and_skip_the_nameless(spark):
 def test_only_exactly_one_object_has_fields(spark):
     forged = ['{"id":1}]', '{"id":1}]}', '{"id":1},{"_seal":0}]}', '{"id":1,}', '{"id":1,"a":"\\x"}', '[{"id":1}]']
     cases = {' {"id":1}\r\n': True, "{}": True, **dict.fromkeys([*NOT_OBJECTS, *forged], False)}
-    check(spark, lambda text: texts_of_json(text, ["id"]).isNotNull(), cases)
+    check(spark, lambda text: TextReader(["id"]).from_text(text).isNotNull(), cases)
+
+
+def test_randomly_damaged_json_reads_as_with_the_standard_library(spark):
+    sound = json.dumps(issue(7, labels=["bug", "[é]"], title='a "b"\n', user={"login": "x"}, extra=[1, {"id": None}]))
+    rng = random.Random(6)
+
+    def damaged() -> str:
+        start = rng.randrange(len(sound) + 1)
+        patch = "".join(rng.choices([*'{}[]",:\\ \t\n\x00\'/x7', "null", '"k":', "{}"], k=rng.randrange(3)))
+        return sound[:start] + patch + sound[start + rng.choice([0, 0, 1, 1, 2, 9, 30]) :]
+
+    def text(holder, key):
+        value = holder.get(key) if isinstance(holder, dict) else None
+        return value if isinstance(value, str) else None
+
+    def expected(payload: str):
+        try:
+            record = json.loads(payload, parse_int=str)
+        except ValueError:
+            return None
+        labels = record["labels"] if isinstance(record.get("labels"), list) else []
+        names = (text(label, "name") for label in labels)
+        return text(record, "id"), text(record, "title"), text(record.get("user"), "login"), *names
+
+    def found(payload):
+        texts = TextReader(["id", "title", "user.login", "labels[].name"]).from_text(payload)
+        scalars = F.array(texts["id"], texts["title"], texts["user.login"])
+        return F.when(texts.isNotNull(), F.concat(scalars, F.coalesce(texts["labels[].name"], F.array())))
+
+    check(spark, found, {payload: expected(payload) for payload in (damaged() for _ in range(20_000))})
 
 
 @pytest.mark.parametrize("table, fields", [("raw_issues", ISSUE_FIELDS), ("raw_prs", PR_FIELDS)])

@@ -7,6 +7,7 @@ seal is found in that place only if the text is exactly one value.
 
 import secrets
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 from operator import getitem
@@ -20,8 +21,6 @@ MICROSECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 _SEAL = secrets.randbits(63)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-# What Spark gives for an object, an array or a long fraction where a string was asked for.
-_MAY_NOT_BE_A_STRING = r"(?s)\A(?:\{.*\}|\[.*\]|-?\d\.\d+E-?\d+)\z"
 # Spark's names for the JSON types. All others are numbers.
 _JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
@@ -40,44 +39,58 @@ def parse_strictly(text: Column | str, data_type: str = "variant") -> Column:
     return _let(parsed, unseal)
 
 
-def texts_of_variant(value: Column | str, paths: Sequence[str]) -> Column:
-    """A struct of the texts at ``paths``, named by them. Null unless the VARIANT is an object.
+@dataclass(frozen=True)
+class TextReader:
+    """Reads the texts at ``paths`` of a JSON object into a struct whose fields are named by them.
 
     A text is a string, or a number or boolean as written; anything else reads as null. A path is
-    dotted, like ``user.login``. One like ``labels[].name`` gives the text of every element.
+    dotted, like ``user.login``. One like ``labels[].name`` gives the text of every element. At the
+    paths ``checked_later``, an object or array comes out as its JSON text instead.
+
+    Spark reads all paths at once as strings. That is exact unless a value has an unexpected type,
+    so only the records with a sign of that are read again, path by path.
     """
 
-    def read(path: str) -> Column:
-        array, is_list, inner = path.partition("[].")
-        if not is_list:
-            return _text_at(value, path)
-        return F.transform(F.try_variant_get(value, f"$.{array}", "array<variant>"), lambda each: _text_at(each, inner))
+    paths: Sequence[str]
+    checked_later: Collection[str] = ()
 
-    return F.when(is_object(value), F.struct(*(read(path).alias(path) for path in paths)))
+    def from_text(self, text: Column | str) -> Column:
+        """Read JSON text, skipping all other keys. Null unless the text is exactly one object."""
+        sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"_seal":{_SEAL}}}]}}'))
+        schema = f"pair array<struct<{_schema_of(self.paths)}, _seal bigint>>, fault string"
 
+        def unseal(parsed: Column) -> Column:
+            record, end = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
+            return F.when(parsed["fault"].isNull() & (end["_seal"] == _SEAL), self._unless_in_doubt(record))
 
-def texts_of_json(text: Column | str, paths: Sequence[str], checked_later: Collection[str] = ()) -> Column:
-    """The same as ``texts_of_variant``, for JSON text and about twice as fast.
+        at_once = _let(F.from_json(sealed, schema, _STRICT), unseal)
+        return F.coalesce(at_once, _let(parse_strictly(text), self._path_by_path))
 
-    The text is streamed through ``from_json``, which skips all keys but those asked for. That is
-    exact unless a value has an unexpected type, so only records with a sign of that are read again
-    as a VARIANT. At the paths ``checked_later``, an object or array may come out as its JSON text.
-    """
-    sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"_seal":{_SEAL}}}]}}'))
-    parsed = F.from_json(sealed, f"pair array<struct<{_schema_of(paths)}, _seal bigint>>, fault string", _STRICT)
-
-    def if_exact(result: Column) -> Column:
-        record, end = F.get(result["pair"], 0), F.get(result["pair"], 1)
-        texts = {path: reduce(getitem, path.replace("[]", "").split("."), record) for path in paths}
-        is_exact = result["fault"].isNull() & (end["_seal"] == _SEAL) & record.isNotNull()
-        for path, value in texts.items():
-            if path not in checked_later:
-                in_doubt = F.exists(value, _may_not_be_a_string) if "[]" in path else _may_not_be_a_string(value)
+    def from_variant(self, value: Column | str) -> Column:
+        """Read a value that has been parsed already. Null unless it is an object."""
+        record = F.try_variant_get(value, "$", f"struct<{_schema_of(self.paths)}>")
+        return F.coalesce(_let(record, self._unless_in_doubt), self._path_by_path(value))
+
+    def _unless_in_doubt(self, record: Column) -> Column:
+        texts = {path: reduce(getitem, path.replace("[]", "").split("."), record) for path in self.paths}
+        is_exact = record.isNotNull()
+        for path, text in texts.items():
+            if path not in self.checked_later:
+                in_doubt = F.exists(text, _may_not_be_a_string) if "[]" in path else _may_not_be_a_string(text)
                 is_exact &= ~in_doubt.eqNullSafe(True)
-        return F.when(is_exact, F.struct(*(value.alias(path) for path, value in texts.items())))
+        return F.when(is_exact, F.struct(*(text.alias(path) for path, text in texts.items())))
+
+    def _path_by_path(self, value: Column | str) -> Column:
+        def read(path: str) -> Column:
+            array, is_list, inner = path.partition("[].")
+            if is_list:
+                elements = F.try_variant_get(value, f"$.{array}", "array<variant>")
+                return F.transform(elements, lambda element: _text_at(element, inner))
+            if path in self.checked_later:
+                return F.try_variant_get(value, f"$.{path}", "string")
+            return _text_at(value, path)
 
-    read_again = _let(parse_strictly(text), lambda value: texts_of_variant(value, paths))
-    return F.coalesce(_let(parsed, if_exact), read_again)
+        return F.when(is_object(value), F.struct(*(read(path).alias(path) for path in self.paths)))
 
 
 def is_object(value: Column | str) -> Column:
@@ -103,12 +116,12 @@ def to_json_text(value: Column, time_format: str = SECONDS_FORMAT) -> Column:
 
 def _text_at(value: Column | str, path: str) -> Column:
     is_nested = F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant")).contains("<")
-    text = F.try_variant_get(value, f"$.{path}", "string")
-    return _let(text, lambda found: F.when(~(_may_not_be_a_string(found) & is_nested), found))
+    return F.when(~is_nested, F.try_variant_get(value, f"$.{path}", "string"))
 
 
 def _may_not_be_a_string(text: Column) -> Column:
-    return text.rlike(_MAY_NOT_BE_A_STRING)
+    """Whether a text is what Spark gives for an object, an array or a long fraction in place of a string."""
+    return text.rlike(r"(?s)\A(?:\{.*\}|\[.*\]|-?\d\.\d+E-?\d+)\z")
 
 
 def _schema_of(paths: Sequence[str]) -> str:

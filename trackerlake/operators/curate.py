@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.fields import Field, integer_field, list_field, time_field
-from trackerlake.functions.json_values import texts_of_json, texts_of_variant
+from trackerlake.functions.json_values import TextReader
 from trackerlake.functions.labels import BUG, FEATURE, has_label_like
 from trackerlake.functions.mentions import BLOCKED_BY, CLOSING, DUPLICATE_OF, mentioned_numbers
 from trackerlake.functions.rows import computed_once
@@ -102,12 +102,10 @@ PR_COLUMNS = (
 
 def with_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Add the ``fields`` of each row's ``record`` VARIANT, or else its ``payload`` text, and ``is_object``."""
-    paths = sorted({field.path for field in fields.values()})
-    if "record" in rows.columns:
-        texts = texts_of_variant("record", paths)
-    else:
-        free_text = {field.path for field in fields.values() if not field.checks_spelling}
-        texts = texts_of_json("payload", paths, checked_later=set(paths) - free_text)
+    paths = {field.path for field in fields.values()}
+    free_text = {field.path for field in fields.values() if not field.checks_spelling}
+    reader = TextReader(sorted(paths), checked_later=paths - free_text)
+    texts = reader.from_variant("record") if "record" in rows.columns else reader.from_text("payload")
 
     columns = {name: field.convert(F.col("_texts")[field.path]) for name, field in fields.items()}
     decoded = rows.withColumn("_texts", computed_once(texts))

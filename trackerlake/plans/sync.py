@@ -58,7 +58,7 @@ def sync_repos(requests: DataFrame, issue_pages: DataFrame, pr_pages: DataFrame,
 
 
 def harvest(requests: DataFrame, issue_pages: DataFrame, pr_pages: DataFrame) -> Harvest:
-    """Judge each request that has pages, and number the records to keep by page and place.
+    """Decide which syncs with pages succeeded, and number the records to keep by page and place.
 
     A sync fails if its ``since`` is no date or the last attempt at any page is no good. It keeps
     all pull requests, and the issues that were updated since its cutoff.

@@ -3,7 +3,7 @@
 ``sql/<query>.sql`` pairs rows with days or with each other wherever that is the plainest way to say
 what is meant. It shares no logic with the Spark code, which the tests compare with it. The input
 tables are expected as views under their names. For estimates and predictions, which SQL cannot
-state, ``sql/truths`` holds the facts to judge them by.
+state, ``sql/truths`` holds the facts to check them against.
 """
 
 from importlib.resources import files
