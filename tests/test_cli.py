@@ -7,6 +7,7 @@ import pytest
 from tests.tables import assert_same_rows, at, enveloped, issue, pull_request, rows, write_tables
 from trackerlake.cli import main, ready_made_queries
 from trackerlake.queries.digests import sync_to_digest
+from trackerlake.sources.raw import RawTables
 
 NOW = at("2025-03-10 06:00")
 
@@ -37,6 +38,30 @@ def test_from_pages_to_digests(spark, tmp_path, data_dir):
     assert '"REPO":"A/X","ISSUES_CLOSED":1,"PRS_MERGED":1' in (tmp_path / "lake/digests/2025-03-10.md").read_text()
     assert spark.read.parquet(str(tmp_path / "lake/repo_digests/2025-03-10")).first().repo == "a/x"
 
+    main(["query", "repo_scorecard", "--data", root[1], "--as-of", "2025-03-10", "--output", str(tmp_path / "out")])
+    assert rows(spark.read.parquet(str(tmp_path / "out")).select("closed_30d", "merged_30d")) == [(1, 1)]
+
+
+def test_folders_of_files_are_synced_and_loaded(spark, tmp_path, data_dir):
+    contents = {
+        "pages/issues/1/page-1.json": json.dumps([issue(1)]),
+        "pages/prs/1/page-1.json": json.dumps([pull_request(2)]),
+        "flat/a_x/issues/2025-03-10.jsonl": enveloped([issue(1)]),
+        "flat/a_x/prs/2025-03-10.jsonl": enveloped([pull_request(2)]),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(content)
+
+    def raw_rows_after(command, option, folder, root):
+        main([command, "--data", data_dir, option, str(tmp_path / folder), "--root", str(tmp_path / root)])
+        return rows(RawTables(spark, str(tmp_path / root)).read_both().drop("landed_at"))
+
+    synced = raw_rows_after("sync", "--page-files", "pages", "synced")
+    assert len(synced) == 2
+    assert raw_rows_after("load", "--landing-zone", "synced/landing", "replayed") == synced
+    assert raw_rows_after("load", "--flat-landing", "flat", "loaded") == synced
+
 
 def test_the_whole_chain_can_be_run_again(spark, tmp_path, data_dir):
     first, second = (sync_to_digest(spark, data_dir, NOW.date(), str(tmp_path / "lake")) for _ in range(2))

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a very large repo even where that costs the join another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep half a year of daily sketches in memory, where the default would sort every row.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "256",
     # Streaming state never expires here, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

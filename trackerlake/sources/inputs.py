@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from trackerlake.schemas import INPUT_SCHEMAS
 from trackerlake.sources import files
+from trackerlake.sources.raw import RawTables
 
 # A long backlog of files is worked off in micro-batches of this size, so that a stop loses little.
 BYTES_PER_MICRO_BATCH = 256 << 30
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``, which may be one file or a folder of files.
+
+    Where a raw table is not there, but ``folder`` is the root of syncs or loads, theirs is read.
+    """
+    path = f"{folder}/{name}.parquet"
+    if name.startswith("raw_") and not files.exists(spark, path) and RawTables(spark, folder).loads():
+        return RawTables(spark, folder).read(name.removeprefix("raw_"))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
 def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

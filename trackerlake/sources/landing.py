@@ -70,7 +70,7 @@ def read_flat_landing(folder: str, requests: DataFrame) -> DataFrame:
     """Read the lines of files named ``<folder>/<owner_name>/<kind>/<tag>.jsonl``, ready to be loaded.
 
     Such a name tells neither the sync nor the exact repo. Both are taken from the last request that
-    maps to the name, since that one overwrote all others. Files that match no request are not read.
+    maps to the name, since that one overwrote all others. Files that match no request are skipped.
     """
     named = (
         with_sync_window(requests)
@@ -100,6 +100,6 @@ def _with_position(text: DataFrame) -> DataFrame:
 
 def _numbered(text: DataFrame) -> DataFrame:
     """Number each file's lines across its splits, which stay in separate tasks."""
-    by_file = BlockedWindow(FILE_KEY, ["position"], F.col("split"))
+    by_file = BlockedWindow(keys=FILE_KEY, order=["position"], block=F.col("split"))
     counted = by_file.running(text.withColumn("line_no", F.lit(1)), line_no=F.sum)
     return counted.select(*FILE_COLUMNS, F.col("line_no").cast("int"), F.col("value").alias("line"))
