@@ -46,18 +46,19 @@ def refresh_tables(
     """
     read_issues = partial(current_issues, recency=newest_by) if newest_by else curate.parse_issues
     read_prs = partial(current_prs, recency=newest_by) if newest_by else curate.parse_prs
-    fields = list(dict.fromkeys([*curate.ISSUE_COLUMNS, *curate.BASIC_ISSUE_COLUMNS.values()]))
-    parsed = materialize(read_issues(raw_issues, *fields).select(*fields))
-    _replace_together(
-        warehouse,
-        issues=curate.curate_issues(parsed),
-        curated_issues=curate.curate_issues_basic(parsed),
-        pull_requests=curate.curate_pull_requests(read_prs(raw_prs, *curate.PR_COLUMNS)),
-    )
+
+    def replace_issue_tables() -> None:
+        fields = sorted({*curate.ISSUE_COLUMNS, *curate.BASIC_ISSUE_COLUMNS.values()})
+        parsed = materialize(read_issues(raw_issues, *fields).select(*fields))
+        warehouse.replace_all(issues=curate.curate_issues(parsed), curated_issues=curate.curate_issues_basic(parsed))
+
+    def replace_pull_requests() -> None:
+        warehouse.replace("pull_requests", curate.curate_pull_requests(read_prs(raw_prs, *curate.PR_COLUMNS)))
+
+    run_together(warehouse.spark, replace_issue_tables, replace_pull_requests)
 
     issues, prs = warehouse.table("issues"), warehouse.table("pull_requests")
-    _replace_together(
-        warehouse,
+    warehouse.replace_all(
         daily_issue_backlog=daily_issue_backlog(issues, start, as_of).sortWithinPartitions("date"),
         weekly_velocity=weekly_velocity(issues, prs, start, as_of).sortWithinPartitions("week_start"),
         weekly_issue_cohorts=weekly_issue_cohorts(warehouse.table("curated_issues")),
@@ -85,7 +86,3 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
         for name, total in control_totals.items()
     )
     return stack(*totals)
-
-
-def _replace_together(warehouse: Warehouse, **tables: DataFrame) -> None:
-    run_together(warehouse.spark, *(partial(warehouse.replace, name, rows) for name, rows in tables.items()))

@@ -15,5 +15,6 @@ steps AS (
     JOIN lives l ON l.repo IS NOT DISTINCT FROM s.repo AND l.is_bug = s.is_bug AND l.days_open >= s.days_open
     GROUP BY ALL
 )
-SELECT *, product(1 - closures / at_risk) OVER (PARTITION BY repo, is_bug ORDER BY days_open) AS still_open
+SELECT *, list_product(list(1 - closures / at_risk) OVER so_far) AS still_open
 FROM steps
+WINDOW so_far AS (PARTITION BY repo, is_bug ORDER BY days_open)

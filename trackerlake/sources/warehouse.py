@@ -1,10 +1,12 @@
 """Result tables under qualified names in Spark's catalog."""
 
 import re
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackerlake.session import run_together
 from trackerlake.sources import files
 
 
@@ -33,6 +35,10 @@ class Warehouse:
         rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", path=f"{self._location}/{name}")
         return self.table(name)
 
+    def replace_all(self, **tables: DataFrame) -> None:
+        """Replace several tables that do not depend on each other, side by side."""
+        run_together(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
+
     def table(self, name: str) -> DataFrame:
         """Read a table. One that a session with another catalog has written is registered first."""
         if not self.spark.catalog.tableExists(self._qualified(name)):

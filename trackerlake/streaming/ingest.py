@@ -13,10 +13,12 @@ from trackerlake.sources.raw import RawTables
 from trackerlake.streaming.runner import drain
 
 RATE_LIMITED = 403
+REPLY_KEY = ("kind", "sync_id", "page_no", "attempt")
 FETCH_HEALTH_SCHEMA = (
     "kind string, hour_start timestamp, "
     "replies bigint, good_replies bigint, rate_limited bigint, failed bigint, elements bigint"
 )
+_SALTS = 64
 
 
 def ingest_files(files: DataFrame, root: str) -> RawTables:
@@ -37,7 +39,10 @@ def watch_fetch_health(issue_pages: DataFrame, pr_pages: DataFrame, root: str) -
     only its own rows. Responses are reduced to their length before anything is shuffled.
     """
     replies = with_element_count(stack_kinds(issue_pages, pr_pages))
-    distinct = replies.dropDuplicates(["kind", "sync_id", "page_no", "attempt"])
+    # A stream drops duplicates only after the shuffle, so very many copies of a reply are salted first.
+    salted = replies.withColumn("salt", F.spark_partition_id() % _SALTS)
+    distinct = salted.dropDuplicates([*REPLY_KEY, "salt"]).dropDuplicates(list(REPLY_KEY))
+
     good, limited = F.count("elements"), F.count_if(F.col("http_status") == RATE_LIMITED)
     hourly = distinct.groupBy("kind", F.window("fetched_at", "1 hour")["start"].alias("hour_start")).agg(
         F.count("*").alias("replies"),
