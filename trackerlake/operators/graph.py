@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.operators.joins import stack
-from trackerlake.scratch import materialize, materialize_and_measure
+from trackerlake.scratch import keep, materialize, materialize_and_measure, release, scratch_scope
 
 # A pass over chains makes this many jumps, which quadruples the distance covered.
 _JUMPS_PER_PASS = 3
@@ -33,13 +33,15 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
         moving = chains.where(is_open)
         for _ in range(_JUMPS_PER_PASS):
             moving = _jump(moving, chains)
-        open_before = open_now
+        shorter, open_before = chains, open_now
         chains, open_now = materialize_and_measure(stack(chains.where("resolved"), moving), F.count_if(is_open))
+        release(shorter)
 
     unless_cyclic = {name: F.when(F.col("resolved"), F.col(name)) for name in ("root", "depth")}
     return chains.withColumns(unless_cyclic).drop("resolved")
 
 
+@scratch_scope()
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node of undirected edges (``repo``, ``a``, ``b``) to the smallest of its component.
 
@@ -53,9 +55,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parents = edges.groupBy("repo", F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = follow_to_roots(parents).select("repo", "node", "root")
         members = stack(_to_root(members, "root", roots), roots)
-        contracted = _to_root(_to_root(edges, "a", roots), "b", roots)
-        edges, edges_left = materialize_and_measure(_upward(contracted))
-    return materialize(members)
+        uncontracted = edges
+        edges, edges_left = materialize_and_measure(_upward(_to_root(_to_root(edges, "a", roots), "b", roots)))
+        release(uncontracted)
+    return keep(materialize(members))
 
 
 def shortest_paths(links: DataFrame, give_up_at: float = math.inf) -> DataFrame | None:
@@ -106,8 +109,11 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     for _ in range(iterations):
         flows = shares.join(received, "node", "left").withColumn("flow", F.col("share") * score)
         by_target = flows.groupBy(F.col("target").alias("node")).agg(F.sum("flow").alias("received"))
+        last_pass = received
         received, flowed = materialize_and_measure(by_target, F.sum("received"))
+        release(last_pass)
         score = F.zeroifnull("received") + (1 - flowed) / node_count
+    release(links, shares)
     return nodes.join(received, "node", "left").select("node", score.alias("score"), "weight_in")
 
 

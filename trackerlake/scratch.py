@@ -1,17 +1,29 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so they outlive executors."""
+"""Intermediate results, kept in the cluster's shared checkpoint folder so they outlive executors.
+
+A scratch table lasts until it is released, until the ``scratch_scope`` it was made in ends, or else
+until the application exits. Only folders that this module has made are ever removed.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackerlake.sources import files
+from trackerlake.sources.files import TemporaryFolder
+
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+# The folders made in each open scope, from the outermost to the innermost.
+_scopes: ContextVar[tuple[list[TemporaryFolder], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Name an unused folder that all executors share. It lasts until the application exits."""
-    return files.temporary_path(spark, _checkpoint_folder(spark))
+    """Name an unused folder that all executors share."""
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,10 +32,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and later joins are planned from the table's real size instead of an
     estimate.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession)
+    rows.write.parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[table] = folder
+    return table
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
@@ -36,12 +49,47 @@ def materialize_and_measure(rows: DataFrame, measure: Column | None = None) -> t
     return table, table.agg(F.count("*") if measure is None else measure).collect()[0][0]
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def release(*tables: DataFrame) -> None:
+    """Remove tables returned by ``materialize`` that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end all scratch space taken inside, except the tables passed to ``keep``."""
+    folders: list[TemporaryFolder] = []
+    token = _scopes.set((*_scopes.get(), folders))
+    try:
+        yield
+    finally:
+        _scopes.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def keep(table: DataFrame) -> DataFrame:
+    """Let a table made in the innermost scope outlast that scope, and return it."""
+    *outer, innermost = _scopes.get()
+    innermost.remove(_folder_of[table])
+    if outer:
+        outer[-1].append(_folder_of[table])
+    return table
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if scopes := _scopes.get():
+        scopes[-1].append(folder)
+    return folder
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trackerlake-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

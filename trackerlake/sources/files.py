@@ -23,6 +23,16 @@ def completed_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def replace_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file under an exact name. Readers never see it half written."""
     file_system, target = _locate(spark, path)
@@ -39,13 +49,20 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, target, overwrite)
 
 
-def temporary_path(spark: SparkSession, parent: str) -> str:
-    """An unused path inside a new folder under ``parent``. Only that new folder goes when Spark exits."""
-    folder = f"{parent.rstrip('/')}/trackerlake-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return f"{folder}/data"
+class TemporaryFolder:
+    """A new folder under ``parent``, with an unused ``path`` inside. It goes at the latest when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        folder = f"{parent.rstrip('/')}/trackerlake-{uuid.uuid4().hex}"
+        self.path = f"{folder}/data"
+        self._file_system, self._location = _locate(spark, folder)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made. Its parent stays."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):
