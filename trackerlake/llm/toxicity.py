@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackerlake.functions.numbers import one_if
 from trackerlake.llm.crf import ChainCrf, fit_crf, minimize
 from trackerlake.llm.tables import bounded_sample, chunks, map_texts, whole_text
 from trackerlake.llm.words import Words
@@ -29,6 +30,8 @@ _STEM_LENGTHS = (4, 5, 7)
 _SEQUENCE_WORDS = 32
 # A cue must be this many times as common in toxic documents as in clean ones, with this G statistic.
 _MIN_LIFT, _MIN_G = 10, 12.0
+# A document vouches for a cue with at most this many uses, so that a repetitive one cannot make a cue alone.
+_USES_COUNTED = 4
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -127,11 +130,17 @@ def mark_telling_words(labelled: DataFrame, share: float = 0.02, max_cues: int =
     """
     sizes = dict(labelled.groupBy("toxic").count().collect())
     toxic_total, clean_total = (max(sizes.get(value, 0), 1) for value in (True, False))
-    occurrences = labelled.select("toxic", map_texts(_distinct_cues, "text", "array<bigint>").alias("cues"))
+    counted = map_texts(_counted_cues, "text", "struct<cue: array<bigint>, uses: array<bigint>>")
     counts = (
-        occurrences.select("toxic", F.explode("cues").alias("cue"))
+        labelled.select("toxic", counted.alias("counted"))
+        .select("toxic", F.inline(F.arrays_zip("counted.cue", "counted.uses")))
         .groupBy("cue")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+        .agg(
+            F.count_if("toxic").alias("toxic_documents"),
+            F.sum(F.col("uses") * one_if(F.col("toxic"))).alias("in_toxic"),
+            F.sum(F.col("uses") * one_if(~F.col("toxic"))).alias("in_clean"),
+        )
+        .where(F.col("toxic_documents") > 1)
     )
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
     rate = (in_toxic + in_clean) / (toxic_total + clean_total)
@@ -164,10 +173,12 @@ def _features(words: Words) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(table.view(np.int64).ravel(), table.shape[1])
 
 
-def _distinct_cues(texts: list[str]) -> Iterator[np.ndarray]:
+def _counted_cues(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = Words(texts)
     cues = np.column_stack(_cues(words)).view(np.int64)
-    return (pc.unique(cues[own].ravel()).to_numpy() for own in words.by_text())
+    for own in words.by_text():
+        distinct, uses = np.unique(cues[own], return_counts=True)
+        yield distinct, np.minimum(uses, _USES_COUNTED)
 
 
 def _strongest_words(cues: pa.Array, strengths: pa.Array, share: float, texts: list[str]) -> Iterator[list]:
