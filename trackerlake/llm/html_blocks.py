@@ -34,6 +34,8 @@ _ENDS_OPEN["tr"] = {"td", "th", "tr"}
 _CONTAINER_TAGS = frozenset("article aside body center div footer form header html main nav section td".split())
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names like "has-sidebar" or "tag-cookies" tell a state or a topic, and not what the element is.
+_NOT_A_ROLE = re.compile(r"(?<!\S)(?:(?:category|has|is|no|tag|with|without)[-_]\S*|\w+-(?:closed|enabled|open)(?!\S))")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -43,10 +45,12 @@ class Element:
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
         self.tag, self.parent, self.is_open = tag, parent, True
         names = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES) if attributes else ""
-        words = {word.lower() for word in _NAME_WORD.findall(names)} if tag not in ("html", "body") else set()
+        names = _NOT_A_ROLE.sub("", names) if names and tag not in ("html", "body") else ""
+        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        self.is_header = "header" in words | {tag}
         self.is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-        self.is_landmark = tag in ARTICLE_LANDMARKS or attributes.get("role") in ARTICLE_LANDMARKS
-        self.is_named_article = not ARTICLE_WORDS.isdisjoint(words)
+        self.is_named_article = self.in_named_article = not ARTICLE_WORDS.isdisjoint(words | {tag})
+        self.landmark = None if ARTICLE_LANDMARKS.isdisjoint({tag, attributes.get("role")}) else self
         self.unseen = tag in UNSEEN_TAGS or "hidden" in attributes
         self.unseen |= tag != "body" and bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         self.in_link = tag == "a" and "href" in attributes
@@ -54,13 +58,15 @@ class Element:
         if parent:
             self.unseen |= parent.unseen
             self.in_link |= parent.in_link
+            self.in_named_article |= parent.in_named_article
+            self.landmark = self.landmark or parent.landmark
             self.tags = parent.tags | {tag} if tag in BLOCK_TAGS else parent.tags
             self.block = self if tag in BLOCK_TAGS else parent.block
             self.container = self if tag in _CONTAINER_TAGS else parent.container
         # These are known once the whole page is read.
         self.blocks = self.plain_chars = self.link_chars = 0
-        self.has_title = tag == "h1"
-        self.in_furniture = self.in_landmark = self.in_named_article = self.in_densest = False
+        self.has_title, self.has_article = tag == "h1", self.landmark is self
+        self.in_furniture = self.in_densest = False
 
 
 @dataclass
@@ -84,49 +90,62 @@ class Page(HTMLParser):
         self._pieces, self._link_chars, self._owner = [], 0, None
         # Browsers read marked sections as comments, where this parser may raise an error.
         self.feed(html.removeprefix("﻿").replace("<![", "<!-["))
-        self.close()
+        # What is left over is text, unless the page was cut off inside a tag or a comment.
+        if not self.rawdata.startswith("<"):
+            self.close()
         self._end_block()
         self._sum_up()
         self._find_zones()
 
+    def zone(self, block: Block) -> str:
+        """What the markup says about a block, judged from the container with the most prose."""
+        element = block.element
+        if element.in_furniture:
+            return "furniture"
+        if self._densest.landmark:
+            if element.landmark is self._densest.landmark:
+                return "in_landmark"
+            return "other_landmark" if element.landmark else "beside_landmark"
+        if self._densest.in_named_article:
+            return "in_named" if element.in_named_article else "beside_named"
+        return "unmarked"
+
     def features(self) -> list[list[str]]:
         """For each block: its ancestors' tags and zones, the shape of its text, and that of its container."""
-        body = [block.element for block in self.blocks if not block.element.in_furniture]
-        has_landmark = any(element.in_landmark for element in body)
-        has_named_article = any(element.in_named_article for element in body)
-        title_at = next((at for at, block in enumerate(self.blocks) if "h1" in block.element.tags), 0)
-        described = []
-        for at, block in enumerate(self.blocks):
-            element, group = block.element, _group(block.element)
-            if element.in_furniture:
-                zone = "furniture"
-            elif has_landmark:
-                zone = "in_landmark" if element.in_landmark else "beside_landmark"
-            elif has_named_article:
-                zone = "in_named" if element.in_named_article else "beside_named"
-            else:
-                zone = "unmarked"
+        title_at = next((at for at, block in enumerate(self.blocks) if block.element.block is self._title), 0)
+        dense_at = [at for at, block in enumerate(self.blocks) if block.element.in_densest] or [0]
+        tags_in_densest: Counter[str] = Counter()
+        for block in self.blocks[dense_at[0] : dense_at[-1] + 1]:
+            tags_in_densest[block.element.block.tag] += len(block.text) * (not block.element.in_furniture)
+        usual_tag = max(tags_in_densest, key=tags_in_densest.get, default=None)
+
+        def describe(at: int, block: Block) -> list[str]:
+            element, zone = block.element, self.zone(block)
+            side = "before" if at < dense_at[0] else "after" if at > dense_at[-1] else "in"
+            if zone == "furniture":
+                return [zone]
+            if element.block is self._title:
+                return ["title", f"title_{side}_densest"]
             shapes = [
+                zone,
                 f"tag={element.block.tag}",
-                f"densest={element.in_densest}",
                 f"links={round(3 * block.link_chars / len(block.text))}",
                 f"container_links={_link_thirds(element.container)}",
-                f"own_container={element.container is not self._densest}",
-                f"before_title={at < title_at}",
+                f"length={min(len(block.text).bit_length(), 9) // 2}",
+                *(["usual_tag"] * (element.block.tag == usual_tag)),
+                *(["directly"] * (_group(element) is self._densest)),
+                *(["before_title"] * (at < title_at)),
+                *(["sentence"] * (block.text[-1] in ".!?。")),
             ]
-            described.append(
-                [
-                    zone,
-                    *shapes,
-                    *(f"{zone}&{shape}" for shape in shapes),
-                    *(f"under={tag}" for tag in sorted(element.tags - {"html", "body"})),
-                    f"length={min(len(block.text).bit_length(), 9)}",
-                    f"sentence={block.text[-1] in '.!?。'}",
-                    f"copyright={'©' in block.text}",
-                    f"group_links={_link_thirds(group)}",
-                ]
-            )
-        return described
+            return [
+                f"{side}_densest",
+                *(f"{side}_densest&{shape}" for shape in shapes),
+                *(f"under={tag}" for tag in sorted(element.tags - {"html", "body"})),
+                *(["copyright"] * ("©" in block.text)),
+                zone,
+            ]
+
+        return [describe(at, block) for at, block in enumerate(self.blocks)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -180,34 +199,54 @@ class Page(HTMLParser):
             element.parent.link_chars += element.link_chars
             element.parent.plain_chars += element.plain_chars
             element.parent.has_title |= element.has_title
+            element.parent.has_article |= element.has_article
 
     def _find_zones(self) -> None:
         """Pass each element's role down to its descendants, and find the container with the most prose."""
         root, *others = self._elements
         for element in others:
             parent = element.parent
-            # A wrapper of the whole page may well be a form, or be called "with-sidebar".
-            wraps_page = element.has_title and element.blocks > 2 and 2 * element.plain_chars > root.plain_chars
-            is_own_title = element.tag == "h1" and parent.in_landmark and parent.tag == "header"
+            # A wrapper of the whole page may well be a form, or be called "sidebar-layout".
+            has_most_text = element.blocks > 2 and 2 * element.plain_chars > root.plain_chars
+            if element.tag == "form":
+                wraps_page = element.has_title or element.has_article or has_most_text
+            else:
+                wraps_page = element.has_title and (element.has_article or has_most_text and not element.is_header)
+            is_own_title = element.tag == "h1" and parent.in_named_article and parent.is_header
             element.in_furniture = not is_own_title and (parent.in_furniture or element.is_furniture and not wraps_page)
-            element.in_landmark = parent.in_landmark or element.is_landmark
-            element.in_named_article = parent.in_named_article or element.is_named_article
 
         prose: Counter[Element] = Counter()
         for block in self.blocks:
             if not block.element.in_furniture:
                 prose[_group(block.element)] += len(block.text) - block.link_chars
         self._densest = max(
-            prose, key=lambda group: (group.in_landmark, prose[group] * (4 if group.has_title else 1)), default=None
+            prose, key=lambda group: (group.landmark is not None, prose[group] * _credit(group)), default=None
         )
+        # An article element is one whole, even if one of its sections has most of the prose.
+        landmark = self._densest and self._densest.landmark
+        whole = landmark if landmark and landmark.tag == "article" else self._densest
         for element in self._elements:
-            element.in_densest = element is self._densest or bool(element.parent and element.parent.in_densest)
+            element.in_densest = element is whole or bool(element.parent and element.parent.in_densest)
+
+        # The title is the first top heading in that container, or else the last one before it.
+        self._title = None
+        for element in (block.element for block in self.blocks if not block.element.in_furniture):
+            if element.block.tag == "h1":
+                self._title = element.block
+            if element.in_densest and (element.block is self._title or not whole.has_title):
+                break
+
+
+def _credit(group: Element) -> int:
+    """How many times a container's prose counts, so that a long comment does not outweigh a short article."""
+    return (8 if group.has_title and group.blocks > 1 else 1) * (4 if group.in_named_article else 1)
 
 
 def _group(element: Element) -> Element:
     """The container of a block, or the next one out if it holds nothing else."""
     container = element.container
-    return container.parent.container if container.blocks == 1 and container.parent else container
+    is_mere_paragraph = container.blocks == 1 and container.parent and not container.is_named_article
+    return container.parent.container if is_mere_paragraph else container
 
 
 def _link_thirds(element: Element) -> int:

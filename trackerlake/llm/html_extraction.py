@@ -45,11 +45,11 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2_000) -> ChainCrf:
     """
     sample = bounded_sample(labelled.where(F.col("main_text").isNotNull()), F.col("html"), max_pages)
     sequences = map_rows(_training_sequences, whole_text("html"), whole_text("main_text"), returns=_SEQUENCES)
-    return fit_crf(sample.select(sequences.alias("sequences")).select(F.inline("sequences")), max_pages, ridge=0.3)
+    return fit_crf(sample.select(sequences.alias("sequences")).select(F.inline("sequences")), max_pages, ridge=0.5)
 
 
 def label_by_landmarks(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """Rows of ``html`` and ``main_text``, which is null unless the page has an article or main element."""
+    """Rows of ``html`` and ``main_text``, which is null unless one article or main element stands out."""
     main_text = map_texts(partial(map, _landmark_text), html_column, "string")
     return pages.select(F.col(html_column).alias("html"), main_text.alias("main_text"))
 
@@ -73,8 +73,11 @@ def _main_texts(model: ChainCrf, htmls: list[str]) -> Iterator[str]:
 
 
 def _landmark_text(html: str) -> str | None:
-    blocks = (block for block in Page(html).blocks if block.element.in_landmark and not block.element.in_furniture)
-    return "\n".join(block.text for block in blocks) or None
+    page = Page(html)
+    zones = [page.zone(block) for block in page.blocks]
+    if "in_landmark" not in zones or "other_landmark" in zones:
+        return None
+    return "\n".join(block.text for block, zone in zip(page.blocks, zones) if zone == "in_landmark")
 
 
 def _training_sequences(html: str, main_text: str) -> list[tuple[list, list]]:

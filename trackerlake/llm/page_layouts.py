@@ -53,17 +53,27 @@ class _Layout(random.Random):
         super().__init__(seed)
         self.main_lines: list[str] = []
         self._nameless_share = self.choice((0, 0, 0, 0.3, 1))
+        self._clutter = self.choice((0, 0.5, 1, 1, 1, 1))
         self._paragraph_words = self.choice((4, 40, 80, 150))
 
     def page(self) -> str:
+        if self.random() < 0.05:
+            bare = "".join(self._main("p", self._paragraph_words) for _ in range(self.choice((1, 1, 2, 5))))
+            return self._some(0.3, "menu") + bare + self._some(0.3, "footer")
         before = self._some(0.6, "header", "menu", "notice", "advert")
         column = self._article() + self._some(0.4, "comments", "form", "advert")
+        if self.random() < 0.1:
+            teasers = (_element("article", self._prose(30)) for _ in range(self.randint(1, 3)))
+            column = _element("main", column + _element("section", _element("h2", self._text(3)) + "".join(teasers)))
         sidebar = self._some(0.5, "sidebar")
         columns = self.sample([self._frame("wrapper", column) if self.random() < 0.3 else column, sidebar], 2)
-        body = "".join(columns) if self.random() < 0.9 else "<table><tr><td>{}<td>{}</table>".format(*columns)
+        body = "".join(columns) if self.random() < 0.9 else self._table(*columns)
         body = before + body + self._some(0.2, "menu", "notice") + self._some(0.9, "footer")
         return f"<html><body>{f'<div>{body}</div>' if self.random() < 0.3 else body}</body></html>"
 
+    def _table(self, left: str, right: str) -> str:
+        return f"<table><tr><td>{self._links()}<tr><td>{left}<td>{right}<tr><td>&copy; {self._text(8)}</table>"
+
     def _article(self) -> str:
         opening = self._opening("article")
         tag = "div" if self.random() < 0.1 else "p"
@@ -76,7 +86,12 @@ class _Layout(random.Random):
                 kind = self.choice(("advert", "advert", "sidebar", "form", "menu", "notice"))
                 parts.append(self._furniture(kind, named=kind != "menu"))
         parts += [self._furniture(kind, named=True) for kind in ("comments", "footer") if self.random() < 0.15]
-        return _element(opening, "".join(parts))
+        title_above = parts.pop(0) if parts[0].startswith("<h1") and self.random() < 0.2 else ""
+        if len(parts) > 2 and self.random() < 0.2:
+            cut = self.randrange(1, len(parts))
+            halves = "".join(parts[1:cut]), "".join(parts[cut:])
+            parts[1:] = (_element(self.choice(("div", "section")), half) for half in halves)
+        return title_above + _element(opening, "".join(parts))
 
     def _article_extra(self) -> str:
         outer, inner, count, words = self.choice(
@@ -104,7 +119,8 @@ class _Layout(random.Random):
         return _element(tag, " ".join(words))
 
     def _some(self, chance: float, *kinds: str) -> str:
-        return "".join(self._furniture(kind) for kind in self.sample(kinds, len(kinds)) if self.random() < chance)
+        present = [kind for kind in kinds if self.random() < chance * self._clutter]
+        return "".join(map(self._furniture, self.sample(present, len(present))))
 
     def _furniture(self, kind: str, named: bool = False) -> str:
         opening = self.choice(FRAMES[kind]) if named or kind == "form" else self._opening(kind)
