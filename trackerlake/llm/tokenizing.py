@@ -12,6 +12,8 @@ from trackerlake.llm.tables import chunks
 
 # A task remembers the ids of this many words, in about 40 MB. Further words are encoded as they come.
 _REMEMBERED_WORDS = 1_000_000
+# New words are encoded this many to a text, with a rare word after each that marks its end.
+_WORDS_PER_TEXT, _SEPARATOR = 128, "~"
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -42,6 +44,7 @@ class WordwiseEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        self._separator_ids = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -49,7 +52,21 @@ class WordwiseEncoder:
         split = pc.ascii_split_whitespace(texts)
         # Numbers follow first appearance, so the remembered words keep theirs.
         numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, encode(self._tokenizer, numbered.dictionary[len(self._words) :])])
+        ids = pa.concat_arrays([self._ids, self._encode_words(numbered.dictionary[len(self._words) :])])
         per_word = ids.take(numbered.indices[len(self._words) :])
         self._words, self._ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The tokenizer spends as long on starting a text as on a word, so words share texts where they can."""
+        is_plain = pc.invert(pc.match_substring(words, _SEPARATOR))
+        plain = words.filter(is_plain)
+        cuts = np.append(np.arange(0, len(plain), _WORDS_PER_TEXT), len(plain))
+        marked = pc.binary_join_element_wise(plain, _SEPARATOR, " ")
+        ids = encode(self._tokenizer, pc.binary_join(pa.ListArray.from_arrays(cuts, marked), " ")).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(plain):
+            return encode(self._tokenizer, words)
+        separated = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        both = pa.concat_arrays([encode(self._tokenizer, words.filter(pc.invert(is_plain))), separated])
+        return both.take(pc.rank(is_plain, tiebreaker="first").to_numpy() - 1)
