@@ -110,7 +110,8 @@ def _parts(
     ).distinct()
     # Range partitions cut a long conversation evenly, however its turns are numbered. They are drawn
     # at random, so they are stored before anything relies on them.
-    ranged = materialize(distinct.repartitionByRange("conversation", *order).withColumn("range", F.spark_partition_id()))
+    dealt = distinct.repartitionByRange("conversation", *order)
+    ranged = materialize(dealt.withColumn("range", F.spark_partition_id()))
     in_conversation = BlockedWindow(["conversation"], order, F.col("range"))
     placed = in_conversation.running(ranged.withColumn("place", F.lit(1)), place=F.sum)
     part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")

@@ -89,7 +89,7 @@ class Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces, self._link_chars, self._owner = [], 0, None
         # Browsers read marked sections as comments, where this parser may raise an error.
-        self.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
         # What is left over is text, unless the page was cut off inside a tag or a comment.
         if not self.rawdata.startswith("<"):
             self.close()

@@ -37,7 +37,8 @@ _PLACEHOLDERS = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do e
 
 def starter_pages(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``html`` and its ``main_text``, the same for the same ``seed``."""
-    return spark.createDataFrame([compose_page(seed * count + n) for n in range(count)], "html string, main_text string")
+    pages = [compose_page(seed * count + n) for n in range(count)]
+    return spark.createDataFrame(pages, "html string, main_text string")
 
 
 def compose_page(seed: int) -> tuple[str, str]:

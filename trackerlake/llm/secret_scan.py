@@ -54,7 +54,8 @@ _RANKS = {name: {char: rank for rank, char in enumerate("".join(classes))} for n
 # P-values are rounded up to a grid of this many steps per power of ten, so that a histogram holds them all.
 _GRID_STEPS, _SMALLEST_P = 50, 1e-20
 _SPAN = "start: int, kind_number: int, end: int"
-_FINDINGS = f"struct<known: array<struct<{_SPAN}>>, tokens: array<struct<{_SPAN}, stratum: string, hash: bigint, p: double>>>"
+_TOKEN = f"{_SPAN}, stratum: string, hash: bigint, p: double"
+_FINDINGS = f"struct<known: array<struct<{_SPAN}>>, tokens: array<struct<{_TOKEN}>>>"
 
 
 def scan_secrets(
@@ -90,7 +91,8 @@ def scan_secrets(
 
 def describe_spans(spans: Column) -> Column:
     """Spans as one text, like ``assign:9:21,hex:30:62``."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
 
 
 def clearing_bars(tokens: DataFrame, false_discovery_rate: float) -> dict[str, float]:
