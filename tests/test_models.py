@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import issue, pull_request, raw_rows, rows, run_sql, write_tables
-from trackerlake.models import predictions
+from trackerlake.models import clusters, predictions
 from trackerlake.queries import learning
 from trackerlake.queries.common import SCORE_FROM, current_issues
 from trackerlake.queries.plain_sql import truth
@@ -74,6 +74,12 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     ]
 
 
+def test_no_word_is_left_out_of_the_topic_features(spark):
+    bugs = spark.range(25_000).selectExpr("array(concat('word', id)) AS words")
+    featured = clusters.topic_learner(2).fit(bugs).transform(bugs)
+    assert all(row.features.numNonzeros() == 1 for row in featured.select("features").collect())
+
+
 def test_labels_of_scored_issues_do_not_reach_the_model(spark, sample_dir):
     issues = current_issues(spark, sample_dir, "title", "body", "labels", "is_bug", "created_at")
     flipped = issues.withColumn("is_bug", F.col("is_bug") == F.expr("created_at < TIMESTAMP '2025-05-01 00:00:00Z'"))

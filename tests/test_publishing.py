@@ -5,6 +5,7 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import assert_same_rows, frame, issue, raw_frame, rows
 from trackerlake.operators.calendar import Calendar
@@ -53,15 +54,21 @@ def test_the_weekly_digest_asks_once_and_replaces_only_its_date(spark, tmp_path,
     assert spark.read.text(str(tmp_path / "digests"), wholetext=True).collect()
 
 
-def test_a_large_fleet_is_reported_whole_in_several_volumes(spark, tmp_path, model):
-    answered = write_weekly_digest(*week_tables(spark, 25), str(tmp_path), MONDAY, model, repos_per_volume=10)
-    reports = [json.loads(report) for (report,) in rows(answered.select("json_report"))]
+def test_a_large_fleet_still_gets_one_report_one_call_and_one_file(spark, tmp_path, model, asked):
+    fleet = spark.range(600_000).select(F.lit(LAST_MONDAY), F.col("id").cast("string")).toDF("week_start", "repo")
+    entries = write_weekly_digest(fleet, week_tables(spark, 1)[1], str(tmp_path), MONDAY, lambda text: model(text)[:5])
 
-    reported = [entry["repo"] for report in reports for entry in report["weekly_velocity"]]
-    assert sorted(reported) == sorted(f"a/{n}" for n in range(25))
-    assert all(len(report["bug_hotspots"]) == 1 for report in reports)
-    names = {file.name for file in tmp_path.glob("digests/*.md")}
-    assert names == {"2025-03-17.md", "2025-03-17.2-of-3.md", "2025-03-17.3-of-3.md"}
+    (prompt,) = (file.read_text() for file in asked.iterdir())
+    assert len(json.loads(prompt.partition("JSON data:")[2])["weekly_velocity"]) == 600_000
+    assert [file.name for file in tmp_path.glob("digests/*.md")] == ["2025-03-17.md"]
+    assert rows(entries.groupBy("section").count()) == [("bug_hotspots", 1), ("weekly_velocity", 600_000)]
+
+
+def test_no_step_holds_more_repos_than_allowed_however_many_steps_that_takes(spark, tmp_path):
+    prompts = frame(spark, "repo string, prompt string", [(f"a/{n}", "") for n in range(67)])
+    write_repo_digests(prompts, str(tmp_path), MONDAY, str.upper, repos_per_step=2)
+    steps = spark.read.parquet(str(tmp_path / f"repo_digests/{MONDAY}")).groupBy("batch").count()
+    assert rows(steps.select("count")) == [(1,)] + [(2,)] * 33
 
 
 def test_repo_digests_resume_where_they_stopped(spark, tmp_path, model, asked, stopped_while_writing):

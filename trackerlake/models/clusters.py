@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +16,8 @@ from trackerlake.operators.ordered import top_per_group
 from trackerlake.scratch import materialize, materialize_and_measure
 
 _SEED = 7
-_VOCABULARY_SIZE = 20_000
+# Every word is hashed to one of this many features. Each cluster centre is a dense vector of that length.
+_TOPIC_FEATURES = 1 << 16
 # A title says more about a bug than the boilerplate of its body, so its words count this many times.
 _TITLE_WEIGHT = 3
 
@@ -61,18 +62,18 @@ def bug_topics(issues: DataFrame, as_of: date, topics: int = 12, terms_per_topic
     )
 
     if bugs_with_words:
-        clustered = _topic_learner(topics).fit(bugs.where(has_words)).transform(bugs)
+        clustered = topic_learner(topics).fit(bugs.where(has_words)).transform(bugs)
         bugs = materialize(clustered.select(*bugs.columns, F.when(has_words, F.col("cluster")).alias("topic")))
     else:
         bugs = bugs.withColumn("topic", F.lit(None).cast("int"))
     return _telling_terms(bugs, terms_per_topic).join(_topic_sizes(bugs), "topic", "right")
 
 
-def _topic_learner(topics: int) -> Pipeline:
+def topic_learner(topics: int) -> Pipeline:
     """k-means on TF-IDF vectors of length 1, so that long and short reports of one theme lie together."""
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=_TOPIC_FEATURES),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
             KMeans(k=topics, seed=_SEED, maxIter=15, predictionCol="cluster"),

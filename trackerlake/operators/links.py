@@ -79,11 +79,15 @@ def issue_lead_times(issues: DataFrame, prs: DataFrame) -> DataFrame:
 
 
 def fixed_but_open(issues: DataFrame, prs: DataFrame) -> DataFrame:
-    """The issues still in the state ``open`` although a fix was merged, with the latest such fix."""
+    """The issues still in the state ``open`` although a fix was merged, with the latest such fix.
+
+    A merge before the issue's creation is no fix. If the creation time is unknown, every merge is.
+    """
     fixes = fix_claims(prs).groupBy("repo", "number").agg(F.max(F.struct("merged_at", "pr_id")).alias("fix"))
+    open_issues = issues.where(F.col("state") == "open").withColumnRenamed("issue_number", "number")
     return (
-        join_splittable(issue_reports(issues.where(F.col("state") == "open")), fixes, ["repo", "number"])
-        .where(F.col("fix.merged_at") >= F.col("created_at"))
+        join_splittable(open_issues, fixes, ["repo", "number"])
+        .where(F.col("created_at").isNull() | (F.col("fix.merged_at") >= F.col("created_at")))
         .select("issue_id", "repo", F.col("number").alias("issue_number"), "fix.pr_id", "fix.merged_at")
     )
 

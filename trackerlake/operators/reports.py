@@ -34,25 +34,17 @@ def in_report_week(velocity: DataFrame, as_of: date) -> DataFrame:
     return velocity.where(F.col("week_start") == (F.lit(week) if is_date else midnight(week)))
 
 
-def fleet_report(
-    velocity: DataFrame, hotspots: DataFrame, as_of: date, top: int = TOP_HOTSPOTS, volumes: int = 1
-) -> DataFrame:
-    """The ``json_report`` on the report week's velocity rows and the busiest hotspots of all repos.
-
-    ``velocity`` is any table with a ``week_start``, and all columns of both tables pass through. A
-    report is one value in one task, so a fleet too large for that is dealt by repo into several
-    ``volume``s, numbered from 1, that each repeat the hotspots. Even empty input gives every volume.
+def fleet_report(velocity: DataFrame, hotspots: DataFrame, as_of: date, top: int = TOP_HOTSPOTS) -> DataFrame:
+    """The one ``json_report`` on the report week's velocity rows and the busiest hotspots of all repos.
+
+    ``velocity`` is any table with a ``week_start``, and all columns of both tables pass through.
+    Even empty input gives a report.
     """
-    numbers = velocity.sparkSession.range(1, volumes + 1, numPartitions=1).select(F.col("id").alias("volume"))
-    volume = F.lit(1) if volumes == 1 else F.pmod(F.xxhash64("repo"), F.lit(volumes)) + 1
     entries = stack(
-        numbers,
-        in_report_week(velocity, as_of).select(volume.alias("volume"), _velocity_entry(velocity)),
-        top_hotspots(hotspots, top).select(
-            F.explode(F.sequence(F.lit(1), F.lit(volumes))).alias("volume"), _hotspot_entry(hotspots)
-        ),
+        in_report_week(velocity, as_of).select(_velocity_entry(velocity)),
+        top_hotspots(hotspots, top).select(_hotspot_entry(hotspots)),
     )
-    return entries.groupBy("volume").agg(_json_report())
+    return entries.agg(_json_report())
 
 
 def repo_reports(velocity: DataFrame, hotspots: DataFrame, as_of: date, top: int = TOP_HOTSPOTS) -> DataFrame:
@@ -64,22 +56,10 @@ def repo_reports(velocity: DataFrame, hotspots: DataFrame, as_of: date, top: int
     return entries.where(F.col("repo").isNotNull()).groupBy("repo").agg(_json_report())
 
 
-def report_entries(reports: DataFrame) -> DataFrame:
-    """Read the volumes of a fleet report back into one row per entry, named by its ``section``."""
-    schema = """
-        weekly_velocity array<struct<repo string, issues_closed bigint, prs_merged bigint>>,
-        bug_hotspots array<struct<repo string, label string, opened_30d bigint, closed_30d bigint>>
-    """
-    parsed = reports.select("volume", F.from_json("json_report", schema).alias("report"))
-    velocity = parsed.select(F.lit("weekly_velocity").alias("section"), F.inline("report.weekly_velocity"))
-    hotspots = (
-        parsed.where(F.col("volume") == 1)
-        .select(F.lit("bug_hotspots").alias("section"), F.posexplode("report.bug_hotspots").alias("place", "hotspot"))
-        .select("section", (F.col("place") + 1).alias("hotspot_rank"), "hotspot.*")
-    )
-    return stack(velocity, hotspots).select(
-        "section", "repo", "label", "hotspot_rank", "issues_closed", "prs_merged", "opened_30d", "closed_30d"
-    )
+def report_entries(week: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The rows behind a fleet report, named by their ``section``. The other section's columns are null."""
+    sections = {"weekly_velocity": week, "bug_hotspots": leaders}
+    return stack(*(rows.withColumn("section", F.lit(name)) for name, rows in sections.items()))
 
 
 def with_prompt(reports: DataFrame) -> DataFrame:
@@ -105,6 +85,11 @@ def echo_model(heading: str = "# Digest") -> Model:
     return lambda prompt: f"{heading}\n{prompt}"
 
 
+def receipt_model() -> Model:
+    """A stand-in for running offline on a whole fleet, which only says how long the prompt was."""
+    return lambda prompt: f"# Digest\nNo model was given to answer the prompt of {len(prompt)} characters.\n"
+
+
 def _velocity_entry(velocity: DataFrame) -> Column:
     return F.struct(*velocity.columns).alias("velocity")
 

@@ -115,12 +115,15 @@ def load_audit(raw_issues: DataFrame, raw_prs: DataFrame) -> DataFrame:
     return loads.withColumn("surplus_rows", F.col("raw_rows") - F.col("line_count")).where(F.col("surplus_rows") > 0)
 
 
-def sync_lag(versions: DataFrame, start: date) -> DataFrame:
-    """Tell per repo how many hours an update made from ``start`` on took to be landed for the first time.
+def sync_lag(versions: DataFrame, start: date | None = None) -> DataFrame:
+    """Tell per repo how many hours an update took to be landed for the first time.
 
-    An update later than its own landing is a wrong clock, and is left out.
+    An update later than its own landing is a wrong clock, and is left out. So are those before
+    ``start``, if one is given to keep a first backfill out of the figures.
     """
-    credible = versions.where(F.col("updated_at").between(midnight(start), F.col("landed_at")))
+    credible = versions.where(F.col("updated_at") <= F.col("landed_at"))
+    if start:
+        credible = credible.where(F.col("updated_at") >= midnight(start))
     updates = credible.groupBy("issue_id", "updated_at", "repo").agg(F.min("landed_at").alias("landed_at"))
     return exact_quantiles(
         updates,

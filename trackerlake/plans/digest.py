@@ -6,56 +6,56 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackerlake.operators.reports import Model, fleet_report, in_report_week, summarize, with_prompt
-from trackerlake.scratch import materialize, materialize_and_measure
-from trackerlake.session import task_count
+from trackerlake.functions.numbers import quotient
+from trackerlake.operators.hotspots import top_hotspots
+from trackerlake.operators.ordered import BlockedWindow
+from trackerlake.operators.reports import Model, fleet_report, in_report_week, report_entries, summarize, with_prompt
+from trackerlake.scratch import materialize, materialize_and_measure, scratch_folder, scratch_scope
+from trackerlake.session import run_together, task_count
 from trackerlake.sources import files
 from trackerlake.sources.batches import BatchLog
 
-# About 50 MB of JSON. Set it lower to fit the context of a real model.
-REPOS_PER_VOLUME = 500_000
-# Answers for repos are stored in steps of about this size, but in no more than this many steps.
 REPOS_PER_STEP = 10_000
-MAX_STEPS = 32
 
 
-def write_weekly_digest(
-    velocity: DataFrame,
-    hotspots: DataFrame,
-    root: str,
-    as_of: date,
-    model: Model,
-    repos_per_volume: int = REPOS_PER_VOLUME,
-) -> DataFrame:
-    """Ask ``model`` about the whole fleet and replace ``<root>/digests/<as_of>.md`` with its answer.
+def write_weekly_digest(velocity: DataFrame, hotspots: DataFrame, root: str, as_of: date, model: Model) -> DataFrame:
+    """Ask ``model`` once about the whole fleet, and replace ``<root>/digests/<as_of>.md`` with its answer.
 
-    The model is asked once. Only a fleet of more than ``repos_per_volume`` repos is split, and the
-    further answers are stored as ``<as_of>.2-of-3.md`` and so on. Returns each ``volume`` with its
-    ``json_report``, ``prompt`` and ``digest``.
+    The prompt takes about 100 bytes per repo and exists only in the task that asks. A fleet too
+    large for the model's context is better served by ``write_repo_digests``. Returns the
+    ``report_entries``, which come from the tables and not from the prompt.
     """
-    week, repo_count = materialize_and_measure(in_report_week(velocity, as_of))
-    volumes = max(1, math.ceil(repo_count / repos_per_volume))
-    answered = materialize(summarize(with_prompt(fleet_report(week, hotspots, as_of, volumes=volumes)), model))
-    for volume, digest in answered.select("volume", "digest").toLocalIterator():
-        suffix = "" if volume == 1 else f".{volume}-of-{volumes}"
-        files.replace_text(velocity.sparkSession, f"{root}/digests/{as_of}{suffix}.md", digest)
-    return answered
+    spark = velocity.sparkSession
+    week, leaders = run_together(
+        spark, lambda: materialize(in_report_week(velocity, as_of)), lambda: materialize(top_hotspots(hotspots))
+    )
+    prompt = with_prompt(fleet_report(week, leaders.drop("hotspot_rank"), as_of))
+    ((answer,),) = summarize(prompt, model).select("digest").collect()
+    files.replace_text(spark, f"{root}/digests/{as_of}.md", answer)
+    return report_entries(week, leaders)
 
 
+@scratch_scope()
 def write_repo_digests(
     prompts: DataFrame, root: str, as_of: date, model: Model, repos_per_step: int = REPOS_PER_STEP
 ) -> DataFrame:
     """Store the model's answer to each repo's ``prompt`` under the date, and return that date's digests.
 
-    Repos that have a digest are not asked about again. Answers are stored step by step, so a stop
-    loses only those of the step in progress.
+    Repos that have a digest are not asked about again. Answers are stored in steps of at most
+    ``repos_per_step``, so a stop loses no more than that.
     """
     spark = prompts.sparkSession
     stored = BatchLog(spark, f"{root}/repo_digests/{as_of}", "digest_date date, repo string, digest string")
     pending, count = materialize_and_measure(prompts.join(stored.read(), "repo", "left_anti").select("repo", "prompt"))
-    steps = min(math.ceil(count / repos_per_step), MAX_STEPS)
-    for step in range(steps):
-        share = pending.where(F.pmod(F.xxhash64("repo"), F.lit(steps)) == step)
-        spread = share.repartition(task_count(spark), "repo").sortWithinPartitions("repo")
+
+    in_any_order = BlockedWindow(keys=[], order=["repo"], block=F.pmod(F.xxhash64("repo"), F.lit(task_count(spark))))
+    numbered = in_any_order.running(pending.withColumn("place", F.lit(1)), place=F.sum)
+    by_step = scratch_folder(spark)
+    dealt = numbered.select(*pending.columns, quotient(F.col("place") - 1, repos_per_step).alias("step"))
+    dealt.write.parquet(by_step, partitionBy="step")
+
+    for step in range(math.ceil(count / repos_per_step)):
+        share = spark.read.schema(pending.schema).parquet(f"{by_step}/step={step}")
+        spread = share.repartition(min(task_count(spark), repos_per_step), "repo").sortWithinPartitions("repo")
         stored.append(summarize(spread, model).withColumn("digest_date", F.lit(as_of)))
     return stored.read()

@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from trackerlake.operators import reports
 from trackerlake.operators.cohorts import weekly_issue_cohorts
 from trackerlake.operators.hotspots import HOTSPOT_FIELDS, bug_hotspots
-from trackerlake.operators.reports import Model, echo_model
-from trackerlake.operators.velocity import weekly_velocity
+from trackerlake.operators.reports import Model, echo_model, receipt_model
+from trackerlake.operators.velocity import VELOCITY_COUNTS, weekly_velocity
 from trackerlake.plans import digest, weekly_run
 from trackerlake.queries.common import AS_OF, CALENDAR_START, FETCHED_AS_OF, issue_rows, pr_rows, scratch_warehouse
 from trackerlake.scratch import materialize, scratch_folder
 from trackerlake.sources.warehouse import Warehouse
 
-STAND_IN = echo_model()
+ECHO, RECEIPT = echo_model(), receipt_model()
 
 
 def weekly_digest(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, root: str | None = None, model: Model = STAND_IN
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, root: str | None = None, model: Model = RECEIPT
 ) -> DataFrame:
     """Store a model's digest of last week's velocity and the top hotspots, and list the report's entries."""
     velocity, hotspots = _velocity_and_hotspots(spark, data_dir, as_of)
-    answered = digest.write_weekly_digest(velocity, hotspots, root or scratch_folder(spark), as_of, model)
-    return reports.report_entries(answered)
+    entries = digest.write_weekly_digest(velocity, hotspots, root or scratch_folder(spark), as_of, model)
+    return entries.select("section", "repo", "label", "hotspot_rank", *VELOCITY_COUNTS, "opened_30d", "closed_30d")
 
 
 def digest_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -32,7 +32,7 @@ def digest_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     fields = (*HOTSPOT_FIELDS, "state", "zoned_created_at", "zoned_closed_at")
     issues = materialize(issue_rows(spark, data_dir, *fields).select(*fields))
     zoned = issues.withColumns({name: F.col(f"zoned_{name}") for name in ("created_at", "closed_at")})
-    return reports.fleet_report(weekly_issue_cohorts(zoned), bug_hotspots(issues, as_of), as_of).drop("volume")
+    return reports.fleet_report(weekly_issue_cohorts(zoned), bug_hotspots(issues, as_of), as_of)
 
 
 def digest_prompts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -41,7 +41,7 @@ def digest_prompts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 
 def repo_digests(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, root: str | None = None, model: Model = STAND_IN
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, root: str | None = None, model: Model = ECHO
 ) -> DataFrame:
     """Store a model's answer to every repo's prompt, asking only about repos that have none yet."""
     prompts = digest_prompts(spark, data_dir, as_of)
@@ -53,7 +53,7 @@ def sync_to_digest(
     data_dir: str,
     as_of: date = FETCHED_AS_OF,
     root: str | None = None,
-    model: Model = STAND_IN,
+    model: Model = RECEIPT,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Sync, rebuild the tables from the newest versions, write the digest, and sum up each repo's week."""

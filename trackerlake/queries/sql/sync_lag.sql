@@ -7,7 +7,7 @@ SELECT
 FROM (
     SELECT repo, min(date_sub('hour', updated_at, landed_at)) AS hours
     FROM issue_rows
-    WHERE id IS NOT NULL AND updated_at >= '2025-01-01' AND updated_at <= landed_at
+    WHERE id IS NOT NULL AND updated_at <= landed_at
     GROUP BY repo, id, updated_at
 )
 GROUP BY repo
