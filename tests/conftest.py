@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -66,3 +68,26 @@ def stopped_while_writing(monkeypatch):
             yield
 
     return stopped
+
+
+@pytest.fixture
+def scratch_tables(spark):
+    """Counts the scratch folders that the test has made and not removed so far."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.iterdir())
+    return lambda: len(set(folder.iterdir()) - before)
+
+
+@pytest.fixture
+def bytes_read(spark):
+    """Measures the bytes that Spark reads from files during a call."""
+
+    def so_far() -> int:
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    def during(call) -> int:
+        before = so_far()
+        call()
+        return so_far() - before
+
+    return during

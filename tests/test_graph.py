@@ -4,13 +4,16 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
+from pyarrow.dataset import dataset
+from pyspark.sql import DataFrameWriter
 
 from tests.tables import frame, rows
 from trackerlake.operators.blockers import blocker_reach
-from trackerlake.operators.graph import connected_components, follow_to_roots, shortest_paths
+from trackerlake.operators.graph import connected_components, follow_to_roots, search_from
 from trackerlake.operators.people import maintainer_rank
 
+BLOCKED_ISSUES = "issue_id bigint, repo string, issue_number bigint, state string, blocked_by array<bigint>"
+
 
 def distances(links, source) -> dict:
     """The fewest steps from ``source`` to every other node that it reaches."""
@@ -22,6 +25,17 @@ def distances(links, source) -> dict:
     return found
 
 
+def reach_by_brute_force(issues) -> list[tuple]:
+    """The rows of ``blocker_reach`` for the issues of one repo."""
+    links = [(a[0], b[0]) for a in issues for b in issues if a[2] in b[4] and a is not b]
+    repo, open_ids = issues[0][1], {issue[0] for issue in issues if issue[3] == "open"}
+    return [
+        (i, repo, list(reached.values()).count(1), len(reached), len(open_ids & reached.keys()), max(reached.values()))
+        for i in sorted(open_ids)
+        if (reached := distances(links, i))
+    ]
+
+
 def in_repo(spark, columns: str, pairs):
     return frame(spark, f"repo string, {columns}", [("a/x", *pair) for pair in pairs])
 
@@ -42,15 +56,23 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     assert rows(found.drop("repo")) == [(n, 0) for n in range(1, 200)] + [(n, 500) for n in [*range(501, 600), 999]]
 
 
-def test_shortest_paths_in_a_random_graph_with_a_long_tail(spark):
+def test_searching_from_all_nodes_of_a_random_graph_with_a_long_tail(spark):
     pick = random.Random(4).randrange
-    links = [(pick(40), pick(40)) for _ in range(60)] + [(node, node + 1) for node in range(39, 80)]
-    expected = [(a, b, steps) for a in range(81) for b, steps in distances(links, a).items()]
-    assert rows(shortest_paths(in_repo(spark, "source bigint, target bigint", links)).drop("repo")) == sorted(expected)
+    links = [(pick(60), pick(60)) for _ in range(150)] + [(node, node + 1) for node in range(60, 80)]
+    sources = spark.range(81).selectExpr("'a/x' repo", "id node", "id div 64 block", "shiftleft(1L, int(id % 64)) bits")
+    edges = in_repo(spark, "node bigint, target bigint, length int", [(*link, 1) for link in links])
+    found = [
+        (64 * block + bit, node, steps)
+        for arrivals in search_from(sources, edges)
+        for block, _, node, steps, bits in rows(arrivals)
+        for bit in range(64)
+        if steps and bits >> bit & 1
+    ]
+    assert sorted(found) == sorted((a, b, steps) for a in range(81) for b, steps in distances(links, a).items())
 
 
-@pytest.mark.parametrize("numbers, most_blockers, fold_at", [(60, 2, 1000), (150, 2, 1), (200, 1, 1)])
-def test_blocker_reach_with_shared_numbers_and_cycles(spark, numbers, most_blockers, fold_at):
+@pytest.mark.parametrize("numbers, most_blockers", [(60, 2), (150, 2), (200, 1)])
+def test_blocker_reach_with_shared_numbers_and_cycles(spark, numbers, most_blockers):
     rng = random.Random(numbers)
     issues = [
         (i, "a/x", rng.choice([None, *range(numbers)]), rng.choice(["open", "open", "closed", None]), blocked_by)
@@ -60,25 +82,53 @@ def test_blocker_reach_with_shared_numbers_and_cycles(spark, numbers, most_block
     # A deep tree in which two branches meet again, and a cycle with a tail.
     issues += [(i, "a/x", i, "open", [i - rng.randint(1, 3)] if i != 1020 else [1015, 1019]) for i in range(1000, 1060)]
     issues += [(i, "a/x", i, "open", [i - 1 if i != 2000 else 2004]) for i in range(2000, 2010)]
-    links = [(a[0], b[0]) for a in issues for b in issues if a[2] in b[4] and a is not b]
-    open_ids = {issue[0] for issue in issues if issue[3] == "open"}
+    assert rows(blocker_reach(frame(spark, BLOCKED_ISSUES, issues))) == reach_by_brute_force(issues)
+
+
+def test_blocker_reach_in_many_small_repos_of_runs_and_loops(spark):
+    rng = random.Random(7)
+
+    def small_repo(first_id: int) -> list[tuple]:
+        size = rng.randint(1, 9)
+        numbers = [*range(size), *rng.choices([None, *range(size)], k=rng.randrange(4))]
+        waits = [{((n or 0) - 1) % size, *rng.choices(range(size), k=rng.random() < 0.2)} for n in numbers]
+        return [
+            (first_id + i, str(first_id), n, rng.choice(["open", "open", "closed"]), [*blockers][rng.random() < 0.07 :])
+            for i, (n, blockers) in enumerate(zip(numbers, waits))
+        ]
+
+    repos = [small_repo(20 * number) for number in range(1500)]
+    found = blocker_reach(frame(spark, BLOCKED_ISSUES, [issue for issues in repos for issue in issues]))
+    assert rows(found) == [row for issues in repos for row in reach_by_brute_force(issues)]
+
+
+def test_a_long_chain_a_chain_into_a_merge_and_a_long_cycle_take_linear_space(spark, monkeypatch):
+    n = 20_000
+    chain = [(i, [i - 1]) for i in range(n)]
+    shapes = {
+        "chain": chain,
+        "cycle": [(0, [n - 1]), *chain[1:]],
+        "merge": [*chain, (n, [n - 1]), (n + 1, [n - 1]), (n + 2, [n, n + 1])],
+    }
+    issues = [(i, repo, i, "open", blockers) for repo, shape in shapes.items() for i, blockers in shape]
     expected = [
-        (i, "a/x", list(reached.values()).count(1), len(reached), len(open_ids & reached.keys()), max(reached.values()))
-        for i in sorted(open_ids)
-        if (reached := distances(links, i))
+        *((i, "chain", 1, *[n - 1 - i] * 3) for i in range(n - 1)),
+        *((i, "cycle", 1, *[n - 1] * 3) for i in range(n)),
+        *((i, "merge", 1 + (i == n - 1), n + 2 - i, n + 2 - i, n + 1 - i) for i in range(n)),
+        *((i, "merge", 1, 1, 1, 1) for i in (n, n + 1)),
     ]
-    schema = "issue_id bigint, repo string, issue_number bigint, state string, blocked_by array<bigint>"
-    assert rows(blocker_reach(frame(spark, schema, issues), fold_at)) == expected
+    table_sizes, write = [], DataFrameWriter.parquet
 
+    def write_and_count(writer, path):
+        write(writer, path)
+        table_sizes.append(dataset(path).count_rows())
 
-def test_a_very_long_chain_of_blockers_is_not_traced_pair_by_pair(spark):
-    n = 20_000
-    chain = spark.range(n).select("id", F.lit("a/x"), "id", F.lit("open"), F.array(F.col("id") - 1))
-    found = blocker_reach(chain.toDF("issue_id", "repo", "issue_number", "state", "blocked_by"))
-    assert rows(found) == [(i, "a/x", 1, n - 1 - i, n - 1 - i, n - 1 - i) for i in range(n - 1)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    assert rows(blocker_reach(frame(spark, BLOCKED_ISSUES, issues))) == sorted(expected)
+    assert max(table_sizes) <= len(issues) and len(table_sizes) < 80
 
 
-def test_maintainer_rank_is_weighted_pagerank(spark):
+def test_maintainer_rank_is_weighted_pagerank(spark, scratch_tables):
     rng = random.Random(5)
     issues = [(rng.choice([None, "bot", "bot", *"abcde"]), rng.choice([None, *"cdefgA"])) for _ in range(80)]
     weights = Counter((author, assignee) for author, assignee in issues if author and assignee and author != assignee)
@@ -94,3 +144,4 @@ def test_maintainer_rank_is_weighted_pagerank(spark):
         }
     found = maintainer_rank(frame(spark, "author string, assignee string", issues))
     assert rows(found) == [(login, pytest.approx(scores[login], rel=1e-9), received[login]) for login in people]
+    assert scratch_tables() == 2

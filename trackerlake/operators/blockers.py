@@ -4,30 +4,34 @@ Tracing every blocker to every issue that it reaches would be quadratic, so the
 
 - Issues that share a number are one node, and numbers that block nothing are no nodes at all.
 - The issues that wait for the same numbers are one counted *queue*.
-- If paths turn out to be long, all that is a chain or tree is folded: its totals are simply added up.
-  Paths are then traced only in the *tangled* rest, where branches meet again and must not count twice.
+- All that is a tree is folded: its totals are simply added up.
+- A *run* of numbers with one way in and one way out becomes one long edge, wherever it lies. A simple
+  cycle is a run from its smallest number back to that number.
+- Only the *junctions* that are left are searched, 64 at a time as bit sets, and only totals are kept.
 
-The *reach* of a queue or number is five columns: the issues that it holds up ``directly``, all such
-``issues``, the ``open`` ones, the ``depth`` of the farthest, and how many are that far (``deepest``).
+Trees and runs take a number of passes logarithmic in their length. The search takes one pass for
+each distance at which junctions lie from each other.
+
+The *reach* of a queue or number is four columns: the ``issues`` that it holds up, the ``open`` ones,
+the ``depth`` of the farthest, and how many are that far (``deepest``). A *return* is a number's way
+back to the queue in which one of its own issues waits, at ``own_depth``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackerlake.functions.numbers import one_if
 from trackerlake.functions.rows import several_rows
-from trackerlake.operators.graph import shortest_paths
+from trackerlake.operators.graph import search_from
 from trackerlake.operators.joins import join_splittable, stack
-from trackerlake.scratch import materialize, materialize_and_measure
-
-_REACH = ("directly", "issues", "open", "depth", "deepest")
+from trackerlake.scratch import keep, materialize, materialize_and_measure, release, scratch_scope
 
+_REACH = ("issues", "open", "depth", "deepest")
 
-def blocker_reach(issues: DataFrame, fold_at: int = 32) -> DataFrame:
-    """Count the issues that each open issue holds up, directly and through chains of any length.
 
-    Trees are folded once a path has ``fold_at`` steps. That affects the cost only, not the result.
-    """
+@scratch_scope()
+def blocker_reach(issues: DataFrame) -> DataFrame:
+    """Count the issues that each open issue holds up, directly and through chains of any length."""
     issues = materialize(
         issues.dropna(subset=["repo"]).select(
             "issue_id",
@@ -37,51 +41,66 @@ def blocker_reach(issues: DataFrame, fold_at: int = 32) -> DataFrame:
             F.sort_array("blocked_by").alias("queue"),
         )
     )
-    reached = materialize(_queues_reached(issues.where(F.size("queue") > 0), fold_at))
-    by_number = _added_up(_seen_from_above(reached, F.col("steps")))
+    waiting = issues.where(F.size("queue") > 0)
+    mentions = waiting.select("repo", F.explode("queue").alias("source"), F.col("number").alias("target"))
+    blocking = materialize(mentions.groupBy("repo", F.col("source").alias("number")).count())
+    parts, returns = _reach_in_parts(waiting, mentions, blocking.drop("count"))
+    by_number = _added_up(parts).join(blocking, ["repo", "number"])
 
     # An issue on a cycle stands in a queue that its own number reaches, and must not count itself.
-    own_queue = ["repo", "number", "queue"]
-    own_depth = F.col("steps") + 1
+    own_depth = F.col("own_depth")
     is_alone_at_the_end = (own_depth == F.col("depth")) & (F.col("deepest") == 1)
-    return (
+    reach = (
         join_splittable(issues.where("is_open"), by_number, ["repo", "number"])
-        .join(reached.select(*own_queue, "steps"), own_queue, "left")
+        .join(returns, ["repo", "number", "queue"], "left")
         .select(
             "issue_id",
             "repo",
-            (F.col("directly") - one_if(own_depth == 1)).alias("blocks_directly"),
+            (F.col("count") - one_if(own_depth == 1)).alias("blocks_directly"),
             (F.col("issues") - one_if(own_depth.isNotNull())).alias("blocks_total"),
             (F.col("open") - one_if(own_depth.isNotNull())).alias("blocks_open"),
-            (F.col("depth") - one_if(is_alone_at_the_end)).alias("depth"),
+            (F.col("depth") - one_if(is_alone_at_the_end)).cast("int").alias("depth"),
         )
-        .where(F.col("blocks_directly") > 0)
     )
+    return keep(materialize(reach.where(F.col("blocks_directly") > 0)))
 
 
-def _queues_reached(waiting: DataFrame, fold_at: int) -> DataFrame:
-    """For each blocking ``number``: the queues that it reaches, their reach, and the ``steps`` in between."""
+def _reach_in_parts(waiting: DataFrame, mentions: DataFrame, blocking: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parts that add up to each blocking number's reach, and the returns."""
     queues = (
         waiting.groupBy("repo", "queue")
         .agg(F.count("*").alias("issues"), F.count_if("is_open").alias("open"))
-        .withColumns({"directly": F.col("issues"), "depth": F.lit(1), "deepest": F.col("issues")})
+        .withColumns({"depth": F.lit(1), "deepest": F.col("issues")})
     )
-    mentions = waiting.select("repo", F.explode("queue").alias("source"), F.col("number").alias("target"))
-    blocking = mentions.select("repo", F.col("source").alias("target")).distinct()
-    links = join_splittable(mentions, blocking, ["repo", "target"], "left_semi")
-
-    paths = shortest_paths(links, give_up_at=fold_at)
-    if paths is None:
-        queues, links = _without_trees(materialize(queues), materialize(links.distinct()))
-        paths = shortest_paths(links)
+    links = mentions.join(blocking.withColumnRenamed("number", "target"), ["repo", "target"], "left_semi").distinct()
+    queues, links = map(materialize, _without_trees(materialize(queues), materialize(links)))
+    runs = _runs(queues, links)
 
-    to_itself = blocking.withColumns({"source": F.col("target"), "steps": F.lit(0)})
-    return (
-        stack(to_itself, paths)
-        .join(queues.withColumn("target", F.explode("queue")), ["repo", "target"])
-        .groupBy("repo", F.col("source").alias("number"), "queue", *_REACH)
-        .agg(F.min("steps").alias("steps"))
+    # A run is entered only from its head, so its issues count as that junction's.
+    leaving_junctions = links.join(runs.select("repo", F.col("number").alias("source")), ["repo", "source"], "anti")
+    ways = materialize(leaving_junctions.join(runs.withColumnRenamed("number", "target"), ["repo", "target"], "left"))
+    entered = ways.dropna(subset=["end"]).withColumnRenamed("source", "head")
+    # In the search, a number is the same node as the queue that waits for it alone. A queue that
+    # waits for several lies one step beyond each, and makes up for that step in its depth.
+    is_shared = F.size("queue") > 1
+    loads = stack(
+        queues.withColumns({"node": F.col("queue"), "depth": F.col("depth") - one_if(is_shared)}),
+        entered.withColumns({"node": F.array("head"), "depth": F.col("steps") + 1}),
     )
+    edges = stack(
+        ways.withColumn("target", F.array(F.coalesce("end", "target"))),
+        queues.where(is_shared).select("repo", F.explode("queue").alias("source"), F.col("queue").alias("target")),
+    ).select("repo", F.array("source").alias("node"), "target", (F.zeroifnull("steps") + 1).alias("length"))
+    ways_back = stack(
+        waiting.select("repo", "number", F.col("queue").alias("node")),
+        entered.select("repo", F.col("end").alias("number"), F.array("head").alias("node")),
+    )
+    junctions = blocking.join(runs, ["repo", "number"], "left_anti")
+    parts, distances = _search(junctions, edges, loads.select("repo", "node", *_REACH), ways_back)
+
+    run_parts, run_returns = _reach_from_runs(runs, entered, links, queues, parts, distances)
+    returns = distances.withColumnRenamed("node", "queue").withColumn("own_depth", F.col("steps") + one_if(~is_shared))
+    return stack(parts, run_parts), stack(returns.drop("steps"), run_returns)
 
 
 def _without_trees(queues: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,9 +129,11 @@ def _trees(queues: DataFrame, links: DataFrame) -> DataFrame:
     )
     own_queues = queues.withColumn("number", F.explode("queue")).withColumn("tangled", F.size("queue") > 1)
 
-    parts, levels, climbing_before = stack(own_queues, link_ends), 1, None
+    parts = last_pass = stack(own_queues, link_ends)
+    levels, climbing_before = 1, None
     while True:
         numbers, climbing = materialize_and_measure(_added_up(parts, "ancestor", "tangled"), F.count("ancestor"))
+        release(last_pass)
         if climbing in (0, climbing_before):
             return numbers.where(F.col("ancestor").isNull() & ~F.col("tangled"))
 
@@ -123,21 +144,140 @@ def _trees(queues: DataFrame, links: DataFrame) -> DataFrame:
             climbers.withColumnRenamed("ancestor", "via").join(next_ancestors, ["repo", "via"]),
             _seen_from_above(climbers, F.lit(levels)).drop("number").withColumnRenamed("ancestor", "number"),
         )
-        levels, climbing_before = 2 * levels, climbing
+        last_pass, levels, climbing_before = numbers, 2 * levels, climbing
+
+
+def _runs(queues: DataFrame, links: DataFrame) -> DataFrame:
+    """For each number on a run: the junction at its ``end``, the ``steps`` to it, and the issues on the way.
+
+    ``last`` is the number before the end. It names the run, and its queue holds the ``deepest`` issues.
+    """
+    link_ends = links.select(
+        "repo",
+        several_rows(("number", "end", "ways_in"), (F.col("source"), F.col("target"), 0), (F.col("target"), None, 1)),
+    )
+    passing = (
+        stack(link_ends, queues.withColumn("number", F.explode("queue")))
+        .groupBy("repo", "number")
+        .agg(
+            ((F.count("end") == 1) & (F.sum("ways_in") <= 1) & (F.max(F.array_size("queue")) == 1)).alias("passes"),
+            *(F.max(name).alias(name) for name in ("end", "issues", "open", "deepest")),
+        )
+    )
+    first_steps = {"steps": F.lit(1).cast("bigint"), "last": F.col("number"), "smallest": F.col("number")}
+    passing = materialize(passing.where("passes").drop("passes").withColumns(first_steps))
+    followed = _followed(passing)
+    on_opened_cycles = followed.where(~F.col("ended") & (F.col("number") != F.col("smallest")))
+    reopened = _followed(passing.join(on_opened_cycles, ["repo", "number"], "left_semi"))
+    return stack(followed.where("ended"), reopened).select(*passing.columns).drop("smallest")
+
+
+def _followed(stretches: DataFrame) -> DataFrame:
+    """Double every stretch until it has ``ended`` at a junction, or knows the ``smallest`` number of its cycle."""
+    summed, replaced = ("steps", "issues", "open"), ("end", "last", "deepest")
+    ended = F.coalesce("onward.ended", F.lit(True))
+    doubled = {
+        **{name: F.col(name) + F.zeroifnull(f"onward.{name}") for name in summed},
+        **{name: F.coalesce(f"onward.{name}", name) for name in replaced},
+        "smallest": F.least("smallest", "onward.smallest"),
+        "ended": ended,
+        "learned": ended | (F.col("onward.smallest") < F.col("smallest")),
+    }
+    stretches, unfinished = materialize_and_measure(stretches.withColumn("ended", F.lit(False)))
+    while unfinished:
+        known, last_pass = stretches.drop("learned"), stretches
+        onward = known.select("repo", F.col("number").alias("end"), F.struct("*").alias("onward"))
+        moved = known.where(~F.col("ended")).join(onward, ["repo", "end"], "left").withColumns(doubled).drop("onward")
+        goes_on = F.bool_or("learned") & ~F.bool_and("ended")
+        stretches, unfinished = materialize_and_measure(stack(known.where("ended"), moved), goes_on)
+        release(last_pass)
+    return stretches
+
+
+def _search(junctions: DataFrame, edges: DataFrame, loads: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add up the ``loads`` of the nodes that each junction reaches, and find its ``steps`` to the nodes ``asked``.
+
+    A junction's two deepest levels are parts of their own, and all others are one part without a depth.
+    """
+    numbered = junctions.sortWithinPartitions("repo", "number").withColumn("id", F.monotonically_increasing_id())
+    sources = materialize(numbered).withColumns(
+        {"block": F.shiftright("id", 6), "bit": F.pmod("id", F.lit(64)).cast("int"), "node": F.array("number")}
+    )
+    edges, loads = materialize(edges), materialize(loads)
+    asked = materialize(asked.join(sources.drop("node"), ["repo", "number"]).distinct())
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("bits", bit) == 1)
+    level = F.row_number().over(Window.partitionBy("block", "bit").orderBy(F.desc("depth")))
+
+    levels = distances = ()
+    for arrivals in search_from(sources.withColumn("bits", F.expr("shiftleft(1L, bit)")), edges):
+        reached = _seen_from_above(arrivals.join(loads, ["repo", "node"]), F.col("steps"))
+        every_level = _by_depth(stack(*levels, reached.withColumn("bit", F.explode(set_bits))), "block", "bit")
+        two_levels = _by_depth(every_level.withColumn("depth", F.when(level <= 2, F.col("depth"))), "block", "bit")
+        answered = arrivals.join(asked, ["block", "repo", "node"]).where(F.getbit("bits", "bit") == 1)
+        all_answers = stack(*distances, answered.select("repo", "number", "node", "steps"))
+        outdated, levels, distances = (*levels, *distances), [materialize(two_levels)], [materialize(all_answers)]
+        release(*outdated)
+    if not levels:
+        nothing = sources.join(loads, ["repo", "node"]).withColumn("steps", F.lit(0))
+        return nothing.select("repo", "number", *_REACH), nothing.select("repo", "number", "node", "steps")
+    return materialize(levels[0].join(sources, ["block", "bit"]).select("repo", "number", *_REACH)), distances[0]
+
+
+def _reach_from_runs(
+    runs: DataFrame, entered: DataFrame, links: DataFrame, queues: DataFrame, parts: DataFrame, distances: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The parts of the numbers on runs, from those of the junctions, and the returns that lead over runs.
+
+    Such a number reaches the rest of its run and all that the end of the run reaches. If the end
+    leads back to the head, it has counted the whole run already. Then only the depth needs mending:
+    coming round, the number gets as far as the queue before it, and not to the last one of the run.
+    """
+    from_the_end = runs.select("repo", "number", "end", "steps").join(
+        parts.withColumnRenamed("number", "end"), ["repo", "end"]
+    )
+    loops = (
+        entered.withColumn("node", F.array("head"))
+        .join(distances.withColumnsRenamed({"number": "end", "steps": "steps_back"}), ["repo", "end", "node"])
+        .select("repo", "last", "end", (F.col("steps_back") + F.col("steps") + 1).alias("own_depth"))
+    )
+    queue_before = links.select("repo", F.col("target").alias("number"), F.array("source").alias("queue"))
+    queues_on_runs = runs.select("repo", F.array("number").alias("queue")).join(queues, ["repo", "queue"])
+    looping = materialize(
+        runs.join(loops, ["repo", "last", "end"])
+        .join(queue_before, ["repo", "number"])
+        .join(queues_on_runs.select("repo", "queue", F.col("issues").alias("reached_last")), ["repo", "queue"], "left")
+    )
+    mended = several_rows(
+        ("depth", "deepest"),
+        (F.col("own_depth") + F.col("steps"), -F.col("deepest")),
+        (F.col("own_depth"), F.col("reached_last")),
+    )
+    run_parts = stack(
+        _seen_from_above(from_the_end, F.col("steps")),
+        runs.join(looping, ["repo", "number"], "left_anti").withColumn("depth", F.col("steps")),
+        looping.select("repo", "number", mended),
+    )
+    returns = stack(looping, loops.withColumns({"number": F.col("end"), "queue": F.array("last")}))
+    return run_parts.select("repo", "number", *_REACH), returns.select("repo", "number", "queue", "own_depth")
 
 
 def _seen_from_above(reach: DataFrame, steps: Column) -> DataFrame:
     """A reach as it counts for a number that lies ``steps`` links higher."""
-    return reach.withColumns({"depth": F.col("depth") + steps, "directly": F.col("directly") * one_if(steps == 0)})
+    return reach.withColumn("depth", F.col("depth") + steps)
+
+
+def _by_depth(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys, "depth").agg(*(F.sum(name).alias(name) for name in ("issues", "open", "deepest")))
 
 
 def _added_up(parts: DataFrame, *carried: str) -> DataFrame:
-    """Add up the disjoint parts of each number's reach, and keep the greatest of each ``carried`` column."""
-    sums = [F.sum(name).alias(name) for name in ("directly", "issues", "open")]
+    """Add up the parts of each number's reach, and keep the greatest of each ``carried`` column."""
+    sums = [F.sum(name).alias(name) for name in ("issues", "open")]
     greatest = [F.max(name).alias(name) for name in carried]
+    depth = F.when(F.col("deepest") > 0, F.col("depth"))
     return (
         parts.groupBy("repo", "number", "depth")
         .agg(*sums, *greatest, F.sum("deepest").alias("deepest"))
         .groupBy("repo", "number")
-        .agg(*sums, *greatest, F.max("depth").alias("depth"), F.max_by("deepest", "depth").alias("deepest"))
+        .agg(*sums, *greatest, F.max(depth).alias("depth"), F.max_by("deepest", depth).alias("deepest"))
     )

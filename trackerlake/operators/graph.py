@@ -5,16 +5,17 @@ split where it is skewed, or an aggregation that is combined before the shuffle.
 to shared scratch space, so a lost executor costs that pass only.
 """
 
-import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackerlake.operators.joins import stack
+from trackerlake.operators.joins import join_splittable, stack
 from trackerlake.scratch import keep, materialize, materialize_and_measure, release, scratch_scope
 
 # A pass over chains makes this many jumps, which quadruples the distance covered.
 _JUMPS_PER_PASS = 3
+_PASSES_PER_REPORT = 16
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -61,26 +62,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return keep(materialize(members))
 
 
-def shortest_paths(links: DataFrame, give_up_at: float = math.inf) -> DataFrame | None:
-    """The fewest ``steps`` from each node to each that it reaches by (``repo``, ``source``, ``target``).
+def search_from(sources: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
+    """Find the shortest distances from many nodes at once, without storing a row per pair.
 
-    With all paths of up to n steps known, a pass extends only those of exactly n steps, which
-    doubles n. Along a chain every path is then built once. Returns None instead of extending paths
-    of ``give_up_at`` steps or more.
+    ``sources`` gives each start (``repo``, ``node``) a ``block`` and one of its 64 ``bits``, and an edge
+    leads from ``node`` to ``target`` with a positive ``length``. In each pass, every block advances
+    to its next distance. A node remembers one bit set per block: the sources that have been there.
+
+    Yields, for a few passes at a time, the ``bits`` of each ``block`` that first arrived at a ``node``
+    after ``steps``. These rows are removed when the search goes on, so reduce them to totals first.
     """
-    leads_away = F.col("source") != F.col("target")
-    reach = 1
-    paths, at_reach = materialize_and_measure(links.where(leads_away).distinct().withColumn("steps", F.lit(reach)))
-    while at_reach:
-        if reach >= give_up_at:
-            return None
-        frontier = paths.where(F.col("steps") == reach).select("repo", "source", F.col("target").alias("via"))
-        onward = paths.select("repo", F.col("source").alias("via"), "target", (F.col("steps") + reach).alias("steps"))
-        longer = frontier.join(onward, ["repo", "via"]).where(leads_away).drop("via")
-        shortest = stack(paths, longer).groupBy("repo", "source", "target").agg(F.min("steps").alias("steps"))
-        reach *= 2
-        paths, at_reach = materialize_and_measure(shortest, F.count_if(F.col("steps") == reach))
-    return paths
+    place = ["block", "repo", "node"]
+    pending = sources.select(*place, "bits", F.lit(0).cast("bigint").alias("due"))
+    visited = pending.select(*place, F.col("bits").alias("seen")).limit(0)
+    is_arrival = F.col("due").isNull() & (F.col("bits") != 0)
+    passes = []
+    while True:
+        state, size = materialize_and_measure(
+            stack(visited, pending)
+            .transform(join_splittable, pending.groupBy("block").agg(F.min("due").alias("steps")), ["block"])
+            .groupBy(*place, "steps", F.nullif("due", "steps").alias("due"))
+            .agg(*(F.zeroifnull(F.bit_or(name)).alias(name) for name in ("seen", "bits")))
+            .withColumn("bits", F.expr("bits & ~seen"))
+        )
+        if passes and (not size or len(passes) == _PASSES_PER_REPORT):
+            yield stack(*passes).where(is_arrival).select(*place, "steps", "bits")
+            release(*passes)
+            passes = []
+        if not size:
+            return release(state)
+        passes.append(state)
+        visited = state.where(F.col("due").isNull()).select(*place, F.expr("seen | bits").alias("seen"))
+        onward = state.where(is_arrival).join(edges, ["repo", "node"])
+        onward = onward.withColumns({"node": F.col("target"), "due": F.col("steps") + F.col("length")})
+        pending = stack(state.dropna(subset=["due"]), onward).select(*place, "bits", "due")
 
 
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
