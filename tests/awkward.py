@@ -29,6 +29,10 @@ BAD_TIMES = [
 ]
 BAD_INTEGERS = [None, "7", "+7", "007", " 7", "7\n", "٧", 2.5, "2.5", True, [7], -3, 0, 2**63 - 1, 2**63, 70_000]
 BAD_TEXTS = [None, 12, False, {"a": 1}, ["open"], "[Bug] x", '{"a":1}', 'line\nbreak\t"\\/', "CLOSED", " open"]
+FRAGILE_NUMBERS = [
+    *("12.50", "-0", "-0.0", "1234567.123456789012", "0.1234567890123456789", "12345678901234567890.5", "12345678.5"),
+    "1" * 50,
+]
 NOT_OBJECTS = [None, "", "null", "[]", '"moved"', "7", '{"id":1', '{"id":1} x', '{"id":1},{"id":2}', "{'id':1}"]
 BAD_LINES = ['{"record":{"id":1}}', "[1,2]", "cut off", '{"payload":{"id":1}} x', '{"payload":1}{"payload":2}', "\f"]
 ODD_LINES = ["", " \t\r", '{"payload":null}', '{"payload":"{\\"id\\":1}"}', '{"x":1,"payload":{"id":3}}\r']
@@ -94,6 +98,9 @@ class _Maker:
             "closed_at": self.pick([None, self.time()]),
             "milestone": self.pick([None, {"id": 9, "title": "nested", "pull_request": {}}]),
         }
+        if record["milestone"]:
+            number = record["number"] % 3 if isinstance(record["number"], int) else record["number"]
+            record["milestone"] = record["milestone"] | {"number": number, "title": record["title"]}
         name = self.mostly({"full_name": repo}, [None, {"full_name": "big/repo"}, {"full_name": []}, "text"], 0.2)
         if kind == "issues":
             odd_labels = [None, "bug", {"id": 1}, {"name": 5}, {"name": ["bug"]}]

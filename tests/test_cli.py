@@ -41,6 +41,12 @@ def test_from_pages_to_digests(spark, tmp_path, data_dir):
     main(["query", "repo_scorecard", "--data", root[1], "--as-of", "2025-03-10", "--output", str(tmp_path / "out")])
     assert rows(spark.read.parquet(str(tmp_path / "out")).select("closed_30d", "merged_30d")) == [(1, 1)]
 
+    main(["analyse", *tables, "--as-of", "2025-03-10"])
+    from_stored = ["--data", root[1], "--stored", "--namespace", "from_cli", "--output", str(tmp_path / "again")]
+    main(["query", "repo_scorecard", "--as-of", "2025-03-10", *from_stored])
+    for folder in ("out", "again"):
+        assert_same_rows(spark.read.parquet(str(tmp_path / folder)), spark.table("from_cli.repo_scorecard"))
+
 
 def test_folders_of_files_are_synced_and_loaded(spark, tmp_path, data_dir):
     contents = {
@@ -55,12 +61,15 @@ def test_folders_of_files_are_synced_and_loaded(spark, tmp_path, data_dir):
 
     def raw_rows_after(command, option, folder, root):
         main([command, "--data", data_dir, option, str(tmp_path / folder), "--root", str(tmp_path / root)])
-        return rows(RawTables(spark, str(tmp_path / root)).read_both().drop("landed_at"))
+        found = rows(RawTables(spark, str(tmp_path / root)).read_both().drop("landed_at"))
+        return [(*origin, json.loads(payload), kind) for *origin, payload, kind in found]
 
     synced = raw_rows_after("sync", "--page-files", "pages", "synced")
     assert len(synced) == 2
     assert raw_rows_after("load", "--landing-zone", "synced/landing", "replayed") == synced
     assert raw_rows_after("load", "--flat-landing", "flat", "loaded") == synced
+    assert raw_rows_after("replay", "--flat-landing", "flat", "rebuilt") == synced
+    assert raw_rows_after("ingest", "--landing-zone", "synced/landing", "streamed") == synced
 
 
 def test_the_whole_chain_can_be_run_again(spark, tmp_path, data_dir):

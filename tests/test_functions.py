@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import NOT_OBJECTS
+from tests.awkward import FRAGILE_NUMBERS, NOT_OBJECTS
 from tests.tables import assert_same_rows, at, frame, issue, rows
 from trackerlake.functions import envelopes, times
 from trackerlake.functions.fields import Field, integer_field, list_field, time_field
@@ -40,8 +40,11 @@ def test_text_is_a_scalar_as_written(spark):
         "12345678.5": "12345678.5",
         "0.0001": "0.0001",
         "100000000000000000000": "100000000000000000000",
+        **{number: number for number in FRAGILE_NUMBERS},
+        '[12.50], "w": "x\\": 1.50,", "x": -0': None,
+        '"x\\": 1.50,", "w": [-0, 1.50]': 'x": 1.50,',
         "true": "true",
-        **dict.fromkeys(["null", '{"a":1}', "{}", '["a"]', "[]", "NaN"]),
+        **dict.fromkeys(["null", '{"a":1}', "{}", '["a"]', "[]", "NaN", "01.5", "1.5.5", "1.", "-.5"]),
     }
     check(spark, reading(Field("v")), cases)
 
@@ -164,5 +167,12 @@ def test_closing_mentions_follow_a_phrase_and_one_space(spark):
 
 def test_an_envelope_is_one_line_and_gives_its_payload_back(spark):
     payloads = ['{"b":1,"a":[null,"x\\ny"]}', '"{\\"id\\":1}"', "[1]", "7", "null"]
-    cases = {**{payload: payload for payload in payloads}, '{\r\n "a": 1\n}': '{"a":1}', None: "null"}
+    cases = {**{payload: payload for payload in payloads}, '{\r\n "a": 1\n}': '{   "a": 1 }', None: "null"}
     check(spark, lambda payload: envelopes.line_payload(F.split(envelopes.wrap_payload(payload), "\n")[0]), cases)
+
+
+def test_a_payload_keeps_its_numbers_in_any_envelope(spark):
+    record = f'{{"a":[{",".join(FRAGILE_NUMBERS)},7,-12],"b":"{"x:1.50, " * 50_000}"}}'
+    wrappers = ['{"payload": %s}', '{"payload":%s}\r', ' { "x": 0.10, "payload" : %s }', '{"payload":%s,"x":{}}']
+    cases = {**{envelope % record: record for envelope in wrappers}, '{"payload": 1.50}x': None, "": None}
+    check(spark, envelopes.line_payload, cases)

@@ -1,20 +1,26 @@
 """Syncing, the landing zone and loading, checked by what they leave on disk."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.awkward import FRAGILE_NUMBERS
 from tests.tables import assert_same_rows, at, enveloped, frame, issue, pull_request, rows
 from trackerlake.operators.landed import file_lines
 from trackerlake.operators.pages import read_issue_pages
 from trackerlake.operators.versions import current_issues
 from trackerlake.plans.load import load_files, load_new_files
+from trackerlake.plans.replay import replay_landing
 from trackerlake.plans.sync import harvest, sync_repos
 from trackerlake.schemas import FILES_SCHEMA, ISSUES, PAGES_SCHEMA, PRS, REQUESTS_SCHEMA
+from trackerlake.sources import landing
 from trackerlake.sources.inputs import read_page_files
 from trackerlake.sources.landing import LandingZone, read_flat_landing
 from trackerlake.sources.raw import RawTables
+from trackerlake.sources.strays import SkippedFilesWarning
 
 NOW = at("2025-03-10 12:00")
 
@@ -29,11 +35,15 @@ def fetched(spark, *syncs):
     return frame(spark, REQUESTS_SCHEMA, [(*sync[:2], None, NOW) for sync in syncs]), replies(2), replies(3)
 
 
-def landed_records(zone: Path, key: str) -> list[list[dict]]:
-    """The lines in each folder whose name begins with ``key``."""
-    folders = [sorted(folder.glob("part-*")) for folder in zone.glob(f"files/*/key={key}-*")]
-    contents = [b"".join(part.read_bytes() for part in parts) for parts in folders]
-    return [[json.loads(line) for line in content.split(b"\n") if line] for content in contents]
+def landed_records(spark, zone: Path, repo: str, kind: str) -> list[list[dict]]:
+    """The lines under each key of a repo and kind, found through the index without Spark."""
+
+    def lines(entry) -> list[bytes]:
+        parts = sorted(zone.glob(f"lines/run={entry.run}/shard={entry.shard}/part=*/part-*"))
+        return b"".join(part.read_bytes() for part in parts).split(b"\n")[entry.first_line :][: entry.line_count]
+
+    entries = LandingZone(spark, str(zone)).files().collect()
+    return [list(map(json.loads, lines(entry))) for entry in entries if (entry.repo, entry.kind) == (repo, kind)]
 
 
 def payloads(raw: RawTables, kind: str) -> list[tuple]:
@@ -56,8 +66,8 @@ def test_sync_lands_and_appends_exactly_the_records_kept(spark, tmp_path):
     raw = RawTables(spark, str(tmp_path))
     assert payloads(raw, ISSUES) == [(1, line, "a/x", record) for line, record in enumerate(kept, 1)]
     assert payloads(raw, PRS) == [(1, 1, "a/x", old_pr), (1, 2, "a/x", old_pr)]
-    assert landed_records(tmp_path / "landing", "a_x-issues") == [[{"payload": record} for record in kept]]
-    assert landed_records(tmp_path / "landing", "a_failed") == []
+    assert landed_records(spark, tmp_path / "landing", "a/x", ISSUES) == [[{"payload": record} for record in kept]]
+    assert landed_records(spark, tmp_path / "landing", "a/failed", ISSUES) == []
 
     replayed = RawTables(spark, str(tmp_path / "replayed"))
     load_files(LandingZone(spark, str(tmp_path / "landing")).lines(), replayed)
@@ -76,7 +86,64 @@ def test_landing_a_key_again_replaces_it_and_no_other(spark, tmp_path):
         ("a/b_c", 2, "a_b_c/issues/2025-03-10.jsonl", 1),
         ("a_b/c", 3, "a_b_c/issues/2025-03-10.jsonl", 0),
     ]
-    assert sorted(landed_records(tmp_path, "a_b_c-issues"), key=len) == [[], [{"payload": issue(2)}]]
+    assert landed_records(spark, tmp_path, "a_b/c", ISSUES) == [[]]
+    assert landed_records(spark, tmp_path, "a/b_c", ISSUES) == [[{"payload": issue(2)}]]
+
+
+def test_a_landing_that_stops_replaces_no_key(spark, tmp_path, stopped_while_writing):
+    zone = LandingZone(spark, str(tmp_path))
+    harvest(*fetched(spark, (1, "a/x", [[issue(1)]], []))).land(zone)
+    later = harvest(*fetched(spark, (2, "a/x", [[issue(2)]], [])))
+    with stopped_while_writing("index"):
+        later.land(zone)
+    assert landed_records(spark, tmp_path, "a/x", ISSUES) == [[{"payload": issue(1)}]]
+    later.land(zone)
+    assert landed_records(spark, tmp_path, "a/x", ISSUES) == [[{"payload": issue(2)}]]
+
+
+def test_many_keys_share_few_files_and_a_long_key_spans_several(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "LINES_PER_PART", 200)
+    syncs = [(n, f"a/{n}", [], [[pull_request(k) for k in range(n % 3 if n else 900)]]) for n in range(1000)]
+    got, zone = harvest(*fetched(spark, *syncs)), LandingZone(spark, str(tmp_path / "zone"))
+    got.land(zone)
+    assert len(list(tmp_path.glob("zone/lines/**/part-*"))) < 20
+
+    raw = RawTables(spark, str(tmp_path))
+    load_files(zone.lines(zone.files().where("sync_id % 5 = 0")), raw)
+    assert_same_rows(raw.read_both(), got.records.where("sync_id % 5 = 0").select(*raw.read_both().columns))
+
+
+def test_numbers_survive_page_landing_and_raw_table_as_written(spark, tmp_path):
+    page = f'[{{"id": 1, "sizes": [{", ".join(FRAGILE_NUMBERS)}], "title": "1.50"}}]'
+    requests, no_pages, _ = fetched(spark, (1, "a/x", [], []))
+    sync_repos(requests, no_pages, frame(spark, PAGES_SCHEMA, [(1, 1, 1, NOW, 200, page)]), str(tmp_path))
+    load_files(LandingZone(spark, str(tmp_path / "landing")).lines(), RawTables(spark, str(tmp_path)))
+
+    as_written = partial(json.loads, parse_int=lambda digits: [digits], parse_float=lambda digits: [digits])
+    stored = RawTables(spark, str(tmp_path)).read(PRS).collect()
+    assert [as_written(row.payload) for row in stored] == as_written(page) * 2
+
+
+def test_a_load_scans_the_landed_files_once(spark, tmp_path):
+    scans = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda content: scans.add(1) or content)
+    files = frame(spark, FILES_SCHEMA, [(1, kind, "a/x", "tag", NOW, enveloped([{}])) for kind in (ISSUES, PRS)])
+    load_files(file_lines(files.withColumn("content", counting("content"))), RawTables(spark, str(tmp_path)))
+    assert scans.value == 2
+
+
+def test_a_replay_recovers_the_last_file_of_each_flat_name_and_can_be_repeated(spark, tmp_path):
+    contents = {
+        1: ("a_b/c", enveloped([issue(1), issue(2), issue(2), issue(2, updated_at=None)])),
+        2: ("a/b_c", enveloped([issue(1), None])),
+        3: ("a/x", enveloped([issue(1), issue(3)]) + "\ncut off, made up for the test"),
+    }
+    files = frame(spark, FILES_SCHEMA, [(n, ISSUES, repo, "tag", NOW, text) for n, (repo, text) in contents.items()])
+    for _ in range(2):
+        report = replay_landing(file_lines(files), str(tmp_path)).drop("kind", "repo", "landing_key")
+        assert rows(report) == [(1, "overwritten", 0, 4, 2), (2, "recovered", 2, 0, 0), (3, "rejected", 0, 3, 1)]
+    with pytest.raises(ValueError, match="new root"):
+        replay_landing(file_lines(files.where("sync_id = 1")), str(tmp_path))
 
 
 def test_a_folder_of_page_files_reads_like_the_table(spark, tmp_path):
@@ -87,7 +154,8 @@ def test_a_folder_of_page_files_reads_like_the_table(spark, tmp_path):
     (tmp_path / "7" / "notes.txt").write_text("not a page")
 
     requests, table, _ = fetched(spark, (7, "a/x", pages, []))
-    from_files = read_issue_pages(read_page_files(spark, str(tmp_path)), requests)
+    with pytest.warns(SkippedFilesWarning, match="Skipping 1 .*notes.txt"):
+        from_files = read_issue_pages(read_page_files(spark, str(tmp_path)), requests)
     assert from_files.count() == 3
     assert_same_rows(from_files, read_issue_pages(table, requests))
 
@@ -104,7 +172,9 @@ def test_flat_files_are_numbered_across_splits_and_rejected_whole(spark, tmp_pat
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     requests = frame(small_splits, REQUESTS_SCHEMA, [(1, "a/x+ y", None, at("2025-03-10")), (2, "a/x+ y", "", NOW)])
     raw = RawTables(small_splits, str(tmp_path))
-    checked = load_files(read_flat_landing(str(tmp_path / "flat"), requests), raw)
+    (tmp_path / "flat" / "a_x+ y" / ISSUES / "never-requested.jsonl").write_text(enveloped(records))
+    with pytest.warns(SkippedFilesWarning, match="Skipping 1 .*never-requested"):
+        checked = load_files(read_flat_landing(str(tmp_path / "flat"), requests), raw)
 
     assert rows(checked.select("kind", "line_count", "first_bad_line")) == [(ISSUES, 200, None), (PRS, 201, 201)]
     assert payloads(raw, ISSUES) == [(2, line, "a/x+ y", record) for line, record in enumerate(records, 2)]

@@ -1,13 +1,15 @@
 """Stored tables: replacing, appending, merging, and stops in between."""
 
 import os
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.tables import frame, rows
-from trackerlake.scratch import materialize, scratch_folder
+from tests.tables import at, frame, rows
+from trackerlake.scratch import keep, materialize, release, scratch_folder, scratch_scope
 from trackerlake.sources.batches import BatchLog, KeyedTable
 from trackerlake.sources.warehouse import Warehouse
 
@@ -19,10 +21,33 @@ def test_a_table_is_replaced_and_found_again_by_another_catalog(spark, tmp_path)
     warehouse = Warehouse(spark, "replacing", location)
     warehouse.replace("t", frame(spark, SCHEMA, [("a", 1), ("b", 2)]))
     warehouse.replace("t", frame(spark, SCHEMA, [("c", 3)]))
-    assert rows(spark.table("replacing.t")) == rows(spark.read.parquet(f"{location}/t")) == [("c", 3)]
+    assert rows(spark.table("replacing.t")) == [("c", 3)]
     assert rows(Warehouse(spark, "elsewhere", location).table("t")) == [("c", 3)]
 
 
+def test_a_task_that_fails_in_mid_write_leaves_the_old_table(spark, tmp_path):
+    warehouse = Warehouse(spark, "failing", str(tmp_path))
+    begun_earlier = warehouse.replace("t", spark.range(3))
+    with pytest.raises(Exception, match="stopped by the test"):
+        fault = F.when(F.col("id") == 90_000, F.raise_error("stopped by the test")).otherwise(F.col("id"))
+        warehouse.replace("t", spark.range(100_000).select(fault.alias("id")))
+    reader = Warehouse(spark, "reader", str(tmp_path))
+    assert rows(spark.table("failing.t")) == rows(reader.table("t")) == [*zip(range(3))]
+
+    warehouse.replace("t", frame(spark, SCHEMA, [("other columns", 1)]))
+    assert rows(spark.table("failing.t")) == rows(reader.table("t")) == [("other columns", 1)]
+    assert begun_earlier.count() == 3
+
+
+def test_a_monthly_table_skips_earlier_months_and_may_be_empty(spark, tmp_path):
+    times = [None, at("2025-02-28 23:59"), at("2025-03-01"), at("2031-01-01")]
+    warehouse = Warehouse(spark, "monthly", str(tmp_path))
+    assert rows(warehouse.replace("issues", frame(spark, "created_at timestamp", [*zip(times)]))) == [*zip(times)]
+    assert rows(warehouse.table("issues", from_month_of=date(2025, 3, 31))) == [*zip(times[2:])]
+    warehouse.replace("issues", frame(spark, "created_at timestamp", []))
+    assert Warehouse(spark, "monthly_reader", str(tmp_path)).table("issues").dtypes == [("created_at", "timestamp")]
+
+
 def test_files_left_by_a_stopped_run_do_not_block_a_table(spark, tmp_path):
     frame(spark, SCHEMA, [("left over", 0)]).write.parquet(str(tmp_path / "t"))
     warehouse = Warehouse(spark, "after_a_stop", str(tmp_path))
@@ -31,7 +56,7 @@ def test_files_left_by_a_stopped_run_do_not_block_a_table(spark, tmp_path):
 
 def test_a_relative_location_starts_at_the_working_folder(spark, tmp_path):
     Warehouse(spark, "relative", os.path.relpath(tmp_path)).replace("t", spark.range(1))
-    assert (tmp_path / "t" / "_SUCCESS").exists()
+    assert len(list(tmp_path.glob("t/*/_SUCCESS"))) == 1
 
 
 def test_a_namespace_is_not_silently_used_at_another_location(spark, tmp_path):
@@ -57,11 +82,11 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path, stopped_whi
     assert rows(log.read()) == [("a", 1), ("a", 1)]
 
 
-def test_only_unseen_keys_are_appended(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), SCHEMA)
-    log.append_unseen(frame(spark, SCHEMA, [(None, 1), ("a", 1), ("a", 1)]), 0, ["key"])
-    assert rows(log.append_unseen(frame(spark, SCHEMA, [(None, 2), ("a", 2), ("b", 2)]), 1, ["key"])) == [("b", 2)]
-    assert rows(log.read()) == [(None, 1), ("a", 1), ("b", 2)]
+def test_only_unseen_keys_are_inserted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.insert_unseen(frame(spark, SCHEMA, [(None, 1), ("a", 1), ("a", 1)]), 0)
+    assert rows(table.insert_unseen(frame(spark, SCHEMA, [(None, 2), ("a", 2), ("b", 2)]), 1)) == [("b", 2)]
+    assert rows(table.read()) == [(None, 1), ("a", 1), ("b", 2)]
 
 
 def test_a_keyed_table_behaves_like_a_dict_across_full_copies(spark, tmp_path):
@@ -81,6 +106,17 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_only_own_scratch_tables_are_removed_and_kept_ones_outlast_their_scope(spark, tmp_path, scratch_tables):
+    spark.range(2).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    with scratch_scope():
+        with scratch_scope():
+            kept = keep(materialize(materialize(given)))
+        release(given, kept.select("id"))
+        assert (given.count(), kept.count(), scratch_tables()) == (2, 2, 1)
+    assert scratch_tables() == 0
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

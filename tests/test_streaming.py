@@ -3,11 +3,28 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.tables import assert_same_rows, issue, pull_request, raw_rows, rows, run_sql, write_tables
-from trackerlake.queries import streams
+from tests.tables import (
+    assert_same_rows,
+    at,
+    enveloped,
+    frame,
+    issue,
+    pull_request,
+    raw_rows,
+    rows,
+    run_sql,
+    write_tables,
+)
+from trackerlake.operators.versions import current_issues
+from trackerlake.queries import ingestion, streams
 from trackerlake.queries.plain_sql import statements, truth
+from trackerlake.schemas import ISSUES, REQUESTS_SCHEMA
+from trackerlake.sources.landing import stream_flat_landing
+from trackerlake.sources.raw import RawTables
+from trackerlake.streaming.ingest import ingest_files
 
 # Each stream, and the table that it writes last. A stop there leaves its other tables a step ahead.
 LAST_TABLES = {
@@ -75,3 +92,46 @@ def test_a_renamed_repo_does_not_announce_its_fixes_again(deliver):
     deliver(streams.stream_fix_links, **fix_in("a/old"))
     links = deliver(streams.stream_fix_links, **fix_in("a/new"))
     assert rows(links.select("issue_id", "pr_id", "lead_hours")) == [(1, 2, 1440)]
+
+
+def test_a_small_delivery_reads_a_small_part_of_the_stored_rows(spark, tmp_path, deliver, bytes_read, scratch_tables):
+    record = F.to_json(F.struct("id", F.sha2(F.col("id").cast("string"), 512).alias("title")))
+    history = spark.range(400_000).select("id", F.lit(1), record).toDF("sync_id", "line_no", "payload")
+    history.write.parquet(str(tmp_path / "in/raw_issues.parquet"))
+    deliver(streams.stream_current_issues)
+    stored_bytes = sum(part.stat().st_size for part in tmp_path.glob("out/live_issues/**/*.parquet"))
+
+    late = raw_rows([issue(5), issue(399_000), issue(500_000)], sync_id=500_000)
+    assert bytes_read(lambda: deliver(streams.stream_current_issues, raw_issues=late)) < stored_bytes / 5
+    assert rows(deliver(streams.stream_current_issues).select("repo", "issues")) == [(None, 399_998), ("a/x", 3)]
+    assert scratch_tables() == 0
+
+
+def test_a_stream_follows_the_finished_loads_of_a_sync_on_the_same_root(
+    spark, tmp_path, awkward_dir, stopped_while_writing
+):
+    root = str(tmp_path)
+    ingestion.sync_repos(spark, awkward_dir, root)
+    with stopped_while_writing("ledger"):
+        ingestion.replay_landing(spark, awkward_dir, str(tmp_path / "unfinished"))
+    (tmp_path / "unfinished/raw_issues/batch=1").rename(tmp_path / "raw_issues/batch=2")
+
+    synced = current_issues(RawTables(spark, root).read(ISSUES), "repo").groupBy("repo").count()
+    assert_same_rows(streams.stream_current_issues(spark, root, root).select("repo", "issues"), synced)
+
+
+def test_a_folder_of_json_lines_is_watched(spark, tmp_path):
+    requests = frame(spark, REQUESTS_SCHEMA, [(n, f"a/{n}", None, at("2025-03-10")) for n in (1, 2)])
+    for n in (1, 2, 2):
+        (tmp_path / f"flat/a_{n}/issues").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"flat/a_{n}/issues/2025-03-10.jsonl").write_text(enveloped([issue(n)] * 2))
+        raw = ingest_files(stream_flat_landing(str(tmp_path / "flat"), requests), str(tmp_path / "lake"))
+    assert rows(raw.read(ISSUES).select("sync_id", "line_no")) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_the_chain_from_sync_to_status_survives_a_stop_and_a_rerun(spark, tmp_path, awkward_dir, stopped_while_writing):
+    with stopped_while_writing("index"):
+        streams.stream_sync_to_status(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        status = streams.stream_sync_to_status(spark, awkward_dir, str(tmp_path), deliveries_end=())
+        assert_same_rows(status, run_sql(awkward_dir, statements()["stream_sync_to_status"]))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackerlake.operators.landed import file_lines
-from trackerlake.operators.reports import echo_model, repo_reports, with_prompt
+from trackerlake.operators.reports import echo_model, receipt_model, repo_reports, with_prompt
 from trackerlake.operators.versions import RECENCY
-from trackerlake.plans import digest, load, refresh, sync
+from trackerlake.plans import analyses, digest, load, refresh, replay, sync
 from trackerlake.queries import (
     audits,
     bugs,
@@ -28,10 +28,11 @@ from trackerlake.queries import (
 from trackerlake.queries.common import CALENDAR_START
 from trackerlake.schemas import ISSUES, KINDS, PRS
 from trackerlake.session import build_session
-from trackerlake.sources.inputs import read_input, read_page_files
-from trackerlake.sources.landing import LandingZone, read_flat_landing
+from trackerlake.sources.inputs import read_input, read_page_files, stream_input
+from trackerlake.sources.landing import LandingZone, read_flat_landing, stream_flat_landing
 from trackerlake.sources.raw import RawTables
 from trackerlake.sources.warehouse import Warehouse
+from trackerlake.streaming import ingest
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -67,14 +68,25 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the landed files that are not loaded yet."""
+    checked = load.load_new_files(_landed_lines(spark, args), RawTables(spark, args.root))
+    checked.groupBy("kind", (F.col("bad_lines") == 0).alias("loaded")).count().show()
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Do the same as a stream, which reads only the files that have arrived since its last run."""
     if args.landing_zone:
-        lines = LandingZone(spark, args.landing_zone).lines()
+        ingest.ingest_zone(LandingZone(spark, args.landing_zone), args.root)
     elif args.flat_landing:
-        lines = read_flat_landing(args.flat_landing, read_input(spark, args.data, "sync_requests"))
+        requests = read_input(spark, args.data, "sync_requests")
+        ingest.ingest_files(stream_flat_landing(args.flat_landing, requests), args.root)
     else:
-        lines = file_lines(read_input(spark, args.data, "landing_files"))
-    checked = load.load_new_files(lines, RawTables(spark, args.root))
-    checked.groupBy("kind", (F.col("bad_lines") == 0).alias("loaded")).count().show()
+        ingest.ingest_files(stream_input(spark, args.data, "landing_files"), args.root)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the raw tables in a new root from the files that survive under flat names."""
+    report = replay.replay_landing(_landed_lines(spark, args), args.root)
+    report.groupBy("kind", "status").sum("rows_recovered", "lines_lost", "versions_lost").show()
 
 
 def _aggregate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,14 +102,22 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.table_totals(warehouse).show(truncate=False)
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the typed tables of current records, and the analysis tables built from them."""
+    raw, warehouse = RawTables(spark, args.root), _warehouse(spark, args)
+    analyses.store_current_records(warehouse, raw.read(ISSUES), raw.read(PRS))
+    analyses.store_analyses(warehouse, args.start, args.as_of)
+
+
 def _digest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ask a model about the refreshed tables and store its answer."""
     warehouse = _warehouse(spark, args)
     tables = warehouse.table("weekly_velocity"), warehouse.table("bug_hotspots")
     if args.per_repo:
-        digest.write_repo_digests(with_prompt(repo_reports(*tables, args.as_of)), args.root, args.as_of, args.model)
+        prompts = with_prompt(repo_reports(*tables, args.as_of))
+        digest.write_repo_digests(prompts, args.root, args.as_of, args.model or echo_model())
     else:
-        digest.write_weekly_digest(*tables, args.root, args.as_of, args.model)
+        digest.write_weekly_digest(*tables, args.root, args.as_of, args.model or receipt_model())
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,14 +131,25 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
             del options["root"]
     if unknown := options.keys() - accepted:
         raise SystemExit(f"{args.name} does not take: {', '.join(sorted(unknown))}")
+    if args.stored and "source" not in accepted:
+        raise SystemExit(f"{args.name} needs more than the stored current records.")
 
-    result = query(spark, args.data, **options)
+    source = Warehouse(spark, args.namespace, f"{args.data}/tables") if args.stored else args.data
+    result = query(spark, source, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=60)
 
 
+def _landed_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.landing_zone:
+        return LandingZone(spark, args.landing_zone).lines()
+    if args.flat_landing:
+        return read_flat_landing(args.flat_landing, read_input(spark, args.data, "sync_requests"))
+    return file_lines(read_input(spark, args.data, "landing_files"))
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, f"{args.root}/tables")
 
@@ -143,18 +174,20 @@ def _parser() -> argparse.ArgumentParser:
     syncing = command(_sync, data, root)
     syncing.add_argument("--page-files", metavar="FOLDER", help="read FOLDER/<kind>/<sync id>/page-<n>.json instead")
 
-    loading = command(_load, data, root).add_mutually_exclusive_group()
-    loading.add_argument("--landing-zone", metavar="FOLDER", help="read the landing folder of a sync instead")
-    loading.add_argument("--flat-landing", metavar="FOLDER", help="read FOLDER/<owner_name>/<kind>/<tag>.jsonl instead")
+    for run in (_load, _ingest, _replay):
+        landed = command(run, data, root).add_mutually_exclusive_group()
+        landed.add_argument("--landing-zone", metavar="FOLDER", help="read the landing folder of a sync instead")
+        landed.add_argument("--flat-landing", metavar="FOLDER", help="read FOLDER/<owner_name>/<kind>/<tag>.jsonl")
 
     command(_aggregate, root, namespace)
 
-    refreshing = command(_refresh, root, namespace, day)
-    refreshing.add_argument("--start", type=date.fromisoformat, default=CALENDAR_START, help="the first backlog day")
+    refreshing, analysing = (command(run, root, namespace, day) for run in (_refresh, _analyse))
+    for dated in (refreshing, analysing):
+        dated.add_argument("--start", type=date.fromisoformat, default=CALENDAR_START, help="the first calendar day")
     refreshing.add_argument("--newest-only", action="store_true", help="count each record once, not each raw row")
 
     digesting = command(_digest, root, namespace, day)
-    digesting.add_argument("--model", type=pkgutil.resolve_name, default=echo_model(), help="as module:function")
+    digesting.add_argument("--model", type=pkgutil.resolve_name, help="as module:function")
     digesting.add_argument("--per-repo", action="store_true", help="one digest for each repo, not for the fleet")
 
     querying = command(_query, data, namespace)
@@ -162,5 +195,6 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--start", type=date.fromisoformat, help="the first day to report on")
     querying.add_argument("--as-of", type=date.fromisoformat, help="the day to report as of")
     querying.add_argument("--root", help="keep what the query stores in this folder")
+    querying.add_argument("--stored", action="store_true", help="--data is a root; read what analyse stored there")
     querying.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser

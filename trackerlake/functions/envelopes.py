@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackerlake.functions.json_values import parse_strictly
+from trackerlake.functions.json_values import parse_strictly, quote_numbers, unseal_numbers
 from trackerlake.schemas import ENVELOPE_JSON
 
 
@@ -24,14 +24,14 @@ def line_record(line: Column) -> Column:
 
 
 def line_payload(line: Column) -> Column:
-    """The JSON text of a sound line's record.
+    """The JSON text of a line's record, with its numbers as written. Null if the line is blank or bad.
 
-    The usual line, with an object in it, is copied token by token, which is fast and keeps the
-    order of keys. That way would strip the quotes of a string, so other lines go through a VARIANT.
+    The usual line has nothing but the envelope around one value, which is cut off as text. Any other
+    is parsed whole and its record written anew.
     """
-    holds_object = line.rlike(r'\A\s*\{\s*"payload"\s*:\s*\{')
-    copied = F.from_json(line, "payload string")["payload"]
-    return F.when(holds_object, copied).otherwise(F.to_json(line_record(line)))
+    inside = F.regexp_extract(line, r'(?s)\A\{"payload": ?(.*)\}\r?\z', 1)
+    rewritten = unseal_numbers(line_record(quote_numbers(line, sealed=True)))
+    return F.when(parse_strictly(inside).isNotNull(), inside).otherwise(rewritten)
 
 
 def flat_landing_key(kind: Column) -> Column:

@@ -21,6 +21,11 @@ MICROSECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 _SEAL = secrets.randbits(63)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# Spark would respell a fraction, an exponent, minus zero and an integer of over 38 digits.
+_FRAGILE_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-?[1-9]\d{38,}+|-0)(?=\s*+[,\]}])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Walks from the last match over whole strings and other tokens to the next such number.
+_UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRAGILE_NUMBER})[\d.eE+-]++)*+)({_FRAGILE_NUMBER})'
 # Spark's names for the JSON types. All others are numbers.
 _JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
@@ -39,6 +44,26 @@ def parse_strictly(text: Column | str, data_type: str = "variant") -> Column:
     return _let(parsed, unseal)
 
 
+def quote_numbers(text: Column | str, sealed: bool = False) -> Column:
+    """Turn the numbers inside JSON text that parsing would respell, like ``12.50``, into strings.
+
+    Malformed text stays malformed. If they are ``sealed``, ``unseal_numbers`` can turn them back.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_SEAL if sealed else ""}$2"')
+    # Most texts have no such number, and this scan is much faster than the walk.
+    return F.when(text.rlike(rf"[:,\[]\s*+{_FRAGILE_NUMBER}"), quoted).otherwise(text)
+
+
+def unseal_numbers(value: Column) -> Column:
+    """The JSON text of a VARIANT that was parsed with sealed numbers, with each number as first written."""
+
+    def restore(text: Column) -> Column:
+        return F.when(text.contains(str(_SEAL)), F.regexp_replace(text, f'"{_SEAL}([^"]+)"', "$1")).otherwise(text)
+
+    return _let(F.to_json(value), restore)
+
+
 @dataclass(frozen=True)
 class TextReader:
     """Reads the texts at ``paths`` of a JSON object into a struct whose fields are named by them.
@@ -64,10 +89,10 @@ class TextReader:
             return F.when(parsed["fault"].isNull() & (end["_seal"] == _SEAL), self._unless_in_doubt(record))
 
         at_once = _let(F.from_json(sealed, schema, _STRICT), unseal)
-        return F.coalesce(at_once, _let(parse_strictly(text), self._path_by_path))
+        return F.coalesce(at_once, _let(parse_strictly(quote_numbers(text)), self._path_by_path))
 
     def from_variant(self, value: Column | str) -> Column:
-        """Read a value that has been parsed already. Null unless it is an object."""
+        """Read a value that has been parsed already, best after ``quote_numbers``. Null unless it is an object."""
         record = F.try_variant_get(value, "$", f"struct<{_schema_of(self.paths)}>")
         return F.coalesce(_let(record, self._unless_in_doubt), self._path_by_path(value))
 
@@ -120,8 +145,8 @@ def _text_at(value: Column | str, path: str) -> Column:
 
 
 def _may_not_be_a_string(text: Column) -> Column:
-    """Whether a text is what Spark gives for an object, an array or a long fraction in place of a string."""
-    return text.rlike(r"(?s)\A(?:\{.*\}|\[.*\]|-?\d\.\d+E-?\d+)\z")
+    """Whether a text is what Spark gives for an object, an array or a respelled number in place of a string."""
+    return text.rlike(r'(?s)\A(?:\{.*\}|\[.*\]|-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z')
 
 
 def _schema_of(paths: Sequence[str]) -> str:

@@ -1,12 +1,12 @@
-"""How many issues were open, per day, per label, by age and as it was known at the time."""
+"""How much work was open: per day, label and milestone, by age, and as it was known at the time."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackerlake.functions.lifecycle import first_open_day, is_open_on
-from trackerlake.functions.numbers import one_if
+from trackerlake.functions.numbers import one_if, quotient_up
 from trackerlake.functions.rows import several_rows
 from trackerlake.functions.times import midnight, utc_day, whole_days, within_days
 from trackerlake.operators.calendar import Calendar, running_levels, sum_over_spans
@@ -23,27 +23,14 @@ def daily_issue_backlog(issues: DataFrame, start: date, as_of: date) -> DataFram
     An issue is open on a date if it existed when the date began and was not closed by its end.
     Older issues carry in. Each issue yields at most four changes, however long the calendar is.
     """
-    calendar = Calendar(start, as_of)
-    days = issues.select(
-        "repo",
-        utc_day("created_at").alias("created"),
-        calendar.on_or_after(first_open_day()).alias("first_open"),
-        utc_day("closed_at").alias("closed"),
-    )
-    was_open = one_if(F.col("closed").isNull() | (F.col("first_open") < F.col("closed")))
-    # The change by nothing on the first day gives every repo the whole calendar.
-    changes = days.select(
-        "repo",
-        several_rows(
-            ("day", "opened_today", "closed_today", "open_issues"),
-            (start, 0, 0, 0),
-            (F.col("created"), 1, 0, 0),
-            (F.col("first_open"), 0, 0, was_open),
-            (F.col("closed"), 0, 1, -was_open),
-        ),
-    )
-    counts = running_levels(changes, ["repo"], calendar, levels=["open_issues"], flows=["opened_today", "closed_today"])
-    return counts.withColumnRenamed("day", "date")
+    return _daily_backlog(issues, Calendar(start, as_of), "open_issues", closed_today=F.lit(True))
+
+
+def daily_pr_backlog(prs: DataFrame, start: date, as_of: date) -> DataFrame:
+    """The same for pull requests, which end with their merge or else are abandoned when they are closed."""
+    ended = prs.withColumn("closed_at", F.coalesce("merged_at", "closed_at"))
+    is_merged = F.col("merged_at").isNotNull()
+    return _daily_backlog(ended, Calendar(start, as_of), "open_prs", merged_today=is_merged, abandoned_today=~is_merged)
 
 
 def label_backlog_weekly(issues: DataFrame, start: date, as_of: date) -> DataFrame:
@@ -110,3 +97,49 @@ def backlog_aging(issues: DataFrame, as_of: date, stale_after_days: int = 30) ->
         F.min(F.struct("created_at", "issue_id"))["issue_id"].alias("oldest_issue_id"),
         F.max(age).alias("oldest_age_days"),
     )
+
+
+def milestone_progress(issues: DataFrame, as_of: date, pace_days: int = 30) -> DataFrame:
+    """Tell how far each milestone was done when ``as_of`` began, and how long the rest takes at the recent pace.
+
+    The title is the one in the issue updated last. Without recent closures there is no estimate.
+    """
+    is_done = (F.col("closed_at") < midnight(as_of)).eqNullSafe(True)
+    remaining, pace = F.count_if(~is_done), F.count_if(is_done & within_days("closed_at", as_of, pace_days))
+    days_to_finish = F.when(remaining == 0, 0).when(pace > 0, quotient_up(remaining * pace_days, pace))
+    by_milestone = issues.dropna(subset=["milestone_number"]).groupBy("repo", "milestone_number")
+    return by_milestone.agg(
+        F.max_by("milestone_title", F.struct("updated_at", "issue_id")).alias("title"),
+        F.count("*").alias("issues"),
+        remaining.alias("remaining"),
+        F.count_if(~is_done & F.col("is_bug")).alias("remaining_bugs"),
+        (F.count_if(is_done) / F.count("*")).alias("done_share"),
+        pace.alias("closed_30d"),
+        days_to_finish.alias("days_to_finish"),
+    )
+
+
+def _daily_backlog(records: DataFrame, calendar: Calendar, level: str, **endings: Column) -> DataFrame:
+    """Per repo and date: ``opened_today``, the closures that meet each of ``endings``, and the open ``level``."""
+    days = records.select(
+        "repo",
+        utc_day("created_at").alias("created"),
+        calendar.on_or_after(first_open_day()).alias("first_open"),
+        utc_day("closed_at").alias("closed"),
+        *(one_if(applies).alias(f"is_{name}") for name, applies in endings.items()),
+    )
+    was_open = one_if(F.col("closed").isNull() | (F.col("first_open") < F.col("closed")))
+    no_ending = [0] * len(endings)
+    # The change by nothing on the first day gives every repo the whole calendar.
+    changes = days.select(
+        "repo",
+        several_rows(
+            ("day", "opened_today", *endings, level),
+            (calendar.first, 0, *no_ending, 0),
+            (F.col("created"), 1, *no_ending, 0),
+            (F.col("first_open"), 0, *no_ending, was_open),
+            (F.col("closed"), 0, *(F.col(f"is_{name}") for name in endings), -was_open),
+        ),
+    )
+    counts = running_levels(changes, ["repo"], calendar, levels=[level], flows=["opened_today", *endings])
+    return counts.withColumnRenamed("day", "date")

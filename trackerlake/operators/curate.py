@@ -43,6 +43,8 @@ ISSUE_FIELDS = {
     "is_feature": _LABELS.then(partial(has_label_like, keyword=FEATURE)),
     "duplicate_of": _BODY.then(lambda body: F.get(mentioned_numbers(body, DUPLICATE_OF), 0)),
     "blocked_by": _BODY.then(partial(mentioned_numbers, after=BLOCKED_BY)),
+    "milestone_number": integer_field("milestone.number"),
+    "milestone_title": Field("milestone.title"),
     "id_text": Field("id"),
     "number_text": Field("number"),
     "zoned_created_at": time_field("created_at", allow_offset=True),

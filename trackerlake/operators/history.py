@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from trackerlake.functions.labels import label_set
 from trackerlake.functions.rows import several_rows
-from trackerlake.functions.times import hour_number
+from trackerlake.functions.times import hour_number, whole_hours
+from trackerlake.operators.joins import join_splittable
 from trackerlake.operators.ordered import ROWS_PER_TASK, BlockedWindow, last_per_group
 from trackerlake.scratch import materialize
 
@@ -67,5 +68,28 @@ def reopenings(states: DataFrame) -> DataFrame:
     )
 
 
+def time_to_assignment(versions: DataFrame) -> DataFrame:
+    """Bound the hours that each issue waited for its first assignee.
+
+    It waited at least until its last snapshot before the first assigned one, and at most until that
+    one. An issue that was never assigned has only the lower bound.
+    """
+    dated = materialize(snapshots(versions).select(*SNAPSHOT_KEY, "repo", "created_at", "assignee"))
+    assigned_at = F.when(F.col("assignee").isNotNull(), F.col("updated_at"))
+    first_assigned = dated.groupBy("issue_id").agg(F.min(assigned_at).alias("assigned_seen_at"))
+
+    is_waiting = F.isnull("assigned_seen_at") | (F.col("updated_at") < F.col("assigned_seen_at"))
+    created_at, still_waiting_at = F.max_by("created_at", "updated_at"), F.max(F.when(is_waiting, F.col("updated_at")))
+    by_issue = join_splittable(dated, first_assigned, ["issue_id"]).groupBy("issue_id")
+    return by_issue.agg(
+        F.max_by("repo", "updated_at").alias("repo"),
+        created_at.alias("created_at"),
+        F.min_by("assignee", assigned_at).alias("first_assignee"),
+        F.min(assigned_at).alias("assigned_seen_at"),
+        F.zeroifnull(whole_hours(created_at, still_waiting_at)).alias("min_wait_hours"),
+        whole_hours(created_at, F.min(assigned_at)).alias("max_wait_hours"),
+    ).dropna(subset=["created_at"])
+
+
 def _by_issue() -> BlockedWindow:
     return BlockedWindow(keys=["issue_id"], order=["updated_at"], block=hour_number("updated_at"))

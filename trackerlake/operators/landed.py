@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.envelopes import is_blank, line_payload, line_record
+from trackerlake.functions.json_values import quote_numbers
 from trackerlake.functions.rows import computed_once
 from trackerlake.schemas import KINDS
 
@@ -21,21 +22,26 @@ def file_lines(files: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.col("line_no") + 1)
 
 
-def check_files(lines: DataFrame) -> DataFrame:
-    """Count each file's lines that are not blank and those that are bad, and find the first bad one."""
-    line = F.col("line")
-    checked = lines.withColumn("is_bad", computed_once(F.when(~is_blank(line), line_record(line).isNull())))
-    return checked.groupBy(*FILE_COLUMNS).agg(
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` by its ``payload`` text and by ``is_bad``, which is null for a blank line."""
+    parsed = lines.withColumn("payload", computed_once(line_payload(F.col("line"))))
+    return parsed.withColumn("is_bad", F.when(~is_blank(F.col("line")), F.isnull("payload"))).drop("line")
+
+
+def check_files(parsed: DataFrame) -> DataFrame:
+    """Count each file's parsed lines that are not blank and those that are bad, and find the first bad one."""
+    return parsed.groupBy(*FILE_COLUMNS).agg(
         F.count("is_bad").alias("line_count"),
         F.count_if("is_bad").alias("bad_lines"),
         F.min(F.when(F.col("is_bad"), F.col("line_no"))).alias("first_bad_line"),
     )
 
 
-def raw_rows(lines: DataFrame) -> DataFrame:
-    """Turn the lines of sound files into raw rows, with their ``kind``."""
-    filled = lines.where(~is_blank(F.col("line")))
-    return filled.select(*FILE_KEY, "line_no", "repo", "landed_at", line_payload(F.col("line")).alias("payload"))
+def raw_rows(parsed: DataFrame, checked: DataFrame) -> DataFrame:
+    """Turn parsed lines into raw rows with their ``kind``, leaving out the files ``checked`` as bad."""
+    rejected = checked.where(F.col("bad_lines") > 0)
+    sound = parsed.where(~F.col("is_bad")).join(rejected, list(FILE_KEY), "left_anti")
+    return sound.select(*FILE_KEY, "line_no", "repo", "landed_at", "payload")
 
 
 def loadable_records(files: DataFrame, kind: str) -> DataFrame:
@@ -47,7 +53,7 @@ def loadable_records(files: DataFrame, kind: str) -> DataFrame:
     numbered = F.transform(_lines(), lambda line, at: F.struct((at + 1).alias("line_no"), line.alias("line")))
     parsed = F.transform(
         F.filter(numbered, lambda entry: ~is_blank(entry["line"])),
-        lambda entry: F.struct(entry["line_no"].alias("line_no"), line_record(entry["line"]).alias("record")),
+        lambda entry: entry.withField("record", line_record(quote_numbers(entry["line"]))).dropFields("line"),
     )
     of_kind = files.where(F.col("kind") == kind).withColumn("entries", computed_once(parsed))
     sound = of_kind.where(F.forall("entries", lambda entry: entry["record"].isNotNull()))

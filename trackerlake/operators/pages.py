@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.fields import parse_day
-from trackerlake.functions.json_values import has_key, is_object, parse_strictly
+from trackerlake.functions.json_values import has_key, is_object, parse_strictly, quote_numbers
 from trackerlake.functions.rows import computed_once
 from trackerlake.functions.times import midnight, utc_day
 from trackerlake.operators.curate import parse_issues, parse_prs
@@ -35,9 +35,9 @@ def final_replies(replies: DataFrame) -> DataFrame:
     return last_per_group(replies, ["sync_id", "page_no"], ["attempt"])
 
 
-def reply_elements() -> Column:
+def reply_elements(response: Column | str = "response") -> Column:
     """The elements of a good reply, which has status 200 and is one JSON array. Otherwise null."""
-    return F.when(F.col("http_status") == 200, parse_strictly("response", PAGE_JSON))
+    return F.when(F.col("http_status") == 200, parse_strictly(response, PAGE_JSON))
 
 
 def with_element_count(replies: DataFrame) -> DataFrame:
@@ -47,9 +47,10 @@ def with_element_count(replies: DataFrame) -> DataFrame:
 
 def page_records(replies: DataFrame) -> DataFrame:
     """One ``record`` per object on the good final replies, with its place counted from 1."""
+    elements = reply_elements(quote_numbers("response"))
     return (
         final_replies(replies)
-        .select("sync_id", "page_no", F.posexplode(reply_elements()).alias("position", "record"))
+        .select("sync_id", "page_no", F.posexplode(elements).alias("position", "record"))
         .where(is_object("record"))
         .select("sync_id", "page_no", (F.col("position") + 1).alias("element_no"), "record")
     )

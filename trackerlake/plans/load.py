@@ -7,21 +7,22 @@ Both jobs take numbered lines, as given by ``file_lines`` for a table of files,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackerlake.operators.landed import FILE_KEY, check_files, raw_rows
-from trackerlake.scratch import materialize_and_measure
+from trackerlake.operators.landed import FILE_KEY, check_files, parse_lines, raw_rows
+from trackerlake.scratch import keep, materialize, materialize_and_measure, scratch_scope
 from trackerlake.sources.raw import RawTables
 
 
+@scratch_scope()
 def load_files(lines: DataFrame, raw: RawTables) -> DataFrame:
     """Append the sound files to the raw tables, and return the findings on each file.
 
-    A file with a bad line appends nothing and stops no other.
+    A file with a bad line appends nothing and stops no other. The lines are read and parsed once.
     """
-    checked, file_count = materialize_and_measure(check_files(lines))
+    parsed = materialize(parse_lines(lines))
+    checked, file_count = materialize_and_measure(check_files(parsed))
     if file_count:
-        rejected = checked.where(F.col("bad_lines") > 0)
-        raw.append(checked, raw_rows(lines.join(rejected, list(FILE_KEY), "left_anti")))
-    return checked
+        raw.append(checked, raw_rows(parsed, checked))
+    return keep(checked)
 
 
 def load_new_files(lines: DataFrame, raw: RawTables) -> DataFrame:

@@ -5,7 +5,7 @@ again, also after a stop, gives the same tables.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from trackerlake.operators import curate
 from trackerlake.operators.backlog import daily_issue_backlog
 from trackerlake.operators.cohorts import weekly_issue_cohorts
-from trackerlake.operators.hotspots import bug_hotspots, busiest_first
+from trackerlake.operators.hotspots import LOOKBACK_DAYS, bug_hotspots, busiest_first
 from trackerlake.operators.joins import stack
 from trackerlake.operators.pull_requests import pr_cycle_times
 from trackerlake.operators.velocity import weekly_velocity
 from trackerlake.operators.versions import current_issues, current_prs
-from trackerlake.scratch import materialize
+from trackerlake.scratch import materialize, scratch_scope
 from trackerlake.session import run_together
 from trackerlake.sources.warehouse import Warehouse
 
@@ -31,6 +31,15 @@ def aggregate_daily(warehouse: Warehouse, raw_issues: DataFrame) -> DataFrame:
     return warehouse.replace("weekly_issue_cohorts", weekly_issue_cohorts(curated))
 
 
+def replace_curated_tables(warehouse: Warehouse, raw_issues: DataFrame, raw_prs: DataFrame) -> None:
+    """Replace only ``issues`` and ``pull_requests``. If either fails, it keeps its rows and the error is raised."""
+    warehouse.replace_all(
+        issues=curate.curate_issues(curate.parse_issues(raw_issues, *curate.ISSUE_COLUMNS)),
+        pull_requests=curate.curate_pull_requests(curate.parse_prs(raw_prs, *curate.PR_COLUMNS)),
+    )
+
+
+@scratch_scope()
 def refresh_tables(
     warehouse: Warehouse,
     raw_issues: DataFrame,
@@ -58,12 +67,13 @@ def refresh_tables(
     run_together(warehouse.spark, replace_issue_tables, replace_pull_requests)
 
     issues, prs = warehouse.table("issues"), warehouse.table("pull_requests")
+    recent_issues = warehouse.table("issues", from_month_of=as_of - timedelta(LOOKBACK_DAYS))
     warehouse.replace_all(
         daily_issue_backlog=daily_issue_backlog(issues, start, as_of).sortWithinPartitions("date"),
         weekly_velocity=weekly_velocity(issues, prs, start, as_of).sortWithinPartitions("week_start"),
         weekly_issue_cohorts=weekly_issue_cohorts(warehouse.table("curated_issues")),
         pr_cycle_times=pr_cycle_times(prs),
-        bug_hotspots=bug_hotspots(issues, as_of).sortWithinPartitions(*busiest_first()),
+        bug_hotspots=bug_hotspots(recent_issues, as_of).sortWithinPartitions(*busiest_first()),
     )
 
 

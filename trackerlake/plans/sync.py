@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackerlake.functions.fields import time_field
-from trackerlake.functions.json_values import is_object
+from trackerlake.functions.json_values import is_object, quote_numbers, unseal_numbers
 from trackerlake.functions.numbers import one_if
 from trackerlake.functions.rows import computed_once, several_rows
 from trackerlake.operators.joins import stack_kinds
 from trackerlake.operators.landed import FILE_KEY
-from trackerlake.operators.ordered import BlockedWindow, last_per_group
+from trackerlake.operators.ordered import BlockedWindow
 from trackerlake.operators.pages import final_replies, is_pull_request, reply_elements, with_sync_window
 from trackerlake.schemas import ISSUES, PRS
-from trackerlake.scratch import materialize
-from trackerlake.sources.landing import LANDING_KEY, LandingZone
+from trackerlake.scratch import keep, materialize, release, scratch_scope
+from trackerlake.sources.landing import LandingZone
 from trackerlake.sources.raw import RawTables
 
 # A listing's pages are counted up in blocks of 2**10.
@@ -40,7 +40,7 @@ class Harvest:
 
     def land(self, zone: LandingZone) -> None:
         """Write the files to the landing zone. Of several with one key, the last requested stays."""
-        zone.write(last_per_group(self.files(), LANDING_KEY, ["requested_at", "sync_id"]), self.records)
+        zone.write(self.files(), self.records)
 
 
 def sync_repos(requests: DataFrame, issue_pages: DataFrame, pr_pages: DataFrame, root: str) -> DataFrame:
@@ -54,9 +54,11 @@ def sync_repos(requests: DataFrame, issue_pages: DataFrame, pr_pages: DataFrame,
     fetched = harvest(requests, issue_pages, pr_pages)
     fetched.land(LandingZone(spark, f"{root}/landing"))
     RawTables(spark, root).append(fetched.files(), fetched.records)
+    release(fetched.records)
     return fetched.outcomes.select("sync_id", "repo", "tag", "status", "issues", "prs")
 
 
+@scratch_scope()
 def harvest(requests: DataFrame, issue_pages: DataFrame, pr_pages: DataFrame) -> Harvest:
     """Decide which syncs with pages succeeded, and number the records to keep by page and place.
 
@@ -70,9 +72,9 @@ def harvest(requests: DataFrame, issue_pages: DataFrame, pr_pages: DataFrame) ->
         .withColumn("kept", F.array_size("payloads"))
         .drop("response")
     )
-    outcomes = materialize(_outcomes(pages))
+    outcomes = keep(materialize(_outcomes(pages)))
     successes = outcomes.where(F.col("status") == "ok").select("sync_id", "landed_at")
-    return Harvest(outcomes, materialize(_numbered_records(pages.join(successes, "sync_id"))))
+    return Harvest(outcomes, keep(materialize(_numbered_records(pages.join(successes, "sync_id")))))
 
 
 def _outcomes(pages: DataFrame) -> DataFrame:
@@ -102,11 +104,11 @@ def _numbered_records(pages: DataFrame) -> DataFrame:
 
 
 def _payloads_to_keep() -> Column:
-    """The JSON texts of a page's records to keep, with their keys in order. Null for a bad reply."""
+    """The JSON texts of a page's records to keep, with their numbers as written. Null for a bad reply."""
 
-    def text_if_kept(record: Column, text: Column) -> Column:
+    def is_kept(record: Column) -> Column:
         updated_at = time_field("updated_at").convert(F.try_variant_get(record, "$.updated_at", "string"))
         is_fresh_issue = ~is_pull_request(record) & (updated_at >= F.col("cutoff"))
-        return F.when(is_object(record) & ((F.col("kind") == PRS) | is_fresh_issue), text)
+        return is_object(record) & ((F.col("kind") == PRS) | is_fresh_issue)
 
-    return F.array_compact(F.zip_with(reply_elements(), F.from_json("response", "array<string>"), text_if_kept))
+    return F.transform(F.filter(reply_elements(quote_numbers("response", sealed=True)), is_kept), unseal_numbers)

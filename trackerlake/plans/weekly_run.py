@@ -43,9 +43,10 @@ def sync_to_digest(warehouse: Warehouse, data_dir: str, root: str, start: date,
 
 def week_in_brief(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Per repo: the report week's velocity, the issues open on ``as_of`` and its share of top hotspots."""
+    backlog = warehouse.table("daily_issue_backlog", from_month_of=as_of)
     figures = stack(
         in_report_week(warehouse.table("weekly_velocity"), as_of).select("repo", *VELOCITY_COUNTS),
-        warehouse.table("daily_issue_backlog").where(F.col("date") == as_of).select("repo", "open_issues"),
+        backlog.where(F.col("date") == as_of).select("repo", "open_issues"),
         top_hotspots(warehouse.table("bug_hotspots")).select("repo", F.lit(1).alias("top_hotspots")),
     )
     return figures.groupBy("repo").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:]))

@@ -5,20 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackerlake.operators import quality, repos, sync_audit
-from trackerlake.operators.versions import issue_versions
+from trackerlake.operators import quality, repos, sync_audit, sync_trace
+from trackerlake.operators.versions import issue_versions, pr_versions
 from trackerlake.plans import publish
-from trackerlake.queries.common import (
-    AS_OF,
-    CALENDAR_START,
-    inputs,
-    issue_rows,
-    pr_rows,
-    raw_tables,
-    scratch_warehouse,
-    stored,
-)
-from trackerlake.schemas import ISSUES
+from trackerlake.queries.common import AS_OF, inputs, issue_rows, pr_rows, raw_tables, scratch_warehouse, stored
+from trackerlake.schemas import FETCH_TABLES, ISSUES, PRS
 from trackerlake.sources.inputs import read_input, read_raw
 from trackerlake.sources.warehouse import Warehouse
 
@@ -52,12 +43,23 @@ def sync_cursors(
     return stored(warehouse, "sync_cursors", cursors)
 
 
+def sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every request through fetching, landing and loading, and flag those that loaded only issues."""
+    return sync_trace.sync_outcomes(*inputs(spark, data_dir, *FETCH_TABLES, "landing_files", "raw_issues", "raw_prs"))
+
+
+def vanished_prs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pull requests that dropped out of their repo's listings, but still count in the raw tables."""
+    versions = pr_versions(read_raw(spark, data_dir, PRS), "state")
+    return sync_trace.vanished_prs(versions, read_input(spark, data_dir, "sync_requests"))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the landed files that were appended to the raw tables more than once."""
     return sync_audit.load_audit(*inputs(spark, data_dir, "raw_issues", "raw_prs"))
 
 
-def sync_lag(spark: SparkSession, data_dir: str, start: date = CALENDAR_START) -> DataFrame:
+def sync_lag(spark: SparkSession, data_dir: str, start: date | None = None) -> DataFrame:
     """Tell how long each repo's issue updates take to be landed, and so how stale its metrics run."""
     return sync_audit.sync_lag(issue_versions(read_raw(spark, data_dir, ISSUES), "repo"), start)
 

@@ -1,6 +1,6 @@
 """Where, when and under which labels bugs gather."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from trackerlake.operators.calendar import Calendar
 from trackerlake.operators.curate import may_contain, parse_issues
 from trackerlake.operators.hotspots import HOTSPOT_FIELDS, LOOKBACK_DAYS, WINDOW_DAYS
 from trackerlake.plans.publish import backfill_hotspots
-from trackerlake.queries.common import AS_OF, CALENDAR_START, current_issues, stored
+from trackerlake.queries.common import AS_OF, CALENDAR_START, Source, current_issues, stored
 from trackerlake.schemas import ISSUES
 from trackerlake.scratch import scratch_folder
 from trackerlake.sources.inputs import read_raw
@@ -32,28 +32,29 @@ def bug_hotspots(
 
 
 def hotspot_backfill(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF, root: str | None = None
+    spark: SparkSession, source: Source, start: date = CALENDAR_START, as_of: date = AS_OF, root: str | None = None
 ) -> DataFrame:
     """Store the top 15 bug hotspots of every past Monday, as they looked on that day."""
-    issues = current_issues(spark, data_dir, *HOTSPOT_FIELDS)
+    issues = current_issues(spark, source, *HOTSPOT_FIELDS, needed_from=start - timedelta(LOOKBACK_DAYS))
     return backfill_hotspots(issues, Calendar.mondays(start, as_of), root or scratch_folder(spark))
 
 
-def bug_spikes(spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF) -> DataFrame:
+def bug_spikes(spark: SparkSession, source: Source, start: date = CALENDAR_START, as_of: date = AS_OF) -> DataFrame:
     """Flag the days on which a repo got far more new bugs than in its previous 30."""
-    return hotspots.bug_spikes(current_issues(spark, data_dir, "repo", "created_at", "is_bug"), start, as_of)
+    issues = current_issues(spark, source, "repo", "created_at", "is_bug", needed_from=start - timedelta(WINDOW_DAYS))
+    return hotspots.bug_spikes(issues, start, as_of)
 
 
-def label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Find which other labels go with each bug label of a repo."""
-    return hotspots.label_pairs(current_issues(spark, data_dir, "repo", "labels"))
+    return hotspots.label_pairs(current_issues(spark, source, "repo", "labels"))
 
 
-def missed_bug_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_bug_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Count the issues that the bug metrics miss because their label is spelled like ``Bug``."""
-    return hotspots.missed_bug_labels(current_issues(spark, data_dir, "repo", "state", "labels", "is_bug"))
+    return hotspots.missed_bug_labels(current_issues(spark, source, "repo", "state", "labels", "is_bug"))
 
 
-def approx_frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Find the most used labels of the fleet, with estimated counts."""
-    return sketches.approx_frequent_labels(current_issues(spark, data_dir, "labels"))
+    return sketches.approx_frequent_labels(current_issues(spark, source, "labels"))

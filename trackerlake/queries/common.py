@@ -18,6 +18,10 @@ AS_OF = date(2025, 6, 30)
 LANDED_AS_OF = date(2025, 7, 7)
 FETCHED_AS_OF = date(2025, 7, 14)
 
+# Where an analysis finds the current records: in a folder with raw tables, which are then parsed and
+# deduplicated, or in a warehouse that ``store_current_records`` has filled.
+Source = str | Warehouse
+
 
 def inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The named input tables."""
@@ -39,14 +43,21 @@ def pr_rows(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return curate.parse_prs(read_raw(spark, data_dir, PRS), *fields)
 
 
-def current_issues(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The id and the named fields of the newest version of each issue."""
-    return versions.current_issues(read_raw(spark, data_dir, ISSUES), *fields)
+def current_issues(spark: SparkSession, source: Source, *fields: str, needed_from: date | None = None) -> DataFrame:
+    """The id and the named fields of the newest version of each issue.
+
+    A caller that has no use for issues created before ``needed_from`` may get fewer of those.
+    """
+    if isinstance(source, Warehouse):
+        return source.table("current_issues", from_month_of=needed_from).select("issue_id", *fields)
+    return versions.current_issues(read_raw(spark, source, ISSUES), *fields)
 
 
-def current_prs(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+def current_prs(spark: SparkSession, source: Source, *fields: str) -> DataFrame:
     """The id and the named fields of the newest version of each pull request."""
-    return versions.current_prs(read_raw(spark, data_dir, PRS), *fields)
+    if isinstance(source, Warehouse):
+        return source.table("current_pull_requests").select("pr_id", *fields)
+    return versions.current_prs(read_raw(spark, source, PRS), *fields)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

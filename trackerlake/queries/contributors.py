@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackerlake.operators import people, sketches
 from trackerlake.operators.joins import stack
-from trackerlake.queries.common import AS_OF, CALENDAR_START, current_issues, current_prs, issue_rows, pr_rows
+from trackerlake.queries.common import AS_OF, CALENDAR_START, Source, current_issues, current_prs, issue_rows, pr_rows
 
 
-def assignee_workload(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def assignee_workload(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Rank assignees across all repos by their open issues."""
-    issues = current_issues(spark, data_dir, "assignee", "repo", "created_at", "closed_at", "is_bug")
+    issues = current_issues(spark, source, "assignee", "repo", "created_at", "closed_at", "is_bug")
     return people.assignee_workload(issues, as_of)
 
 
-def contributor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def contributor_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Show how few authors carry each repo's merged pull requests."""
-    return people.contributor_concentration(current_prs(spark, data_dir, "repo", "author", "merged_at"))
+    return people.contributor_concentration(current_prs(spark, source, "repo", "author", "merged_at"))
 
 
-def contributor_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def contributor_retention(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Show how many of the people who first wrote in a month come back in later months."""
-    records = stack(*(read(spark, data_dir, "author", "created_at") for read in (current_issues, current_prs)))
+    records = stack(*(read(spark, source, "author", "created_at") for read in (current_issues, current_prs)))
     return people.contributor_retention(records, as_of)
 
 
@@ -34,6 +34,6 @@ def approx_active_authors(
     return sketches.approx_active_authors(records, start, as_of)
 
 
-def maintainer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintainer_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Rank people by how much work flows to them from authors to assignees."""
-    return people.maintainer_rank(current_issues(spark, data_dir, "author", "assignee"))
+    return people.maintainer_rank(current_issues(spark, source, "author", "assignee"))

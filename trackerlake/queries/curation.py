@@ -7,7 +7,7 @@ from trackerlake.operators.landed import loadable_records
 from trackerlake.operators.pages import page_records
 from trackerlake.plans.publish import export_json_lines, read_json_lines
 from trackerlake.plans.upsert import CurrentIssues, CurrentPullRequests
-from trackerlake.queries.common import current_issues, issue_rows, pr_rows, stored
+from trackerlake.queries.common import Source, current_issues, issue_rows, pr_rows, stored
 from trackerlake.schemas import ISSUES, PRS
 from trackerlake.scratch import scratch_folder
 from trackerlake.sources.inputs import read_input, read_raw
@@ -81,8 +81,14 @@ def label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.label_changes(versions.issue_versions(read_raw(spark, data_dir, ISSUES), "repo", "labels"))
 
 
-def export_issues_json(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def time_to_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure from the snapshots how long each issue waited for its first assignee, or has waited in vain."""
+    snapshots = versions.issue_versions(read_raw(spark, data_dir, ISSUES), "repo", "created_at", "assignee")
+    return history.time_to_assignment(snapshots)
+
+
+def export_issues_json(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """Export the current issues as JSON Lines, and read the lines back."""
-    issues = current_issues(spark, data_dir, *curate.ISSUE_COLUMNS)
+    issues = current_issues(spark, source, *curate.ISSUE_COLUMNS)
     folder = export_json_lines(issues, root or scratch_folder(spark), "issues")
     return read_json_lines(spark, folder, issues.schema.toDDL()).select("issue_id", "json_line")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackerlake.functions.times import midnight
 from trackerlake.operators import pages
 from trackerlake.operators.landed import FILE_KEY, file_lines
-from trackerlake.plans import load, sync
+from trackerlake.plans import load, replay, sync
 from trackerlake.queries.common import inputs
 from trackerlake.schemas import FETCH_TABLES, ISSUES
 from trackerlake.scratch import scratch_folder
@@ -46,6 +46,12 @@ def load_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.rows_per_file(raw).drop("landed_at", "load_no").withColumnRenamed("raw_rows", "rows_loaded")
 
 
+def replay_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the raw tables from the files that survive under flat names, and report what is lost."""
+    lines = file_lines(read_input(spark, data_dir, "landing_files"))
+    return replay.replay_landing(lines, root or scratch_folder(spark))
+
+
 def sync_resume(spark: SparkSession, data_dir: str, stopped_on: date = date(2025, 7, 5)) -> DataFrame:
     """Rehearse a restart: tell in which run each landed file was loaded, and how many rows it has.
 

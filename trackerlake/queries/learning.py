@@ -1,46 +1,48 @@
 """Models trained on the current records."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackerlake.models import clusters, predictions
-from trackerlake.queries.common import AS_OF, SCORE_FROM, current_issues, current_prs
+from trackerlake.operators.hotspots import LOOKBACK_DAYS
+from trackerlake.queries.common import AS_OF, SCORE_FROM, Source, current_issues, current_prs
 
 
-def predict_bug_label(spark: SparkSession, data_dir: str, start: date = SCORE_FROM) -> DataFrame:
+def predict_bug_label(spark: SparkSession, source: Source, start: date = SCORE_FROM) -> DataFrame:
     """Score how likely each unlabelled issue, and each one created from ``start`` on, is a bug."""
-    issues = current_issues(spark, data_dir, "title", "body", "labels", "is_bug", "created_at")
+    issues = current_issues(spark, source, "title", "body", "labels", "is_bug", "created_at")
     return predictions.predict_bug_label(issues, start)
 
 
 def predict_issue_closure(
-    spark: SparkSession, data_dir: str, start: date = SCORE_FROM, as_of: date = AS_OF
+    spark: SparkSession, source: Source, start: date = SCORE_FROM, as_of: date = AS_OF
 ) -> DataFrame:
     """Predict whether each issue created from ``start`` on will be closed within 30 days."""
-    issues = current_issues(spark, data_dir, "repo", "author", "title", "body", "created_at", "closed_at")
+    issues = current_issues(spark, source, "repo", "author", "title", "body", "created_at", "closed_at")
     return predictions.predict_issue_closure(issues, start, as_of)
 
 
-def predict_pr_cycle_time(spark: SparkSession, data_dir: str, start: date = SCORE_FROM) -> DataFrame:
+def predict_pr_cycle_time(spark: SparkSession, source: Source, start: date = SCORE_FROM) -> DataFrame:
     """Predict how long each pull request created from ``start`` on will take to merge."""
     sizes = ("additions", "deletions", "changed_files")
-    prs = current_prs(spark, data_dir, "repo", "author", "created_at", "merged_at", *sizes)
+    prs = current_prs(spark, source, "repo", "author", "created_at", "merged_at", *sizes)
     return predictions.predict_pr_cycle_time(prs, start)
 
 
-def suggest_assignees(spark: SparkSession, data_dir: str, start: date = SCORE_FROM) -> DataFrame:
+def suggest_assignees(spark: SparkSession, source: Source, start: date = SCORE_FROM) -> DataFrame:
     """Suggest who in its repo should get each issue created from ``start`` on."""
-    issues = current_issues(spark, data_dir, "repo", "author", "assignee", "title", "labels", "created_at")
+    issues = current_issues(spark, source, "repo", "author", "assignee", "title", "labels", "created_at")
     return predictions.suggest_assignees(issues, start)
 
 
-def repo_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def repo_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Cluster repos into four peer groups by their bugs and by how they close issues."""
-    return clusters.repo_segments(current_issues(spark, data_dir, "repo", "created_at", "closed_at", "is_bug"))
+    return clusters.repo_segments(current_issues(spark, source, "repo", "created_at", "closed_at", "is_bug"))
 
 
-def bug_topics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def bug_topics(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Find the themes that recur in the titles and bodies of recent bugs."""
-    issues = current_issues(spark, data_dir, "repo", "state", "title", "body", "created_at", "is_bug")
+    fields = ("repo", "state", "title", "body", "created_at", "is_bug")
+    issues = current_issues(spark, source, *fields, needed_from=as_of - timedelta(LOOKBACK_DAYS))
     return clusters.bug_topics(issues, as_of)

@@ -12,12 +12,13 @@ from trackerlake.operators import backlog, cohorts, pull_requests, repos, sketch
 from trackerlake.operators.backlog import BACKLOG_FIELDS
 from trackerlake.operators.landed import loadable_records
 from trackerlake.operators.versions import issue_versions
-from trackerlake.plans import refresh
+from trackerlake.plans import analyses, refresh
 from trackerlake.plans.upsert import StoredBacklog
 from trackerlake.queries.common import (
     AS_OF,
     CALENDAR_START,
     LANDED_AS_OF,
+    Source,
     current_issues,
     current_prs,
     issue_rows,
@@ -98,6 +99,32 @@ def incremental_backlog_refresh(
     return table.refresh(loadable_records(read_input(spark, data_dir, "landing_files"), ISSUES), as_of)
 
 
+def warehouse_analyses(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = CALENDAR_START,
+    as_of: date = AS_OF,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Store the current records as typed tables, build eight analyses from those, and total each per repo."""
+    warehouse = warehouse or scratch_warehouse(spark)
+    analyses.store_current_records(warehouse, *raw_tables(spark, data_dir))
+    analyses.store_analyses(warehouse, start, as_of)
+    return analyses.totals_per_repo(warehouse)
+
+
+def daily_pr_backlog(
+    spark: SparkSession,
+    source: Source,
+    start: date = CALENDAR_START,
+    as_of: date = AS_OF,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Count the pull requests opened, merged, abandoned and still open in each repo on each day."""
+    prs = current_prs(spark, source, *BACKLOG_FIELDS, "merged_at")
+    return stored(warehouse, "daily_pr_backlog", backlog.daily_pr_backlog(prs, start, as_of))
+
+
 def backlog_as_known(
     spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF
 ) -> DataFrame:
@@ -106,72 +133,79 @@ def backlog_as_known(
 
 
 def label_backlog_weekly(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF
+    spark: SparkSession, source: Source, start: date = CALENDAR_START, as_of: date = AS_OF
 ) -> DataFrame:
     """Count each repo's open issues by label on every Monday."""
-    issues = current_issues(spark, data_dir, *BACKLOG_FIELDS, "labels", "assignee")
+    issues = current_issues(spark, source, *BACKLOG_FIELDS, "labels", "assignee")
     return backlog.label_backlog_weekly(issues, start, as_of)
 
 
-def backlog_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def backlog_aging(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Break each repo's open issues down by age, count the stale ones and name the oldest."""
-    return backlog.backlog_aging(current_issues(spark, data_dir, *BACKLOG_FIELDS, "updated_at"), as_of)
+    return backlog.backlog_aging(current_issues(spark, source, *BACKLOG_FIELDS, "updated_at"), as_of)
+
+
+def milestone_progress(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """Show how far each milestone is done, which bugs remain, and how long the rest takes at the recent pace."""
+    fields = ("repo", "milestone_number", "milestone_title", "updated_at", "closed_at", "is_bug")
+    return backlog.milestone_progress(current_issues(spark, source, *fields), as_of)
 
 
 def cohort_closure_curve(
-    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF
+    spark: SparkSession, source: Source, start: date = CALENDAR_START, as_of: date = AS_OF
 ) -> DataFrame:
     """Give the share of each week's new issues that is closed after each further week."""
-    return cohorts.cohort_closure_curve(current_issues(spark, data_dir, "created_at", "closed_at"), start, as_of)
+    issues = current_issues(spark, source, "created_at", "closed_at", needed_from=start - timedelta(weeks=1))
+    return cohorts.cohort_closure_curve(issues, start, as_of)
 
 
-def issue_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def issue_survival(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Estimate how long bugs and other issues stay open in each repo, counting those still open."""
-    return cohorts.issue_survival(current_issues(spark, data_dir, *BACKLOG_FIELDS, "is_bug"), as_of)
+    return cohorts.issue_survival(current_issues(spark, source, *BACKLOG_FIELDS, "is_bug"), as_of)
 
 
-def approx_close_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_close_time_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median and tail of the hours to close for each label."""
-    return sketches.approx_close_time_quantiles(current_issues(spark, data_dir, "labels", "created_at", "closed_at"))
+    return sketches.approx_close_time_quantiles(current_issues(spark, source, "labels", "created_at", "closed_at"))
 
 
-def velocity_trend(spark: SparkSession, data_dir: str, start: date = CALENDAR_START, as_of: date = AS_OF) -> DataFrame:
+def velocity_trend(spark: SparkSession, source: Source, start: date = CALENDAR_START, as_of: date = AS_OF) -> DataFrame:
     """Show each repo's weekly closures and merges with their change and their four-week mean."""
-    return velocity.velocity_trend(*_completions(spark, data_dir), start, as_of)
+    return velocity.velocity_trend(*_completions(spark, source), start, as_of)
 
 
-def velocity_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def velocity_forecast(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Forecast each repo's closures and merges for four weeks from the trend of the last twelve."""
-    return velocity.velocity_forecast(*_completions(spark, data_dir), as_of)
+    return velocity.velocity_forecast(*_completions(spark, source), as_of)
 
 
-def pr_cycle_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def pr_cycle_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the exact median, 90th percentile and mean cycle time per repo and month."""
-    return pull_requests.pr_cycle_percentiles(current_prs(spark, data_dir, "repo", "created_at", "merged_at"))
+    return pull_requests.pr_cycle_percentiles(current_prs(spark, source, "repo", "created_at", "merged_at"))
 
 
-def pr_size_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pr_size_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the size of a pull request bears on whether and how fast it is merged."""
-    prs = current_prs(spark, data_dir, "additions", "deletions", "created_at", "merged_at", "closed_at")
+    prs = current_prs(spark, source, "additions", "deletions", "created_at", "merged_at", "closed_at")
     return pull_requests.pr_size_outcomes(prs)
 
 
-def peak_open_prs(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_open_prs(spark: SparkSession, source: Source) -> DataFrame:
     """Find the most pull requests that each repo had open at once, and when."""
-    return pull_requests.peak_open_prs(current_prs(spark, data_dir, "repo", "created_at", "merged_at", "closed_at"))
+    return pull_requests.peak_open_prs(current_prs(spark, source, "repo", "created_at", "merged_at", "closed_at"))
 
 
-def repo_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def repo_scorecard(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Give one row of health figures per repo."""
-    issues = current_issues(spark, data_dir, *BACKLOG_FIELDS, "is_bug", "is_feature")
-    return repos.repo_scorecard(issues, current_prs(spark, data_dir, *BACKLOG_FIELDS, "merged_at"), as_of)
+    issues = current_issues(spark, source, *BACKLOG_FIELDS, "is_bug", "is_feature")
+    return repos.repo_scorecard(issues, current_prs(spark, source, *BACKLOG_FIELDS, "merged_at"), as_of)
 
 
-def owner_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Roll each month's new records and distinct authors up from repos to owners to the fleet."""
-    issues = current_issues(spark, data_dir, "repo", "created_at", "author", "is_bug", "is_feature")
-    return repos.owner_rollup(issues, current_prs(spark, data_dir, "repo", "created_at", "author"))
+    issues = current_issues(spark, source, "repo", "created_at", "author", "is_bug", "is_feature")
+    return repos.owner_rollup(issues, current_prs(spark, source, "repo", "created_at", "author"))
 
 
-def _completions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return current_issues(spark, data_dir, "repo", "closed_at"), current_prs(spark, data_dir, "repo", "merged_at")
+def _completions(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    return current_issues(spark, source, "repo", "closed_at"), current_prs(spark, source, "repo", "merged_at")

@@ -6,6 +6,7 @@ tables are expected as views under their names. For estimates and predictions, w
 state, ``sql/truths`` holds the facts to check them against.
 """
 
+import re
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
@@ -25,5 +26,11 @@ def truth(name: str) -> str:
     return _complete(_SCRIPTS / "truths" / f"{name}.sql")
 
 
+def over_records(select: str) -> str:
+    """Complete a ``select`` on the shared definitions. ``(<query>.sql)`` in it stands for that query's rows."""
+    expanded = re.sub(r"\((\w+\.sql)\)", lambda name: f"(\n{(_SCRIPTS / name[1]).read_text('utf-8')})", select)
+    return f"{_RECORDS.read_text('utf-8')}SELECT * FROM (\n{expanded})"
+
+
 def _complete(script: Traversable) -> str:
-    return f"{_RECORDS.read_text('utf-8')}SELECT * FROM (\n{script.read_text('utf-8')})"
+    return over_records(script.read_text("utf-8"))

@@ -3,44 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackerlake.operators import blockers, dependencies, links
-from trackerlake.queries.common import current_issues, current_prs
+from trackerlake.queries.common import Source, current_issues, current_prs
 
 
-def link_prs_to_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_prs_to_issues(spark: SparkSession, source: Source) -> DataFrame:
     """Link each pull request to the first existing issue that its description says it closes."""
-    prs = current_prs(spark, data_dir, "repo", "pr_number", "closes")
-    return links.link_prs_to_issues(prs, current_issues(spark, data_dir, "repo", "issue_number"))
+    prs = current_prs(spark, source, "repo", "pr_number", "closes")
+    return links.link_prs_to_issues(prs, current_issues(spark, source, "repo", "issue_number"))
 
 
-def issue_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the time from reporting an issue to merging its first fix, as waiting and review."""
-    issues = current_issues(spark, data_dir, "repo", "issue_number", "created_at")
-    return links.issue_lead_times(issues, current_prs(spark, data_dir, "repo", "closes", "created_at", "merged_at"))
+    issues = current_issues(spark, source, "repo", "issue_number", "created_at")
+    return links.issue_lead_times(issues, current_prs(spark, source, "repo", "closes", "created_at", "merged_at"))
 
 
-def fixed_but_open(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_but_open(spark: SparkSession, source: Source) -> DataFrame:
     """List the open issues whose fix is merged, which swell the backlog until someone closes them."""
-    issues = current_issues(spark, data_dir, "repo", "issue_number", "state", "created_at")
-    return links.fixed_but_open(issues, current_prs(spark, data_dir, "repo", "closes", "merged_at"))
+    issues = current_issues(spark, source, "repo", "issue_number", "state", "created_at")
+    return links.fixed_but_open(issues, current_prs(spark, source, "repo", "closes", "merged_at"))
 
 
-def bugs_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def bugs_after_merge(spark: SparkSession, source: Source) -> DataFrame:
     """Point each bug to the latest merge of the week before it, as a first suspect."""
-    issues = current_issues(spark, data_dir, "repo", "created_at", "is_bug")
-    return links.bugs_after_merge(issues, current_prs(spark, data_dir, "repo", "merged_at"))
+    issues = current_issues(spark, source, "repo", "created_at", "is_bug")
+    return links.bugs_after_merge(issues, current_prs(spark, source, "repo", "merged_at"))
 
 
-def duplicate_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_roots(spark: SparkSession, source: Source) -> DataFrame:
     """Follow chains of duplicates to the original report."""
-    return dependencies.duplicate_roots(current_issues(spark, data_dir, "repo", "issue_number", "duplicate_of"))
+    return dependencies.duplicate_roots(current_issues(spark, source, "repo", "issue_number", "duplicate_of"))
 
 
-def work_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_item_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the issues and pull requests that mention each other into pieces of work."""
-    issues = current_issues(spark, data_dir, "repo", "issue_number", "mentions")
-    return dependencies.work_item_groups(issues, current_prs(spark, data_dir, "repo", "pr_number", "mentions"))
+    issues = current_issues(spark, source, "repo", "issue_number", "mentions")
+    return dependencies.work_item_groups(issues, current_prs(spark, source, "repo", "pr_number", "mentions"))
 
 
-def blocker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocker_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Count the issues that each open issue holds up, directly and through chains of blockers."""
-    return blockers.blocker_reach(current_issues(spark, data_dir, "repo", "issue_number", "state", "blocked_by"))
+    return blockers.blocker_reach(current_issues(spark, source, "repo", "issue_number", "state", "blocked_by"))

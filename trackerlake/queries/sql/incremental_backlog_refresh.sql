@@ -3,7 +3,7 @@ WITH both_states AS (
     UNION ALL
     SELECT DATE '2025-07-07', repo, created_at, closed_at
     FROM records
-    WHERE kind = 'issues' AND stage <> 'fetched' AND id IS NOT NULL
+    WHERE kind = 'issues' AND stage IN ('loaded', 'landed') AND id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY recency DESC, stage = 'loaded' DESC) = 1
 ),
 backlogs AS (

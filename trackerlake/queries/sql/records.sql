@@ -52,7 +52,8 @@ checked_files AS (
     GROUP BY ALL
 ),
 
--- The JSON of every record that is loaded, landed or fetched. On a page, line_no is the place in the array.
+-- The JSON of every record that is loaded, landed, rejected with its file, or fetched.
+-- On a page, line_no is the place in the array.
 payloads AS (
     SELECT
         'loaded' AS stage, kind, sync_id, NULL::INT AS page_no, line_no, repo AS synced_repo,
@@ -60,10 +61,11 @@ payloads AS (
         CASE WHEN json_valid(payload) THEN payload END AS doc
     FROM (SELECT 'issues' AS kind, * FROM raw_issues UNION ALL SELECT 'prs', * FROM raw_prs)
     UNION ALL
-    SELECT 'landed', kind, sync_id, NULL, line_no, repo, landed_at,
+    SELECT
+        CASE WHEN bool_or(is_bad) OVER (PARTITION BY sync_id, kind) THEN 'rejected' ELSE 'landed' END,
+        kind, sync_id, NULL, line_no, repo, landed_at,
         CASE WHEN NOT is_bad THEN (line -> '$.payload')::VARCHAR END
     FROM filled_lines
-    QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY sync_id, kind)
     UNION ALL
     SELECT * FROM (
         SELECT 'fetched', kind, sync_id, page_no, generate_subscripts(items, 1)::INT, repo, NULL,

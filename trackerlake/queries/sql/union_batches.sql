@@ -6,5 +6,5 @@ SELECT
     count(*) AS total_rows,
     count(DISTINCT id) AS distinct_issues
 FROM records
-WHERE kind = 'issues' AND NOT (stage = 'fetched' AND is_pull_request)
+WHERE kind = 'issues' AND stage <> 'rejected' AND NOT (stage = 'fetched' AND is_pull_request)
 GROUP BY synced_repo

@@ -8,6 +8,6 @@ SELECT
     END AS action,
     repo, state, updated_at, closed_at, assignee, sync_id
 FROM records
-WHERE kind = 'issues' AND stage <> 'fetched' AND id IS NOT NULL
+WHERE kind = 'issues' AND stage IN ('loaded', 'landed') AND id IS NOT NULL
 WINDOW issue AS (PARTITION BY id)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY recency DESC, stage = 'loaded' DESC) = 1

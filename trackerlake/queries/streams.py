@@ -1,12 +1,16 @@
 """The streaming jobs over the input tables. Given the same ``root`` again, they take only new files."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackerlake.queries.common import FETCHED_AS_OF
 from trackerlake.schemas import ISSUES, PRS
 from trackerlake.scratch import scratch_folder
 from trackerlake.sources.inputs import stream_input, stream_raw
-from trackerlake.streaming import feeds, ingest, tallies
+from trackerlake.streaming import chain, feeds, ingest, tallies
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -56,5 +60,12 @@ def stream_fix_links(spark: SparkSession, data_dir: str, root: str | None = None
     return feeds.announce_fixes(*_raw_streams(spark, data_dir), root or scratch_folder(spark))
 
 
+def stream_sync_to_status(
+    spark: SparkSession, data_dir: str, root: str | None = None, deliveries_end: Sequence[date] = (FETCHED_AS_OF,)
+) -> DataFrame:
+    """Land the fetched records, stream them onto the raw history, and keep each repo's status live."""
+    return chain.sync_to_status(spark, data_dir, root or scratch_folder(spark), deliveries_end)
+
+
 def _raw_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return stream_raw(spark, data_dir, ISSUES), stream_raw(spark, data_dir, PRS)

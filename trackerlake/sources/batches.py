@@ -6,8 +6,10 @@ changed. Each table takes one writer at a time.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,10 @@ from trackerlake.operators.ordered import last_per_group
 from trackerlake.scratch import materialize
 from trackerlake.sources import files
 
+# A long backlog of files is worked off in micro-batches of this size, so that a stop loses little.
+BYTES_PER_MICRO_BATCH = 256 << 30
+_LOOKUP_RANGES = 32
+
 
 class BatchLog:
     """An append-only table."""
@@ -55,28 +61,36 @@ class BatchLog:
             self.write(rows.to(self.schema), batch)
         return self.read([batch])
 
-    def append_unseen(self, rows: DataFrame, batch: int, keys: Sequence[str] | None = None) -> DataFrame:
-        """Add one row for each key, by default the whole row, that the table does not hold yet."""
-        keys = list(keys or self.schema.names)
-        unseen = rows.select(*self.schema.names).dropDuplicates(keys)
-        if self.batches():
-            arrivals = materialize(unseen)
-            unseen = join_null_safe(arrivals, _matching(self.read(), arrivals, keys), keys, "left_anti")
-        return self.append(unseen, batch)
+    def stream(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The same rows as a stream. It sees the batches finished by now, and a restart sees the later ones."""
+        numbers = ",".join(map(str, self.batches() if batches is None else batches))
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+        return reader.parquet(f"{self.path}/batch={{{numbers}}}")
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 
 class KeyedTable:
-    """A table with one row per key, to which a merge writes only the rows that change.
+    """A table with one row per key, in which a merge costs about the size of its own rows.
 
-    Reading lays the later changes over the last full copy. A new full copy is written after every
-    ``copy_every`` merges, so reading does not slow down with age.
+    A merge writes only the rows that change. Reading lays the later changes over the last full copy,
+    and a new copy is written after every ``copy_every`` merges, so reading does not slow down with
+    age. Files are sorted by the first ``sorted_keys`` keys, which must be texts or integers, so that
+    Parquet's statistics let a lookup skip all but the stretches that it needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], copy_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        sorted_keys: int = 1,
+        copy_every: int = 16,
+    ):
         self.keys = list(keys)
+        self._order = self.keys[:sorted_keys]
         self._copy_every = copy_every
         self._copies = BatchLog(spark, f"{path}/copies", schema)
         self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, removed boolean, old struct<{schema}>")
@@ -88,20 +102,19 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later merges do not affect the DataFrame returned."""
-        copies, merges = self._copies.batches(), self._changes.batches()
-        base = self._copies.read(copies[-1:]) if copies else self._kept(self._changes.read(merges[:1]))
-        later = [batch for batch in merges if batch > copies[-1]] if copies else merges[1:]
-        if not later:
-            return base
-        changes = self._changes.read(later, numbered=True)
-        unchanged = join_null_safe(base, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(self._kept(last_per_group(changes, self.keys, ["batch"])))
+        return self._read(self._changes.batches(), F.lit(True))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``wanted``, a cheap table of the sorted keys and perhaps more keys."""
+        merges = self._changes.batches()
+        stored = self._read(merges, _in_ranges_of(wanted.select(*self._order)) if merges else F.lit(False))
+        return join_null_safe(stored, wanted, wanted.columns, "left_semi")
 
     def with_old(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``old``: the stored row with the same key, or null."""
         if self.exists():
             rows = materialize(rows)
-        stored = _matching(self.read(), rows, self.keys).select(*self.keys, F.struct(*self.columns).alias("old"))
+        stored = self.lookup(rows.select(*self.keys)).select(*self.keys, F.struct(*self.columns).alias("old"))
         return join_null_safe(rows, stored, self.keys, "left")
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -110,21 +123,43 @@ class KeyedTable:
         Returns the rows as stored, with ``old`` if they came with it. Merging under a ``batch``
         number that is finished already changes nothing, and returns what that merge stored.
         """
-        stored = self._changes.append(rows, batch)
+        stored = self._changes.append(self._sorted(rows), batch)
         merges = self._changes.batches()
         last_copy = max(self._copies.batches(), default=merges[0])
         if sum(merge > last_copy for merge in merges) >= self._copy_every:
-            self._copies.write(self.read(), merges[-1])
+            self._copies.write(self._sorted(self.read()), merges[-1])
         return stored
 
+    def insert_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Merge one row for each key that the table does not hold yet, and return those rows."""
+        arrivals = self.with_old(rows.select(*self.columns).dropDuplicates(self.keys))
+        return self.merge(arrivals.where(F.isnull("old")), batch).select(*self.columns)
+
+    def _read(self, merges: list[int], keys_wanted: Column) -> DataFrame:
+        copies = self._copies.batches()
+        base = self._copies.read(copies[-1:]) if copies else self._kept(self._changes.read(merges[:1]))
+        later = [batch for batch in merges if batch > copies[-1]] if copies else merges[1:]
+        if not later:
+            return base.where(keys_wanted)
+        changes = self._changes.read(later, numbered=True).where(keys_wanted)
+        unchanged = join_null_safe(base.where(keys_wanted), changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(self._kept(last_per_group(changes, self.keys, ["batch"])))
+
     def _kept(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("removed").eqNullSafe(True)).select(*self.columns)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
 
-def _matching(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with the keys of materialized arrivals.
 
-    Spark knows the size of the arrivals. If they are few it broadcasts them, and the large stored
-    table is scanned but not shuffled.
-    """
-    return join_null_safe(stored, arrivals.select(*keys), keys, "left_semi")
+def _in_ranges_of(keys: DataFrame) -> Column:
+    """A condition that all of ``keys`` meet, made of a fixed number of ranges that a Parquet scan can test."""
+    names = keys.columns
+    extents = (F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in names)
+    ranges = keys.repartitionByRange(_LOOKUP_RANGES, *names).groupBy(F.spark_partition_id()).agg(*extents).collect()
+
+    def within(name: str, extent: Row) -> Column:
+        least, greatest, has_null = extent
+        return F.col(name).between(least, greatest) | (F.isnull(name) & F.lit(has_null))
+
+    return reduce(or_, (reduce(and_, map(within, names, extents)) for _, *extents in ranges), F.lit(False))

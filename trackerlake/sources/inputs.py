@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from trackerlake.schemas import INPUT_SCHEMAS
 from trackerlake.sources import files
+from trackerlake.sources.batches import BYTES_PER_MICRO_BATCH
 from trackerlake.sources.raw import RawTables
-
-# A long backlog of files is worked off in micro-batches of this size, so that a stop loses little.
-BYTES_PER_MICRO_BATCH = 256 << 30
+from trackerlake.sources.strays import warn_of_strays
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,14 +15,15 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Where a raw table is not there, but ``folder`` is the root of syncs or loads, theirs is read.
     """
-    path = f"{folder}/{name}.parquet"
-    if name.startswith("raw_") and not files.exists(spark, path) and RawTables(spark, folder).loads():
+    if _is_loaded_here(spark, folder, name):
         return RawTables(spark, folder).read(name.removeprefix("raw_"))
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table as a stream to which every new Parquet file is a delivery."""
+    """The same as ``read_input``, as a stream to which every new Parquet file is a delivery."""
+    if _is_loaded_here(spark, folder, name):
+        return RawTables(spark, folder).stream(name.removeprefix("raw_"))
     if not files.exists(spark, f"{folder}/{name}.parquet"):
         raise FileNotFoundError(f"{folder}/{name}.parquet")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
@@ -45,11 +45,12 @@ def stream_raw(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read exported pages, one JSON array per file, as rows of a page table.
 
-    Files are named ``<folder>/<sync id>/page-<page number>.json``; others are ignored. Each counts
-    as the first attempt at its page, answered with status 200 when the file was last changed.
+    Files are named ``<folder>/<sync id>/page-<page number>.json``; others are skipped with a
+    warning. Each counts as the first attempt at its page, answered with status 200 when it was last changed.
     """
     path = F.col("_metadata.file_path")
     layout = r"/(\d+)/page-(\d+)\.json\z"
+    warn_of_strays(spark, folder, lambda found: found.where(~F.col("path").rlike(layout)))
     pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="page-*.json")
     return pages.where(path.rlike(layout)).select(
         F.regexp_extract(path, layout, 1).cast("bigint").alias("sync_id"),
@@ -61,6 +62,11 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _is_loaded_here(spark: SparkSession, folder: str, name: str) -> bool:
+    is_missing_raw = name.startswith("raw_") and not files.exists(spark, f"{folder}/{name}.parquet")
+    return is_missing_raw and bool(RawTables(spark, folder).loads())
+
+
 def _spread_if_few_splits(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Deal ``rows`` to all cores if the splits of their ``table`` would leave most of them idle.
 

@@ -1,95 +1,161 @@
 """The landing zone: fetched records as JSON Lines, filed by repo, kind and tag."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackerlake.functions.envelopes import flat_landing_key, line_record, wrap_payload
+from trackerlake.functions.numbers import quotient
 from trackerlake.operators.joins import stack
 from trackerlake.operators.landed import FILE_COLUMNS, FILE_KEY
 from trackerlake.operators.ordered import BlockedWindow, last_per_group
 from trackerlake.operators.pages import with_sync_window
 from trackerlake.schemas import KINDS
+from trackerlake.scratch import materialize, scratch_scope
 from trackerlake.session import task_count
-from trackerlake.sources.batches import KeyedTable
+from trackerlake.sources.batches import BYTES_PER_MICRO_BATCH, BatchLog
+from trackerlake.sources.strays import warn_of_strays
 
 LANDING_KEY = ("repo", "kind", "tag")
-MANIFEST_SCHEMA = "repo string, kind string, tag string, sync_id bigint, landed_at timestamp"
-SHARDS = 64
+INDEX_SCHEMA = (
+    "repo string, kind string, tag string, sync_id bigint, requested_at timestamp, landed_at timestamp, "
+    "run bigint, shard bigint, first_line bigint, line_count bigint"
+)
+LINES_PER_PART = 100_000
+
+_PART = ("run", "shard", "part")
 
 
 class LandingZone:
-    """One folder of JSON Lines files per repo, kind and tag, and a manifest of who landed each.
+    """Landed files, packed into a few large JSON Lines parts per run, and an index that finds them.
+
+    A run writes ``lines/run=<n>/shard=<s>/part=<p>``. Each landed file is a stretch of consecutive
+    lines in one shard, and the run's index gives its ``first_line`` there, from 0, and its
+    ``line_count``. A shard's lines are cut into parts of ``LINES_PER_PART``. So the files to commit
+    follow the amount of data and not the number of keys.
 
-    A folder is named ``files/shard=<n>/key=<repo>-<kind>-<tag>-<hash>``. The readable part is reduced
-    to characters that every file system takes, and the hash keeps apart the repos that then look
-    alike. The shards keep any one folder from holding all keys, and are listed in parallel.
+    A key belongs to the last run that has it in its index. The index is written last, so a run
+    replaces all its keys at once or none. Replaced lines stay in their run until that is expired.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._folder = f"{root}/files"
-        self._manifest = KeyedTable(spark, f"{root}/manifest", MANIFEST_SCHEMA, LANDING_KEY)
+        self.spark = spark
+        self._folder = f"{root}/lines"
+        self._index = BatchLog(spark, f"{root}/index", INDEX_SCHEMA)
 
+    @scratch_scope()
     def write(self, files: DataFrame, records: DataFrame) -> None:
-        """Replace the keys of ``files``, rows of the manifest, with their records. Other keys stay.
+        """Land ``files`` and replace their keys, even with no records. Other keys stay.
 
-        ``records`` has ``sync_id``, ``kind``, ``line_no`` and ``payload``. Lines are dealt to tasks
-        by range, so a large key is written as several parts whose names sort in the order of lines.
+        ``records`` has ``sync_id``, ``kind``, ``payload`` and a ``line_no`` from 1 to its file's
+        ``line_count``. Of several files with one key, the last requested owns it.
         """
-        keyed = files.select(*FILE_KEY, _folder_name().alias("key"))
-        lines = records.join(keyed, list(FILE_KEY)).select("key", "line_no", wrap_payload("payload").alias("line"))
-        # Each key ends in a blank line, so that it is replaced even when it has no records.
-        endings = keyed.select("key", F.lit("").alias("line"))
-        sharded = stack(lines, endings).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(SHARDS)))
-        order = [F.asc("shard"), F.asc("key"), F.asc_nulls_last("line_no")]
-        dealt = sharded.repartitionByRange(task_count(self._spark), *order)
-        writer = dealt.sortWithinPartitions(*order).drop("line_no").write.partitionBy("shard", "key")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self._folder)
-        self._manifest.merge(files)
+        run = self._index.next_batch()
+        in_shard = Window.partitionBy("shard").orderBy(*LANDING_KEY, "sync_id")
+        entries = materialize(
+            files.withColumn("shard", F.pmod(F.xxhash64(*FILE_KEY), F.lit(task_count(self.spark)))).withColumns(
+                {"run": F.lit(run), "first_line": F.sum("line_count").over(in_shard) - F.col("line_count")}
+            )
+        )
+        placed = (
+            records.join(entries.select(*FILE_KEY, "shard", "first_line"), list(FILE_KEY))
+            .withColumn("place", F.col("first_line") + F.col("line_no") - 1)
+            .select("shard", _part_of(F.col("place")).alias("part"), "place", wrap_payload("payload"))
+        )
+        parts = placed.repartition("shard", "part").sortWithinPartitions("shard", "part", "place").drop("place")
+        parts.write.partitionBy("shard", "part").mode("overwrite").text(f"{self._folder}/run={run}")
+        self._index.append(entries, run)
+
+    def history(self) -> DataFrame:
+        """The index rows of all files ever landed, replaced or not."""
+        return self._index.read()
+
+    def arrivals(self) -> DataFrame:
+        """The same as a stream."""
+        return self._index.stream()
+
+    def files(self) -> DataFrame:
+        """The index rows of the files that own their key."""
+        return last_per_group(self.history(), LANDING_KEY, ["run", "requested_at", "sync_id"])
 
     def listing(self) -> DataFrame:
         """What lies under each key: the sync that landed it and the records that can be read back."""
-        by_key = self._text().groupBy("key")
-        counts = by_key.agg(F.count_if(line_record(F.col("value")).isNotNull()).alias("line_count"))
-        landing_key = flat_landing_key(F.col("kind")).alias("landing_key")
-        return self._files().join(counts, "key").select(*LANDING_KEY, "sync_id", landing_key, "line_count")
-
-    def lines(self) -> DataFrame:
-        """All lines with their origin and ``line_no``, ready to be loaded."""
-        return _numbered(_with_position(self._text()).join(self._files(), "key"))
+        by_key = self.lines().groupBy(*LANDING_KEY, "sync_id", flat_landing_key(F.col("kind")).alias("landing_key"))
+        return by_key.agg(F.count_if(line_record(F.col("line")).isNotNull()).alias("line_count"))
 
-    def _files(self) -> DataFrame:
-        return self._manifest.read().withColumn("key", _folder_name())
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """The lines of the given index rows, by default of all keys, with their origin and ``line_no``.
 
-    def _text(self) -> DataFrame:
-        text = self._spark.read.text(self._folder, lineSep="\n", recursiveFileLookup=True)
-        return text.withColumn("key", F.regexp_extract("_metadata.file_path", r"/key=([^/]+)/[^/]+\z", 1))
+        An empty file has one blank line, so that no file goes unreported.
+        """
+        files = self.files() if files is None else files
+        filled = files.where(F.col("line_count") > 0)
+        blank = files.where(F.col("line_count") == 0).withColumns({"line_no": F.lit(1), "line": F.lit("")})
+        runs = [run for (run,) in filled.select("run").distinct().collect()]
+        lines = stack(blank, self._read(filled, runs)) if runs else blank
+        return lines.select(*FILE_COLUMNS, "line_no", "line")
+
+    def _read(self, files: DataFrame, runs: list[int]) -> DataFrame:
+        """Sort each file's index row in before its lines, in every part that it reaches into."""
+        reader = self.spark.read.schema("line string, run bigint, shard bigint, part bigint")
+        text = reader.option("basePath", self._folder).text([f"{self._folder}/run={run}" for run in runs], lineSep="\n")
+        in_part = Window.partitionBy(*_PART)
+        place = F.col("part") * LINES_PER_PART + F.row_number().over(in_part.orderBy("split", "position")) - 1
+        last_line = F.col("first_line") + F.col("line_count") - 1
+        headings = files.select(
+            "run",
+            "shard",
+            F.explode(F.sequence(_part_of(F.col("first_line")), _part_of(last_line))).alias("part"),
+            F.col("first_line").alias("place"),
+            F.struct(*FILE_COLUMNS, "first_line", "line_count").alias("file"),
+        )
+        return (
+            stack(headings, _with_position(text).select(*_PART, place.alias("place"), "line"))
+            .withColumn("file", F.last("file", ignorenulls=True).over(in_part.orderBy("place", F.isnull("file"))))
+            .select("file.*", "place", "line")
+            .where(F.col("line").isNotNull() & (F.col("place") <= last_line))
+            .withColumn("line_no", (F.col("place") - F.col("first_line") + 1).cast("int"))
+        )
 
 
 def read_flat_landing(folder: str, requests: DataFrame) -> DataFrame:
     """Read the lines of files named ``<folder>/<owner_name>/<kind>/<tag>.jsonl``, ready to be loaded.
 
     Such a name tells neither the sync nor the exact repo. Both are taken from the last request that
-    maps to the name, since that one overwrote all others. Files that match no request are skipped.
+    maps to the name, since that one overwrote all others. Files that match no request are skipped
+    with a warning.
     """
+    text = requests.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.jsonl")
+    owned = _with_position(_with_flat_origin(text)).join(_flat_owners(folder, requests), "key")
+    # The splits of a large file stay in separate tasks.
+    by_file = BlockedWindow(keys=FILE_KEY, order=["position"], block=F.col("split"))
+    counted = by_file.running(owned.withColumn("line_no", F.lit(1)), line_no=F.sum)
+    return counted.select(*FILE_COLUMNS, F.col("line_no").cast("int"), F.col("value").alias("line"))
+
+
+def stream_flat_landing(folder: str, requests: DataFrame) -> DataFrame:
+    """Watch such a folder, as a stream of whole files. Spark takes each name once, even if it is written again."""
+    reader = requests.sparkSession.readStream.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+    text = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.jsonl")
+    owned = _with_flat_origin(text).join(_flat_owners(folder, requests), "key")
+    return owned.select(*FILE_COLUMNS, F.col("value").alias("content"))
+
+
+def _flat_owners(folder: str, requests: DataFrame) -> DataFrame:
     named = (
         with_sync_window(requests)
         .dropna(subset=["cutoff"])
         .withColumn("kind", F.explode(F.lit(list(KINDS))))
         .withColumn("key", flat_landing_key(F.col("kind")))
     )
-    owners = last_per_group(named, ["key"], ["requested_at", "sync_id"])
+    is_named = F.substring_index("path", "/", -3) == F.col("key")
+    warn_of_strays(requests.sparkSession, folder, lambda found: found.join(named, is_named, "left_anti"))
+    return last_per_group(named, ["key"], ["requested_at", "sync_id"])
 
-    text = requests.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.jsonl")
+
+def _with_flat_origin(text: DataFrame) -> DataFrame:
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     origin = {"key": F.substring_index(path, "/", -3), "landed_at": F.col("_metadata.file_modification_time")}
-    return _numbered(_with_position(text.withColumns(origin)).join(owners, "key"))
-
-
-def _folder_name() -> Column:
-    readable = F.regexp_replace(F.concat_ws("-", F.left("repo", F.lit(100)), "kind", "tag"), r"[^\w.-]", "_")
-    exact = F.left(F.sha2(F.to_json(F.array(*LANDING_KEY)), 256), F.lit(16))
-    return F.concat_ws("-", readable, exact)
+    return text.withColumns(origin)
 
 
 def _with_position(text: DataFrame) -> DataFrame:
@@ -98,8 +164,5 @@ def _with_position(text: DataFrame) -> DataFrame:
     return text.withColumns({"split": split, "position": F.monotonically_increasing_id()})
 
 
-def _numbered(text: DataFrame) -> DataFrame:
-    """Number each file's lines across its splits, which stay in separate tasks."""
-    by_file = BlockedWindow(keys=FILE_KEY, order=["position"], block=F.col("split"))
-    counted = by_file.running(text.withColumn("line_no", F.lit(1)), line_no=F.sum)
-    return counted.select(*FILE_COLUMNS, F.col("line_no").cast("int"), F.col("value").alias("line"))
+def _part_of(place: Column) -> Column:
+    return quotient(place, LINES_PER_PART)

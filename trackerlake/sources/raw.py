@@ -41,6 +41,10 @@ class RawTables:
         """The raw table of one kind."""
         return self._rows[kind].read(self.loads())
 
+    def stream(self, kind: str) -> DataFrame:
+        """The raw table of one kind as a stream, to which every finished load is a delivery."""
+        return self._rows[kind].stream(self.loads())
+
     def read_both(self) -> DataFrame:
         """Both raw tables, told apart by ``kind``."""
         return stack_kinds(self.read(ISSUES), self.read(PRS))

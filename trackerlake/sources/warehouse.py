@@ -1,20 +1,32 @@
 """Result tables under qualified names in Spark's catalog."""
 
 import re
+import uuid
+from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from trackerlake.functions.times import utc_day
 from trackerlake.session import run_together
 from trackerlake.sources import files
 
+# The tables of which jobs read only recent rows, and the column by whose month each is partitioned.
+MONTHLY_TABLES = {"issues": "created_at", "current_issues": "created_at", "daily_issue_backlog": "date"}
+MONTH = "partition_month"
+_UNDATED = 0
+
 
 class Warehouse:
     """A namespace of Parquet tables that are replaced as a whole. It is created if it is missing.
 
-    Each table lies in the folder of its name under the namespace's location, and is registered as
-    external. So files left by a run that was stopped never block the next run.
+    Every replacement is written to a new folder, ``<location>/<table>/<version>``, and the table's
+    name moves there only once it is complete. So a write that fails or is stopped leaves the last good
+    table in place, and a reader that has begun keeps its version. Older versions are never removed
+    here; all but the last complete one can be expired.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
@@ -31,19 +43,64 @@ class Warehouse:
             raise ValueError(f"The namespace {namespace} exists already, at {self._location}.")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with ``rows`` and return the stored table."""
-        rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", path=f"{self._location}/{name}")
-        return self.table(name)
+        """Replace a table with ``rows`` and return the stored table. If the write fails, the old rows stay."""
+        number = int((self._newest_version(name) or "0").partition("-")[0]) + 1
+        version = f"{number:08}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self._location}/{name}/{version}"
+        if name in MONTHLY_TABLES:
+            rows = rows.withColumn(MONTH, _month_number(rows, MONTHLY_TABLES[name])).hint("rebalance", MONTH)
+            # A partitioned table without rows would have no file to tell its columns.
+            _write(rows.limit(0).drop(MONTH), f"{folder}/{MONTH}={_UNDATED}")
+        _write(rows, folder)
+        self._register(name, version, rows.schema)
+        return self.spark.table(self._qualified(name)).drop(MONTH)
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several tables that do not depend on each other, side by side."""
         run_together(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
-    def table(self, name: str) -> DataFrame:
-        """Read a table. One that a session with another catalog has written is registered first."""
-        if not self.spark.catalog.tableExists(self._qualified(name)):
-            self.spark.catalog.createTable(self._qualified(name), f"{self._location}/{name}", "parquet")
-        return self.spark.table(self._qualified(name))
+    def table(self, name: str, from_month_of: date | None = None) -> DataFrame:
+        """Read a table's newest version, even if a session with another catalog wrote it.
+
+        With ``from_month_of``, one of the ``MONTHLY_TABLES`` skips its earlier months and undated rows.
+        """
+        version, qualified, catalog = self._newest_version(name), self._qualified(name), self.spark.catalog
+        if not version:
+            raise FileNotFoundError(f"No table {name} has been written to {self._location}.")
+        if not catalog.tableExists(qualified) or catalog.getTable(qualified).description != version:
+            self._register(name, version, self.spark.read.parquet(f"{self._location}/{name}/{version}").schema)
+        rows = self.spark.table(qualified)
+        if from_month_of and MONTH in rows.columns:
+            rows = rows.where(F.col(MONTH) >= 100 * from_month_of.year + from_month_of.month)
+        return rows.drop(MONTH)
+
+    def _newest_version(self, name: str) -> str | None:
+        return max(files.completed_folders(self.spark, f"{self._location}/{name}"), default=None)
+
+    def _register(self, name: str, version: str, schema: StructType) -> None:
+        """Prepare the catalog entry under another name, and then put it in the old one's place."""
+        table, prepared = self._qualified(name), self._qualified(f"{name}_{uuid.uuid4().hex}")
+        partitioning = f"PARTITIONED BY ({MONTH})" if MONTH in schema.names else ""
+        self.spark.sql(
+            f"CREATE TABLE {prepared} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
+            "COMMENT :version LOCATION :folder",
+            {"version": version, "folder": f"{self._location}/{name}/{version}"},
+        )
+        if partitioning:
+            self.spark.catalog.recoverPartitions(prepared)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"ALTER TABLE {prepared} RENAME TO {table}")
 
     def _qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
+
+
+def _month_number(rows: DataFrame, column: str) -> Column:
+    """The month of a date or timestamp column, like 202506."""
+    day = F.col(column) if dict(rows.dtypes)[column] == "date" else utc_day(column)
+    return F.coalesce(100 * F.year(day) + F.month(day), F.lit(_UNDATED))
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, mode="append", partitionBy=[MONTH] if MONTH in rows.columns else None)

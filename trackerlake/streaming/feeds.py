@@ -1,22 +1,24 @@
 """Feeds and alerts that announce each fact once, although syncs deliver it again and again.
 
-What has been seen is remembered in narrow Parquet tables and not in executor state. It can never
-expire, and copies of one record then collapse before the shuffle instead of meeting in one task.
+Keys that only need to be recognised are kept in Spark's state. Rows that later arrivals must be
+compared with are kept in sorted tables, of which a micro-batch reads the stretches that it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackerlake.functions.labels import BUG
 from trackerlake.functions.lifecycle import cycle_days
 from trackerlake.operators.curate import may_contain, parse_issues, parse_prs
 from trackerlake.operators.history import SNAPSHOT_KEY, reopenings, snapshots
 from trackerlake.operators.hotspots import bug_sightings, crowded_bug_windows
-from trackerlake.operators.joins import join_null_safe, join_splittable, stack
+from trackerlake.operators.joins import stack
 from trackerlake.operators.links import fix_claims, issue_reports, timely_fixes
 from trackerlake.operators.versions import RECENCY_SCHEMA, issue_versions, supersedes_old
+from trackerlake.scratch import materialize
 from trackerlake.sources.batches import BatchLog, KeyedTable
-from trackerlake.streaming.runner import drain
+from trackerlake.streaming.runner import drain, first_seen
 
 MERGES_SCHEMA = "pr_id bigint, merged_at timestamp, repo string, pr_number bigint, cycle_days double"
 SIGHTINGS_SCHEMA = "repo string, label string, issue_id bigint, created date"
@@ -38,7 +40,7 @@ def announce_merges(raw_prs: DataFrame, root: str) -> DataFrame:
     key = ["pr_id", "merged_at"]
     merges = parse_prs(raw_prs, *key, "repo", "pr_number", "created_at").dropna(subset=key)
     merges = merges.select(*key, "repo", "pr_number", cycle_days().alias("cycle_days"))
-    drain(merges, lambda batch, number: feed.append_unseen(batch, number, key), root, "merge_feed")
+    drain(first_seen(merges, key), lambda new, number: feed.append(materialize(new), number), root, "merge_feed")
     return feed.read()
 
 
@@ -48,12 +50,12 @@ def alert_on_bug_windows(raw_issues: DataFrame, root: str, min_bugs: int = 5) ->
     Only the repos and labels that have gained an issue are recounted.
     """
     spark = raw_issues.sparkSession
-    seen = BatchLog(spark, f"{root}/bug_sightings", SIGHTINGS_SCHEMA)
-    alerts = KeyedTable(spark, f"{root}/bug_alerts", ALERTS_SCHEMA, ["repo", "label", "window_start"])
+    seen = _set_of_rows(spark, f"{root}/bug_sightings", SIGHTINGS_SCHEMA)
+    alerts = KeyedTable(spark, f"{root}/bug_alerts", ALERTS_SCHEMA, ["repo", "label", "window_start"], sorted_keys=2)
 
     def handle(batch: DataFrame, number: int) -> None:
-        touched = seen.append_unseen(batch, number).select("repo", "label").distinct()
-        windows = crowded_bug_windows(join_null_safe(seen.read(), touched, touched.columns, "left_semi"), min_bugs)
+        touched = seen.insert_unseen(batch, number).select("repo", "label").distinct()
+        windows = crowded_bug_windows(seen.lookup(touched), min_bugs)
         alerts.merge(alerts.with_old(windows).where(F.col("bugs_opened") > F.zeroifnull("old.bugs_opened")), number)
 
     issues = parse_issues(may_contain(raw_issues, BUG), "issue_id", "repo", "labels", "created_at")
@@ -73,8 +75,7 @@ def track_reopened_issues(raw_issues: DataFrame, root: str) -> DataFrame:
 
     def handle(batch: DataFrame, number: int) -> None:
         changed = states.merge(states.with_old(snapshots(batch)).where(supersedes_old()), number)
-        touched = changed.select("issue_id").distinct()
-        judged = reopened.with_old(reopenings(join_splittable(states.read(), touched, ["issue_id"], "left_semi")))
+        judged = reopened.with_old(reopenings(states.lookup(changed.select("issue_id").distinct())))
         never = F.col("reopenings") == 0
         reopened.merge(judged.where(~never | F.col("old").isNotNull()).withColumn("removed", never), number)
 
@@ -86,22 +87,27 @@ def track_reopened_issues(raw_issues: DataFrame, root: str) -> DataFrame:
 def announce_fixes(raw_issues: DataFrame, raw_prs: DataFrame, root: str) -> DataFrame:
     """Append each link from an issue to a timely fix once, whichever side arrives first.
 
-    The issues that are new meet all fix claims, and the claims that are new meet all earlier issues.
+    The issues that are new meet all fix claims, and the claims that are new meet all issues.
     """
     spark = raw_issues.sparkSession
-    ends = BatchLog(spark, f"{root}/link_ends", LINK_ENDS_SCHEMA)
-    links = BatchLog(spark, f"{root}/fix_links", LINKS_SCHEMA)
+    ends = _set_of_rows(spark, f"{root}/link_ends", LINK_ENDS_SCHEMA)
+    links = _set_of_rows(spark, f"{root}/fix_links", LINKS_SCHEMA)
     claim_columns = ["repo", "number", "pr_id", "merged_at"]
 
     def match(issue_side: DataFrame, pr_side: DataFrame) -> DataFrame:
         return timely_fixes(issue_side.drop("pr_id", "merged_at").dropna(), pr_side.select(*claim_columns).dropna())
 
     def handle(batch: DataFrame, number: int) -> None:
-        earlier = ends.read([finished for finished in ends.batches() if finished < number])
-        new = ends.append_unseen(batch, number)
-        links.append_unseen(stack(match(new, ends.read()), match(earlier, new)), number)
+        new = ends.insert_unseen(batch, number)
+        known = materialize(ends.lookup(new.select("repo", "number").distinct()))
+        links.insert_unseen(stack(match(new, known), match(known, new)), number)
 
     reports = issue_reports(parse_issues(raw_issues, "repo", "issue_number", "issue_id", "created_at"))
     claims = fix_claims(parse_prs(raw_prs, "repo", "closes", "pr_id", "merged_at")).select(*claim_columns)
     drain(stack(reports, claims), handle, root, "fix_links")
     return links.read()
+
+
+def _set_of_rows(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    """A table of distinct rows that is looked up by its first two columns."""
+    return KeyedTable(spark, path, schema, StructType.fromDDL(schema).names, sorted_keys=2)

@@ -9,8 +9,9 @@ from trackerlake.operators.pages import with_element_count
 from trackerlake.plans.load import load_new_files
 from trackerlake.scratch import materialize
 from trackerlake.sources.batches import KeyedTable
+from trackerlake.sources.landing import LandingZone
 from trackerlake.sources.raw import RawTables
-from trackerlake.streaming.runner import drain
+from trackerlake.streaming.runner import drain, first_seen
 
 RATE_LIMITED = 403
 REPLY_KEY = ("kind", "sync_id", "page_no", "attempt")
@@ -18,7 +19,6 @@ FETCH_HEALTH_SCHEMA = (
     "kind string, hour_start timestamp, "
     "replies bigint, good_replies bigint, rate_limited bigint, failed bigint, elements bigint"
 )
-_SALTS = 64
 
 
 def ingest_files(files: DataFrame, root: str) -> RawTables:
@@ -32,6 +32,16 @@ def ingest_files(files: DataFrame, root: str) -> RawTables:
     return raw
 
 
+def ingest_zone(zone: LandingZone, root: str) -> RawTables:
+    """Follow a landing zone, and append each file landed there to the raw tables under ``root`` exactly once.
+
+    That includes a file whose key a later sync took over before this stream came to it.
+    """
+    raw = RawTables(zone.spark, root)
+    drain(zone.arrivals(), lambda files, _: load_new_files(zone.lines(files), raw), root, "ingest_zone")
+    return raw
+
+
 def watch_fetch_health(issue_pages: DataFrame, pr_pages: DataFrame, root: str) -> DataFrame:
     """Keep hourly counts of good, rate-limited and failed replies, and return that table.
 
@@ -39,9 +49,7 @@ def watch_fetch_health(issue_pages: DataFrame, pr_pages: DataFrame, root: str) -
     only its own rows. Responses are reduced to their length before anything is shuffled.
     """
     replies = with_element_count(stack_kinds(issue_pages, pr_pages))
-    # A stream drops duplicates only after the shuffle, so very many copies of a reply are salted first.
-    salted = replies.withColumn("salt", F.spark_partition_id() % _SALTS)
-    distinct = salted.dropDuplicates([*REPLY_KEY, "salt"]).dropDuplicates(list(REPLY_KEY))
+    distinct = first_seen(replies, REPLY_KEY)
 
     good, limited = F.count("elements"), F.count_if(F.col("http_status") == RATE_LIMITED)
     hourly = distinct.groupBy("kind", F.window("fetched_at", "1 hour")["start"].alias("hour_start")).agg(
@@ -52,10 +60,5 @@ def watch_fetch_health(issue_pages: DataFrame, pr_pages: DataFrame, root: str) -
         F.sum(F.zeroifnull("elements")).alias("elements"),
     )
     table = KeyedTable(replies.sparkSession, f"{root}/fetch_health", FETCH_HEALTH_SCHEMA, ["kind", "hour_start"])
-
-    def handle(changed_hours: DataFrame, number: int) -> None:
-        # The state is saved only if the micro-batch is computed, so that is done even for a replay.
-        table.merge(materialize(changed_hours), number)
-
-    drain(hourly, handle, root, "fetch_health", output_mode="update")
+    drain(hourly, lambda hours, number: table.merge(materialize(hours), number), root, "fetch_health", "update")
     return table.read()

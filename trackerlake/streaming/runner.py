@@ -6,15 +6,32 @@ stop, the writes that were finished are skipped, so nothing is lost or doubled.
 its checkpoint therefore belong together, and lie under one root.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trackerlake.scratch import scratch_scope
 
 # Takes a micro-batch and its number.
 Handler = Callable[[DataFrame, int], object]
+_SALTS = 64
 
 
 def drain(stream: DataFrame, handle: Handler, root: str, name: str, output_mode: str = "append") -> None:
-    """Pass ``handle`` all rows that the stream ``name`` under ``root`` has not seen, batch by batch."""
+    """Pass ``handle`` all rows that the stream ``name`` under ``root`` has not seen, batch by batch.
+
+    The scratch tables of a micro-batch are removed when it ends.
+    """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{root}/checkpoints/{name}")
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(scratch_scope()(handle)).trigger(availableNow=True).start().awaitTermination()
+
+
+def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row with each key that a stream ever delivers. Spark's state remembers the keys.
+
+    A stream drops duplicates only after the shuffle, so very many copies of a row are salted first.
+    The state is saved only if a micro-batch is computed, so a handler must do that even for a replay.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")

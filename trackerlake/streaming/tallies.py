@@ -11,17 +11,28 @@ from pyspark.sql import functions as F
 
 from trackerlake.functions.numbers import one_if
 from trackerlake.functions.times import utc_week
-from trackerlake.operators.curate import ISSUE_COLUMNS
+from trackerlake.operators.curate import ISSUE_COLUMNS, parse_issues, parse_prs
 from trackerlake.operators.joins import stack, stack_kinds
 from trackerlake.operators.versions import RECENCY_SCHEMA, issue_versions, pr_versions, supersedes_old
 from trackerlake.plans.upsert import CurrentIssues, newest_with_old
 from trackerlake.schemas import ISSUES, PRS
+from trackerlake.scratch import materialize
 from trackerlake.sources.batches import KeyedTable
 from trackerlake.streaming.runner import Handler, drain
 
 REPO_COUNTS_SCHEMA = "repo string, issues bigint, open_issues bigint, open_bugs bigint, open_unassigned bigint"
 COMPLETIONS_SCHEMA = f"id bigint, kind string, repo string, done_at timestamp, {RECENCY_SCHEMA}"
 VELOCITY_SCHEMA = "week_start date, repo string, issues_closed bigint, prs_merged bigint"
+RECORD_STATES_SCHEMA = (
+    f"id bigint, kind string, repo string, state string, is_bug boolean, merged_at timestamp, {RECENCY_SCHEMA}"
+)
+STATUS_SCHEMA = (
+    "repo string, issue_rows bigint, pr_rows bigint, "
+    "open_issues bigint, open_bugs bigint, open_prs bigint, merged_prs bigint"
+)
+
+# Turns records into rows of a tally: its keys, and what each record adds to its counts.
+Contribution = Callable[[DataFrame], DataFrame]
 
 
 def keep_open_counts(raw_issues: DataFrame, root: str) -> DataFrame:
@@ -67,17 +78,51 @@ def keep_weekly_velocity(raw_issues: DataFrame, raw_prs: DataFrame, root: str) -
     return velocity.read()
 
 
-def _tally_keeper(current: KeyedTable, tally: KeyedTable, contribution: Callable[[DataFrame], DataFrame]) -> Handler:
-    """A handler that keeps ``tally`` at the summed ``contribution`` of the current records, without rows of zeros."""
-    counts = [name for name in tally.columns if name not in tally.keys]
+def keep_repo_status(raw_issues: DataFrame, raw_prs: DataFrame, root: str) -> DataFrame:
+    """Keep each repo's raw rows of both kinds, and its open and merged records by their newest versions."""
+    spark = raw_issues.sparkSession
+    current = KeyedTable(spark, f"{root}/record_states", RECORD_STATES_SCHEMA, ["id", "kind"])
+    status = KeyedTable(spark, f"{root}/repo_status", STATUS_SCHEMA, ["repo"])
+    is_issue, is_open = F.col("kind") == ISSUES, F.col("state") == "open"
+
+    def contribution(records: DataFrame) -> DataFrame:
+        return records.select(
+            "repo",
+            one_if(is_issue & is_open).alias("open_issues"),
+            one_if(is_open & F.col("is_bug")).alias("open_bugs"),
+            one_if(~is_issue & is_open).alias("open_prs"),
+            one_if(F.col("merged_at").isNotNull()).alias("merged_prs"),
+        )
 
     def handle(batch: DataFrame, number: int) -> None:
-        changed = current.merge(newest_with_old(batch, current).where(supersedes_old()), number)
+        batch = materialize(batch)
+        arrivals = batch.select("repo", one_if(is_issue).alias("issue_rows"), one_if(~is_issue).alias("pr_rows"))
+        _add_to(status, stack(arrivals, _merge(batch.dropna(subset=["id"]), current, contribution, number)), number)
+
+    records = stack_kinds(
+        parse_issues(raw_issues, "issue_id", "updated_at", "repo", "state", "is_bug"),
+        parse_prs(raw_prs, "pr_id", "updated_at", "repo", "state", "merged_at"),
+    ).withColumn("id", F.coalesce("issue_id", "pr_id"))
+    drain(records.select(*current.columns), handle, root, "repo_status")
+    return status.read()
+
+
+def _tally_keeper(current: KeyedTable, tally: KeyedTable, contribution: Contribution) -> Handler:
+    """A handler that keeps ``tally`` at the summed ``contribution`` of the current records."""
+    return lambda batch, number: _add_to(tally, _merge(batch, current, contribution, number), number)
 
-        taken_back = contribution(changed.dropna(subset=["old"]).select("old.*"))
-        signed = stack(contribution(changed), taken_back.withColumns({name: -F.col(name) for name in counts}))
-        net = signed.groupBy(*tally.keys).agg(*(F.sum(name).alias(name) for name in counts))
-        totals = tally.with_old(net).withColumns({name: F.col(name) + F.zeroifnull(f"old.{name}") for name in counts})
-        tally.merge(totals.withColumn("removed", F.greatest(*counts) == 0), number)
 
-    return handle
+def _merge(versions: DataFrame, current: KeyedTable, contribution: Contribution, number: int) -> DataFrame:
+    """Merge versions into the current records, and return what that adds to the counts or takes back."""
+    changed = current.merge(newest_with_old(versions, current).where(supersedes_old()), number)
+    replaced = changed.dropna(subset=["old"]).select("old.*")
+    return stack(contribution(changed), contribution(replaced).withColumn("sign", F.lit(-1)))
+
+
+def _add_to(tally: KeyedTable, changes: DataFrame, number: int) -> None:
+    """Add up ``changes``, subtracting those with a ``sign`` of -1. A row that falls to all zeros goes."""
+    counts = [name for name in tally.columns if name not in tally.keys]
+    sign = F.coalesce("sign", F.lit(1))
+    net = changes.groupBy(*tally.keys).agg(*(F.sum(sign * F.zeroifnull(name)).alias(name) for name in counts))
+    totals = tally.with_old(net).withColumns({name: F.col(name) + F.zeroifnull(f"old.{name}") for name in counts})
+    tally.merge(totals.withColumn("removed", F.greatest(*counts) == 0), number)
