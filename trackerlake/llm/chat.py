@@ -49,7 +49,8 @@ def rotate_perspectives(
 
     A repeated row counts once. Turns with the same number are ordered by speaker and then by text, and
     those without a number come last. A null speaker is ``unknown``, a null text is empty, and the
-    turns without an id are one conversation.
+    turns without an id are one conversation. No text is cut, other columns are ignored, and an
+    empty table gives no examples.
     """
     parts = _parts(turns, turns_per_part, id_column, order_column, speaker_column, text_column)
     participants = F.array_remove(F.array_distinct("turns.speaker"), system_speaker)

@@ -58,10 +58,11 @@ def flag_contaminated(
 
     Null and empty texts, and others of fewer than ``min_match`` words, match nothing on either side.
     Repeated documents each get their row, repeated items count once, and ids may be null.
+    Long texts are searched whole, other columns are ignored, and an empty benchmark finds nothing.
     """
     leaks = _leaks(docs, benchmark, min_match, min_coverage, id_column, text_column)
     best = F.min_by(F.struct("item", "coverage", "tiles"), F.struct(-F.col("coverage"), "item"))
-    per_document = leaks.groupBy("doc").agg(F.count("*").alias("leaked_items"), best.alias("best"))
+    per_document = leaks.groupBy("doc").agg(F.sum("copies").alias("leaked_items"), best.alias("best"))
     keys = docs.select(document_key(id_column, text_column).alias("doc"))
     return join_splittable(keys, per_document, ["doc"], "left").select(
         F.col("doc.id").alias(id_column),
@@ -81,7 +82,7 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep the rows that ``flag_contaminated`` finds clean, unchanged."""
+    """Keep the rows that ``flag_contaminated`` finds clean, with all their columns."""
     leaks = _leaks(docs, benchmark, min_match, min_coverage, id_column, text_column)
     return keyed_rows(docs, id_column, text_column).join(leaks.select("doc"), "doc", "anti").select("row.*")
 
@@ -132,15 +133,21 @@ def greedy_tiles(item: list[int], text: list[int], min_match: int) -> list[tuple
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, id_column: str, text_column: str
 ) -> DataFrame:
-    """A table of ``doc``, ``item``, ``coverage`` and ``tiles`` for each pair that reaches the coverage."""
+    """A table of ``doc``, ``item``, ``coverage`` and ``tiles`` for each pair that reaches the coverage.
+
+    Items with the same text are matched once, and counted in ``copies``.
+    """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
     hashed = map_texts(partial(_hash_items, min_match), "text", "struct<words: array<bigint>, seeds: array<bigint>>")
     items, seed_count = materialize_and_measure(
         benchmark.select("item_id", "text")
         .distinct()
-        .select(document_key("item_id", "text").alias("item"), hashed.alias("hashed"))
-        .select("item", "hashed.*", F.ceil(F.round(F.size("hashed.words") * min_coverage, 9)).alias("needed")),
+        .groupBy("text")
+        .agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
+        .select(document_key("item_id", "text").alias("item"), "copies", hashed.alias("hashed"))
+        .select("item", "copies", "hashed.*")
+        .withColumn("needed", F.ceil(F.round(F.size("words") * min_coverage, 9))),
         F.sum(F.size("seeds")),
     )
     seed_filter = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, seed_count or 0))
@@ -171,9 +178,8 @@ def _leaks(
             tile["words"].alias("words"),
         ),
     )
-    leaks = tiled.where(covered >= F.col("needed"))
-    coverage = covered / F.size("words")
-    return keep(materialize(leaks.select("doc", "item", coverage.alias("coverage"), located.alias("tiles"))))
+    leaks = tiled.where(covered >= F.col("needed")).withColumn("coverage", covered / F.size("words"))
+    return keep(materialize(leaks.select("doc", "item", "copies", "coverage", located.alias("tiles"))))
 
 
 def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
@@ -238,10 +244,10 @@ def _excerpts(seed_filter: Broadcast, min_match: int, texts: list[str]) -> list[
         passed = passed[own_cells[passed] >> (seeds[passed] >> shift & 63) & 1 == 1]
     owners = np.searchsorted(words.bounds, passed, "right") - 1
     within_text = passed + min_match <= words.bounds[owners + 1]
+    owners, cuts = np.unique(owners[within_text], return_index=True)
 
     excerpts = [None] * len(texts)
-    for owner in np.unique(owners[within_text]):
-        firsts = passed[within_text & (owners == owner)]
+    for owner, firsts in zip(owners, np.split(passed[within_text], cuts[1:])):
         kept = np.unique(firsts[:, None] + np.arange(min_match))
         gaps = np.flatnonzero(np.diff(kept) > 1) + 1
         columns = (np.insert(column[kept], gaps, _GAP) for column in (hashes, words.starts, words.ends))

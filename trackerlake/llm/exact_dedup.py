@@ -73,6 +73,7 @@ def deduplicate(
     ``digest``. Texts must be identical to be copies, except that null equals empty. A text already
     in the index keeps its document; of a new text, the largest id stays. A repeated row counts and
     appears once. A null id is the smallest, so its row stays only if the text has no other.
+    Long texts are hashed whole, other columns are ignored, and an empty table adds nothing.
 
     The documents are filed in ``steps`` appends of falling ids. That gives the same result, and a
     very large load that is stopped loses only one step.

@@ -78,24 +78,33 @@ class Block:
     element: Element
 
 
-class Page(HTMLParser):
-    """The ``blocks`` of a page in order. Missing and stray end tags are forgiven, at any depth of nesting."""
+class Page:
+    """The ``blocks`` of a page, and where each lies relative to the *densest* container, that with the most prose."""
 
     def __init__(self, html: str):
-        super().__init__()
-        self.blocks: list[Block] = []
-        self._current = Element("html", {}, None)
-        self._elements = [self._current]
-        self._open_tags: Counter[str] = Counter()
-        self._pieces, self._link_chars, self._owner = [], 0, None
-        # Browsers read marked sections as comments, where this parser may raise an error.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
-        # What is left over is text, unless the page was cut off inside a tag or a comment.
-        if not self.rawdata.startswith("<"):
-            self.close()
-        self._end_block()
+        parsed = _BlockParser(html)
+        self.blocks, self._elements = parsed.blocks, parsed.elements
         self._sum_up()
-        self._find_zones()
+        self._mark_furniture()
+        candidates = [block for block in self.blocks if not block.element.in_furniture]
+
+        prose: Counter[Element] = Counter()
+        for block in candidates:
+            prose[_group(block.element)] += len(block.text) - block.link_chars
+        self._densest = max(prose, key=lambda group: prose[group] * _credit(group), default=self._elements[0])
+        # An article element is one whole, even if one of its sections has most of the prose.
+        landmark = self._densest.landmark
+        whole = landmark if landmark and landmark.tag == "article" else self._densest
+        for element in self._elements:
+            element.in_densest = element is whole or bool(element.parent and element.parent.in_densest)
+
+        # The title is the first top heading in there, or else the last one before it.
+        self._title = None
+        for element in (block.element for block in candidates):
+            if element.block.tag == "h1":
+                self._title = element.block
+            if element.in_densest and (element.block is self._title or not whole.has_title):
+                break
 
     def zone(self, block: Block) -> str:
         """What the markup says about a block, judged from the container with the most prose."""
@@ -147,6 +156,50 @@ class Page(HTMLParser):
 
         return [describe(at, block) for at, block in enumerate(self.blocks)]
 
+    def _sum_up(self) -> None:
+        for block in self.blocks:
+            block.element.blocks += 1
+            block.element.link_chars += block.link_chars
+            block.element.plain_chars += len(block.text) - block.link_chars
+        for element in reversed(self._elements[1:]):
+            element.parent.blocks += element.blocks
+            element.parent.link_chars += element.link_chars
+            element.parent.plain_chars += element.plain_chars
+            element.parent.has_title |= element.has_title
+            element.parent.has_article |= element.has_article
+
+    def _mark_furniture(self) -> None:
+        """Mark all that lies in a menu, sidebar, advert or the like."""
+        root, *others = self._elements
+        for element in others:
+            parent = element.parent
+            # A wrapper of the whole page may well be a form, or be called "sidebar-layout".
+            has_most_text = element.blocks > 2 and 2 * element.plain_chars > root.plain_chars
+            if element.tag == "form":
+                wraps_page = element.has_title or element.has_article or has_most_text
+            else:
+                wraps_page = element.has_title and (element.has_article or has_most_text and not element.is_header)
+            is_own_title = element.tag == "h1" and parent.in_named_article and parent.is_header
+            element.in_furniture = not is_own_title and (parent.in_furniture or element.is_furniture and not wraps_page)
+
+
+class _BlockParser(HTMLParser):
+    """Lists a page's ``elements`` and ``blocks`` in order. Missing and stray end tags are forgiven, at any depth."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self._current = Element("html", {}, None)
+        self.elements = [self._current]
+        self.blocks: list[Block] = []
+        self._open_tags: Counter[str] = Counter()
+        self._pieces, self._link_chars, self._owner = [], 0, None
+        # Browsers read marked sections as comments, where this parser may raise an error.
+        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
+        # What is left over is text, unless the page was cut off inside a tag or a comment.
+        if not self.rawdata.startswith("<"):
+            self.close()
+        self._end_block()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             ended = {"p", *_ENDS_OPEN.get(tag, ())}
@@ -158,7 +211,7 @@ class Page(HTMLParser):
             self.handle_data(" ")
         if tag not in VOID_TAGS:
             self._current = Element(tag, dict(attrs), self._current)
-            self._elements.append(self._current)
+            self.elements.append(self._current)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -189,57 +242,11 @@ class Page(HTMLParser):
             self.blocks.append(Block(" ".join("".join(self._pieces).split()), self._link_chars, self._owner))
         self._pieces, self._link_chars, self._owner = [], 0, None
 
-    def _sum_up(self) -> None:
-        for block in self.blocks:
-            block.element.blocks += 1
-            block.element.link_chars += block.link_chars
-            block.element.plain_chars += len(block.text) - block.link_chars
-        for element in reversed(self._elements[1:]):
-            element.parent.blocks += element.blocks
-            element.parent.link_chars += element.link_chars
-            element.parent.plain_chars += element.plain_chars
-            element.parent.has_title |= element.has_title
-            element.parent.has_article |= element.has_article
-
-    def _find_zones(self) -> None:
-        """Pass each element's role down to its descendants, and find the container with the most prose."""
-        root, *others = self._elements
-        for element in others:
-            parent = element.parent
-            # A wrapper of the whole page may well be a form, or be called "sidebar-layout".
-            has_most_text = element.blocks > 2 and 2 * element.plain_chars > root.plain_chars
-            if element.tag == "form":
-                wraps_page = element.has_title or element.has_article or has_most_text
-            else:
-                wraps_page = element.has_title and (element.has_article or has_most_text and not element.is_header)
-            is_own_title = element.tag == "h1" and parent.in_named_article and parent.is_header
-            element.in_furniture = not is_own_title and (parent.in_furniture or element.is_furniture and not wraps_page)
-
-        prose: Counter[Element] = Counter()
-        for block in self.blocks:
-            if not block.element.in_furniture:
-                prose[_group(block.element)] += len(block.text) - block.link_chars
-        self._densest = max(
-            prose, key=lambda group: (group.landmark is not None, prose[group] * _credit(group)), default=None
-        )
-        # An article element is one whole, even if one of its sections has most of the prose.
-        landmark = self._densest and self._densest.landmark
-        whole = landmark if landmark and landmark.tag == "article" else self._densest
-        for element in self._elements:
-            element.in_densest = element is whole or bool(element.parent and element.parent.in_densest)
-
-        # The title is the first top heading in that container, or else the last one before it.
-        self._title = None
-        for element in (block.element for block in self.blocks if not block.element.in_furniture):
-            if element.block.tag == "h1":
-                self._title = element.block
-            if element.in_densest and (element.block is self._title or not whole.has_title):
-                break
-
 
 def _credit(group: Element) -> int:
     """How many times a container's prose counts, so that a long comment does not outweigh a short article."""
-    return (8 if group.has_title and group.blocks > 1 else 1) * (4 if group.in_named_article else 1)
+    for_markup = 8 if group.landmark else 4 if group.in_named_article else 1
+    return for_markup * (8 if group.has_title and group.blocks > 1 else 1)
 
 
 def _group(element: Element) -> Element:

@@ -32,7 +32,8 @@ def extract_main_text(
 
     Character references are decoded, white space in a block becomes one space, and the blocks are
     trimmed and joined by line feeds. A ``<br>`` is white space. Broken markup is read as far as it goes.
-    A null page, or one without an article, gives an empty text. Repeated rows stay.
+    A null page, or one without an article, gives an empty text. Repeated rows stay. Long pages are
+    decoded whole, other columns pass through, and an empty table gives no rows.
     """
     return pages.withColumn(text_column, map_texts(partial(_main_texts, model), html_column, "string"))
 

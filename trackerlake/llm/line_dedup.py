@@ -35,6 +35,7 @@ def remove_boilerplate(
     The other lines keep their order and spelling. If a ``count_column`` is named, it gets the number
     of lines removed. A text of nothing but boilerplate becomes empty, and a null text stays null.
     Rows without a site are cleaned too, but add to no line's spread. Repeated rows and null ids stay.
+    Texts may be of any length, other columns pass through, and an empty table gives no rows.
     """
     removals = _removals(docs, min_sites, site_column, id_column, text_column)
     text, removed = F.col("row")[text_column], F.col("removed")

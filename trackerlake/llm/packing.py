@@ -51,7 +51,8 @@ def pack_documents(
     has no gaps. Sequence ids are not consecutive. ``wordwise`` chooses the ``WordwiseEncoder``.
 
     A null or empty text is just ``end_id``. Repeated rows are each packed, and ids may be null.
-    Pieces of equal length are taken in the order of their documents' hashes.
+    Pieces of equal length are taken in the order of their documents' hashes. Other columns are
+    ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive.")

@@ -58,6 +58,8 @@ class _Layout(random.Random):
         self._paragraph_words = self.choice((4, 40, 80, 150))
 
     def page(self) -> str:
+        if self.random() < 0.02:
+            return self._links() + self._some(0.3, "menu", "footer")
         if self.random() < 0.05:
             bare = "".join(self._main("p", self._paragraph_words) for _ in range(self.choice((1, 1, 2, 5))))
             return self._some(0.3, "menu") + bare + self._some(0.3, "footer")

@@ -70,7 +70,8 @@ def scan_secrets(
     Spans are ordered by start and then as in ``KINDS``. Those of different kinds may overlap, but a
     token that lies within a known secret is not tested. A null or empty text has no spans. Repeated
     rows and null ids stay, and a repeated token counts once in the false-discovery control. No secret
-    is copied into the result or into scratch space.
+    is copied into the result or into scratch space. Long texts are scanned whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     findings = map_texts(partial(map, partial(_findings, min_length)), text_column, _FINDINGS)
     found = materialize(docs.select(F.col(id_column).alias("id"), findings.alias("found")).select("id", "found.*"))

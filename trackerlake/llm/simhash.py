@@ -54,7 +54,8 @@ def near_duplicate_groups(
 
     Fingerprints link if at most ``max_distance`` bits differ, so all texts without words are one
     group. Repeated rows each get their row. A row without an id links like any other, and a group
-    of only such rows has a null ``component_id``.
+    of only such rows has a null ``component_id``. Long texts are hashed whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     return _with_leaders(docs, shingle_words, max_distance, id_column, text_column).select(
         F.col("doc.id").alias(id_column), "fingerprint", F.col("leader.id").alias("component_id")
@@ -92,7 +93,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int =
         )
     )
     blocks = materialize(
-        members.join(cells, "cell")
+        join_splittable(members, cells, ["cell"])
         .groupBy("cell", F.pmod(F.hash("fingerprint"), "blocks").alias("block"))
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("fingerprints"))
     )

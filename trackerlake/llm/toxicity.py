@@ -61,7 +61,11 @@ class ToxicityModel:
 def score_documents(
     docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The id, ``score`` and ``spans`` of every row, be it repeated or without an id."""
+    """The id, ``score`` and ``spans`` of every row, be it repeated or without an id.
+
+    A null or empty text scores 0. A long one is tagged whole, and length alone does not raise its
+    score. Other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select(id_column, model.judge(text_column).alias("verdict")).select(id_column, "verdict.*")
 
 
@@ -79,7 +83,8 @@ def train_toxicity_model(labelled: DataFrame, max_documents: int = 8_000, max_wo
     At most ``max_documents`` rows are used, and the tagger is fitted on at most ``max_words`` of their
     words. Without any span, the model scores every text as clean.
     """
-    marked = labelled.select(whole_text("text").alias("text"), F.coalesce("spans", F.array()).alias("spans"))
+    spans = F.filter(F.coalesce("spans", F.array()), lambda span: span["start"] < span["end"])
+    marked = labelled.select(whole_text("text").alias("text"), spans.alias("spans"))
     sample = materialize(bounded_sample(marked, F.col("text"), max_documents).repartition("text"))
     sequences = sample.mapInArrow(_training_sequences, "features array<array<bigint>>, tags array<boolean>")
     tagger = fit_crf(sequences, max_words // _SEQUENCE_WORDS, ridge=0.1, only_features_seen_in=True)

@@ -69,7 +69,8 @@ def judge_urls(
     ``strict_terms``, ``soft_terms`` and ``soft_weight`` take each term once.
 
     A null URL, or one without ``://``, has an empty host and path. A null or empty one is allowed.
-    Repeated rows and null ids stay.
+    Repeated rows and null ids stay. Long URLs are searched whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     url = F.coalesce(url_column, F.lit(""))
     parts = pages.select(
