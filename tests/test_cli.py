@@ -61,8 +61,8 @@ def test_folders_of_files_are_synced_and_loaded(spark, tmp_path, data_dir):
 
     def raw_rows_after(command, option, folder, root):
         main([command, "--data", data_dir, option, str(tmp_path / folder), "--root", str(tmp_path / root)])
-        found = rows(RawTables(spark, str(tmp_path / root)).read_both().drop("landed_at"))
-        return [(*origin, json.loads(payload), kind) for *origin, payload, kind in found]
+        found = rows(RawTables(spark, str(tmp_path / root)).read_both().select("kind", "*").drop("landed_at"))
+        return [(*origin, json.loads(payload)) for *origin, payload, _ in found]
 
     synced = raw_rows_after("sync", "--page-files", "pages", "synced")
     assert len(synced) == 2

@@ -30,10 +30,16 @@ class BatchLog:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._finished: set[int] = set()
 
     def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return sorted(int(name.removeprefix("batch=")) for name in files.completed_folders(self.spark, self.path))
+        """The numbers of the finished batches, ascending. They are listed once, and then only followed."""
+        if not self._finished:
+            folders = files.completed_folders(self.spark, self.path)
+            self._finished = {int(name.removeprefix("batch=")) for name in folders}
+        while self._finished and files.exists(self.spark, f"{self._folder(max(self._finished) + 1)}/_SUCCESS"):
+            self._finished.add(max(self._finished) + 1)
+        return sorted(self._finished)
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""
@@ -53,6 +59,7 @@ class BatchLog:
         """Write a batch, over whatever an earlier attempt has left of it."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(batch), mode="overwrite")
+        self._finished = {*self.batches(), batch}
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add a batch and return it as stored. One that is finished already is left as it is."""

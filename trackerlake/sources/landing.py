@@ -1,5 +1,7 @@
 """The landing zone: fetched records as JSON Lines, filed by repo, kind and tag."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,9 @@ class LandingZone:
         ``records`` has ``sync_id``, ``kind``, ``payload`` and a ``line_no`` from 1 to its file's
         ``line_count``. Of several files with one key, the last requested owns it.
         """
-        run = self._index.next_batch()
+        batch = self._index.next_batch()
+        # The random digits keep this run apart from what a stopped attempt at the same batch has left.
+        run = batch * 10**9 + secrets.randbelow(10**9)
         in_shard = Window.partitionBy("shard").orderBy(*LANDING_KEY, "sync_id")
         entries = materialize(
             files.withColumn("shard", F.pmod(F.xxhash64(*FILE_KEY), F.lit(task_count(self.spark)))).withColumns(
@@ -62,8 +66,8 @@ class LandingZone:
             .select("shard", _part_of(F.col("place")).alias("part"), "place", wrap_payload("payload"))
         )
         parts = placed.repartition("shard", "part").sortWithinPartitions("shard", "part", "place").drop("place")
-        parts.write.partitionBy("shard", "part").mode("overwrite").text(f"{self._folder}/run={run}")
-        self._index.append(entries, run)
+        parts.write.partitionBy("shard", "part").text(f"{self._folder}/run={run}")
+        self._index.append(entries, batch)
 
     def history(self) -> DataFrame:
         """The index rows of all files ever landed, replaced or not."""
