@@ -71,6 +71,7 @@ def test_odd_pages(spark, model):
         None: "",
         "": "",
         ONE: ONE,
+        LINKS: "",
         f"<nav>{LINKS}</nav>": "",
         f"<article><p>{ONE}</p><a href='cut off": ONE,
         "<article>" + "<div>" * 20_000 + ONE: ONE,
