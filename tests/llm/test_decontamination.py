@@ -54,7 +54,7 @@ def test_reordered_and_respelled_passages_are_caught_among_odd_rows(spark):
     items = [(8, " ".join(ITEM)), (7, " ".join(ITEM)), (7, " ".join(ITEM)), (9, None), (None, ""), (10, "same row")]
     benchmark = frame(spark, BENCHMARK, items)
 
-    flags = flag_contaminated(docs, benchmark).collect()
+    flags = flag_contaminated(docs, benchmark, min_coverage=0.5).collect()
     leaks = [(row.doc_id or 0, row.leaked_items, row.item_id, row.coverage, len(row.tiles)) for row in flags if row[1]]
     assert len(flags) == docs.count()
     assert sorted(leaks) == [(0, 2, 7, 1, 5), (1, 2, 7, 1, 1), (1, 2, 7, 1, 1), (2, 2, 7, 1, 5), (3, 2, 7, 0.5, 1)]
@@ -62,7 +62,7 @@ def test_reordered_and_respelled_passages_are_caught_among_odd_rows(spark):
     (tile,) = next(row.tiles for row in flags if row.doc_id == 1)
     assert planted[1][tile.start : tile.end] == ", ".join(ITEM).upper()
 
-    kept = drop_contaminated(docs, benchmark)
+    kept = drop_contaminated(docs, benchmark, min_coverage=0.5)
     clean = documents(spark, [*list(planted.items())[3:], *ODD_ROWS])
     assert rows(kept.select("doc_id", "text")) == rows(clean.select("doc_id", "text"))
     assert_other_columns_kept(kept, docs)

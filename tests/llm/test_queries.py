@@ -19,7 +19,9 @@ SCHEMAS = {
     "labels": "doc_id bigint, toxic int",
     "benchmark": "item_id bigint, text string",
 }
-NOTICE, ITEM, ORIGINAL = "All rights reserved.", prose(-1, 30), prose(-2, 2000)
+NOTICE, ORIGINAL = "All rights reserved.", prose(1, 2000)
+# So many sites quote this item that its middle line goes as boilerplate.
+ITEM = f"{prose(2, 8)}\n{prose(3, 24)}\n{prose(4, 8)}"
 
 
 def write_folder(spark, folder: Path, **tables) -> str:
@@ -39,7 +41,7 @@ def planted_dir(spark, tmp_path_factory) -> str:
         (200, ORIGINAL),
         (201, f"{NOTICE}\n{ORIGINAL}"),
         (202, f"{ORIGINAL} indeed"),
-        (300, f"{prose(300, 80)} {ITEM}"),
+        *((n, f"{prose(n, 80)} {ITEM} {prose(n + 500, 9)}") for n in range(300, 312)),
         *ODD_ROWS,
     ]
     return write_folder(
@@ -80,7 +82,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir, s
         "toxicity": list(range(20, 40)),
         "line_dedup": [],
         "near_dedup": [None, 201, 202, 9002, 9003, 9004, 9005],
-        "decontamination": [300],
+        "decontamination": list(range(300, 312)),
     }
     assert rows(docs.where("doc_id = 100").select("text", "n_chars")) == [(prose(100, 100), len(prose(100, 100)))]
 

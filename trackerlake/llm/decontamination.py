@@ -28,7 +28,8 @@ from trackerlake.operators.joins import join_splittable
 from trackerlake.scratch import keep, materialize, materialize_and_measure, scratch_scope
 
 MIN_MATCH = 4
-MIN_COVERAGE = 0.5
+# Well below a half, since removing boilerplate takes the inner lines out of an item that many sites quote.
+MIN_COVERAGE = 0.3
 
 # The filter has at most this many 64-bit cells, or 32 MB. A fuller filter only lets more seeds into the join.
 _MAX_FILTER_CELLS = 1 << 22

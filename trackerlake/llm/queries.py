@@ -36,7 +36,7 @@ SITE_RULES = (
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each document whether it holds half or more of a benchmark item, in any order, and where."""
+    """Tell for each document whether it holds 30 % or more of a benchmark item, in any order, and where."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.flag_contaminated(docs, benchmark)
 

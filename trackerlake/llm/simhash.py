@@ -159,7 +159,8 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for left, right in zip(batch["left"], batch["right"]):
             left, right = left.values.to_numpy(), right.values.to_numpy()
             near = np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance
-            links.extend(_stars(left, right, near))
+            if near.any():
+                links.extend(_stars(left, right, near))
         yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["a", "b"])
 
 
