@@ -1,6 +1,8 @@
 """Turning texts into token ids inside tasks, with a ready-made vocabulary file of the ``tokenizers`` library."""
 
 import os
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -12,8 +14,8 @@ from trackerlake.llm.tables import chunks
 
 # A task remembers the ids of this many words, in about 40 MB. Further words are encoded as they come.
 _REMEMBERED_WORDS = 1_000_000
-# New words are encoded this many to a text, with a rare word after each that marks its end.
-_WORDS_PER_TEXT, _SEPARATOR = 128, "~"
+_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
+_PUNCTUATION = ".,;:!?#$%&*"
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -28,45 +30,64 @@ def encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """The ids of each text, without added special tokens."""
     # Spark gives every task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoded = []
-    for chunk in chunks(texts, pc.binary_length(texts)):
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        encoded.append(pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32)))
-    return pa.concat_arrays(encoded)
+    batches = (chunk.to_pylist() for chunk in chunks(texts, pc.binary_length(texts)))
+    encoded = (tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
+    return _id_lists(encoding.ids for encoding in chain.from_iterable(encoded))
 
 
 class WordwiseEncoder:
     """Gives the same ids as ``encode`` several times faster, by encoding each distinct word once.
 
-    It is right only for tokenizers that drop white space and never look across it.
+    It is right only for tokenizers that drop white space, never look across it or from a letter to the
+    punctuation after it, and prepare Latin letters one by one. A probe refuses most others.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._separator_ids = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = _id_lists([])
+        normalized = map(tokenizer.normalizer.normalize_str, _LETTERS) if tokenizer.normalizer else _LETTERS
+        prepared = (tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in normalized)
+        self._prepared_letters = str.maketrans(dict(zip(_LETTERS, prepared)))
+        probe = pa.array([f" {_LETTERS}{_PUNCTUATION}\t\r\n Two  words."])
+        if self(probe) != encode(tokenizer, probe):
+            raise ValueError("This tokenizer cannot be applied word by word.")
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(texts)
+        return _by_distinct_word(texts, self._with_punctuation_apart)
+
+    def _with_punctuation_apart(self, words: pa.Array) -> pa.ListArray:
+        spaced = pc.replace_substring_regex(words, f"([{_LETTERS}])([{_PUNCTUATION}]+)$", r"\1 \2")
+        return _by_distinct_word(spaced, self._remembered)
+
+    def _remembered(self, words: pa.Array) -> pa.ListArray:
         # Numbers follow first appearance, so the remembered words keep theirs.
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(numbered.dictionary[len(self._words) :])])
-        per_word = ids.take(numbered.indices[len(self._words) :])
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        known = len(self._words)
+        ids = pa.concat_arrays([self._ids, _id_lists(self._encoded(numbered.dictionary[known:].to_pylist()))])
         self._words, self._ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The tokenizer spends as long on starting a text as on a word, so words share texts where they can."""
-        is_plain = pc.invert(pc.match_substring(words, _SEPARATOR))
-        plain = words.filter(is_plain)
-        cuts = np.append(np.arange(0, len(plain), _WORDS_PER_TEXT), len(plain))
-        marked = pc.binary_join_element_wise(plain, _SEPARATOR, " ")
-        ids = encode(self._tokenizer, pc.binary_join(pa.ListArray.from_arrays(cuts, marked), " ")).values.to_numpy()
-        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
-        if len(ends) != len(plain):
-            return encode(self._tokenizer, words)
-        separated = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-        both = pa.concat_arrays([encode(self._tokenizer, words.filter(pc.invert(is_plain))), separated])
-        return both.take(pc.rank(is_plain, tiebreaker="first").to_numpy() - 1)
+        return ids.take(numbered.indices[known:])
+
+    def _encoded(self, words: list[str]) -> Iterator[list[int]]:
+        """A word of Latin letters goes straight to the tokenizer's model, which takes a third of the time."""
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            if word.strip(_LETTERS):
+                yield self._tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                yield [token.id for token in tokenize(word.translate(self._prepared_letters))] if word else []
+
+
+def _by_distinct_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    split = pc.ascii_split_whitespace(texts)
+    numbered = split.flatten().dictionary_encode()
+    per_word = encode_words(numbered.dictionary).take(numbered.indices)
+    return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    offsets, ids = array("i", [0]), array("i")
+    for own in lists:
+        ids.fromlist(own)
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
