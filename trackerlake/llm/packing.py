@@ -82,6 +82,8 @@ def pack_documents(
                         offset += pieces[number][2]
                     sequence_id += 1
                 yield pa.record_batch([list(column) for column in zip(*placed)], schema=arrow_schema)
+        # The worker lives on for other tasks, and Arrow would keep what this one needed.
+        pa.default_memory_pool().release_unused()
 
     return pooled.mapInArrow(pack, schema).withColumnRenamed("id", id_column)
 

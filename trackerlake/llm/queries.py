@@ -27,6 +27,8 @@ from trackerlake.scratch import scratch_folder
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 CHAT_TOKENIZER = "byte_bpe_50k.json"
+ARROW_BATCH_SIZE = "2m"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SITE_RULES = (
     SiteRule("block", "net", "/"),
     SiteRule("allow", "example.net", "/en/"),
@@ -107,7 +109,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None =
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    Unless the session says otherwise, its rows will reach Python in batches of ``ARROW_BATCH_SIZE``.
+    Spark's default is far more than a task works on at once, and is held outside the heap twice over.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
