@@ -69,7 +69,7 @@ def refresh_tables(
     issues, prs = warehouse.table("issues"), warehouse.table("pull_requests")
     recent_issues = warehouse.table("issues", from_month_of=as_of - timedelta(LOOKBACK_DAYS))
     warehouse.replace_all(
-        daily_issue_backlog=daily_issue_backlog(issues, start, as_of).sortWithinPartitions("date"),
+        daily_issue_backlog=daily_issue_backlog(issues, start, as_of),
         weekly_velocity=weekly_velocity(issues, prs, start, as_of).sortWithinPartitions("week_start"),
         weekly_issue_cohorts=weekly_issue_cohorts(warehouse.table("curated_issues")),
         pr_cycle_times=pr_cycle_times(prs),

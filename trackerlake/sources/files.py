@@ -33,16 +33,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def replace_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file under an exact name. Readers never see it half written."""
-    file_system, target = _locate(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file under an exact name. Readers never see it half written."""
+    draft_path = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_text(spark, draft_path, text)
+    (_, draft), (file_system, target) = _locate(spark, draft_path), _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())

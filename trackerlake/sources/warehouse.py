@@ -8,7 +8,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trackerlake.functions.times import utc_day
 from trackerlake.session import run_together
@@ -18,6 +17,7 @@ from trackerlake.sources import files
 MONTHLY_TABLES = {"issues": "created_at", "current_issues": "created_at", "daily_issue_backlog": "date"}
 MONTH = "partition_month"
 _UNDATED = 0
+_COLUMNS_FILE = "_columns.ddl"
 
 
 class Warehouse:
@@ -47,12 +47,14 @@ class Warehouse:
         number = int((self._newest_version(name) or "0").partition("-")[0]) + 1
         version = f"{number:08}-{uuid.uuid4().hex[:8]}"
         folder = f"{self._location}/{name}/{version}"
-        if name in MONTHLY_TABLES:
-            rows = rows.withColumn(MONTH, _month_number(rows, MONTHLY_TABLES[name])).hint("rebalance", MONTH)
-            # A partitioned table without rows would have no file to tell its columns.
-            _write(rows.limit(0).drop(MONTH), f"{folder}/{MONTH}={_UNDATED}")
-        _write(rows, folder)
-        self._register(name, version, rows.schema)
+        if dated_by := MONTHLY_TABLES.get(name):
+            by_month = rows.withColumn(MONTH, _month_number(rows, dated_by)).hint("rebalance", MONTH)
+            rows = by_month.sortWithinPartitions(MONTH, dated_by)
+        # A partitioned table without rows has no Parquet file to tell its columns.
+        files.write_text(self.spark, f"{folder}/{_COLUMNS_FILE}", rows.schema.toNullable().toDDL())
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, mode="append", partitionBy=MONTH if dated_by else None)
+        self._register(name, version)
         return self.spark.table(self._qualified(name)).drop(MONTH)
 
     def replace_all(self, **tables: DataFrame) -> None:
@@ -68,7 +70,7 @@ class Warehouse:
         if not version:
             raise FileNotFoundError(f"No table {name} has been written to {self._location}.")
         if not catalog.tableExists(qualified) or catalog.getTable(qualified).description != version:
-            self._register(name, version, self.spark.read.parquet(f"{self._location}/{name}/{version}").schema)
+            self._register(name, version)
         rows = self.spark.table(qualified)
         if from_month_of and MONTH in rows.columns:
             rows = rows.where(F.col(MONTH) >= 100 * from_month_of.year + from_month_of.month)
@@ -77,14 +79,15 @@ class Warehouse:
     def _newest_version(self, name: str) -> str | None:
         return max(files.completed_folders(self.spark, f"{self._location}/{name}"), default=None)
 
-    def _register(self, name: str, version: str, schema: StructType) -> None:
+    def _register(self, name: str, version: str) -> None:
         """Prepare the catalog entry under another name, and then put it in the old one's place."""
         table, prepared = self._qualified(name), self._qualified(f"{name}_{uuid.uuid4().hex}")
-        partitioning = f"PARTITIONED BY ({MONTH})" if MONTH in schema.names else ""
+        partitioning = f"PARTITIONED BY ({MONTH})" if name in MONTHLY_TABLES else ""
+        folder = f"{self._location}/{name}/{version}"
+        columns = files.read_text(self.spark, f"{folder}/{_COLUMNS_FILE}")
         self.spark.sql(
-            f"CREATE TABLE {prepared} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
-            "COMMENT :version LOCATION :folder",
-            {"version": version, "folder": f"{self._location}/{name}/{version}"},
+            f"CREATE TABLE {prepared} ({columns}) USING parquet {partitioning} COMMENT :version LOCATION :folder",
+            {"version": version, "folder": folder},
         )
         if partitioning:
             self.spark.catalog.recoverPartitions(prepared)
@@ -99,8 +102,3 @@ def _month_number(rows: DataFrame, column: str) -> Column:
     """The month of a date or timestamp column, like 202506."""
     day = F.col(column) if dict(rows.dtypes)[column] == "date" else utc_day(column)
     return F.coalesce(100 * F.year(day) + F.month(day), F.lit(_UNDATED))
-
-
-def _write(rows: DataFrame, folder: str) -> None:
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, mode="append", partitionBy=[MONTH] if MONTH in rows.columns else None)
