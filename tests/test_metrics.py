@@ -120,4 +120,4 @@ def test_report_holds_last_week_and_the_busiest_hotspots(issues, prs):
 def test_report_on_nothing_has_null_sections(issues):
     later = date(2026, 1, 5)
     report = fleet_report(weekly_issue_cohorts(issues), bug_hotspots(issues, later), later)
-    assert rows(report) == [(1, '{"weekly_velocity":null,"bug_hotspots":null}')]
+    assert rows(report) == [('{"weekly_velocity":null,"bug_hotspots":null}',)]

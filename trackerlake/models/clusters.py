@@ -76,7 +76,8 @@ def topic_learner(topics: int) -> Pipeline:
             HashingTF(inputCol="words", outputCol="counts", numFeatures=_TOPIC_FEATURES),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=topics, seed=_SEED, maxIter=15, predictionCol="cluster"),
+            # The block solver fails where there are fewer distinct bugs than topics.
+            KMeans(k=topics, seed=_SEED, maxIter=15, solver="row", predictionCol="cluster"),
         ]
     )
 
