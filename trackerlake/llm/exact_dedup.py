@@ -54,12 +54,13 @@ class DigestIndex:
 
         Adding the same rows again changes nothing, so a stopped run is simply repeated.
         """
-        with self.table() as stored:
+        with scratch_scope(), self.table() as stored:
             self.unseen(digests, stored).write.insertInto(self._name)
 
     def unseen(self, digests: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows that ``add`` would append to the ``stored`` ones, in one partition per bucket."""
-        distinct = digests.groupBy("digest").agg(F.max("id").alias("keep_id"))
+        # Stored first, or Spark may join before it aggregates and send all copies of a text to one task.
+        distinct = materialize(digests.groupBy("digest").agg(F.max("id").alias("keep_id")))
         return distinct.repartition(self.buckets, "digest").join(stored.hint("merge"), "digest", "anti")
 
 
