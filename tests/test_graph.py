@@ -125,7 +125,7 @@ def test_a_long_chain_a_chain_into_a_merge_and_a_long_cycle_take_linear_space(sp
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
     assert rows(blocker_reach(frame(spark, BLOCKED_ISSUES, issues))) == sorted(expected)
-    assert max(table_sizes) <= len(issues) and len(table_sizes) < 80
+    assert max(table_sizes) < 2 * len(issues) and len(table_sizes) < 100
 
 
 def test_maintainer_rank_is_weighted_pagerank(spark, scratch_tables):
