@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from trackerlake.llm.tables import chunks, whole_text
 from trackerlake.llm.tokenizing import encode
+from trackerlake.operators.joins import join_splittable, stack
 from trackerlake.operators.ordered import BlockedWindow
 from trackerlake.scratch import materialize
 
@@ -102,22 +103,25 @@ def _parts(
 ) -> DataFrame:
     """The ``turns`` of each ``part`` of each ``conversation``, in order."""
     order = ["unnumbered", "turn", "speaker", "text"]
-    distinct = turns.select(
+    rows = turns.select(
         F.struct(F.col(id_column).alias("id")).alias("conversation"),
         F.isnull(order_column).alias("unnumbered"),
         F.col(order_column).alias("turn"),
         whole_text(F.coalesce(F.col(speaker_column).cast("string"), F.lit(UNKNOWN_SPEAKER))).alias("speaker"),
         whole_text(text_column).alias("text"),
-    ).distinct()
+    )
+    in_order = F.sort_array(F.collect_set(F.struct(*order))).alias("turns")
+    too_long = materialize(rows.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    whole = rows.join(too_long, "conversation", "anti").groupBy("conversation").agg(in_order)
+
     # Range partitions cut a long conversation evenly, however its turns are numbered. They are drawn
     # at random, so they are stored before anything relies on them.
-    dealt = distinct.repartitionByRange("conversation", *order)
-    ranged = materialize(dealt.withColumn("range", F.spark_partition_id()))
+    dealt = join_splittable(rows, too_long, ["conversation"], "semi").repartitionByRange("conversation", *order)
+    ranged = materialize(dealt.withColumn("range", F.spark_partition_id())).distinct()
     in_conversation = BlockedWindow(["conversation"], order, F.col("range"))
     placed = in_conversation.running(ranged.withColumn("place", F.lit(1)), place=F.sum)
     part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "speaker", "text")))
-    return placed.groupBy("conversation", part).agg(in_order.alias("turns"))
+    return stack(placed.groupBy("conversation", part).agg(in_order), whole.withColumn("part", F.lit(0)))
 
 
 def _header(message: Column) -> Column:
