@@ -8,7 +8,7 @@ import pytest
 from tests.tables import assert_same_rows, run_sql
 from trackerlake.cli import ready_made_queries
 from trackerlake.plans.analyses import store_current_records
-from trackerlake.queries import bugs
+from trackerlake.queries import bugs, curation
 from trackerlake.queries.common import raw_tables, scratch_warehouse
 from trackerlake.queries.plain_sql import statements
 
@@ -44,3 +44,14 @@ def test_no_json_is_parsed_and_old_months_are_skipped(spark, warehouse, capsys):
     (partition_filters,) = (line for line in plan.splitlines() if line.startswith("PartitionFilters"))
     assert ">= 202412" in partition_filters
     assert "json" not in plan and "body" not in plan
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [(curation.latest_issues, "current_issues"), (curation.latest_pull_requests, "current_pull_requests")],
+)
+def test_storing_the_latest_versions_leaves_the_tables_that_analyses_read(spark, warehouse, awkward_dir, query, table):
+    files_before = sorted(warehouse.table(table).inputFiles())
+    query(spark, awkward_dir, warehouse)
+    assert sorted(warehouse.table(table).inputFiles()) == files_before
+    assert warehouse.table(query.__name__).count() == warehouse.table(table).count()

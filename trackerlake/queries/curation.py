@@ -32,12 +32,12 @@ def curate_pull_requests(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def latest_issues(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the newest version of each issue."""
-    return stored(warehouse, "current_issues", versions.latest_issues(read_raw(spark, data_dir, ISSUES)))
+    return stored(warehouse, "latest_issues", versions.latest_issues(read_raw(spark, data_dir, ISSUES)))
 
 
 def latest_pull_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the newest version of each pull request."""
-    return stored(warehouse, "current_pull_requests", versions.latest_pull_requests(read_raw(spark, data_dir, PRS)))
+    return stored(warehouse, "latest_pull_requests", versions.latest_pull_requests(read_raw(spark, data_dir, PRS)))
 
 
 def compact_raw_prs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
