@@ -5,9 +5,9 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, assert_other_columns_kept, documents
 from tests.tables import rows
-from trackerlake.llm.exact_dedup import DigestIndex, deduplicate
+from trackerlake.llm.exact_dedup import DigestIndex, deduplicate, drop_exact_duplicates
 
 
 @pytest.mark.parametrize("steps", [1, 3])
@@ -25,8 +25,9 @@ def test_the_largest_id_of_identical_texts_stays(spark, tmp_path, steps):
         (9001, 9002, 3, False),
         (9002, 9002, 3, True),
         (9003, 9003, 1, True),
-        (9004, 9005, 2, False),
-        (9005, 9005, 2, True),
+        (9004, 9005, 3, False),
+        (9004, 9005, 3, False),
+        (9005, 9005, 3, True),
         (9006, 9006, 1, True),
         (9006, 9006, 1, True),
         (9007, 9007, 2, True),
@@ -34,6 +35,28 @@ def test_the_largest_id_of_identical_texts_stays(spark, tmp_path, steps):
     assert found.where("doc_id = 9001").first().digest == hashlib.sha256().digest()
 
 
+def test_repeated_rows_all_appear_and_one_of_them_stays(spark, tmp_path):
+    docs = documents(spark, [(1, "text"), *[(2, "text")] * 3, *[(None, "other")] * 2])
+    found = deduplicate(docs, DigestIndex(spark, str(tmp_path), buckets=3))
+    assert rows(found.drop("digest")) == [
+        (None, None, 2, False),
+        (None, None, 2, True),
+        (1, 2, 4, False),
+        (2, 2, 4, False),
+        (2, 2, 4, False),
+        (2, 2, 4, True),
+    ]
+
+
+def test_a_cleaned_delivery_has_each_new_text_once_with_its_columns(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), buckets=3)
+    deduplicate(documents(spark, [(1, "old")]), index)
+    docs = documents(spark, [(2, "old"), (3, "new"), (4, "new"), (4, "new"), (5, ""), (6, None), (None, "no id")])
+    cleaned = drop_exact_duplicates(docs, index)
+    assert rows(cleaned.select("doc_id", "text")) == [(None, "no id"), (4, "new"), (6, None)]
+    assert_other_columns_kept(cleaned, docs)
+
+
 def test_a_later_delivery_is_held_against_the_index_and_may_be_repeated(spark, tmp_path):
     deduplicate(documents(spark, [(1, "old")]), DigestIndex(spark, str(tmp_path), buckets=3))
     for _ in range(2):

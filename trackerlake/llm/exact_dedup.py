@@ -2,16 +2,17 @@
 
 The index is a table bucketed and sorted by digest. A delivery is reduced to its distinct digests and
 dealt to the same buckets, so the sort-merge anti-join that finds the new ones never shuffles the
-index. Texts are hashed where they are read and never shuffled. Everything here runs in the JVM.
+index. Texts are hashed where they are read, and judged without moving them. Everything here runs in the JVM.
 """
 
 import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackerlake.operators.ordered import top_per_group
 from trackerlake.scratch import keep, materialize, scratch_scope
 from trackerlake.session import task_count
 from trackerlake.sources import files
@@ -68,19 +69,21 @@ class DigestIndex:
 def deduplicate(
     docs: DataFrame, index: DigestIndex, steps: int = 1, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """File ``docs`` in ``index``, and tell for each document which copy of its text stays.
+    """File ``docs`` in ``index``, and tell for each row which copy of its text stays.
 
     Returns the id, ``keep_id``, ``group_size`` (the copies within ``docs``), ``kept`` and the binary
     ``digest``. Texts must be identical to be copies, except that null equals empty. A text already
-    in the index keeps its document; of a new text, the largest id stays. A repeated row counts and
-    appears once. A null id is the smallest, so its row stays only if the text has no other.
-    Long texts are hashed whole, other columns are ignored, and an empty table adds nothing.
+    in the index keeps its document; of a new text, the largest id stays. Repeated rows all count and all
+    appear, but at most one of them is kept. A null id is the smallest, so its row stays only if the
+    text has no other. Long texts are hashed whole, other columns are ignored, and an empty table
+    adds nothing.
 
     The documents are filed in ``steps`` appends of falling ids. That gives the same result, and a
     very large load that is stopped loses only one step.
     """
-    digest = F.unhex(F.sha2(F.coalesce(text_column, F.lit("")), 256))
-    rows = keep(materialize(docs.select(F.col(id_column).alias("id"), digest.alias("digest")).distinct()))
+    # The place tells repeated rows apart. It is stored, so that a task that runs again cannot change it.
+    place = F.monotonically_increasing_id().alias("place")
+    rows = keep(materialize(docs.select(*_id_and_digest(id_column, text_column), place)))
 
     shares = [step / steps for step in range(1, steps)]
     cuts = rows.agg(F.percentile_approx("id", shares)).first()[0] if shares else None
@@ -90,10 +93,26 @@ def deduplicate(
         rest = rows.where(F.isnull("id") | (F.col("id") <= cut))
     index.add(rest)
 
+    last_place = F.max_by("place", F.struct("id", "place"))
     with index.table() as stored:
-        sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
+        sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"), last_place.alias("last_place"))
         groups = keep(materialize(sizes.repartition(index.buckets, "digest").join(stored.hint("merge"), "digest")))
-    is_kept = F.col("id").eqNullSafe(F.col("keep_id"))
+    is_kept = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("place") == F.col("last_place"))
     return rows.join(groups, "digest").select(
         F.col("id").alias(id_column), "keep_id", "group_size", is_kept.alias("kept"), "digest"
     )
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, index: DigestIndex, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """File ``docs`` in ``index``, and return the rows that ``deduplicate`` keeps, with all their columns."""
+    verdicts = deduplicate(docs.select(id_column, text_column).toDF("id", "text"), index, id_column="id")
+    staying = verdicts.where("kept").select(F.struct("id", "digest").alias("doc"))
+    keyed = docs.select(F.struct(*_id_and_digest(id_column, text_column)).alias("doc"), F.struct("*").alias("row"))
+    once_each = top_per_group(keyed, ["doc"], [F.col("doc")], k=1, rank="repeat")
+    return once_each.join(staying, "doc", "semi").select("row.*")
+
+
+def _id_and_digest(id_column: str, text_column: str) -> tuple[Column, Column]:
+    return F.col(id_column).alias("id"), F.unhex(F.sha2(F.coalesce(text_column, F.lit("")), 256)).alias("digest")

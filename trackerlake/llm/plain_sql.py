@@ -1,14 +1,13 @@
 """The corpus queries that SQL can state, stated a second time for DuckDB. The tests compare the two."""
 
 EXACT_DUPLICATES_SQL = """
-SELECT
-    doc_id,
-    max(doc_id) OVER same_text AS keep_id,
-    count(*) OVER same_text AS group_size,
-    doc_id IS NOT DISTINCT FROM keep_id AS kept,
-    sha256(text) AS text_sha256
-FROM (SELECT DISTINCT doc_id, coalesce(text, '') AS text FROM documents)
-WINDOW same_text AS (PARTITION BY text)
+SELECT doc_id,
+       max(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       row_number() OVER (copies ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 TEXTS_WITHOUT_BOILERPLATE_SQL = """
