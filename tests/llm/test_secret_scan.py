@@ -29,11 +29,11 @@ def key(seed: int, encoding: str, length: int) -> str:
 
 def test_known_patterns_and_their_digest(spark, tmp_path):
     cases = {
-        f'𝒵 Token = "{HEX}"': "assign:11:35,hex:11:35",
-        "API_KEY:abcdef apikey='abcde' paſſword=abcdef": "assign:8:14",
-        "secret=token=abcdef": "assign:7:19",
+        f'𝒵 Token = "{HEX}"': "assign:2:35,hex:11:35",
+        "API_KEY:abcdef apikey='abcde' paſſword=abcdef": "assign:0:14",
+        "secret=token=abcdef": "assign:0:19",
         "secret=token :abcdef": "",
-        f"passwd=AKIA{'Q' * 16} AKIA{'Q' * 15}": "assign:7:27,access:7:27",
+        f"passwd=AKIA{'Q' * 16} AKIA{'Q' * 15}": "assign:0:27,access:7:27",
         f"{HEX[1:]}. .{HEX}.": "hex:26:50",
         "": "",
         None: "",
@@ -44,6 +44,14 @@ def test_known_patterns_and_their_digest(spark, tmp_path):
         assert ",".join(span for span in row[5].split(",") if not span.startswith("random")) == base
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_for_length(spark):
+    value = key(1, "base62", 40)
+    text = f"password = 'abcde' é my_token: abcdef, \"Secret\" : \"{value}\""
+    (spans,) = scan_secrets(documents(spark, [(1, text)])).select("spans").first()
+    found = [(kind, text[start:end]) for kind, start, end in spans]
+    assert found == [("assign", "token: abcdef"), ("assign", f'Secret" : "{value}')]
+
+
 def test_random_keys_are_added_and_ordinary_tokens_are_not(spark):
     keys, filler = [key(seed, "base64", 40) + "==" for seed in range(200)], prose(1, 100_000)
     leaky = " ".join([filler, *keys])

@@ -28,7 +28,7 @@ from trackerlake.scratch import materialize
 MIN_TOKEN_LENGTH = 20
 FALSE_DISCOVERY_RATE = 0.01
 
-# For each kind of known secret: its pattern, whose last group is the secret, and its least length.
+# For each kind of known secret: its pattern, and the least length of its last group, or else of the whole match.
 PATTERNS = {
     "assign": (
         re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
@@ -67,6 +67,7 @@ def scan_secrets(
 ) -> DataFrame:
     """Give every row its id and its ``spans``: each a ``kind`` from ``start`` up to ``end`` in code points.
 
+    A known secret spans the whole match of its pattern, so an assignment runs from its name to its value's end.
     Spans are ordered by start and then as in ``KINDS``. Those of different kinds may overlap, but a
     token that lies within a known secret is not tested. A null or empty text has no spans. Repeated
     rows and null ids stay, and a repeated token counts once in the false-discovery control. No secret
@@ -139,8 +140,8 @@ def _findings(min_length: int, text: str) -> tuple[list, list]:
     """The known secrets of a text, and its other long tokens with their test results."""
     known = []
     for kind_number, (pattern, least) in enumerate(PATTERNS.values()):
-        spans = (match.span(pattern.groups) for match in pattern.finditer(text))
-        known += [(start, kind_number, end) for start, end in spans if end - start >= least]
+        matches = (match for match in pattern.finditer(text) if len(match[pattern.groups]) >= least)
+        known += [(match.start(), kind_number, match.end()) for match in matches]
     known.sort()
     known_until = [0, *accumulate((end for _, _, end in known), max)]
 
