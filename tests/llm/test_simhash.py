@@ -59,6 +59,20 @@ def test_groups_of_near_copies_and_odd_rows(spark):
     assert_other_columns_kept(kept, docs)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, capsys):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [(1, "one text"), (1, "one text"), (2, "One text"), (None, "one text"), (3, None), (None, "another")]
+    kept = drop_near_duplicates(frame(large, "doc_id bigint, text string", texts))
+    assert Counter(kept.collect()) == Counter([(1, "one text"), (3, None), (None, "another")])
+
+    kept.explain("formatted")
+    plan = capsys.readouterr().out
+    final_steps = re.findall(r"Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+    inputs = dict(re.findall(r"\((\d+)\) Exchange\nInput (.*)", plan))
+    assert sum(bool(re.search(r"\b(row|text)#", inputs.get(step, ""))) for step in final_steps) == 1
+
+
 @pytest.mark.parametrize("distance, block_size", [(4, 1024), (4, 16), (0, 16), (1, 16), (3, 16), (7, 16)])
 def test_links_connect_what_all_pairs_would(spark, distance, block_size):
     pick = random.Random(distance)

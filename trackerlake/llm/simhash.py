@@ -72,7 +72,10 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, unchanged: one with the smallest id, where null comes last."""
     groups = _with_leaders(docs, shingle_words, max_distance, id_column, text_column)
     followers = groups.where(F.col("doc") != F.col("leader")).select("doc")
-    once_each = top_per_group(keyed_rows(docs, id_column, text_column), ["doc"], [F.col("doc")], k=1, rank="repeat")
+    # A stored key has nullable fields. Left to the join, this cast would shuffle the texts again after the window.
+    stored_key = F.col("doc").cast(followers.schema["doc"].dataType)
+    keyed = keyed_rows(docs, id_column, text_column).withColumn("doc", stored_key)
+    once_each = top_per_group(keyed, ["doc"], [F.col("doc")], k=1, rank="repeat")
     return once_each.join(followers, "doc", "anti").select("row.*")
 
 
