@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from trackerlake.llm.crf import ChainCrf, fit_crf, minimize
@@ -31,6 +31,7 @@ def end_to_end(sequences) -> tuple[pa.Array, np.ndarray]:
 
 @settings(deadline=None, database=None)
 @given(SEQUENCES, st.integers(0, 1000))
+@example([[[]] * 5], 326)
 def test_marginals_and_best_path_equal_enumeration(sequences, seed):
     weights = np.random.default_rng(seed).normal(0, 4, 7)
     marginals, best = [], []

@@ -23,6 +23,8 @@ from trackerlake.scratch import materialize, scratch_scope
 _BIAS, _FIRST, _LAST, _COUPLING, _FEATURES = range(5)
 # Log-odds beyond this are certainty, and products of their exponentials still fit a double.
 _CERTAIN = 60.0
+# Paths whose scores are this close differ by rounding alone.
+_TIE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -37,17 +39,17 @@ class ChainCrf:
         return _forward_backward(*_Chains(self.vocabulary, features, lengths).potentials(self.weights))[0]
 
     def decode(self, features: pa.Array, lengths: np.ndarray) -> list[bool]:
-        """The likeliest tagging of each sequence, by the Viterbi algorithm. A tie goes to out."""
+        """The likeliest tagging of each sequence, by the Viterbi algorithm. Of tied ones, the first to be out wins."""
         scores, couplings = _Chains(self.vocabulary, features, lengths).potentials(self.weights)
-        # How far the best path that is in at a position leads the best that is out there.
-        leads = [0.0]
-        for score, coupling in zip(scores.tolist(), couplings.tolist()):
-            leads.append(score + max(leads[-1] + coupling, 0) - max(leads[-1], 0))
-        tags, pull = [], 0.0
-        for lead, coupling in zip(reversed(leads), reversed(couplings.tolist())):
-            tags.append(lead + pull > 0)
-            pull = coupling * tags[-1]
-        return tags[::-1]
+        # From a position on, how far the best path that is in there leads the best that is out.
+        leads, gain = [], 0.0
+        for score, coupling in zip(reversed(scores.tolist()), reversed(couplings.tolist())):
+            leads.append(score + gain)
+            gain = max(leads[-1] + coupling, 0) - max(leads[-1], 0)
+        tags = [False]
+        for lead, coupling in zip(reversed(leads), couplings.tolist()):
+            tags.append(lead + coupling * tags[-1] > _TIE)
+        return tags[1:]
 
 
 @scratch_scope()
